@@ -1,0 +1,45 @@
+"""Whether somebody wrote down each denial around the time it came."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from casetally.functions.numbers import floor_to
+from casetally.operators.timeline import Timeline, running_sum
+from casetally.plans.cases import ORDER
+
+
+def comments_near_denials(denials: DataFrame, comments: DataFrame, reach: int) -> DataFrame:
+    """For each denial, what the order's comments within ``reach`` milliseconds of it amount to.
+
+    ``denials`` holds distinct orders and times ``at``. ``comments`` holds rows of an order, ``id``,
+    ``at`` and ``is_denial``. The result adds ``documented``, if any such row is a denial comment,
+    and ``comments``, the number of distinct ids.
+
+    Joining on the order would pair each of a busy order's denials with each of its comments.
+    Instead every comment becomes the disjoint spans of time that it is near to, and one sweep per
+    order counts the spans that are open at each denial.
+    """
+    # The rows of one comment in one slot are so close that their spans touch.
+    as_denial = F.when(F.col("is_denial"), F.col("at"))
+    spans = comments.groupBy("id", *ORDER, floor_to("at", 2 * reach).alias("slot")).agg(
+        (F.min("at") - reach).alias("opens"),
+        (F.max("at") + reach + 1).alias("closes"),
+        (F.min(as_denial) - reach).alias("denial_opens"),
+        (F.max(as_denial) + reach + 1).alias("denial_closes"),
+    )
+    previous_close = F.lag("closes").over(Window.partitionBy("id", *ORDER).orderBy("slot"))
+    edges = spans.withColumn("opens", F.greatest("opens", previous_close)).selectExpr(
+        *ORDER,
+        "false AS is_denial",
+        "stack(4, opens, 1, 0, closes, -1, 0, denial_opens, 0, 1, denial_closes, 0, -1)"
+        " AS (at, any_step, denial_step)",
+    )
+    events = edges.where("at IS NOT NULL").unionByName(
+        denials.selectExpr(*ORDER, "true AS is_denial", "at", "0 AS any_step", "0 AS denial_step")
+    )
+    swept = Timeline.of(events, ORDER, ["at", "is_denial"]).add(
+        comments=running_sum("any_step"), denial_spans=running_sum("denial_step")
+    )
+    return swept.rows.where("is_denial").selectExpr(
+        *ORDER, "at", "denial_spans > 0 AS documented", "comments"
+    )

@@ -1,0 +1,17 @@
+"""The reporting period that the ready-to-run reports cover unless told otherwise."""
+
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
+
+from casetally.settings import DEFAULTS
+
+_LOCAL = ZoneInfo(DEFAULTS.time_zone)
+
+FIRST_DAY = date(2026, 3, 1)
+YESTERDAY = date(2026, 7, 5)
+TODAY = date(2026, 7, 6)
+
+RUN_TIME = DEFAULTS.run_time_on(TODAY).astimezone(UTC)
+MORNING_ALERT = datetime(2026, 7, 6, 9, tzinfo=_LOCAL)
+EVENING_ALERT = datetime(2026, 7, 5, 22, tzinfo=_LOCAL)
+TRAINING_CUTOFF = datetime(2026, 6, 1, tzinfo=_LOCAL)
