@@ -9,3 +9,9 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(text: str) -> str:
+    """The text as a Spark SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
+    return f"'{escaped}'"

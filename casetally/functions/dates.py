@@ -86,8 +86,7 @@ def rolling_start(today: Column, days: Column) -> Column:
 
 def dates_between(first: Column, last: Column) -> Column:
     """The array of dates from ``first`` to ``last`` inclusive; null if the range is reversed."""
-    offsets = F.sequence(F.lit(0), F.datediff(last, first))
-    return F.when(first <= last, F.transform(offsets, lambda offset: F.date_add(first, offset)))
+    return F.when(first <= last, F.sequence(first, last))
 
 
 def weekdays_between(first: Column, last: Column) -> Column:

@@ -22,7 +22,7 @@ def sum_if(condition: ColumnOrName, amount: ColumnOrName) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates: the sum of each named column, under the same name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def floor_to(value: ColumnOrName, step: int) -> Column:

@@ -2,14 +2,14 @@
 
 Rate cards are written with ASCII word boundaries: an accented letter or a Chinese character next
 to ``CT`` leaves it a word. Java's ``\\b`` treats those as word characters, so boundaries are spelt
-out with ``\\w``, which is ASCII. The rewriting is a column expression because tenants' patterns
+out with ``\\w``, which is ASCII. The rewriting is done in SQL because tenants' patterns
 come from a table; on a literal pattern Catalyst evaluates it once.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetally.functions.text import or_empty
+from casetally.functions import quoted
 
 # Ignore ASCII case; let ^ and $ match at line ends; let a dot match line ends.
 FLAGS = "ims"
@@ -24,13 +24,20 @@ _BOUNDARIES = (
     (r"\\B", r"(?:(?<=\\w)(?=\\w)|(?<!\\w)(?!\\w))"),
 )
 
+# Any \b that is left stands inside a character class, where it means a backspace.
+_BACKSPACE = (r"(?<!\\)((?:\\\\)*)\\b", r"$1\\x08")
 
-def java_regex(pattern: Column, flags: Column) -> Column:
-    """The pattern with ASCII word boundaries and its flags inline. Unknown flags are ignored."""
+
+def java_regex(pattern: str, flags: str) -> str:
+    """SQL for the pattern with ASCII word boundaries and its known flags inline.
+
+    Both arguments are SQL expressions, such as a column name or a quoted text.
+    """
     for boundary, spelt_out in _BOUNDARIES:
-        pattern = F.regexp_replace(pattern, _UP_TO + boundary, "$1" + spelt_out)
-    known_flags = F.regexp_replace(or_empty(flags), f"[^{FLAGS}]", "")
-    return F.format_string("(?%s)%s", known_flags, pattern)
+        sought, replacement = quoted(_UP_TO + boundary), quoted("$1" + spelt_out)
+        pattern = f"regexp_replace({pattern}, {sought}, {replacement})"
+    pattern = f"regexp_replace({pattern}, {quoted(_BACKSPACE[0])}, {quoted(_BACKSPACE[1])})"
+    return f"concat('(?', regexp_replace(coalesce({flags}, ''), '[^{FLAGS}]', ''), ')', {pattern})"
 
 
 def is_valid_regex(regex: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.operators.versions import VERSION, newer_than_stored, newest_versions
+from casetally.operators.versions import newer_than_stored, newest_versions
 from casetally.session import side_by_side
 from casetally.sources.files import Location
 from casetally.sources.keyed_table import KeyedTable
@@ -34,13 +34,14 @@ class SnapshotStore:
         side_by_side(self.spark, lambda log: self._merge_log(log, load[log]), LOGS)
 
     def logs(self) -> ChangeLogs:
-        """The stored state. It is a change log too, and every sync can run on it instead."""
-        return ChangeLogs(lambda log: self._tables[log].read())
+        """The stored state. Every sync can run on it in place of the raw logs, and reads less."""
+        return ChangeLogs(lambda log: self._tables[log].read(), is_snapshot=True)
 
     def _merge_log(self, log: Table, changes: DataFrame) -> None:
         table = self._tables[log]
         batch_id = table.next_batch_id()
         arrivals = newest_versions(changes.select(*log.columns), table.key)
-        stored = table.lookup(changes.select(table.key).distinct(), batch_id)
-        newer = newer_than_stored(arrivals, stored.select(*table.key, *VERSION, "writes"), table.key)
-        table.write(batch_id, newer.withColumn("writes", F.coalesce("previous.writes", F.lit(0)) + 1))
+        with table.matching(arrivals, table.key, batch_id) as stored:
+            newer = newer_than_stored(arrivals, stored, table.key, "writes")
+            writes = F.coalesce("previous.writes", F.lit(0)) + 1
+            table.write(batch_id, newer.withColumn("writes", writes))

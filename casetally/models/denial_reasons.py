@@ -9,12 +9,10 @@ Spark counts the words and computes their correlations; only that matrix, of bou
 clustered locally.
 """
 
-from itertools import chain
-
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import sums
@@ -110,13 +108,13 @@ def denial_reasons(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
         .groupBy(ORDER)
         .agg(F.max_by("reason_id", version()).alias("reason_id"))
     )
-    denied = with_outcome(current_orders(logs, settings), logs, settings).where("outcome = 'denial'")
+    orders = with_outcome(current_orders(logs, settings), logs, settings)
     dollars = (
-        settings.with_price(denied)
+        settings.with_price(orders.where("outcome = 'denial'"))
         .join(per_order.hint("merge"), ORDER, "left")
         .selectExpr("reason_id", "1 AS denied_orders", "price_usd AS denial_value_usd")
     )
-    keywords = list(chain([""], (", ".join(reason[:KEYWORDS_SHOWN]) for reason in reasons)))
+    keywords = ["", *(", ".join(reason[:KEYWORDS_SHOWN]) for reason in reasons)]
     return (
         explained.selectExpr("reason_id", "1 AS comments")
         .unionByName(dollars, allowMissingColumns=True)

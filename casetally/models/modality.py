@@ -102,12 +102,11 @@ def _word_evidence(sought: DataFrame, known: DataFrame) -> DataFrame:
     probes = sought.select(
         word, spellings(F.length(word) >= MIN_FUZZY_LENGTH, _without_a_letter(word))
     )
-    is_exact = word == F.col("read_as")
-    likeness = F.when(is_exact, 1.0).otherwise(1 - 1 / F.length("read_as"))
+    likeness = F.when(word == F.col("read_as"), 1.0).otherwise(1 - 1 / F.length("read_as"))
     readings = first_per_key(
         probes.join(index, "spelling"),
         ["word"],
-        [is_exact.desc(), F.desc("names"), F.desc("purity"), "read_as", "modality"],
+        ["word = read_as DESC", "names DESC", "purity DESC", "read_as", "modality"],
     )
     return readings.where(is_telling).select(
         "word", "read_as", "modality", (F.col("purity") * likeness).alias("weight")
@@ -140,7 +139,7 @@ def infer_modalities(
         .agg(F.sum("weight").alias("votes"), F.max(F.struct("weight", "read_as")).alias("best"))
         .withColumn("confidence", F.col("best.weight") * agreement)
     )
-    chosen = first_per_key(candidates, ["regimen"], [F.desc("confidence"), "modality"])
+    chosen = first_per_key(candidates, ["regimen"], ["confidence DESC", "modality"])
     prices = [
         F.when(F.col("modality") == rule.modality, rule.value_usd) for rule in settings.rate_card
     ]

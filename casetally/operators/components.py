@@ -64,5 +64,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and each of its other parents, to its smallest parent."""
     parents = Timeline.of(links, ["node", "graph"], ["parent"]).add(smallest=minimum("parent"))
     return parents.rows.selectExpr(
-        "graph", "IF(parent = smallest, node, parent) AS a", "smallest AS b", "size", "is_first_leaf"
+        "graph",
+        "IF(parent = smallest, node, parent) AS a",
+        "smallest AS b",
+        "size",
+        "is_first_leaf",
     )

@@ -32,11 +32,10 @@ _MAX_FILES_TO_MEASURE = 32
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest values of ``key``, and about how many rows they hold together."""
+    """The hashes of the heaviest values of ``key``."""
 
     key: tuple[str, ...]
     hashes: tuple[int, ...] = ()
-    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -73,8 +72,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     average_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     limit = max(min_rows * rate, average_partition)
-    hot = {hashed: count for hashed, count in counts.items() if count >= limit}
-    return HotKeys(tuple(key), tuple(sorted(hot)), int(sum(hot.values()) / rate))
+    return HotKeys(tuple(key), tuple(hashed for hashed, count in counts.items() if count >= limit))
 
 
 def _salt_count(rows: DataFrame) -> int:

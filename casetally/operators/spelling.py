@@ -85,5 +85,5 @@ def nearest_within_two_edits(
         .withColumn("distance", F.levenshtein(text, f"nearest.{text}", MAX_EDITS))
         .where("distance >= 0")
     )
-    closest_first = ["distance", F.desc(f"nearest.{prefer}"), f"nearest.{text}"]
+    closest_first = ["distance", f"nearest.{prefer} DESC", f"nearest.{text}"]
     return first_per_key(verified, ["_id", text], closest_first).drop("_id", "_known_id")

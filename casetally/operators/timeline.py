@@ -1,9 +1,9 @@
 """Ordered window functions that stay parallel when one key holds much of the data.
 
 A Spark window sends all rows of a key to one task. A ``Timeline`` cuts each hot key into
-consecutive pieces at sampled rows and evaluates the window in every piece. What a piece needs from
-the others (their last value, their sum, their minimum) is worked out on one row per piece and
-joined back. Any cuts give the same result. Without hot keys it is a plain window.
+consecutive pieces and evaluates the window in every piece. What a piece needs from the others
+(their last value, their sum, their minimum) is worked out on one row per piece and joined back.
+Any cuts give the same result. Ordinary keys get a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casetally.functions import ColumnOrName
-from casetally.operators.skew import HotKeys, find_hot_keys, fits_one_task
+from casetally.operators.skew import find_hot_keys, fits_one_task
 from casetally.session import shuffle_partitions
 from casetally.sources.scratch import materialize
 
-# Bounds both broadcasts of this module: the cuts, and the one row per piece.
-MAX_CUTS = 65_536
-_CUTS_PER_PARTITION = 8
+# Bounds the one broadcast of this module, which has a row per piece.
+MAX_PIECES = 32_768
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -132,89 +132,83 @@ def least_after(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order``, nulls first, within each ``key``."""
+    """Rows in ascending order, nulls first, within each key."""
 
-    _rows: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    is_split: bool = False
+    frames: Frames
+    # The rows of ordinary keys, and those of hot keys with the number of their ``_piece``.
+    whole: DataFrame
+    pieces: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """A timeline of computed rows. Unless few, they are written once and sampled from there."""
+        frames = Frames(tuple(key), tuple(order))
         if not fits_one_task(rows):
             rows = materialize(rows)
             if hot := find_hot_keys(rows, key):
-                return cls(_cut_into_pieces(rows, hot, order), tuple(key), tuple(order), True)
-        return cls(rows, tuple(key), tuple(order))
+                is_hot = hot.matches()
+                return cls(frames, rows.where(~is_hot), _in_pieces(rows.where(is_hot), frames))
+        return cls(frames, rows)
 
     @classmethod
     def of_repeating(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """A timeline of stored rows, in which rows that tie are copies and count once."""
-        if find_hot_keys(rows, key):
-            # Copies cannot be cut apart, so they are merged first, by an aggregation that
-            # starts before its shuffle.
-            return cls.of(rows.distinct(), key, order)
-        key, order = tuple(key), tuple(order)
+        frames, pieces = Frames(tuple(key), tuple(order)), None
+        if hot := find_hot_keys(rows, key):
+            # Copies cannot be cut apart, so an aggregation merges them before any shuffle.
+            pieces = _in_pieces(rows.where(hot.matches()).distinct(), frames)
+            rows = rows.where(~hot.matches())
         position = F.struct(*order)
-        is_copy = F.lag(position).over(Frames(key, order).ordered).eqNullSafe(position)
-        return cls(rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"), key, order)
+        is_copy = F.lag(position).over(frames.ordered).eqNullSafe(position)
+        whole = rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        return cls(frames, whole, pieces)
+
+    @property
+    def is_split(self) -> bool:
+        return self.pieces is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_piece")
+        return self.whole.unionByName(self.pieces.drop("_piece")) if self.is_split else self.whole
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Functions added afterwards see only those, without a new shuffle."""
-        return replace(self, _rows=self._rows.where(condition))
+        pieces = self.pieces.where(condition) if self.is_split else None
+        return replace(self, whole=self.whole.where(condition), pieces=pieces)
 
     def add(self, **functions: Running) -> Self:
         """Add one column for each function."""
-        frames = Frames((*self.key, "_piece") if self.is_split else self.key, self.order)
-        rows = self._rows.withColumns({name: f.within(frames) for name, f in functions.items()})
-        if self.is_split:
-            same_piece = [F.col(name).eqNullSafe(F.col(f"_other.{name}")) for name in frames.key]
-            combined = {
-                name: F.when(F.isnull("_piece"), F.col(name)).otherwise(
-                    function.combine(F.col(name), F.col(f"_other.{name}"))
-                )
-                for name, function in functions.items()
-            }
-            others = F.broadcast(self._other_pieces(functions))
-            rows = rows.join(others, same_piece, "left").withColumns(combined).drop("_other")
-        return replace(self, _rows=rows)
-
-    def _other_pieces(self, functions: dict[str, Running]) -> DataFrame:
-        """For each piece of a hot key, what the key's other pieces contribute to each function."""
-        position = F.struct(*self.order)
-        pieces = Frames(self.key, ("_piece",))
-        return (
-            self._rows.where("_piece IS NOT NULL")
-            .groupBy(*self.key, "_piece")
-            .agg(*(f.summary(position).alias(name) for name, f in functions.items()))
-            .withColumns({name: f.across(F.col(name), pieces) for name, f in functions.items()})
-            .select(F.struct(*self.key, "_piece", *functions).alias("_other"))
+        columns = {name: function.within(self.frames) for name, function in functions.items()}
+        pieces = _add_to_pieces(self.pieces, self.frames, functions) if self.is_split else None
+        return replace(self, whole=self.whole.withColumns(columns), pieces=pieces)
+
+
+def _in_pieces(rows: DataFrame, frames: Frames) -> DataFrame:
+    """Number consecutive ranges of about equal size.
+
+    Spark finds the ranges by sampling, so they are written out for every later use to agree on.
+    """
+    count = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    ranges = rows.repartitionByRange(count, *frames.key, *frames.order)
+    return materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+
+
+def _add_to_pieces(rows: DataFrame, frames: Frames, functions: dict[str, Running]) -> DataFrame:
+    inside = Frames((*frames.key, "_piece"), frames.order)
+    between = Frames(frames.key, ("_piece",))
+    position = F.struct(*frames.order)
+    contributions = (
+        rows.groupBy(*inside.key)
+        .agg(*(f.summary(position).alias(name) for name, f in functions.items()))
+        .withColumns({name: f.across(F.col(name), between) for name, f in functions.items()})
+        .select(F.struct("*").alias("_other"))
+    )
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_other.{name}")) for name in inside.key]
+    return (
+        rows.withColumns({name: f.within(inside) for name, f in functions.items()})
+        .join(F.broadcast(contributions), same_piece, "left")
+        .withColumns(
+            {name: f.combine(F.col(name), F.col(f"_other.{name}")) for name, f in functions.items()}
         )
-
-
-def _cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``_piece``: for a hot key, how many of its cuts lie at or before the row; else null."""
-    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
-    most = 2 * wanted
-    position = F.struct(*order)
-    hashed = rows.withColumn("_hash", F.xxhash64(*hot.key))
-    # Written out, so that every use of the cuts and every retried task sees the same sample.
-    cuts = materialize(
-        hashed.where(hot.matches())
-        .sample(min(1.0, wanted / hot.rows), seed=0)
-        .limit(most)
-        .groupBy("_hash")
-        .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+        .drop("_other")
     )
-    rows = hashed.join(F.broadcast(cuts.withColumn("_piece", F.lit(0))), "_hash", "left")
-    # A binary search, unrolled into projections so that it stays in generated code.
-    for bit in reversed(range(most.bit_length())):
-        further = F.col("_piece") + (1 << bit)
-        passed = F.try_element_at("_cuts", further) <= position
-        rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-    return rows.drop("_hash", "_cuts")

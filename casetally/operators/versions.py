@@ -10,13 +10,14 @@ column before they compare whole rows.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions import ColumnOrName, as_column
 from casetally.operators.timeline import Timeline, least_after
 
 VERSION = ("source_timestamp", "change_sequence_number", "uuid", "change_type")
+NEWEST_FIRST = tuple(f"{name} DESC" for name in VERSION)
 
 
 def version(*payload: ColumnOrName) -> Column:
@@ -39,21 +40,19 @@ def dated(log: DataFrame) -> DataFrame:
     return log.where("org_id IS NOT NULL AND source_timestamp IS NOT NULL")
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """The first row of each key.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key. Key and order are SQL expressions, such as ``orders DESC``.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input task sends one
     row per key, however many rows the key has. The result is partitioned and sorted by the key.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
 
 
-def newest_versions(log: DataFrame, record: Sequence[ColumnOrName]) -> DataFrame:
+def newest_versions(log: DataFrame, record: Sequence[str]) -> DataFrame:
     """Each record's newest version, whole, even if it is a delete."""
-    return first_per_key(with_tenant(log), record, [F.desc(name) for name in VERSION])
+    return first_per_key(with_tenant(log), record, NEWEST_FIRST)
 
 
 def live_records(log: DataFrame, record: Sequence[str]) -> DataFrame:
@@ -64,12 +63,14 @@ def live_records(log: DataFrame, record: Sequence[str]) -> DataFrame:
     return newest_versions(log, record).where(~is_delete())
 
 
-def newer_than_stored(arrivals: DataFrame, stored: DataFrame, record: Sequence[str]) -> DataFrame:
-    """The arrivals that supersede what is stored, with the stored row, if any, as ``previous``.
+def newer_than_stored(
+    arrivals: DataFrame, stored: DataFrame, record: Sequence[str], *recalled: str
+) -> DataFrame:
+    """The arrivals that supersede what is stored. Both sides hold at most one row per record.
 
-    Both sides hold at most one row per record.
+    The struct ``previous`` holds the ``recalled`` columns of the stored row, if there is one.
     """
-    previous = stored.select(*record, F.struct(*stored.columns).alias("previous"))
+    previous = stored.select(*record, version(*recalled).alias("previous"))
     stored_version = F.struct(*(f"previous.{name}" for name in VERSION))
     return arrivals.join(previous, list(record), "left").where(
         F.isnull("previous") | (version() > stored_version)
@@ -81,8 +82,9 @@ def compacted(log: DataFrame, record: Sequence[str], cutoff: datetime) -> DataFr
 
     A newest delete is kept, since it must still outrank older versions that arrive late.
     """
-    own_group_if_recent = F.when(F.col("ingested_at") > F.lit(cutoff), version())
-    return newest_versions(log, [*record, own_group_if_recent])
+    # A recent version competes only with its own copies.
+    grouped = log.withColumn("_recent", F.when(F.col("ingested_at") > F.lit(cutoff), version()))
+    return newest_versions(grouped, [*record, "_recent"]).drop("_recent")
 
 
 def history(log: DataFrame, record: Sequence[str], *payload: ColumnOrName) -> Timeline:

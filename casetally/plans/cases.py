@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import local_date
 from casetally.functions.text import case_key, label, or_empty
 from casetally.operators.skew import fan_out, find_hot_keys
-from casetally.operators.versions import live_records
 from casetally.settings import DEFAULTS, Rules
 from casetally.sources.logs import ChangeLogs
+from casetally.sources.tables import COMMENT_LOG, DEMOGRAPHICS_LOG, ORDER_LOG, STATUS_LOG
 
 ORDER = ["order_id", "org_id"]
 # Demographics and comments have keys of their own, and a new version may name another order.
@@ -25,7 +25,7 @@ def current_orders(logs: ChangeLogs, rules: Rules = DEFAULTS) -> DataFrame:
     """Live orders, with their local creation date, assignee label and whether anyone holds them."""
     assignee = label("assigned_to_name")
     return rules.apply(
-        live_records(logs.orders, ORDER),
+        logs.live(ORDER_LOG),
         report_date=local_date("created_at", rules.column("time_zone")),
         assignee=assignee,
         allotted=~rules.lists("unassigned_labels", assignee),
@@ -39,9 +39,7 @@ def dated_orders(logs: ChangeLogs, rules: Rules = DEFAULTS) -> DataFrame:
 
 def with_status(orders: DataFrame, logs: ChangeLogs) -> DataFrame:
     """Add ``status``: the label of the order's live status, empty if it has none."""
-    statuses = live_records(logs.statuses, ORDER).select(
-        *ORDER, label("master_auth_status").alias("status")
-    )
+    statuses = logs.live(STATUS_LOG).select(*ORDER, label("master_auth_status").alias("status"))
     joined = orders.join(statuses.hint("merge"), ORDER, "left")
     return joined.withColumn("status", or_empty("status"))
 
@@ -60,7 +58,7 @@ def with_status_flags(orders: DataFrame, rules: Rules = DEFAULTS) -> DataFrame:
 def current_comments(logs: ChangeLogs, rules: Rules = DEFAULTS) -> DataFrame:
     """Live comments, with ``is_denial_comment`` judged by the type that each has now."""
     is_denial = rules.lists("denial_comment_types", label("comment_type"))
-    return rules.apply(live_records(logs.comments, CHILD), is_denial_comment=is_denial)
+    return rules.apply(logs.live(COMMENT_LOG), is_denial_comment=is_denial)
 
 
 def denial_comment_counts(logs: ChangeLogs, rules: Rules = DEFAULTS) -> DataFrame:
@@ -107,7 +105,7 @@ def as_cases(orders: DataFrame, logs: ChangeLogs) -> DataFrame:
     counts several times but is paid once: ``is_primary`` marks the case that carries its dollars.
     """
     charts = (
-        live_records(logs.demographics, CHILD)
+        logs.live(DEMOGRAPHICS_LOG)
         .where("order_id IS NOT NULL")
         .selectExpr(*ORDER, "id AS demographics_id", "patient_id AS chart_mrn")
     )

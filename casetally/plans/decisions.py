@@ -13,7 +13,6 @@ from casetally.functions.dates import (
     week_start,
     workdays_between,
 )
-from casetally.functions.numbers import sum_if
 from casetally.functions.text import label
 from casetally.operators.skew import find_hot_keys, join_parent
 from casetally.operators.timeline import Timeline, least_after, row_number, total
@@ -42,7 +41,7 @@ def first_decisions(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFram
 def with_first_decision(
     orders: DataFrame, logs: ChangeLogs, settings: Settings = DEFAULTS, how: str = "inner"
 ) -> DataFrame:
-    """Add the first decision and the ``hours`` from creation to it. A left join keeps all orders."""
+    """Add the first decision and the ``hours`` that it took. A left join keeps open orders."""
     decided = orders.join(first_decisions(logs, settings).hint("merge"), ORDER, how)
     return decided.withColumn("hours", hours_between("created_at", "decided_at"))
 

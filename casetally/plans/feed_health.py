@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import utc_date
 from casetally.operators.skew import find_hot_keys, join_parent
 from casetally.operators.versions import (
-    VERSION,
+    NEWEST_FIRST,
     first_per_key,
     is_delete,
     live_records,
@@ -24,7 +24,7 @@ def orphan_records(logs: ChangeLogs) -> DataFrame:
     """Live statuses, demographics and comments that reach no live order, with the ``reason``."""
     children = logs.stacked([STATUS_LOG, DEMOGRAPHICS_LOG, COMMENT_LOG])
     # Rows without a tenant are kept here, since they show that an order id exists somewhere.
-    newest = first_per_key(logs.orders, ORDER, [F.desc(name) for name in VERSION])
+    newest = first_per_key(logs.orders, ORDER, NEWEST_FIRST)
     tenants_by_order = newest.groupBy("order_id").agg(
         F.collect_list(F.when(~is_delete(), F.col("org_id"))).alias("live_in"),
         F.collect_list(F.when(is_delete(), F.col("org_id"))).alias("deleted_in"),

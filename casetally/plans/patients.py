@@ -44,7 +44,7 @@ def daily_sketches(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def distinct_patients(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct MRNs per tenant and month, and under month ``all``, from daily sketches."""
+    """Distinct MRNs per tenant and month, and under month ``all``, estimated from sketches."""
     return (
         sketches.withColumn("month", month_of("report_date"))
         .groupingSets([["org_id", "month"], ["org_id"]], "org_id", "month")

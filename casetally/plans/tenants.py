@@ -20,7 +20,7 @@ from casetally.tenant_settings import TenantSettings
 
 
 def local_order_dates(logs: ChangeLogs, tenants: TenantSettings) -> DataFrame:
-    """Each order's day and monthly tab in its tenant's zone, and the shift from the default zone."""
+    """Each order's day and monthly tab in its tenant's zone, and its shift from the default."""
     default_date = local_date("created_at", tenants.defaults.time_zone)
     tab = month_label("report_date", tenants.column("tab_suffix"))
     return tenants.apply(dated_orders(logs, tenants), month_label=tab).select(

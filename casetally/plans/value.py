@@ -94,16 +94,7 @@ def top_denied_regimens(logs: ChangeLogs, top: int, settings: Settings = DEFAULT
 
 def rate_card_gaps(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """Regimen names that no rule prices, or whose price depends on the order of the rules."""
-    hits = [
-        F.when(
-            rule.matches("name"),
-            F.struct(
-                F.lit(rule.modality).alias("modality"),
-                F.lit(rule.value_usd).cast("long").alias("usd"),
-            ),
-        )
-        for rule in settings.rate_card
-    ]
+    hits = [F.expr(rule.hit("name")) for rule in settings.rate_card]
     return (
         current_orders(logs, settings)
         .groupBy(or_empty("regimen_name").alias("regimen"))
@@ -117,8 +108,8 @@ def rate_card_gaps(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
             "array_join(hits.modality, ',') AS modalities",
             "orders",
             "tenants",
-            "coalesce(get(hits.usd, 0), 0) AS price_usd",
-            "coalesce(array_max(hits.usd), 0) AS highest_price_usd",
+            "coalesce(get(hits.price_usd, 0), 0) AS price_usd",
+            "coalesce(array_max(hits.price_usd), 0) AS highest_price_usd",
         )
     )
 

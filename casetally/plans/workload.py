@@ -111,7 +111,7 @@ def unworked_orders(
 def service_date_coverage(
     logs: ChangeLogs, alert_time: datetime, settings: Settings = DEFAULTS, days: int = 14
 ) -> DataFrame:
-    """For each coming day's appointments, the share that is cleared and the dollars that are not."""
+    """Per coming day, the share of appointments that is cleared and the dollars that are not."""
     today = settings.date_of(alert_time)
     appointments = _orders_at(logs, alert_time, settings).where(
         F.col("date_of_service").between(today, today + timedelta(days=days - 1))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.snapshots import SnapshotStore
-from casetally.operators.versions import is_delete, live_records
+from casetally.operators.versions import is_delete
 from casetally.plans import feed_health
-from casetally.plans.cases import ORDER
 from casetally.queries.period import RUN_TIME
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import scratch_path
+from casetally.sources.tables import ORDER_LOG
 
 _RECORD = ("log_name", "org_id", "record_id")
 _LOAD_BOUNDARIES = (datetime(2026, 5, 13, tzinfo=UTC), datetime(2026, 6, 22, tzinfo=UTC))
@@ -29,7 +29,8 @@ def change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every order that is not deleted."""
-    return live_records(ChangeLogs.read(spark, data_dir).orders, ORDER).select(
+    orders = ChangeLogs.read(spark, data_dir).live(ORDER_LOG)
+    return orders.select(
         "org_id",
         "order_id",
         "created_at",

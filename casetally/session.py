@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Unlike the legacy INT96, this type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One sync generates more classes than the default cache holds, and streams repeat their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,7 @@
 
 import tomllib
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from typing import Protocol, Self
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions import ColumnOrName, as_column
+from casetally.functions import ColumnOrName, as_column, quoted
 from casetally.functions.patterns import FLAGS, java_regex
 from casetally.functions.text import trimmed
 
@@ -59,9 +59,14 @@ class RateRule:
         if not isinstance(self.value_usd, int):
             raise ValueError(f"prices are whole dollars, not {self.value_usd!r}")
 
-    def matches(self, name: ColumnOrName) -> Column:
-        """Whether the rule applies to a name prepared by ``priceable_name``."""
-        return F.rlike(name, java_regex(F.lit(self.pattern), F.lit(self.flags)))
+    def hit(self, name: str) -> str:
+        """SQL for the rule's ``modality`` and ``price_usd`` as a struct, null unless it matches.
+
+        ``name`` is a column prepared by ``priceable_name``.
+        """
+        regex = java_regex(quoted(self.pattern), quoted(self.flags))
+        result = f"({quoted(self.modality)} AS modality, {self.value_usd}L AS price_usd)"
+        return f"IF({name} RLIKE {regex}, {result}, NULL)"
 
 
 # List prices per scan. The first rule that matches wins, wherever in the name it matches.
@@ -121,9 +126,12 @@ class Settings:
     def from_toml(cls, path: str | Path) -> Self:
         """Read settings from a file. What the file leaves out keeps its default."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        if "rate_card" in values:
-            values["rate_card"] = tuple(RateRule(**rule) for rule in values["rate_card"])
-        return cls(**values)
+        try:
+            if "rate_card" in values:
+                values["rate_card"] = tuple(RateRule(**rule) for rule in values["rate_card"])
+            return cls(**values)
+        except TypeError as error:
+            raise ValueError(f"{path}: {error}") from error
 
     @property
     def approved_statuses(self) -> tuple[str, ...]:
@@ -143,6 +151,11 @@ class Settings:
         """When the daily sync runs on a date."""
         return datetime.combine(day, self.sync_time, ZoneInfo(self.time_zone))
 
+    def last_due_day(self, instant: datetime) -> date:
+        """The date of the latest daily sync whose time has come."""
+        today = self.date_of(instant)
+        return today if self.run_time_on(today) <= instant else today - timedelta(days=1)
+
     def column(self, setting: str) -> Column:
         return F.lit(getattr(self, setting))
 
@@ -154,18 +167,12 @@ class Settings:
 
     def with_price(self, rows: DataFrame, regimen: ColumnOrName = "regimen_name") -> DataFrame:
         """Add ``price_usd`` and the ``modality`` of the rule that set it."""
-
-        def tag(modality: str, value_usd: int) -> Column:
-            return F.struct(F.lit(modality).alias("modality"), F.lit(value_usd).alias("usd"))
-
-        matches = [
-            F.when(rule.matches("_name"), tag(rule.modality, rule.value_usd))
-            for rule in self.rate_card
-        ]
+        hits = [rule.hit("_name") for rule in self.rate_card]
+        no_hit = f"('{UNPRICED_MODALITY}' AS modality, 0L AS price_usd)"
         return (
             rows.withColumn("_name", priceable_name(regimen))
-            .withColumn("_tag", F.coalesce(*matches, tag(UNPRICED_MODALITY, 0)))
-            .select(*rows.columns, "_tag.modality", F.col("_tag.usd").cast("long").alias("price_usd"))
+            .withColumn("_hit", F.expr(f"coalesce({', '.join([*hits, no_hit])})"))
+            .selectExpr("* EXCEPT (_name, _hit)", "_hit.*")
         )
 
     def tenants(self, log: DataFrame) -> DataFrame:

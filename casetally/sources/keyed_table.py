@@ -9,7 +9,8 @@ batch that fails or is replayed does no harm.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.versions import first_per_key
 from casetally.sources.files import Location
+from casetally.sources.scratch import cached
 from casetally.sources.tables import Columns, ddl, no_rows
 
 REMOVED = "_removed"
@@ -52,6 +54,16 @@ class KeyedTable:
         """
         return self.read_before(batch_id, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
+    @contextmanager
+    def matching(self, rows: DataFrame, on: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
+        """``lookup`` for rows that the block goes on to use as well.
+
+        They are cached meanwhile, unless there is nothing to look up. That spares the first batch,
+        which usually holds a whole history.
+        """
+        with cached(rows) if self._current_folders(batch_id) else nullcontext():
+            yield self.lookup(rows.select(*on), batch_id)
+
     def read_before(
         self, batch_id: int | None, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -128,4 +140,4 @@ class KeyedTable:
             return no_rows(spark, self._stored_columns)
         paths = [(self.location / folder.name).path for folder in folders]
         rows = narrow(spark.read.schema(ddl(self._stored_columns)).parquet(*paths))
-        return first_per_key(rows, self.key, [F.desc("_batch")]) if len(folders) > 1 else rows
+        return first_per_key(rows, self.key, ["_batch DESC"]) if len(folders) > 1 else rows

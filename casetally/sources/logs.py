@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.operators.versions import is_delete, live_records, with_tenant
 from casetally.sources.files import Location
 from casetally.sources.tables import (
     COMMENT_LOG,
@@ -27,10 +28,12 @@ class ChangeLogs:
     """Orders, statuses, demographics and comments, as batches or as streams.
 
     A log is opened when it is first used, so a job touches only the logs that it needs.
+    ``is_snapshot`` declares that no record has more than one row, which spares ranking them.
     """
 
-    def __init__(self, load: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, load: Callable[[Table], DataFrame], is_snapshot: bool = False) -> None:
         self._load = cache(load)
+        self._is_snapshot = is_snapshot
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
@@ -72,7 +75,7 @@ class ChangeLogs:
         return cls(load)
 
     @classmethod
-    def unstack(cls, rows: DataFrame) -> Self:
+    def unstack(cls, rows: DataFrame, is_snapshot: bool = False) -> Self:
         """The inverse of ``stacked``."""
 
         def load(log: Table) -> DataFrame:
@@ -80,7 +83,7 @@ class ChangeLogs:
             own_rows = rows.where(F.col("log_name") == log.name)
             return own_rows.select(F.col("record_id").alias(log.key), *others)
 
-        return cls(load)
+        return cls(load, is_snapshot)
 
     def __getitem__(self, log: Table) -> DataFrame:
         return self._load(log)
@@ -101,9 +104,15 @@ class ChangeLogs:
     def comments(self) -> DataFrame:
         return self[COMMENT_LOG]
 
+    def live(self, log: Table) -> DataFrame:
+        """The current version of each record of a log that is not deleted."""
+        if self._is_snapshot:
+            return with_tenant(self[log]).where(~is_delete())
+        return live_records(self[log], [log.key, "org_id"])
+
     def where(self, condition: Column) -> Self:
         """The rows of every log that meet a condition on the columns that all logs share."""
-        return type(self)(lambda log: self[log].where(condition))
+        return type(self)(lambda log: self[log].where(condition), self._is_snapshot)
 
     def for_tenants(self, org_ids: Iterable[str] | None = None) -> Self:
         """The rows of the given tenants, by default of any tenant.

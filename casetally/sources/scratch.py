@@ -7,7 +7,8 @@ here, under a fresh random name, are ever removed.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,24 @@ def shared_root(spark: SparkSession) -> Location:
     return Location(spark, Path(tempfile.gettempdir()).as_uri())
 
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken in the block when it ends, as a long-lived application must."""
+    with ExitStack() as stack:
+        stack.callback(_scope.reset, _scope.set(stack))
+        yield
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
+    """An unused path in shared storage, which lasts until the scope or the application ends."""
     folder = OwnFolder(shared_root(spark), "casetally")
-    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return (folder.location / purpose).path
 
 

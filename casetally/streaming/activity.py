@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import floor_to, sums
@@ -10,9 +10,8 @@ from casetally.operators.versions import VERSION, dated, is_delete
 from casetally.plans.cases import ORDER
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import cached
 from casetally.sources.tables import COMMENT_LOG, STATUS_LOG
-from casetally.streaming.job import StreamJob, added_to, first_deliveries
+from casetally.streaming.job import StreamJob, add_to_counts, first_deliveries
 
 MILLIS_PER_MINUTE = 60_000
 
@@ -37,13 +36,14 @@ class HourlyChanges(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.timestamp_millis(floor_to("source_timestamp", 60 * MILLIS_PER_MINUTE))
-        counted = (
-            batch.withColumn("hour_start", hour)
-            .groupBy(self.counts.key)
-            .agg(F.count("*").alias("changes"), F.count_if(is_delete()).alias("deletes"))
+        changes = batch.select(
+            "log_name",
+            "org_id",
+            hour.alias("hour_start"),
+            F.lit(1).alias("changes"),
+            is_delete().cast("int").alias("deletes"),
         )
-        with cached(counted) as increments:
-            self.counts.write(batch_id, added_to(self.counts, increments, batch_id))
+        add_to_counts(self.counts, changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -78,10 +78,10 @@ class WorkSessions(StreamJob):
         return first_deliveries(touches.select(*ORDER, *VERSION, is_status))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._bursts(batch)) as bursts:
-            stored = self.sessions.lookup(bursts.select(ORDER), batch_id)
-            stored = stored.withColumn("stored_as", F.col("started_at"))
-            pieces = stored.unionByName(bursts, allowMissingColumns=True)
+        bursts = self._bursts(batch)
+        with self.sessions.matching(bursts, ORDER, batch_id) as stored:
+            sessions = stored.withColumn("stored_as", F.col("started_at"))
+            pieces = sessions.unionByName(bursts, allowMissingColumns=True)
             self.sessions.write(batch_id, self._merged(pieces))
 
     def read(self) -> DataFrame:
@@ -110,10 +110,7 @@ class WorkSessions(StreamJob):
         reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.unix_millis("started_at") - F.unix_millis(reached) < self.gap_millis
         opening = F.when(continues, None).otherwise(F.col("started_at"))
-
-        def starts(session: str) -> Column:
-            return F.array_union(F.array(session), F.collect_list("stored_as"))
-
+        starts = F.array_union(F.array("session"), F.collect_list("stored_as"))
         return (
             pieces.withColumn("opening", opening)
             .withColumn("session", F.max("opening").over(by_start))
@@ -122,7 +119,7 @@ class WorkSessions(StreamJob):
                 F.max("ended_at").alias("ended_at"),
                 *sums("status_touches", "comment_touches"),
                 F.bool_or(F.isnull("stored_as")).alias("changed"),
-                starts("session").alias("starts"),
+                starts.alias("starts"),
             )
             .where("changed")
             .withColumn("started_at", F.explode("starts"))

@@ -5,8 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import sums
-from casetally.operators.versions import first_per_key, newer_than_stored, newest_versions
+from casetally.operators.versions import newer_than_stored, newest_versions
 from casetally.plans.cases import DAY, ORDER, dated_orders
 from casetally.plans.figures import (
     DOLLARS,
@@ -17,10 +16,8 @@ from casetally.plans.figures import (
     with_lookback_days,
 )
 from casetally.plans.impact import with_following_days
-from casetally.plans.repeats import SIGHTING
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs
-from casetally.sources.scratch import cached
 from casetally.sources.summary_table import SummaryTable
 from casetally.sources.tables import LOGS
 from casetally.streaming.job import StreamJob
@@ -31,6 +28,12 @@ _RECORD_COLUMNS = dict.fromkeys(STACKED_RECORD, "string") | {
     for name, kind in log.columns.items()
     if name not in ("comment_text", "ingested_at")
 }
+_CASE_ID = dict.fromkeys([*ORDER, "demographics_id"], "string") | {"report_date": "date"}
+_CASE_VALUES = (
+    dict.fromkeys(["case_key", "open_mrn"], "string")
+    | dict.fromkeys(["allotted", *OUTCOME_COUNTS.values()], "boolean")
+    | dict.fromkeys(DOLLARS, "bigint")
+)
 
 
 class DashboardStream(StreamJob):
@@ -52,14 +55,8 @@ class DashboardStream(StreamJob):
 
     @cached_property
     def cases(self) -> KeyedTable:
-        return self.table(
-            "cases",
-            [*ORDER, "demographics_id", "report_date"],
-            **dict.fromkeys([*ORDER, "demographics_id", "case_key", "open_mrn"], "string"),
-            report_date="date",
-            **dict.fromkeys(["allotted", *OUTCOME_COUNTS.values()], "boolean"),
-            **dict.fromkeys(DOLLARS, "bigint"),
-        )
+        """``cases_moved`` says whether a case's last write can alter the uniqueness of others."""
+        return self.table("cases", _CASE_ID, **_CASE_ID, **_CASE_VALUES, cases_moved="boolean")
 
     @cached_property
     def summary(self) -> SummaryTable:
@@ -69,47 +66,61 @@ class DashboardStream(StreamJob):
         return logs.stacked().select(*_RECORD_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_versions(batch, STACKED_RECORD)) as arrivals:
-            stored = self.records.lookup(arrivals.select(*STACKED_RECORD), batch_id)
-            self._store_records(newer_than_stored(arrivals, stored, STACKED_RECORD), batch_id)
-        with cached(self.records.written(batch_id).select(ORDER).dropna().distinct()) as orders:
-            self._restate_orders(orders, batch_id)
+        self._merge_records(batch, batch_id)
+        self._rebuild_cases(batch_id)
+        self._restate_days(batch_id)
 
     def read(self) -> DataFrame:
-        """The stored days that have cases. One that lost them all stays in ``summary`` as it was."""
+        """The stored days that have cases. One that lost them all stays behind in ``summary``."""
         return self.summary.read().join(self.cases.read().select(DAY).distinct(), DAY, "left_semi")
 
-    def _store_records(self, changed: DataFrame, batch_id: int) -> None:
+    def _merge_records(self, batch: DataFrame, batch_id: int) -> None:
         """Write each changed record, and remove it from the order that it has left, if any."""
-        has_moved = F.isnotnull("previous") & ~F.expr("order_id <=> previous.order_id")
-        orders = F.when(has_moved, F.array("order_id", "previous.order_id")).otherwise(
-            F.array("order_id")
-        )
-        rows = changed.select("*", F.posexplode(orders).alias("place", "named")).withColumns(
-            {"order_id": F.col("named"), REMOVED: F.col("place") > 0}
-        )
-        self.records.write(batch_id, rows)
-
-    def _restate_orders(self, orders: DataFrame, batch_id: int) -> None:
-        logs = ChangeLogs.unstack(self.records.lookup(orders, batch_id + 1))
-        live = dated_orders(logs, self.settings).withColumn("reported", F.lit(True))
-        new = valued_cases(live, logs, self.settings).withColumn("sign", F.lit(1))
-        old = self.cases.lookup(orders, batch_id).withColumn("sign", F.lit(-1))
-        # A case that comes out as it was cancels against itself.
-        differences = (
-            old.unionByName(new.select(old.columns))
-            .groupBy(*self.cases.columns)
-            .agg(*sums("sign"))
-            .where("sign != 0")
-        )
-        with cached(differences) as changed:
-            latest = first_per_key(changed, self.cases.key, [F.desc("sign")])
-            self.cases.write(batch_id, latest.withColumn(REMOVED, F.col("sign") < 0))
-            touched = changed.groupBy(SIGHTING).agg((F.sum("sign") != 0).alias("cases_moved"))
-            self._restate_days(with_following_days(touched, self.settings), batch_id)
-
-    def _restate_days(self, days: DataFrame, batch_id: int) -> None:
+        has_moved = "previous IS NOT NULL AND NOT order_id <=> previous.order_id"
+        orders = F.expr(f"IF({has_moved}, array(order_id, previous.order_id), array(order_id))")
+        arrivals = newest_versions(batch, STACKED_RECORD)
+        with self.records.matching(arrivals, STACKED_RECORD, batch_id) as stored:
+            rows = (
+                newer_than_stored(arrivals, stored, STACKED_RECORD, "order_id")
+                .select("*", F.posexplode(orders).alias("place", "named"))
+                .withColumns({"order_id": F.col("named"), REMOVED: F.col("place") > 0})
+            )
+            self.records.write(batch_id, rows)
+
+    def _rebuild_cases(self, batch_id: int) -> None:
+        """Compute the touched orders' cases from all their records, and write what differs."""
+        written = self.records.written(batch_id)
+        orders = written.select(ORDER).dropna().distinct()
+        with self.records.matching(orders, ORDER, batch_id) as earlier:
+            unchanged = earlier.join(written, list(STACKED_RECORD), "left_anti")
+            records = unchanged.unionByName(written.where(~F.col(REMOVED)).select(earlier.columns))
+            logs = ChangeLogs.unstack(records, is_snapshot=True)
+            live = dated_orders(logs, self.settings).withColumn("reported", F.lit(True))
+            new = valued_cases(live, logs, self.settings)
+            self.cases.write(batch_id, _differences(self.cases.lookup(orders, batch_id), new))
+
+    def _restate_days(self, batch_id: int) -> None:
+        days = with_following_days(self.cases.written(batch_id), self.settings)
         scope = with_lookback_days(days, self.settings)
         cases = self.cases.lookup(scope.select(DAY), batch_id + 1).join(scope, DAY)
-        figures = summarize(cases, self.settings)
-        self.summary.upsert(dashboard_rows(figures, F.current_timestamp(), self.settings))
+        rows = dashboard_rows(summarize(cases, self.settings), F.current_timestamp(), self.settings)
+        self.summary.upsert(rows, only_changed=True)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The writes that turn the old cases into the new ones."""
+
+    def side(cases: DataFrame, name: str) -> DataFrame:
+        return cases.select(F.struct(*_CASE_ID).alias("id"), F.struct(*_CASE_VALUES).alias(name))
+
+    return (
+        side(old, "old")
+        .join(side(new, "new"), "id", "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            "id.*",
+            "new.*",
+            "old IS NULL OR new IS NULL OR NOT old.case_key <=> new.case_key AS cases_moved",
+            f"new IS NULL AS {REMOVED}",
+        )
+    )

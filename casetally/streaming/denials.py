@@ -63,8 +63,8 @@ class DenialAlerts(StreamJob):
             outbox = self.location / "outbox"
             # A replay leaves the folder alone, since its notices may already have been sent.
             if not (outbox / f"batch={batch_id}").exists():
-                notices = signalled.join(stored, ORDER, "left_anti")
-                replace_partitions(notices.withColumn("batch", F.lit(batch_id)), outbox.path, "batch")
+                new = signalled.join(stored, ORDER, "left_anti")
+                replace_partitions(new.withColumn("batch", F.lit(batch_id)), outbox.path, "batch")
             self.alerts.write(batch_id, self._combined(stored.unionByName(signalled)))
 
     def read(self) -> DataFrame:

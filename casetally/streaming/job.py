@@ -12,8 +12,9 @@ from casetally.functions.numbers import sums
 from casetally.session import default_conf
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.files import Location
-from casetally.sources.keyed_table import KeyedTable
+from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import ChangeLogs
+from casetally.sources.scratch import scratch_scope
 
 # Without a watermark, state grows with the data, so it belongs on disk and not on the heap.
 STATE_STORE_CONF = {
@@ -56,7 +57,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.location / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
         )
         with default_conf(self.spark, STATE_STORE_CONF):
             return writer.start()
@@ -70,6 +71,10 @@ class StreamJob(ABC):
         """One of the job's tables, with its columns' types by name."""
         return KeyedTable(self.location / name, columns, key)
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)
+
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first delivers it.
@@ -86,8 +91,11 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def added_to(table: KeyedTable, increments: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of the keys that a batch adds to, in a table of keys and counts."""
+def add_to_counts(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
+    """Add rows of keys and amounts to a table of counts. A key whose counts reach 0 is removed."""
     counts = [name for name in table.columns if name not in table.key]
-    stored = table.lookup(increments.select(table.key), batch_id)
-    return stored.unionByName(increments).groupBy(table.key).agg(*sums(*counts))
+    increments = increments.groupBy(table.key).agg(*sums(*counts))
+    with table.matching(increments, table.key, batch_id) as stored:
+        totals = stored.unionByName(increments).groupBy(table.key).agg(*sums(*counts))
+        is_zero = F.expr(" AND ".join(f"{name} = 0" for name in counts))
+        table.write(batch_id, totals.withColumn(REMOVED, is_zero))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import hours_between, local_date
-from casetally.functions.numbers import sums
 from casetally.functions.text import label, or_empty
 from casetally.operators.versions import (
     VERSION,
@@ -21,9 +20,8 @@ from casetally.operators.versions import (
 from casetally.plans.cases import ORDER
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import cached
 from casetally.sources.tables import FEED_COLUMNS
-from casetally.streaming.job import StreamJob, added_to
+from casetally.streaming.job import StreamJob, add_to_counts
 
 
 class CurrentOrders(StreamJob):
@@ -84,10 +82,9 @@ class StatusCounts(StreamJob):
 
     @cached_property
     def statuses(self) -> KeyedTable:
+        texts = dict.fromkeys([*ORDER, "status", "came_from"], "string")
         versions = {name: FEED_COLUMNS[name] for name in VERSION}
-        return self.table(
-            "statuses", ORDER, order_id="string", org_id="string", status="string", **versions
-        )
+        return self.table("statuses", ORDER, **texts, **versions)
 
     @cached_property
     def counts(self) -> KeyedTable:
@@ -99,20 +96,14 @@ class StatusCounts(StreamJob):
         return logs.statuses.select(*ORDER, *VERSION, status.alias("status"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_versions(batch, ORDER)) as arrivals:
-            stored = self.statuses.lookup(arrivals.select(ORDER), batch_id)
-            with cached(newer_than_stored(arrivals, stored, ORDER)) as moves:
-                self.statuses.write(batch_id, moves)
-                increments = (
-                    moves.selectExpr(
-                        "org_id", "stack(2, status, 1, previous.status, -1) AS (status, orders)"
-                    )
-                    .where("status IS NOT NULL")
-                    .groupBy(self.counts.key)
-                    .agg(*sums("orders"))
-                )
-                totals = added_to(self.counts, increments, batch_id)
-                self.counts.write(batch_id, totals.withColumn(REMOVED, F.col("orders") == 0))
+        arrivals = newest_versions(batch, ORDER)
+        with self.statuses.matching(arrivals, ORDER, batch_id) as stored:
+            moves = newer_than_stored(arrivals, stored, ORDER, "status")
+            self.statuses.write(batch_id, moves.withColumn("came_from", F.col("previous.status")))
+        steps = self.statuses.written(batch_id).selectExpr(
+            "org_id", "stack(2, status, 1, came_from, -1) AS (status, orders)"
+        )
+        add_to_counts(self.counts, steps.where("status IS NOT NULL"), batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -41,7 +41,8 @@ class TenantSettings:
             rate_rules = no_rows(settings.sparkSession, RATE_RULES.columns)
         self.defaults = defaults
         self._listed_only = listed_only
-        tenants = settings.join(_rate_cards(rate_rules), "org_id", "left" if listed_only else "full")
+        cards = _rate_cards(rate_rules)
+        tenants = settings.join(cards, "org_id", "left" if listed_only else "full")
         self._table = lookup_table(_validated(tenants))
 
     def problems(self) -> DataFrame:
@@ -106,7 +107,7 @@ class TenantSettings:
 
 def _rate_cards(rate_rules: DataFrame) -> DataFrame:
     """Each tenant's price list as one array in rule order, so that pricing multiplies no rows."""
-    rules = rate_rules.withColumn("regex", java_regex(F.col("pattern"), F.col("flags")))
+    rules = rate_rules.withColumn("regex", F.expr(java_regex("pattern", "flags")))
     rules = rules.withColumn("is_valid", is_valid_regex(F.col("regex")))
     return rules.groupBy("org_id").agg(
         F.sort_array(F.collect_list(F.struct("rule_no", "regex", "value_usd"))).alias("rate_card"),
