@@ -1,76 +1,159 @@
 """The command line, for people and for schedulers. A failed job exits with a non-zero status."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from casetally.jobs import sync
 from casetally.jobs.incremental import refresh_changed
+from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.sheet_import import import_sheets
+from casetally.queries import catalogue
 from casetally.session import build_session
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.csv_export import export_csv
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.summary_table import SummaryTable
-from casetally.sources.tables import SHEET_ROWS
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("casetally", description="Keep the daily dashboard current.")
-    parser.add_argument("--data", required=True, help="folder that holds the input tables")
-    parser.add_argument("--table", required=True, help="folder of the summary table")
-    parser.add_argument("--settings", help="TOML file with the settings that are not the default")
-    parser.add_argument("--tenant", action="append", help="sync only this tenant; may be repeated")
-    parser.add_argument("--now", type=_instant, help="run time in ISO form, by default the clock")
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    command = jobs.add_parser("sync", help="[DATE] | rolling [DAYS] | backfill START [END]")
-    command.add_argument("args", nargs="*")
-    jobs.add_parser("scheduled", help="the latest daily sync that is due, unless already done")
-    changed = jobs.add_parser("changed", help="restate the days that new changes affect")
-    changed.add_argument("start", type=date.fromisoformat, help="first day of the dashboard")
-    imported = jobs.add_parser("import", help="load existing spreadsheets into the table")
-    imported.add_argument("set_aside", help="new folder for the rows that cannot be imported")
-    export = jobs.add_parser("export", help="write one CSV file per tenant and month")
-    export.add_argument("target", help="folder of the files")
-    return parser
+from casetally.sources.tables import RATE_RULES, SHEET_ROWS, TENANT_SETTINGS
+from casetally.streaming.activity import HourlyChanges, WorkSessions
+from casetally.streaming.dashboard import DashboardStream
+from casetally.streaming.denials import DenialAlerts, UndocumentedDenials
+from casetally.streaming.orders import AssignmentBreaches, CurrentOrders, StatusCounts
+from casetally.tenant_settings import TenantSettings
+
+STREAMS = {
+    "dashboard": DashboardStream,
+    "current-orders": CurrentOrders,
+    "status-counts": StatusCounts,
+    "hourly-changes": HourlyChanges,
+    "denial-alerts": DenialAlerts,
+    "undocumented-denials": UndocumentedDenials,
+    "assignment-breaches": AssignmentBreaches,
+    "work-sessions": WorkSessions,
+}
+
+
+def instant(text: str) -> datetime:
+    """A time in ISO form, taken as UTC if it names no offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+_OPTIONS = {
+    "--data": {"required": True, "help": "folder that holds the input tables"},
+    "--table": {"required": True, "help": "folder of the summary table"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--settings": {"help": "TOML file with the settings that differ from the defaults"},
+    "--now": {"type": instant, "help": "run time in ISO form, by default the clock's"},
+}
+
+
+def _settings(options: Namespace) -> Settings:
+    return Settings.from_toml(options.settings) if options.settings else DEFAULTS
+
+
+def _run_of(spark: SparkSession, options: Namespace) -> tuple[ChangeLogs, SummaryTable, datetime]:
+    logs = ChangeLogs.read_checked(spark, options.data)
+    return logs, SummaryTable(spark, options.table), options.now or datetime.now(UTC)
+
+
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Restate the prior weekday, or: DATE | rolling [DAYS] | backfill START [END]."""
+    logs, table, now = _run_of(spark, options)
+    sync.run_command(logs.for_tenants(options.tenant), table, now, options.args, _settings(options))
+
+
+def _scheduled(spark: SparkSession, options: Namespace) -> None:
+    """Make the latest daily sync that is due, unless it has been made. Safe to poll."""
+    logs, table, now = _run_of(spark, options)
+    settings = _settings(options)
+    sync.run_scheduled(logs, table, settings.last_due_day(now), settings)
+
+
+def _configured(spark: SparkSession, options: Namespace) -> None:
+    """Make a rolling sync in which each tenant has its own settings and rate card."""
+    tables = (table.read(spark, options.data) for table in (TENANT_SETTINGS, RATE_RULES))
+    tenants = TenantSettings(*tables, defaults=_settings(options), listed_only=True)
+    sync.sync_rolling(*_run_of(spark, options), rules=tenants)
+    for org_id, problem in tenants.problems().toLocalIterator():
+        print(f"not synced: {org_id} ({problem})")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _changed(spark: SparkSession, options: Namespace) -> None:
+    """Restate the days, from a first one on, that changes since the last run affect."""
+    refresh_changed(*_run_of(spark, options), options.start, date.max, _settings(options))
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Load existing spreadsheets into the table. Unusable rows go to the output folder."""
     table = SummaryTable(spark, options.table)
-    now = options.now or datetime.now(UTC)
+    set_aside = import_sheets(SHEET_ROWS.read(spark, options.data), table, _settings(options))
+    set_aside.write.parquet(options.output)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the table as one CSV file per tenant and month."""
+    export_csv(SummaryTable(spark, options.table).read(), options.output)
+
+
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Add a delivery of the four logs to a store that is split by tenant."""
+    LandingStore(spark, options.output).land(ChangeLogs.read_checked(spark, options.data))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Copy the logs without the versions that were superseded before a cutoff."""
+    logs = ChangeLogs.read_checked(spark, options.data)
+    compact_logs(spark, logs, options.output, options.cutoff)
 
-    def logs() -> ChangeLogs:
-        return ChangeLogs.read_checked(spark, options.data).for_tenants(options.tenant)
 
-    match options.job:
-        case "sync":
-            sync.run_command(logs(), table, now, options.args, settings)
-        case "scheduled":
-            sync.run_scheduled(logs(), table, settings.last_due_day(now), settings)
-        case "changed":
-            refresh_changed(logs(), table, now, options.start, date.max, settings)
-        case "import":
-            set_aside = import_sheets(SHEET_ROWS.read(spark, options.data), table, settings)
-            set_aside.write.parquet(options.set_aside)
-        case "export":
-            export_csv(table.read(), options.target)
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Start or resume a streaming job."""
+    job = STREAMS[options.name](spark, options.output, _settings(options))
+    job.start(ChangeLogs.stream(spark, options.data), options.every).awaitTermination()
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Write one of the ready-to-run reports as Parquet."""
+    catalogue()[options.name](spark, options.data).write.parquet(options.output)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("casetally", description="Daily cohort reporting from change logs.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[[SparkSession, Namespace], None], *options: str) -> ArgumentParser:
+        own = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        own.set_defaults(run=run)
+        for option in options:
+            own.add_argument(option, **_OPTIONS[option])
+        return own
+
+    of_a_sync = ("--data", "--table", "--settings", "--now")
+    by_hand = command(_sync, *of_a_sync)
+    by_hand.add_argument("--tenant", action="append", help="only this tenant; may be repeated")
+    by_hand.add_argument("args", nargs="*")
+    command(_scheduled, *of_a_sync)
+    command(_configured, *of_a_sync)
+    command(_changed, *of_a_sync).add_argument("start", type=date.fromisoformat)
+    command(_import, "--data", "--table", "--output", "--settings")
+    command(_export, "--table", "--output")
+    command(_land, "--data", "--output")
+    command(_compact, "--data", "--output").add_argument("cutoff", type=instant)
+    stream = command(_stream, "--data", "--output", "--settings")
+    stream.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+    stream.add_argument("name", choices=STREAMS)
+    report = command(_report, "--data", "--output")
+    report.add_argument("name", choices=sorted(catalogue()), metavar="name")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.tenant and options.job != "sync":
-        parser.error("--tenant applies to sync only; the other jobs cover the whole table")
     try:
-        settings = Settings.from_toml(options.settings) if options.settings else DEFAULTS
-        _run(build_session(), options, settings)
+        options.run(build_session(), options)
     except ValueError as error:
         parser.error(str(error))

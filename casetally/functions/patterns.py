@@ -29,7 +29,7 @@ _BACKSPACE = (r"(?<!\\)((?:\\\\)*)\\b", r"$1\\x08")
 
 
 def java_regex(pattern: str, flags: str) -> str:
-    """SQL for the pattern with ASCII word boundaries and its known flags inline.
+    """SQL for the pattern with ASCII word boundaries and its flags inline.
 
     Both arguments are SQL expressions, such as a column name or a quoted text.
     """
@@ -37,7 +37,7 @@ def java_regex(pattern: str, flags: str) -> str:
         sought, replacement = quoted(_UP_TO + boundary), quoted("$1" + spelt_out)
         pattern = f"regexp_replace({pattern}, {sought}, {replacement})"
     pattern = f"regexp_replace({pattern}, {quoted(_BACKSPACE[0])}, {quoted(_BACKSPACE[1])})"
-    return f"concat('(?', regexp_replace(coalesce({flags}, ''), '[^{FLAGS}]', ''), ')', {pattern})"
+    return f"concat('(?', {flags}, ')', {pattern})"
 
 
 def is_valid_regex(regex: Column) -> Column:

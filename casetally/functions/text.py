@@ -43,7 +43,6 @@ def comma_list(values: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(values), ", ")
 
 
-def words(text: ColumnOrName) -> Column:
-    """The distinct runs of letters and digits in the whole text, lower-cased."""
-    runs = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(runs)
+def words(text: ColumnOrName, word: str = r"[\p{L}\p{N}]+") -> Column:
+    """The distinct words of the whole text, lower-cased; by default, runs of letters and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(word), 0))

@@ -5,6 +5,7 @@ weighted least squares, which takes a handful of passes over the training rows a
 part. Statuses dated from the cutoff on are removed before anything else, so nothing can leak.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.numbers import sums
 from casetally.functions.text import words
 from casetally.plans.cases import dated_orders
 from casetally.plans.decisions import with_first_decision
@@ -30,56 +32,65 @@ PRIOR_ORDERS = 20
 LEAD_DAY_BANDS = (0, 3, 8, 15, 31)
 
 
-def _orders_with_traits(logs: ChangeLogs, settings: Settings) -> DataFrame:
-    """Live orders with ``traits``: tenant, modality, urgency, weekday and the regimen's words."""
+def _orders(logs: ChangeLogs, settings: Settings) -> DataFrame:
     lead_days = F.datediff("date_of_service", "report_date")
-    facts = {
-        "tenant": F.col("org_id"),
-        "modality": F.col("modality"),
-        "lead": sum((lead_days >= days).cast("int") for days in LEAD_DAY_BANDS),
-        "weekday": F.weekday("report_date"),
-    }
-    named = F.array(*(F.format_string(f"{name}=%s", value) for name, value in facts.items()))
-    orders = settings.with_price(dated_orders(logs, settings))
-    return orders.withColumn("traits", F.concat(named, words("regimen_name")))
+    band = sum((lead_days >= days).cast("int") for days in LEAD_DAY_BANDS)
+    return dated_orders(logs, settings).withColumn("lead_band", band)
+
+
+def _with_traits(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``traits``: the tenant, the modality, the urgency and the words of the regimen."""
+    facts = [F.format_string(f"{name}=%s", name) for name in ("org_id", "modality", "lead_band")]
+    traits = F.concat(F.array(*facts), words("regimen_name"))
+    return settings.with_price(orders).withColumn("traits", traits)
 
 
 def _decided_before(logs: ChangeLogs, cutoff: datetime, settings: Settings) -> DataFrame:
     earlier = logs.where(F.col("source_timestamp") < F.unix_millis(F.lit(cutoff)))
-    orders = _orders_with_traits(logs, settings).where(F.col("created_at") < cutoff)
+    orders = _orders(logs, settings).where(F.col("created_at") < cutoff)
     return with_first_decision(orders, earlier, settings)
 
 
-def _fit_and_score(
-    examples: DataFrame, target: Column, orders: DataFrame, family: str, no_evidence: float
-) -> DataFrame:
-    """Add ``prediction`` to ``orders``. Examples that teach nothing give a constant."""
-    with cached(examples.select("traits", target.cast("double").alias("label"))) as training:
-        count, low, high, mean = training.agg(
-            F.count("*"), F.min("label"), F.max("label"), F.avg("label")
+def _fit(
+    examples: DataFrame, target: Column, family: str, no_evidence: float, settings: Settings
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``prediction`` to orders. Examples that teach nothing give a constant.
+
+    Alike orders are merged into one weighted row first, so the passes do not grow with volume.
+    """
+    alike = examples.groupBy("org_id", "regimen_name", "lead_band").agg(
+        F.count("*").alias("orders"), F.avg(target.cast("double")).alias("label")
+    )
+    with cached(_with_traits(alike, settings).select("traits", "orders", "label")) as training:
+        count, mean, varies = training.selectExpr(
+            "coalesce(sum(orders), 0)",
+            "sum(orders * label) / sum(orders)",
+            "min(label) < max(label)",
         ).first()
         common = (
-            training.select(F.explode("traits").alias("trait"))
+            training.select(F.explode("traits").alias("trait"), "orders")
             .groupBy("trait")
-            .count()
-            .where(F.col("count").between(MIN_TRAIT_ORDERS, count - 1))
-            .orderBy(F.desc("count"), "trait")
+            .agg(*sums("orders"))
+            .where(F.col("orders").between(MIN_TRAIT_ORDERS, count - 1))
+            .orderBy(F.desc("orders"), "trait")
         )
         vocabulary = [row.trait for row in common.take(MAX_TRAITS)]
-        if low == high or not vocabulary:
-            return orders.withColumn("prediction", F.lit(mean if count else no_evidence))
+        if not (varies and vocabulary):
+            constant = F.lit(mean if count else no_evidence)
+            return lambda orders: orders.withColumn("prediction", constant)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-        learner = GeneralizedLinearRegression(family=family, regParam=PRIOR_ORDERS / count)
-        model = learner.fit(encoder.transform(training))
-    return model.transform(encoder.transform(orders))
+        model = GeneralizedLinearRegression(
+            family=family, weightCol="orders", regParam=PRIOR_ORDERS / count
+        ).fit(encoder.transform(training))
+    return lambda orders: model.transform(encoder.transform(_with_traits(orders, settings)))
 
 
 def denial_risk(logs: ChangeLogs, cutoff: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """For each order created from the cutoff on, the probability that it is first denied."""
-    orders = _orders_with_traits(logs, settings).where(F.col("created_at") >= cutoff)
     denied = settings.lists("denied_statuses", "decision")
     examples = _decided_before(logs, cutoff, settings)
-    scored = _fit_and_score(examples, denied, orders, "binomial", no_evidence=0.5)
+    predict = _fit(examples, denied, "binomial", no_evidence=0.5, settings=settings)
+    scored = predict(_orders(logs, settings).where(F.col("created_at") >= cutoff))
     return scored.select("org_id", "order_id", F.col("prediction").alias("denial_probability"))
 
 
@@ -90,8 +101,8 @@ def expected_turnaround(
 
     The model works on ``ln(1 + hours)``, so that a few orders that took weeks do not dominate.
     """
-    orders = _orders_with_traits(logs, settings).where(F.col("created_at") >= cutoff)
     examples = _decided_before(logs, cutoff, settings).where("hours >= 0")
-    scored = _fit_and_score(examples, F.log1p("hours"), orders, "gaussian", no_evidence=0.0)
+    predict = _fit(examples, F.log1p("hours"), "gaussian", no_evidence=0.0, settings=settings)
+    scored = predict(_orders(logs, settings).where(F.col("created_at") >= cutoff))
     hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scored.select("org_id", "order_id", hours.alias("predicted_hours"))

@@ -23,6 +23,7 @@ from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import materialize
 
+WORD = r"\p{L}{3,}"
 MAX_VOCABULARY = 500
 MIN_WORD_COMMENTS = 3
 MIN_WORD_SHARE = 0.002
@@ -40,17 +41,16 @@ def denial_vocabulary(comments: DataFrame) -> list[str]:
     is_denial = F.col("is_denial_comment")
     counts = [F.count_if(is_denial).alias("denials"), F.count_if(~is_denial).alias("others")]
     denials, others = (max(count, 1) for count in comments.agg(*counts).first())
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     typical = (
         comments.select(is_denial, F.explode("words").alias("word"))
-        .where(F.col("word").rlike(r"\A\p{L}{3,}\z"))
         .groupBy("word")
         .agg(*counts)
-        .where(~F.array_contains(stop_words, F.col("word")))
         .where(F.col("denials") >= max(MIN_WORD_COMMENTS, MIN_WORD_SHARE * denials))
         .where(F.col("denials") / denials >= F.col("others") / others * MIN_WORD_LIFT)
     )
-    return [row.word for row in typical.orderBy(F.desc("denials"), "word").take(MAX_VOCABULARY)]
+    commonest = typical.orderBy(F.desc("denials"), "word").take(MAX_VOCABULARY + len(stop_words))
+    return [row.word for row in commonest if row.word not in stop_words][:MAX_VOCABULARY]
 
 
 def _positively_linked_groups(correlation: np.ndarray) -> list[list[int]]:
@@ -98,7 +98,7 @@ def denial_reasons(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
     """
     comments = materialize(
         current_comments(logs, settings).select(
-            *ORDER, *VERSION, "is_denial_comment", words("comment_text").alias("words")
+            *ORDER, *VERSION, "is_denial_comment", words("comment_text", WORD).alias("words")
         )
     )
     reasons = find_reasons(comments)

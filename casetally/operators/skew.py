@@ -2,19 +2,17 @@
 
 Adaptive execution cannot split the optional side of an outer join, nor a join that reuses an
 earlier partitioning, and the joins from orders to their child records are both. So hot keys are
-found in a sample and salted. Only speed depends on the sample, never the result, and without hot
-keys the joins are plain ones.
+found in a sample and spread out. Only speed depends on the sample, never the result, and without
+hot keys the joins are plain ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.session import shuffle_partitions
-from casetally.sources.files import Location
 
 # A key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_CONF = "spark.casetally.hotKeyRows"
@@ -27,7 +25,6 @@ MAX_SALTS = 2048
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _STORED_BYTES_PER_ROW = 64
-_MAX_FILES_TO_MEASURE = 32
 
 
 @dataclass(frozen=True)
@@ -50,13 +47,10 @@ def _hot_key_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are too small to be worth searching for hot keys."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    size = sum(Location(spark, unquote(name)).size() for name in files)
-    return size < _hot_key_rows(spark) * _STORED_BYTES_PER_ROW
+    """Whether the rows' sources are, by Spark's statistics, too small to search for hot keys."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    size = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return size < _hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -75,26 +69,19 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(key), tuple(hashed for hashed, count in counts.items() if count >= limit))
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-
-
-def _salted(children: DataFrame, hot: HotKeys) -> DataFrame:
-    """The salt is a hash of the row, so that a retried task sends every row to the same place."""
-    salt = F.pmod(F.hash(*children.columns), F.lit(_salt_count(children)))
-    return children.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
-
-
 def join_parent(
     children: DataFrame, parents: DataFrame, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Give each child the columns of its one parent, in an inner or left join on ``hot.key``."""
+    """Give each child the columns of its one parent, in an inner or left join on ``hot.key``.
+
+    The children of hot keys stay where they are, and their few parents are broadcast to them.
+    """
+    key = list(hot.key)
     if not hot:
-        return children.join(parents.hint("merge"), list(hot.key), how)
-    last_salt = F.when(hot.matches(), _salt_count(children) - 1).otherwise(0)
-    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = _salted(children, hot).join(copies.hint("merge"), [*hot.key, "_salt"], how)
-    return joined.drop("_salt")
+        return children.join(parents.hint("merge"), key, how)
+    is_hot = hot.matches()
+    ordinary = children.where(~is_hot).join(parents.hint("merge"), key, how)
+    return ordinary.union(children.where(is_hot).join(F.broadcast(parents.where(is_hot)), key, how))
 
 
 def fan_out(parents: DataFrame, children: DataFrame, hot: HotKeys, child_id: str) -> DataFrame:
@@ -105,9 +92,12 @@ def fan_out(parents: DataFrame, children: DataFrame, hot: HotKeys, child_id: str
     key = list(hot.key)
     first_copy = F.lit(True)
     if hot:
+        # The salt is a hash, so that a retried task sends every child to the same place.
+        spread = min(4 * shuffle_partitions(children.sparkSession), MAX_SALTS)
+        salt = F.when(hot.matches(), F.pmod(F.hash(child_id), F.lit(spread))).otherwise(0)
+        children = children.withColumn("_salt", salt)
         # A hot parent goes only to the salts that its children use. A copy that met no child
         # would pass for a childless parent.
-        children = _salted(children, hot)
         used = children.where(hot.matches()).groupBy(key).agg(F.collect_set("_salt").alias("_used"))
         salts = F.coalesce(F.sort_array("_used"), F.array(F.lit(0)))
         parents = parents.join(F.broadcast(used), key, "left").select(

@@ -1,5 +1,6 @@
 """What earlier syncs saw, given only the rows that had arrived by then."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +107,31 @@ def stale_orders(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def window_sensitivity(
+    logs: ChangeLogs, windows: Sequence[int], today: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For several lengths of the rolling window, the share of orders that it would leave stale.
+
+    An order counts under a length once its day has left a window of that length.
+    """
+    current = _status_on(date_literal(date.max))
+    last_run = F.date_add("report_date", F.col("rolling_days") - 1)
+    return (
+        dated_orders(logs, settings)
+        .where(~is_weekend("report_date"))
+        .join(_status_spans(logs, settings).hint("merge"), ORDER, "left")
+        .withColumn("current_status", current)
+        .withColumn("rolling_days", F.explode(F.lit(list(windows))))
+        .where(last_run < today)
+        .groupBy("org_id", "rolling_days")
+        .agg(
+            F.count("*").alias("frozen_orders"),
+            F.count_if(_status_on(last_run) != F.col("current_status")).alias("stale_orders"),
+        )
+        .withColumn("stale_share", F.col("stale_orders") / F.col("frozen_orders"))
+    )
+
+
 def restatements(
     logs: ChangeLogs, earlier: datetime, later: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:

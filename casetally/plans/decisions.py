@@ -157,6 +157,30 @@ def denial_overturns(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
+def late_decisions(logs: ChangeLogs, today: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per tenant and month of appointment, the past appointments that had no answer in time.
+
+    Such a scan was put off, or was done with no assurance of payment. An answer on the day itself
+    is in time, and cancelled orders are left out.
+    """
+    past = with_status(current_orders(logs, settings), logs).where(
+        (F.col("date_of_service") < today) & ~settings.lists("cancelled_statuses", "status")
+    )
+    decided_late = local_date("decided_at", settings.time_zone) > F.col("date_of_service")
+    undecided = F.isnull("decided_at")
+    orders = with_first_decision(past, logs, settings, "left")
+    return (
+        settings.with_price(orders, F.when(decided_late | undecided, F.col("regimen_name")))
+        .groupBy("org_id", month_of("date_of_service").alias("month"))
+        .agg(
+            F.count("*").alias("appointments"),
+            F.count_if(decided_late).alias("decided_late"),
+            F.count_if(undecided).alias("undecided"),
+            F.sum("price_usd").alias("exposed_usd"),
+        )
+    )
+
+
 def assignee_at_decision(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """Who held each live order when it was first decided, and who holds it now.
 

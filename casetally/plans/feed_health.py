@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import utc_date
+from casetally.functions.dates import hours_between, utc_date
+from casetally.functions.numbers import floor_to, sum_if, sums
 from casetally.operators.skew import find_hot_keys, join_parent
 from casetally.operators.versions import (
     NEWEST_FIRST,
@@ -14,6 +15,7 @@ from casetally.operators.versions import (
     live_records,
     version,
     with_superseded_at,
+    with_tenant,
 )
 from casetally.plans.cases import ORDER
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs
@@ -89,3 +91,41 @@ def feed_lag(logs: ChangeLogs, late_after: timedelta = timedelta(hours=1)) -> Da
             F.max(lag).alias("max_lag_seconds"),
         )
     )
+
+
+def outages(logs: ChangeLogs, min_silent_hours: int = 3) -> DataFrame:
+    """Runs of whole hours in which a log delivered nothing, although changes were being made.
+
+    ``held_rows`` counts the rows made during the silence and delivered after it; a sync that ran
+    meanwhile did not see them. A quiet night holds none and is no outage. Rows are first counted
+    by hour, so the windows see one row per log and hour.
+    """
+    hour = 3_600_000
+    hours = with_tenant(logs.stacked()).select(
+        "log_name",
+        floor_to(F.unix_millis("ingested_at"), hour).alias("arrived"),
+        floor_to("source_timestamp", hour).alias("made"),
+    )
+    by_hour = Window.partitionBy("log_name").orderBy("hour")
+    last_delivery = F.max(F.when(F.col("delivered") > 0, F.col("hour"))).over(by_hour)
+    return (
+        hours.selectExpr(
+            "log_name",
+            "stack(2, arrived, 1, 0, IF(made < arrived, made, NULL), 0, 1)"
+            " AS (hour, delivered, held_rows)",
+        )
+        .where("hour IS NOT NULL")
+        .groupBy("log_name", "hour")
+        .agg(*sums("delivered", "held_rows"))
+        .withColumn("last_delivery", last_delivery)
+        .groupBy("log_name", F.col("last_delivery").alias("hour"))
+        .agg(sum_if(F.col("delivered") == 0, "held_rows").alias("held_rows"))
+        .select(
+            "log_name",
+            F.timestamp_millis(F.col("hour") + hour).alias("silent_from"),
+            F.timestamp_millis(F.lead("hour").over(by_hour)).alias("silent_until"),
+            "held_rows",
+        )
+        .where(hours_between("silent_from", "silent_until") >= min_silent_hours)
+        .where("held_rows > 0")
+    )

@@ -9,7 +9,7 @@ Scope is applied to snapshots and never to the raw logs: the version that correc
 order need not carry the creation time of the versions that it replaces.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import dates_between, is_weekend, month_label
@@ -60,13 +60,14 @@ def within_range(
 
 
 def with_lookback_days(days: DataFrame, rules: Rules = DEFAULTS) -> DataFrame:
-    """A lookup table of the given days, marked ``reported``, and the lookback before each."""
+    """A lookup table of the distinct ``days``, marked ``reported``, and their lookback days."""
     day = F.col("report_date")
-    spans = rules.apply(days, history=dates_between(F.date_sub(day, _lookback(rules)), day))
+    covered_until = F.lag(day).over(Window.partitionBy("org_id").orderBy(day))
+    start = F.greatest(F.date_sub(day, _lookback(rules)), F.date_add(covered_until, 1))
     return lookup_table(
-        spans.select("org_id", day.alias("wanted"), F.explode("history").alias("report_date"))
-        .groupBy(DAY)
-        .agg(F.bool_or(day == F.col("wanted")).alias("reported"))
+        rules.apply(days, start=start)
+        .selectExpr("org_id", "report_date AS wanted", "explode(sequence(start, report_date)) AS d")
+        .selectExpr("org_id", "d AS report_date", "d = wanted AS reported")
     )
 
 

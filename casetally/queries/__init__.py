@@ -8,11 +8,28 @@ The files in ``sql/`` state what the reports return, in plain DuckDB SQL that ma
 scale. The tests hold each report to its file.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _WHOLE_LOGS = "horizon AS (SELECT TIMESTAMPTZ 'infinity' AS arrived_by), {views_at_horizon}"
 
 
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report by name: the public functions of this package's public modules."""
+    public = [each.name for each in pkgutil.iter_modules(__path__) if each.name[0] != "_"]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in public)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def defining_sql(report: str) -> str:
     """A self-contained DuckDB query for the report, over views named after the input tables."""
     folder = files(__name__) / "sql"

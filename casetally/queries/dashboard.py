@@ -1,6 +1,6 @@
 """The daily dashboard, the syncs that store it, and the reports built on its figures."""
 
-import logging
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,47 +8,18 @@ from pyspark.sql import functions as F
 
 from casetally.jobs import sync
 from casetally.jobs.incremental import refresh_changed
-from casetally.plans import as_seen, commands, sheets, trends
-from casetally.plans.figures import DOLLARS, figures_between, weekday_rows
+from casetally.plans import as_seen, commands, trends
+from casetally.plans.figures import DOLLARS, figures_between
+from casetally.queries._shared import file_report, imported_table, new_table, published_rows
 from casetally.queries.period import FIRST_DAY, RUN_TIME, TODAY
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import scratch_path
-from casetally.sources.summary_table import SUMMARY_COLUMNS, SummaryTable
-from casetally.sources.tables import RATE_RULES, SHEET_ROWS, SYNC_REQUESTS, TENANT_SETTINGS
+from casetally.sources.summary_table import SUMMARY_COLUMNS
+from casetally.sources.tables import RATE_RULES, SYNC_REQUESTS, TENANT_SETTINGS
 from casetally.tenant_settings import TenantSettings
 
-_log = logging.getLogger(__name__)
-
 _ONLY_STORED = (*DOLLARS, "last_updated", "month_label")
 
 
-def new_table(spark: SparkSession) -> SummaryTable:
-    """An empty summary table in scratch space."""
-    return SummaryTable(spark, scratch_path(spark, "summary"))
-
-
-def imported_table(spark: SparkSession, data_dir: str) -> SummaryTable:
-    """A summary table that holds the tenants' existing spreadsheets."""
-    table = new_table(spark)
-    table.upsert(sheets.imported_rows(SHEET_ROWS.read(spark, data_dir)))
-    return table
-
-
-def file_report(table: SummaryTable, name: str, rows: DataFrame) -> None:
-    """Keep what a run could not use inside the table's folder, and say where."""
-    path = (table.location / "_reports" / name).path
-    rows.write.parquet(path)
-    _log.info("%s written to %s", name, path)
-
-
-def published_rows(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
-    """The rows that a backfill of the period would store, without storing them."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return weekday_rows(logs, F.lit(first), F.lit(last), F.lit(RUN_TIME))
-
-
 def daily_summary(
     spark: SparkSession,
     data_dir: str,
@@ -162,3 +133,10 @@ def restatement_diff(
 def stale_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose status changed too late for the rolling sync to show it."""
     return as_seen.stale_orders(ChangeLogs.read(spark, data_dir))
+
+
+def rolling_window_sensitivity(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = (7, 14, 30, 45, 60)
+) -> DataFrame:
+    """How many orders each length of the rolling window would leave with an outdated status."""
+    return as_seen.window_sensitivity(ChangeLogs.read(spark, data_dir), windows, TODAY)

@@ -77,3 +77,8 @@ def missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each log was delivered, day by day."""
     return feed_health.feed_lag(ChangeLogs.read(spark, data_dir))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each log fell silent while changes went on, and how many rows that held up."""
+    return feed_health.outages(ChangeLogs.read(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans import decisions, history
-from casetally.queries.period import FIRST_DAY, YESTERDAY
+from casetally.queries.period import FIRST_DAY, TODAY, YESTERDAY
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import materialize, scratch_path
 from casetally.sources.tables import store_by_month
@@ -75,3 +75,8 @@ def denial_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
 def resubmissions_after_denial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each denied order with the order that resubmitted it within 30 days, if any."""
     return decisions.resubmissions(ChangeLogs.read(spark, data_dir))
+
+
+def late_decisions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Appointments that passed before the payer had answered, and the dollars exposed."""
+    return decisions.late_decisions(ChangeLogs.read(spark, data_dir), today)

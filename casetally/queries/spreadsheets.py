@@ -9,7 +9,7 @@ from casetally.functions.dates import is_weekend
 from casetally.jobs.sheet_import import import_sheets
 from casetally.plans import sheets
 from casetally.plans.cases import DAY, dated_orders
-from casetally.queries.dashboard import file_report, new_table, published_rows
+from casetally.queries._shared import file_report, new_table, published_rows
 from casetally.queries.period import FIRST_DAY, TODAY
 from casetally.sources.csv_export import export_csv, read_csv_export
 from casetally.sources.logs import ChangeLogs

@@ -14,7 +14,7 @@ from casetally.functions.text import label
 from casetally.operators.versions import VERSION, live_records, newest_versions
 from casetally.plans import cases, commands, figures, intake, repeats
 from casetally.plans.cases import DAY
-from casetally.queries.dashboard import imported_table, new_table, published_rows
+from casetally.queries._shared import imported_table, new_table, published_rows
 from casetally.queries.period import FIRST_DAY, RUN_TIME, TODAY
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs

@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.session import default_conf
 from casetally.sources.files import Location
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -95,7 +96,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache is filled at once, so that joins against it are planned with its measured size.
     Lineage is kept: partitions that are lost are computed again.
     """
-    rows.persist()
+    # Without this setting, even a few rows keep one cached partition per shuffle partition.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_conf(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         rows.count()
         yield rows

@@ -56,9 +56,9 @@ class SummaryTable:
     """Upserts by tenant and date for one writer at a time. Rows are never deleted.
 
     Replacing a month's folder is not atomic, and the month may hold rows that exist nowhere else.
-    So the merged months are first written to a journal inside the table's folder. A run that stops
-    before the journal is complete has changed nothing; one that stops later is finished by the
-    next upsert. Names that start with an underscore are invisible to Parquet readers.
+    So the new rows and the months' old rows first go to a journal in the table's folder. A run that
+    stops before the journal is complete has changed nothing; one that stops later is finished by
+    the next upsert. Names that start with an underscore are invisible to Parquet readers.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -67,8 +67,11 @@ class SummaryTable:
         self._journal = self.location / "_journal"
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._stored().drop("month")
+        """All stored rows, including those of months that a stopped run was about to replace."""
+        rows = self._rows_in(self.location)
+        for entry in self._unpublished():
+            rows = _upserted(rows, self._merged_months(entry))
+        return rows.drop("month")
 
     def upsert(self, rows: DataFrame, only_changed: bool = False) -> None:
         """Add the rows, or replace those of the same tenant and date. Other months are untouched.
@@ -78,24 +81,22 @@ class SummaryTable:
         """
         self.recover()
         fresh = rows.select(*SUMMARY_COLUMNS, month_of("report_date").alias("month"))
-        if not any(name.startswith("month=") for name in self.location.names()):
+        if not _months_in(self.location):
+            # There is nothing to lose yet.
             replace_partitions(fresh, self.location.path, "month")
             return
         if only_changed:
             compared = [name for name in _STORED_COLUMNS if name != "last_updated"]
-            fresh = fresh.join(self._stored(), compared, "left_anti")
-        fresh.persist()
-        try:
-            self._merge(fresh)
-        finally:
-            fresh.unpersist()
+            fresh = fresh.join(self._rows_in(self.location), compared, "left_anti")
+        entry = OwnFolder(self._journal, "upsert")
+        if self._prepare(entry.location, fresh):
+            self._publish(entry.location)
+        entry.remove()
 
     def recover(self) -> None:
         """Finish an upsert that stopped while it was replacing months."""
-        for name in self._journal.names():
-            entry = self._journal / name
-            if (entry / "complete").exists() and not (entry / "published").exists():
-                self._publish(entry)
+        for entry in self._unpublished():
+            self._publish(entry)
 
     def bookmark(self, name: str) -> datetime | None:
         """How far a recurring job has got with this table; none before its first run."""
@@ -106,21 +107,34 @@ class SummaryTable:
         """Record progress, after the rows are stored. A bookmark never moves back."""
         (self.location / "_bookmarks" / name / str((instant - EPOCH) // MICROSECOND)).touch()
 
-    def _stored(self) -> DataFrame:
-        return read_stored(self.spark, self.location.path, _STORED_COLUMNS)
+    def _rows_in(self, location: Location) -> DataFrame:
+        return read_stored(self.spark, location.path, _STORED_COLUMNS)
 
-    def _merge(self, fresh: DataFrame) -> None:
-        months = fresh.agg(F.collect_set("month")).first()[0]
-        if not months:
-            return
-        kept = self._stored().where(F.col("month").isin(months)).join(fresh, _KEY, "left_anti")
-        entry = OwnFolder(self._journal, "upsert")
-        kept.unionByName(fresh).write.parquet((entry.location / "rows").path)
-        (entry.location / "complete").touch()
-        self._publish(entry.location)
-        entry.remove()
+    def _prepare(self, entry: Location, fresh: DataFrame) -> bool:
+        """Journal the fresh rows and a copy of the months they fall in. False if there are none."""
+        replace_partitions(fresh, (entry / "fresh").path, "month")
+        months = _months_in(entry / "fresh")
+        if months:
+            stored = self._rows_in(self.location).where(F.col("month").isin(months))
+            stored.write.parquet((entry / "stored").path)
+            (entry / "complete").touch()
+        return bool(months)
+
+    def _unpublished(self) -> list[Location]:
+        entries = (self._journal / name for name in self._journal.names())
+        return [e for e in entries if (e / "complete").exists() and not (e / "published").exists()]
+
+    def _merged_months(self, entry: Location) -> DataFrame:
+        return _upserted(self._rows_in(entry / "stored"), self._rows_in(entry / "fresh"))
 
     def _publish(self, entry: Location) -> None:
-        months = read_stored(self.spark, (entry / "rows").path, _STORED_COLUMNS)
-        replace_partitions(months, self.location.path, "month")
+        replace_partitions(self._merged_months(entry), self.location.path, "month")
         (entry / "published").touch()
+
+
+def _months_in(location: Location) -> list[str]:
+    return [name.removeprefix("month=") for name in location.names() if name.startswith("month=")]
+
+
+def _upserted(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return stored.join(fresh, _KEY, "left_anti").unionByName(fresh)

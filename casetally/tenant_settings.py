@@ -107,7 +107,8 @@ class TenantSettings:
 
 def _rate_cards(rate_rules: DataFrame) -> DataFrame:
     """Each tenant's price list as one array in rule order, so that pricing multiplies no rows."""
-    rules = rate_rules.withColumn("regex", F.expr(java_regex("pattern", "flags")))
+    only_case_flag = "IF(contains(flags, 'i'), 'i', '')"
+    rules = rate_rules.withColumn("regex", F.expr(java_regex("pattern", only_case_flag)))
     rules = rules.withColumn("is_valid", is_valid_regex(F.col("regex")))
     return rules.groupBy("org_id").agg(
         F.sort_array(F.collect_list(F.struct("rule_no", "regex", "value_usd"))).alias("rate_card"),

@@ -4,16 +4,21 @@ import pytest
 
 from casetally.cli import main
 from tests import golden
-from tests.support import deliver, tuples, utc
+from tests.support import assert_same_rows, deliver, expected, tuples, utc
 
 
 @pytest.fixture
-def run(table, tmp_path):
-    folders = ["--data", deliver(tmp_path / "data", **golden.LOGS), "--table", table.location.path]
-    return lambda *args: main([*folders, *map(str, args)])
+def data(tmp_path):
+    settings = [{"org_id": "A", "time_zone": "Nowhere"}, {"org_id": "B"}]
+    return deliver(tmp_path / "data", **golden.LOGS, tenant_settings=settings)
 
 
-def test_a_backfill_under_a_settings_file_is_exported(run, tmp_path):
+@pytest.fixture
+def run(data, table):
+    return lambda *args: main([*map(str, args), "--data", data, "--table", table.location.path])
+
+
+def test_a_backfill_under_a_settings_file_is_exported(run, table, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text(
         'tab_suffix = "daily"\n'
@@ -21,8 +26,8 @@ def test_a_backfill_under_a_settings_file_is_exported(run, tmp_path):
         'rate_card = [{ modality = "mri", pattern = "^mri$", value_usd = 7 }]\n'
     )
     options = ["--settings", settings, "--tenant", "B", "--now", "2026-07-06T11:00+05:30"]
-    run(*options, "sync", "backfill", "2026-06-01", "2026-07-03")
-    run("export", tmp_path / "export")
+    run("sync", "backfill", "2026-06-01", "2026-07-03", *options)
+    main(["export", "--table", table.location.path, "--output", str(tmp_path / "export")])
 
     (file,) = (tmp_path / "export").glob("*/*/*.csv")
     assert file.parts[-3:-1] == ("org_id=B", "month_label=2026-07_daily")
@@ -32,13 +37,27 @@ def test_a_backfill_under_a_settings_file_is_exported(run, tmp_path):
 
 
 def test_before_todays_sync_time_the_run_that_is_due_is_yesterdays(run, table):
-    run("--now", "2026-07-03T05:29", "scheduled")
+    run("scheduled", "--now", "2026-07-03T05:29")
     assert set(tuples(table.read(), "last_updated")) == {(utc("2026-07-02 05:30"),)}
 
 
+def test_a_configured_sync_names_the_tenants_that_it_leaves_out(run, table, capsys):
+    run("configured", "--now", "2026-07-03T05:30")
+    assert tuples(table.read(), "org_id") == [("B",)]
+    assert "not synced: A (bad_time_zone)" in capsys.readouterr().out
+
+
 def test_a_malformed_command_fails_before_anything_is_written(run, table, capsys):
     with pytest.raises(SystemExit) as stop:
         run("sync", "2026-02-30")
     assert stop.value.code == 2
     assert "a real date written YYYY-MM-DD" in capsys.readouterr().err
     assert not table.location.exists()
+
+
+def test_a_report_is_the_same_on_landed_and_compacted_logs(spark, data, tmp_path):
+    landed, compacted, report = (str(tmp_path / name) for name in ("landed", "compacted", "report"))
+    main(["land", "--data", data, "--output", landed])
+    main(["compact", "2026-07-02", "--data", landed, "--output", compacted])
+    main(["report", "case_rows", "--data", compacted, "--output", report])
+    assert_same_rows(spark.read.parquet(report), expected(data, "case_rows"))

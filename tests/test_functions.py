@@ -103,7 +103,7 @@ def test_patterns_match_as_they_do_with_ascii_word_boundaries(spark):
     patterns = [r"\bct\b", r"\Bct", r"\bx?-", r"\\b", r"\\\bb", r"[\b]", r"[\]a]\b", r"a\b|\b\d{2}"]
     names = ["ct", "éct", "ect", "ct_", "胸部CT", "a-", "-", "\\b", "\b", "]b", "aé", "é12", "K"]
     rows = frame(spark, "pattern string, name string", product(patterns, names))
-    found = rows.where(f"name RLIKE {java_regex('pattern', quoted('gi'))}").collect()
+    found = rows.where(f"name RLIKE {java_regex('pattern', quoted('i'))}").collect()
     wanted = [pair for pair in product(patterns, names) if re.search(*pair, re.ASCII | re.I)]
     assert sorted(map(tuple, found)) == sorted(wanted)
 

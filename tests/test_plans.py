@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from casetally.queries import cases, dashboard, feed, history, value, workload
+from casetally.queries._shared import published_rows
 
 
 def plan_of(result) -> str:
@@ -19,7 +20,7 @@ def operators(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("first", [date(2026, 7, 6), date(2020, 1, 1)])
 def test_a_sync_scans_each_log_once_however_long_its_range(spark, messy, first):
-    assert operators(plan_of(dashboard.published_rows(spark, messy, first))).count("Scan") == 4
+    assert operators(plan_of(published_rows(spark, messy, first))).count("Scan") == 4
 
 
 def test_the_tenant_filter_reaches_every_scan_and_unused_columns_are_not_read(spark, messy):

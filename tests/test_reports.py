@@ -1,10 +1,7 @@
 """Every report that SQL can state exactly is held to its SQL."""
 
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 from importlib.resources import files
 
 import pytest
@@ -15,11 +12,10 @@ from casetally.session import default_conf
 from tests.messy import messy_data, with_hot_keys
 from tests.support import assert_same_rows, deliver, expected
 
-REPORTS: dict[str, Callable] = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and (files(queries) / "sql" / f"{name}.sql").is_file()
+REPORTS = {
+    name: report
+    for name, report in queries.catalogue().items()
+    if (files(queries) / "sql" / f"{name}.sql").is_file()
 }
 MAIN_REPORTS = [name for name, report in REPORTS.items() if not report.__module__.endswith("steps")]
 

@@ -113,7 +113,11 @@ def test_a_failed_run_raises_and_keeps_the_stored_rows(logs_with, stored):
 
 
 def test_a_run_that_stops_while_replacing_a_month_loses_no_rows(logs_with, stored, monkeypatch):
-    def stop_halfway(*_):
+    write = summary_table.replace_partitions
+
+    def stop_halfway(rows, path, *partition_by):
+        if path != stored.location.path:
+            return write(rows, path, *partition_by)
         for file in files_of(stored, "2026-07"):
             file.unlink()
         raise InterruptedError
@@ -121,8 +125,11 @@ def test_a_run_that_stops_while_replacing_a_month_loses_no_rows(logs_with, store
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(summary_table, "replace_partitions", stop_halfway)
         sync.sync_date(logs_with(), stored, NOW, JULY_2)
+    assert not files_of(stored, "2026-07")
+    assert tuples(stored.read(), *FIGURES) == golden.SUMMARY
 
     sync.sync_date(logs_with(), stored, NOW, date(2026, 6, 1))
+    assert files_of(stored, "2026-07")
     assert tuples(stored.read(), *FIGURES) == golden.SUMMARY
     assert written_at(stored, NOW) == [("A", date(2026, 6, 1)), ("A", JULY_2)]
 
