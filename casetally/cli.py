@@ -112,7 +112,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAMS[options.name](spark, options.output, _settings(options))
-    job.start(ChangeLogs.stream(spark, options.data), options.every).awaitTermination()
+    logs = ChangeLogs.stream(spark, options.data, maxBytesPerTrigger=options.batch_gib << 30)
+    job.start(logs, options.every).awaitTermination()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -144,6 +145,7 @@ def _parser() -> ArgumentParser:
     command(_compact, "--data", "--output").add_argument("cutoff", type=instant)
     stream = command(_stream, "--data", "--output", "--settings")
     stream.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+    stream.add_argument("--batch-gib", type=int, default=256, help="most of each log per batch")
     stream.add_argument("name", choices=STREAMS)
     report = command(_report, "--data", "--output")
     report.add_argument("name", choices=sorted(catalogue()), metavar="name")

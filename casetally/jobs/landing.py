@@ -77,6 +77,7 @@ def compact_logs(spark: SparkSession, logs: ChangeLogs, folder: str, cutoff: dat
     """
 
     def compact_log(log: Table) -> None:
-        compacted(logs[log], [log.key, "org_id"], cutoff).write.parquet(log.path(folder))
+        kept = compacted(logs[log].select(*log.columns), [log.key, "org_id"], cutoff)
+        kept.write.parquet(log.path(folder))
 
     side_by_side(spark, compact_log, LOGS)

@@ -30,6 +30,9 @@ SYNONYMS = {
     "xray": ("xr", "cxr", "ray", "radiograph"),
 }
 
+# Letters, perhaps after a digit as in "3t". Bare numbers say nothing about the scan.
+WORD = r"\p{N}?\p{L}+"
+
 # A word is evidence if it is in this many matched names and this share of its names agree.
 MIN_NAMES = 3
 MIN_PURITY = 0.7
@@ -124,9 +127,8 @@ def infer_modalities(
     misspelt words and for names whose words disagree.
     """
     labels = materialize(regimen_labels(logs, settings))
-    names = labels.select(
-        "regimen", "modality", F.explode(words(F.translate("regimen", "-", ""))).alias("word")
-    )
+    unhyphenated = words(F.translate("regimen", "-", ""), WORD)
+    names = labels.select("regimen", "modality", F.explode(unhyphenated).alias("word"))
     is_unmatched = F.col("modality") == UNPRICED_MODALITY
     unmatched = names.where(is_unmatched).drop("modality")
     known = _learnt_words(names).unionByName(_listed_words(labels.sparkSession, synonyms))

@@ -5,17 +5,22 @@ outside some two chunks. Each known text is therefore indexed by what remains wh
 cut out, and each sought text tries every length and placement that two edits allow. Texts meet
 only if three quarters of them agree, no neighbour is missed, and the number of signatures does not
 depend on how long a text is. The pigeonhole idea is that of Pass-Join (Li et al., VLDB 2011).
+
+Many texts can still share a signature, such as one name with thousands of serial numbers. Those
+are not paired up; the same search is repeated among them on the quarter that was cut out.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.operators.versions import first_per_key
+from casetally.sources.scratch import materialize
 
 MAX_EDITS = 2
 CHUNKS = 8
+MAX_PARTNERS = 256
 
 type Mask = tuple[int, int, int, int]
 
@@ -33,33 +38,60 @@ def _masks(edits: int) -> list[Mask]:
     return sorted(masks)
 
 
-def _signatures(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """Each row's ``_id`` once per signature of a text that is ``edits`` or fewer away."""
+def _signatures(texts: DataFrame, edits: int) -> DataFrame:
+    """Each ``_id`` once per signature that a text within ``edits`` of its own could have.
+
+    Takes and returns ``_id``, ``signature`` and ``text``. A new signature extends the given one,
+    and the new text is what was cut out.
+    """
     table = ", ".join(f"struct{mask}" for mask in _masks(edits))
     masks = F.inline(F.expr(f"array({table})")).alias("first", "second", "shift", "growth")
     first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
     known_length = F.col("length") - growth
 
-    def chunks(start: Column, stop: Column, moved_by: Column) -> Column:
-        begin, end = (F.floor(known_length * chunk / CHUNKS).cast("int") for chunk in (start, stop))
-        return F.substring("text", begin + moved_by + 1, end - begin)
-
-    signature = F.xxhash64(
-        known_length,
-        first,
-        second,
-        chunks(F.lit(0), first, F.lit(0)),
-        chunks(first + 1, second, shift),
-        chunks(second + 1, F.lit(CHUNKS), growth),
-    )
+    def edge(chunk: Column, moved_by: Column | int = 0) -> Column:
+        return F.floor(known_length * chunk / CHUNKS).cast("int") + moved_by
+
+    edges = [edge(first), edge(first + 1, shift), edge(second, shift), edge(second + 1, growth)]
+    parts = [
+        F.substring("text", begin + 1, end - begin)
+        for begin, end in pairwise([F.lit(0), *edges, F.col("length")])
+    ]
     return (
-        rows.select("_id", F.col(text).alias("text"), F.char_length(text).alias("length"))
+        texts.select("*", F.char_length("text").alias("length"))
         .select("*", masks)
         .where(known_length >= 0)
-        .select("_id", signature.alias("signature"))
+        .select(
+            "_id",
+            F.xxhash64("signature", known_length, first, second, *parts[::2]).alias("signature"),
+            F.concat(*parts[1::2]).alias("text"),
+        )
     )
 
 
+def _candidates(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``_id`` and ``_known_id`` of texts that share a signature that is not crowded."""
+    probes, index = _signatures(sought, MAX_EDITS), _signatures(known, 0)
+    # Texts that differ in no more than two characters are all true neighbours, however many.
+    divisible = index.where(F.char_length("text") > MAX_EDITS)
+    crowded = divisible.groupBy("signature").count().where(F.col("count") > MAX_PARTNERS)
+
+    def pairs(entries: DataFrame) -> DataFrame:
+        partners = entries.selectExpr("signature", "_id AS _known_id").hint("merge")
+        return probes.join(partners, "signature").select("_id", "_known_id")
+
+    def within(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+        return materialize(rows.join(signatures, "signature", "left_semi"))
+
+    if crowded.isEmpty():
+        return pairs(index)
+    crowded = materialize(crowded)
+    inner_sought = within(probes, crowded)
+    inner_known = within(index, inner_sought.select("signature").distinct())
+    uncrowded = index.join(crowded, "signature", "left_anti")
+    return pairs(uncrowded).union(_candidates(inner_sought, inner_known))
+
+
 def nearest_within_two_edits(
     sought: DataFrame, known: DataFrame, text: str, prefer: str
 ) -> DataFrame:
@@ -70,18 +102,12 @@ def nearest_within_two_edits(
     digests travel with the signatures; the texts are fetched once per candidate pair.
     """
     digest = F.unhex(F.md5(F.col(text)))
-    queries, entries = sought.withColumn("_id", digest), known.withColumn("_id", digest)
-    index = _signatures(entries, text, 0).withColumnRenamed("_id", "_known_id")
-    candidates = (
-        _signatures(queries, text, MAX_EDITS)
-        .join(index.hint("shuffle_hash"), "signature")
-        .select("_id", "_known_id")
-        .distinct()
-    )
+    start = [digest.alias("_id"), F.lit(0).alias("signature"), F.col(text).alias("text")]
+    candidates = _candidates(sought.select(start), known.select(start)).distinct()
     neighbours = known.select(digest.alias("_known_id"), F.struct(*known.columns).alias("nearest"))
     verified = (
         candidates.join(neighbours, "_known_id")
-        .join(queries, "_id")
+        .join(sought.withColumn("_id", digest), "_id")
         .withColumn("distance", F.levenshtein(text, f"nearest.{text}", MAX_EDITS))
         .where("distance >= 0")
     )

@@ -38,6 +38,10 @@ class Frames:
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
 
+    @property
+    def earlier(self) -> WindowSpec:
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+
     @property
     def whole(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -95,6 +99,16 @@ def running_sum(amount: ColumnOrName) -> Running:
     )
 
 
+def running_max(value: ColumnOrName) -> Running:
+    """The greatest non-null value up to and including this row."""
+    return Running(
+        within=lambda rows: F.max(value).over(rows.so_far),
+        summary=lambda _: F.max(value),
+        across=lambda own, pieces: F.max(own).over(pieces.earlier),
+        combine=F.greatest,
+    )
+
+
 def row_number() -> Running:
     """The position of the row within its key, from 1."""
     return running_sum(F.lit(1))

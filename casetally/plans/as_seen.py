@@ -7,17 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions import ColumnOrName
-from casetally.functions.dates import (
-    date_literal,
-    is_weekend,
-    local_date,
-    local_instant,
-    next_run_date,
-)
+from casetally.functions.dates import date_literal, is_weekend, local_instant, next_run_date
 from casetally.functions.numbers import sums
 from casetally.functions.text import label, or_empty
 from casetally.operators.versions import is_delete, with_superseded_at
-from casetally.plans.cases import CHILD, DAY, ORDER, dated_orders, with_status_flags
+from casetally.plans.cases import CHILD, DAY, ORDER, dated_orders, report_date, with_status_flags
 from casetally.plans.figures import COUNTS, DOLLARS, figures_between
 from casetally.plans.workload import outcome_counts
 from casetally.settings import DEFAULTS, Settings
@@ -62,7 +56,7 @@ def next_morning_summary(logs: ChangeLogs, settings: Settings = DEFAULTS) -> Dat
     An order whose creation time was corrected later may have counted on several dates.
     """
     run_date = F.date_add("report_date", 1)
-    created_on = local_date("created_at", settings.time_zone).alias("report_date")
+    created_on = report_date(settings).alias("report_date")
     orders = _seen_by_syncs(logs.orders, ORDER, settings, created_on)
     denial_spans = (
         _seen_by_syncs(logs.comments, CHILD, settings, "order_id", "comment_type")

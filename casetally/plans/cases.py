@@ -5,7 +5,7 @@ leaves them, so orders are shuffled once however many steps are chained. The joi
 for that reason, and because all of their sides grow with the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import local_date
@@ -21,12 +21,17 @@ CHILD = ["id", "org_id"]
 DAY = ["org_id", "report_date"]
 
 
+def report_date(rules: Rules = DEFAULTS) -> Column:
+    """The day to whose cohort an order belongs: the local date of its creation."""
+    return local_date("created_at", rules.column("time_zone"))
+
+
 def current_orders(logs: ChangeLogs, rules: Rules = DEFAULTS) -> DataFrame:
     """Live orders, with their local creation date, assignee label and whether anyone holds them."""
     assignee = label("assigned_to_name")
     return rules.apply(
         logs.live(ORDER_LOG),
-        report_date=local_date("created_at", rules.column("time_zone")),
+        report_date=report_date(rules),
         assignee=assignee,
         allotted=~rules.lists("unassigned_labels", assignee),
     )

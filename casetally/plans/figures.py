@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import dates_between, is_weekend, month_label
-from casetally.functions.numbers import percentage, sum_if, sums
+from casetally.functions.numbers import percentage, sums
 from casetally.functions.text import comma_list
 from casetally.plans.cases import DAY, as_cases, dated_orders, with_outcome
 from casetally.plans.repeats import SIGHTING, is_unique, last_seen_date
@@ -113,22 +113,15 @@ def summarize(
         .withColumn("last_seen_date", last_seen_date())
         .where("reported")
     )
-    # MRNs are made distinct across the cluster, so a day's task receives only its own list.
-    per_mrn = (
-        rules.apply(per_key, is_unique=is_unique(rules.column("lookback_days")))
-        .groupBy(*DAY, "open_mrn")
-        .agg(
-            sum_if("is_unique", "cases_added").alias("unique_cases_added"),
-            *sums("cases_added", "allotted_cases", *OUTCOME_COUNTS, *DOLLARS),
-        )
-    )
+    unique_cases = F.when(is_unique(rules.column("lookback_days")), F.col("cases_added"))
+    counted = rules.apply(per_key, unique_cases_added=unique_cases.otherwise(0))
     if empty_days is not None:
-        per_mrn = with_empty_days(per_mrn, empty_days.select(DAY))
+        counted = with_empty_days(counted, empty_days.select(DAY))
     return (
-        per_mrn.groupBy(DAY)
+        counted.groupBy(DAY)
         .agg(
             *sums(*COUNTS, "allotted_cases", *DOLLARS),
-            comma_list(F.collect_list("open_mrn")).alias("non_allotted_mrns"),
+            comma_list(F.collect_set("open_mrn")).alias("non_allotted_mrns"),
         )
         .withColumns(
             {
@@ -150,20 +143,18 @@ def figures_between(
 
     Days without cases are included for tenants that publish them, or for all with ``every_day``.
     """
-    orders = within_range(dated_orders(logs, rules), first, last, rules)
+    cases = valued_cases(within_range(dated_orders(logs, rules), first, last, rules), logs, rules)
     tenants = rules.tenants(logs.orders)
     if not every_day:
         tenants = _published_when_empty(tenants, rules)
-    empty_days = calendar(tenants, first, last, rules)
-    return summarize(valued_cases(orders, logs, rules), rules, empty_days)
+    return summarize(cases, rules, calendar(tenants, first, last, rules))
 
 
 def figures_on(logs: ChangeLogs, days: DataFrame, rules: Rules = DEFAULTS) -> DataFrame:
-    """As ``figures_between``, for the pairs of ``org_id`` and ``report_date`` in a table."""
+    """As ``figures_between``, for distinct pairs of ``org_id`` and ``report_date`` in a table."""
     scope = with_lookback_days(days, rules)
-    orders = dated_orders(logs, rules).join(scope, DAY)
-    empty_days = _published_when_empty(days, rules)
-    return summarize(valued_cases(orders, logs, rules), rules, empty_days)
+    cases = valued_cases(dated_orders(logs, rules).join(scope, DAY), logs, rules)
+    return summarize(cases, rules, _published_when_empty(scope.where("reported"), rules))
 
 
 def gate_decision(cases: Column, rules: Rules = DEFAULTS) -> Column:

@@ -11,7 +11,7 @@ from casetally.functions.text import label
 from casetally.operators.absorption import absorption_probabilities
 from casetally.operators.timeline import following, previous, row_number, running_sum, total
 from casetally.operators.versions import dated, history, is_delete
-from casetally.plans.cases import DAY, ORDER
+from casetally.plans.cases import DAY, ORDER, report_date
 from casetally.plans.figures import calendar, with_empty_days
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
@@ -137,9 +137,7 @@ def field_changes(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
 
     Values are compared exactly and shown as text. Deletes are skipped, since most carry no values.
     """
-    edits = logs.orders.where(~is_delete()).withColumn(
-        "report_date", local_date("created_at", settings.time_zone)
-    )
+    edits = logs.orders.where(~is_delete()).withColumn("report_date", report_date(settings))
     versions = history(edits, ORDER, *AUDITED_FIELDS).add(
         version_no=row_number(), before=previous(*AUDITED_FIELDS)
     )

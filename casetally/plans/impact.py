@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import local_date, weekdays_between
-from casetally.plans.cases import CHILD, DAY, ORDER
+from casetally.functions.dates import weekdays_between
+from casetally.plans.cases import CHILD, DAY, ORDER, report_date
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
 
@@ -49,6 +49,6 @@ def affected_days(logs: ChangeLogs, new: ChangeLogs, settings: Settings = DEFAUL
         .groupBy(ORDER)
         .agg(F.bool_or("cases_moved").alias("cases_moved"))
     )
-    created_on = local_date("created_at", settings.time_zone).alias("report_date")
+    created_on = report_date(settings).alias("report_date")
     dates = logs.orders.select(*ORDER, created_on).dropna().distinct()
     return with_following_days(dates.join(orders, ORDER), settings)

@@ -1,7 +1,7 @@
 """Cases that were submitted more than once.
 
-Cases are first reduced to one row per tenant, key and day. The windows over a key then hold at
-most a calendar's worth of rows, even for a placeholder patient who is on a third of all orders.
+A placeholder patient may be on a third of all orders. So before any window over a case key, cases
+are reduced to one row per day, or else they are put on a timeline, which splits such a key.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.numbers import sum_if
 from casetally.functions.text import comma_list
+from casetally.operators.timeline import Timeline, previous, running_max
 from casetally.plans.cases import ORDER, as_cases, current_orders, dated_orders
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
@@ -46,9 +47,17 @@ def sightings(cases: DataFrame) -> DataFrame:
 
 def unique_case_flags(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """Every dated case, with when it was last seen and whether it counts as new."""
-    cases = as_cases(dated_orders(logs, settings), logs)
-    seen_before = sightings(cases).where("last_seen_date IS NOT NULL")
-    return cases.join(seen_before, SIGHTING, "left").select(
+    # A case without a key repeats nothing, so it shares a timeline only with its own order.
+    cases = as_cases(dated_orders(logs, settings), logs).selectExpr(
+        *SIGHTING, "order_id", "demographics_id", "IF(case_key IS NULL, order_id, NULL) AS loner"
+    )
+    day_before = F.expr("IF(before.report_date < report_date, before.report_date, NULL)")
+    seen = (
+        Timeline.of(cases, [*CASE, "loner"], ["report_date", "order_id", "demographics_id"])
+        .add(before=previous("report_date"))
+        .add(last_seen_date=running_max(day_before))
+    )
+    return seen.rows.select(
         "org_id",
         "order_id",
         "demographics_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.cells import format_instant
 from casetally.functions.text import or_empty
+from casetally.session import shuffle_partitions
 from casetally.sources.summary_table import DISPLAY_HEADERS, SUMMARY_COLUMNS
 from casetally.sources.tables import ddl
 
@@ -38,7 +39,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
     cells = [_cell(name).alias(header) for name, header in DISPLAY_HEADERS.items()]
     (
         rows.withColumns({name: F.url_encode(name) for name in FILE_KEY})
-        .repartition(*FILE_KEY)
+        .repartition(shuffle_partitions(rows.sparkSession), *FILE_KEY)
         .sortWithinPartitions(*FILE_KEY, "report_date")
         .select(*FILE_KEY, *cells)
         .write.partitionBy(*FILE_KEY)

@@ -70,7 +70,8 @@ class ChangeLogs:
             if Location(spark, path).is_file():
                 # The file source takes a folder or a pattern, so name the one file by a pattern.
                 path = f"{folder}/{{{log.name}}}.parquet"
-            return spark.readStream.schema(ddl(log.columns)).options(**options).parquet(path)
+            reader = spark.readStream.schema(ddl(log.columns)).options(**options)
+            return reader.parquet(path, recursiveFileLookup=True)
 
         return cls(load)
 

@@ -3,6 +3,7 @@ import csv
 import pytest
 
 from casetally.cli import main
+from casetally.streaming.orders import StatusCounts
 from tests import golden
 from tests.support import assert_same_rows, deliver, expected, tuples, utc
 
@@ -61,3 +62,10 @@ def test_a_report_is_the_same_on_landed_and_compacted_logs(spark, data, tmp_path
     main(["compact", "2026-07-02", "--data", landed, "--output", compacted])
     main(["report", "case_rows", "--data", compacted, "--output", report])
     assert_same_rows(spark.read.parquet(report), expected(data, "case_rows"))
+
+
+def test_a_stream_follows_the_landing_store(spark, data, tmp_path):
+    landed, job = str(tmp_path / "landed"), str(tmp_path / "job")
+    main(["land", "--data", data, "--output", landed])
+    main(["stream", "status-counts", "--data", landed, "--output", job])
+    assert_same_rows(StatusCounts(spark, job).read(), expected(data, "stream_status_counts"))

@@ -49,7 +49,8 @@ def test_a_split_timeline_equals_walking_each_key_in_order(rows, events):
         whole=timeline.total("amount"),
         least=timeline.minimum("amount"),
         later=timeline.least_after("amount"),
-    ).rows.selectExpr("n", "before.n AS b", "after.n AS a", "so_far", "whole", "least", "later")
+        peak=timeline.running_max("amount"),
+    ).rows.selectExpr("n", "before.n b", "after.n a", "so_far", "whole", "least", "later", "peak")
 
     wanted = []
     kept = [(str(key), at or 0, n, amount) for key, at, n, amount in events if amount > 100]
@@ -59,7 +60,8 @@ def test_a_split_timeline_equals_walking_each_key_in_order(rows, events):
         for place, n in enumerate(numbers, start=1):
             sums = (sum(amounts[:place]), sum(amounts))
             minima = (min(amounts), min(amounts[place:], default=None))
-            wanted.append((n, around[place - 1], around[place + 1], *sums, *minima))
+            peak = max(amounts[:place])
+            wanted.append((n, around[place - 1], around[place + 1], *sums, *minima, peak))
     assert split.is_split
     assert tuples(result) == sorted(wanted)
 

@@ -1,5 +1,6 @@
 from random import Random
 
+from casetally.operators import spelling
 from casetally.operators.spelling import nearest_within_two_edits
 from casetally.queries.value import unpriced_regimen_matches
 from tests.support import deliver, frame, order, tuples
@@ -16,9 +17,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_every_neighbour_is_found_at_its_true_distance(spark):
-    random = Random(8)
-
+def assert_finds_neighbours(spark, known: list[str], random: Random) -> None:
     def misspelt(text: str) -> str:
         for _ in range(random.randint(1, 3)):
             place = random.randint(0, len(text))
@@ -26,7 +25,6 @@ def test_every_neighbour_is_found_at_its_true_distance(spark):
             text = text[:place] + random.choice(["", *LETTERS]) + rest
         return text
 
-    known = sorted({"".join(random.choices(LETTERS, k=length)) for length in [*range(1, 28)] * 2})
     sought = {misspelt(text) for text in known * 10} - set(known)
     found = nearest_within_two_edits(
         frame(spark, "name string", [(text,) for text in sought]),
@@ -39,6 +37,19 @@ def test_every_neighbour_is_found_at_its_true_distance(spark):
     assert tuples(found.selectExpr("name", "distance", "nearest.name AS other")) == sorted(wanted)
 
 
+def test_every_neighbour_is_found_at_its_true_distance(spark):
+    random = Random(8)
+    known = {"".join(random.choices(LETTERS, k=length)) for length in [*range(1, 28)] * 2}
+    assert_finds_neighbours(spark, sorted(known), random)
+
+
+def test_neighbours_are_found_among_names_that_crowd_one_signature(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "MAX_PARTNERS", 3)
+    random = Random(9)
+    known = [f"mri brain with contrast no {number}" for number in random.sample(range(10**4), 40)]
+    assert_finds_neighbours(spark, known, random)
+
+
 def test_a_misspelt_regimen_gets_the_commonest_of_its_nearest_priced_names(spark, tmp_path):
     # The typing slips are made up.
     long_name = "protocol " * 300

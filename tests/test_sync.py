@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally import ChangeLogs, Settings, refresh_changed
 from casetally.jobs import sync
+from casetally.jobs.snapshots import SnapshotStore
 from casetally.plans.impact import affected_days
 from casetally.sources import summary_table
 from casetally.sources.summary_table import SUMMARY_COLUMNS
@@ -190,3 +191,10 @@ def test_a_moved_comment_affects_only_the_days_of_its_old_and_new_order(logs_wit
     logs = logs_with(comment_log=[comment("c4", "o11", "denial", at="2026-07-05 00:00")])
     new = logs.where(F.col("ingested_at") > EARLIER)
     assert tuples(affected_days(logs, new)) == [("A", date(2026, 6, 1)), ("A", JULY_1)]
+
+
+def test_syncs_run_on_stored_snapshots_as_on_the_logs(spark, logs_with, table, tmp_path):
+    snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
+    snapshots.merge(logs_with())
+    sync.backfill(snapshots.logs(), table, NOW, golden.FIRST, golden.LAST)
+    assert tuples(table.read(), *FIGURES) == golden.SUMMARY
