@@ -82,8 +82,10 @@ def _configured(spark: SparkSession, options: Namespace) -> None:
 
 
 def _changed(spark: SparkSession, options: Namespace) -> None:
-    """Restate the days, from a first one on, that changes since the last run affect."""
-    refresh_changed(*_run_of(spark, options), options.start, date.max, _settings(options))
+    """Restate the days, from a first one up to today, that changes since the last run affect."""
+    logs, table, now = _run_of(spark, options)
+    settings = _settings(options)
+    refresh_changed(logs, table, now, options.start, settings.date_of(now), settings)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:

@@ -4,18 +4,21 @@ The rolling sync redoes recent days whether or not they changed, and misses chan
 This job follows the changes instead, however old the day that they reach.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import is_weekend
 from casetally.jobs.sync import backfill
-from casetally.plans.figures import dashboard_rows, figures_on
+from casetally.plans.figures import calendar, dashboard_rows, figures_on
 from casetally.plans.impact import affected_days
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.summary_table import EPOCH, MICROSECOND, SummaryTable
-from casetally.sources.tables import LOGS, Table
+from casetally.sources.tables import Table
+
+LAST_DAY_BOOKMARK = "last_day_refreshed"
 
 
 def refresh_changed(
@@ -30,26 +33,36 @@ def refresh_changed(
 
     The first run is a backfill. Progress is bookmarked per log, after the upsert, so a run that
     stops is simply repeated. Rows that arrived exactly at a bookmark are looked at again, in case
-    not all of them had been there; restating a day twice changes nothing. A change is applied only
-    to the range of the run that sees it, so keep the range fixed, and open-ended if need be.
+    not all of them had been there; restating a day twice changes nothing. Between runs ``end`` may
+    move forward, and the days that it adds are computed whether or not anything changed.
     """
-    applied = {log: table.bookmark(log.name) for log in LOGS}
+    covered = table.bookmark(LAST_DAY_BOOKMARK)
     latest = _latest_arrivals(logs)
-
-    def unapplied(log: Table) -> DataFrame:
-        rows = logs[log]
-        return rows if applied[log] is None else rows.where(F.col("ingested_at") >= applied[log])
-
-    if any(applied.values()):
-        days = affected_days(logs, ChangeLogs(unapplied), settings)
-        figures = figures_on(logs, days.where(F.col("report_date").between(start, end)), settings)
-        table.upsert(dashboard_rows(figures, F.lit(run_time), settings), only_changed=True)
-    else:
+    if covered is None:
         backfill(logs, table, run_time, start, end, settings)
+    else:
+        last_day = covered.date()
+        changed = affected_days(logs, _not_yet_applied(logs, table), settings)
+        days = changed.where(F.col("report_date").between(start, last_day))
+        if end > last_day:
+            first_added = F.lit(max(start, last_day + timedelta(days=1)))
+            added = calendar(settings.tenants(logs.orders), first_added, F.lit(end))
+            days = days.unionByName(added.where(~is_weekend("report_date")))
+        rows = dashboard_rows(figures_on(logs, days, settings), F.lit(run_time), settings)
+        table.upsert(rows, only_changed=True)
+    table.advance_bookmark(LAST_DAY_BOOKMARK, datetime.combine(end, time(), UTC))
     for log_name, instant in latest.items():
         table.advance_bookmark(log_name, instant)
 
 
+def _not_yet_applied(logs: ChangeLogs, table: SummaryTable) -> ChangeLogs:
+    def since_bookmark(log: Table) -> DataFrame:
+        applied = table.bookmark(log.name)
+        return logs[log].where(F.col("ingested_at") >= applied) if applied else logs[log]
+
+    return ChangeLogs(since_bookmark)
+
+
 def _latest_arrivals(logs: ChangeLogs) -> dict[str, datetime]:
     """When the last row of each non-empty log arrived."""
     latest = logs.stacked().groupBy("log_name").agg(F.unix_micros(F.max("ingested_at")))

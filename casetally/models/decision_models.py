@@ -79,9 +79,11 @@ def _fit(
             constant = F.lit(mean if count else no_evidence)
             return lambda orders: orders.withColumn("prediction", constant)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-        model = GeneralizedLinearRegression(
+        learner = GeneralizedLinearRegression(
             family=family, weightCol="orders", regParam=PRIOR_ORDERS / count
-        ).fit(encoder.transform(training))
+        )
+        with cached(encoder.transform(training).drop("traits")) as encoded:
+            model = learner.fit(encoded)
     return lambda orders: model.transform(encoder.transform(_with_traits(orders, settings)))
 
 

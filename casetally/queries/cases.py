@@ -59,11 +59,14 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.identity_clusters(ChangeLogs.read(spark, data_dir))
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_patients(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store a sketch of each tenant's daily MRNs, and estimate monthly and total patients."""
     sketches = patients.daily_sketches(ChangeLogs.read(spark, data_dir))
     by_month = sketches.withColumn("month", month_of("report_date"))
-    return patients.distinct_patients(store_by_month(by_month, scratch_path(spark, "sketches")))
+    stored = store_by_month(by_month, path or scratch_path(spark, "sketches"))
+    return patients.distinct_patients(stored)
 
 
 def approx_frequent_mrns(spark: SparkSession, data_dir: str) -> DataFrame:

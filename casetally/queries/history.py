@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.plans import decisions, history
 from casetally.queries.period import FIRST_DAY, TODAY, YESTERDAY
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import materialize, scratch_path
-from casetally.sources.tables import store_by_month
+from casetally.sources.scratch import scratch_path
+from casetally.sources.tables import store, store_by_month
 
 
-def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the history table, with one validity interval per stay in a status."""
-    return materialize(history.status_stays(ChangeLogs.read(spark, data_dir)).drop("next_status"))
+    stays = history.status_stays(ChangeLogs.read(spark, data_dir)).drop("next_status")
+    return store(stays, path or scratch_path(spark, "status_history"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +40,10 @@ def order_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.field_changes(ChangeLogs.read(spark, data_dir))
 
 
-def turnaround_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnaround_tab(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the tab of hours and working days to the first decision, split by month."""
     tab = decisions.monthly_turnaround(ChangeLogs.read(spark, data_dir))
-    return store_by_month(tab, scratch_path(spark, "turnaround"))
+    return store_by_month(tab, path or scratch_path(spark, "turnaround"))
 
 
 def approx_turnaround_quantiles(

@@ -12,11 +12,11 @@ from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import store_by_month
 
 
-def assignee_daily_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignee_daily_tab(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the tab of each worker's daily orders, outcomes and dollars, split by month."""
     tab = workload.assignee_days(ChangeLogs.read(spark, data_dir))
     by_month = tab.withColumn("month", month_of("report_date"))
-    return store_by_month(by_month, scratch_path(spark, "assignees")).drop("month")
+    return store_by_month(by_month, path or scratch_path(spark, "assignees")).drop("month")
 
 
 def non_allotted_worklist(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

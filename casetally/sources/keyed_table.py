@@ -85,6 +85,8 @@ class KeyedTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store at most one row per key. A row whose ``REMOVED`` column is true removes its key."""
+        if batch_id < self.next_batch_id() - 1:
+            raise ValueError(f"{self.location.path} is past batch {batch_id}; lost checkpoint?")
         # Starting from the table's own session puts the write under adaptive execution, which
         # Spark turns off in the session of a stateful stream.
         template = no_rows(self.location.spark, self._stored_columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casetally.session import default_conf
 from casetally.sources.files import Location
+from casetally.sources.tables import store
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 16 << 20
@@ -70,9 +71,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy, which cuts their lineage."""
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -82,8 +81,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "lookup")
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = store(rows, path)
     if Location(spark, path).size() <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS:
         return F.broadcast(table)
     return table

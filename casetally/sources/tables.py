@@ -43,6 +43,7 @@ class Table:
         """Select the declared columns, or say precisely which are missing or mistyped.
 
         Some feeds wrap their metadata in a struct column; a declared column is also found there.
+        Times without a zone are taken as UTC.
         """
         found = {
             child.name: (F.col(f"`{field.name}`")[child.name], child.dataType.simpleString())
@@ -50,6 +51,10 @@ class Table:
             for child in getattr(field.dataType, "fields", ())
         }
         found.update({name: (F.col(f"`{name}`"), kind) for name, kind in rows.dtypes})
+        for name, (column, kind) in found.items():
+            if kind == "timestamp_ntz":
+                in_utc = F.concat(column.cast("string"), F.lit("Z"))
+                found[name] = (in_utc.cast("timestamp"), "timestamp")
         problems = [
             f"{name} is {found[name][1]}, not {kind}" if name in found else f"{name} is missing"
             for name, kind in self.columns.items()
@@ -159,6 +164,12 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table, and return it as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Replace the months that occur in the rows' ``month`` column, and return the whole table."""
     replace_partitions(rows, path, "month")

@@ -80,9 +80,9 @@ class WorkSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bursts = self._bursts(batch)
         with self.sessions.matching(bursts, ORDER, batch_id) as stored:
-            sessions = stored.withColumn("stored_as", F.col("started_at"))
-            pieces = sessions.unionByName(bursts, allowMissingColumns=True)
-            self.sessions.write(batch_id, self._merged(pieces))
+            old = stored.withColumn("is_stored", F.lit(True))
+            new = bursts.withColumn("is_stored", F.lit(False))
+            self.sessions.write(batch_id, self._merged(old.unionByName(new)))
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -110,18 +110,17 @@ class WorkSessions(StreamJob):
         reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.unix_millis("started_at") - F.unix_millis(reached) < self.gap_millis
         opening = F.when(continues, None).otherwise(F.col("started_at"))
-        starts = F.array_union(F.array("session"), F.collect_list("stored_as"))
+        # A stored session that now starts earlier also appears under its old key, to remove it.
+        keys = F.expr("IF(is_stored AND started_at > session, array(session, started_at), NULL)")
         return (
             pieces.withColumn("opening", opening)
             .withColumn("session", F.max("opening").over(by_start))
-            .groupBy(*ORDER, "session")
+            .withColumn("started_at", F.explode(F.coalesce(keys, F.array("session"))))
+            .groupBy(*ORDER, "started_at", F.expr("started_at > session").alias(REMOVED))
             .agg(
                 F.max("ended_at").alias("ended_at"),
                 *sums("status_touches", "comment_touches"),
-                F.bool_or(F.isnull("stored_as")).alias("changed"),
-                starts.alias("starts"),
+                F.bool_and("is_stored").alias("unchanged"),
             )
-            .where("changed")
-            .withColumn("started_at", F.explode("starts"))
-            .withColumn(REMOVED, F.col("started_at") != F.col("session"))
+            .where(F.col(REMOVED) | ~F.col("unchanged"))
         )

@@ -2,6 +2,7 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from casetally.sources.files import Location
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import STACKED_RECORD
 from casetally.sources.tables import SHEET_ROWS, STATUS_LOG, SchemaError
-from tests.support import assert_same_rows, deliver, frame, tuples, utc
+from tests.support import arrow_table, assert_same_rows, deliver, frame, status, tuples, utc
 
 MIDSUMMER = utc("2026-06-22 05:30")
 
@@ -38,6 +39,16 @@ def test_feed_metadata_may_come_in_a_struct(logs):
     assert_same_rows(STATUS_LOG.conform(nested), logs.statuses)
 
 
+def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
+    # This clock time does not exist in the session's zone.
+    rows = arrow_table(STATUS_LOG.columns, [status("o1", "new", at="2026-03-08 02:30")])
+    zoneless = rows["ingested_at"].cast("timestamp[us]")
+    path = STATUS_LOG.path(str(tmp_path))
+    pq.write_table(rows.drop_columns("ingested_at").append_column("ingested_at", zoneless), path)
+    assert_same_rows(STATUS_LOG.read(spark, str(tmp_path)), rows)
+    assert_same_rows(STATUS_LOG.conform(spark.read.parquet(path)), rows)
+
+
 @pytest.mark.parametrize("file_format", ["orc", "json"])
 def test_logs_can_be_read_from_other_formats(spark, logs, tmp_path, file_format):
     logs.statuses.write.save(STATUS_LOG.path(str(tmp_path), file_format), file_format)
@@ -98,6 +109,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_merges(
     before.pop(None, None)
     assert dict(tuples(table.lookup(all_keys, batch_id))) == before
 
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.write(0, all_keys)
+
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(in_use) == 3
     assert not in_use & {Path(folder).name for folder in table.superseded_folders()}

@@ -187,6 +187,16 @@ def test_incremental_refresh_follows_a_bare_delete_into_later_days(logs_with, ta
     assert tuples(table.read()) == before
 
 
+def test_incremental_refresh_computes_the_days_that_a_later_end_adds(logs_with, table):
+    # Later rows move every log's bookmark past the orders of July 2.
+    late = {"at": "2026-07-01 07:00", "org_id": "C"}
+    logs = logs_with(**dict.fromkeys(golden.LOGS, [change(id="x", order_id="x", **late)]))
+    refresh_changed(logs, table, EARLIER, golden.FIRST, JULY_1)
+    refresh_changed(logs, table, NOW, golden.FIRST, golden.LAST)
+    assert tuples(table.read(), *FIGURES) == golden.SUMMARY
+    assert written_at(table, NOW) == [("A", JULY_2)]
+
+
 def test_a_moved_comment_affects_only_the_days_of_its_old_and_new_order(logs_with):
     logs = logs_with(comment_log=[comment("c4", "o11", "denial", at="2026-07-05 00:00")])
     new = logs.where(F.col("ingested_at") > EARLIER)
