@@ -97,7 +97,10 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the table as one CSV file per tenant and month."""
-    export_csv(SummaryTable(spark, options.table).read(), options.output)
+    table = SummaryTable(spark, options.table)
+    if not table.location.exists():
+        raise ValueError(f"there is no summary table at {options.table}")
+    export_csv(table.read(), options.output)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:

@@ -2,8 +2,8 @@
 
 Rate cards are written with ASCII word boundaries: an accented letter or a Chinese character next
 to ``CT`` leaves it a word. Java's ``\\b`` treats those as word characters, so boundaries are spelt
-out with ``\\w``, which is ASCII. The rewriting is done in SQL because tenants' patterns
-come from a table; on a literal pattern Catalyst evaluates it once.
+out with ``\\w``, which is ASCII. The rewriting is done in SQL because tenants' patterns come from a
+table; on a literal pattern Catalyst evaluates it once.
 """
 
 from pyspark.sql import Column

@@ -34,7 +34,7 @@ class SnapshotStore:
         side_by_side(self.spark, lambda log: self._merge_log(log, load[log]), LOGS)
 
     def logs(self) -> ChangeLogs:
-        """The stored state. Every sync can run on it in place of the raw logs, and reads less."""
+        """The stored state. Whatever reports the present can read it instead of the raw logs."""
         return ChangeLogs(lambda log: self._tables[log].read(), is_snapshot=True)
 
     def _merge_log(self, log: Table, changes: DataFrame) -> None:

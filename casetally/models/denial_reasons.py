@@ -30,7 +30,7 @@ MIN_WORD_SHARE = 0.002
 MIN_WORD_LIFT = 2.0
 KEYWORDS_SHOWN = 6
 
-NO_REASON = 0
+NO_REASON, NO_KEYWORDS = 0, "(no reason given)"
 
 # A reason's words, the commonest first.
 type Reason = list[str]
@@ -94,7 +94,7 @@ def denial_reasons(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
     """One row per reason with its keywords, denial comments, denied orders and denied dollars.
 
     An order's dollars go to the reason in its latest comment that gives one, so they are counted
-    once. Reason 0, with no keywords, takes the rest, and the dollars add up to all denied dollars.
+    once. Reason 0 takes the rest, so the dollars add up to all denied dollars.
     """
     comments = materialize(
         current_comments(logs, settings).select(
@@ -114,7 +114,7 @@ def denial_reasons(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame
         .join(per_order.hint("merge"), ORDER, "left")
         .selectExpr("reason_id", "1 AS denied_orders", "price_usd AS denial_value_usd")
     )
-    keywords = ["", *(", ".join(reason[:KEYWORDS_SHOWN]) for reason in reasons)]
+    keywords = [NO_KEYWORDS, *(", ".join(reason[:KEYWORDS_SHOWN]) for reason in reasons)]
     return (
         explained.selectExpr("reason_id", "1 AS comments")
         .unionByName(dollars, allowMissingColumns=True)

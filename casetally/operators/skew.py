@@ -63,9 +63,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     min_rows = _hot_key_rows(rows.sparkSession)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = rows.select(F.xxhash64(*key).alias("hash")).sample(rate, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    average_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    limit = max(min_rows * rate, average_partition)
+    large = sample.rollup("hash").count().where(F.col("count") >= min_rows * rate)
+    counts = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    # The rollup's row without a hash counts the whole sample.
+    limit = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return HotKeys(tuple(key), tuple(hashed for hashed, count in counts.items() if count >= limit))
 
 
@@ -74,7 +75,8 @@ def join_parent(
 ) -> DataFrame:
     """Give each child the columns of its one parent, in an inner or left join on ``hot.key``.
 
-    The children of hot keys stay where they are, and their few parents are broadcast to them.
+    The children of hot keys stay where they are, and their parents, at most ``MAX_HOT_KEYS`` rows,
+    are broadcast to them.
     """
     key = list(hot.key)
     if not hot:

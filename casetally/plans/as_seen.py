@@ -58,6 +58,7 @@ def next_morning_summary(logs: ChangeLogs, settings: Settings = DEFAULTS) -> Dat
     run_date = F.date_add("report_date", 1)
     created_on = report_date(settings).alias("report_date")
     orders = _seen_by_syncs(logs.orders, ORDER, settings, created_on)
+    # However many comments an order has, their distinct spans are limited by the calendar.
     denial_spans = (
         _seen_by_syncs(logs.comments, CHILD, settings, "order_id", "comment_type")
         .where(settings.lists("denial_comment_types", label("comment_type")))

@@ -27,6 +27,7 @@ def orphan_records(logs: ChangeLogs) -> DataFrame:
     children = logs.stacked([STATUS_LOG, DEMOGRAPHICS_LOG, COMMENT_LOG])
     # Rows without a tenant are kept here, since they show that an order id exists somewhere.
     newest = first_per_key(logs.orders, ORDER, NEWEST_FIRST)
+    # The lists have at most one entry per tenant.
     tenants_by_order = newest.groupBy("order_id").agg(
         F.collect_list(F.when(~is_delete(), F.col("org_id"))).alias("live_in"),
         F.collect_list(F.when(is_delete(), F.col("org_id"))).alias("deleted_in"),

@@ -33,6 +33,7 @@ def affected_days(logs: ChangeLogs, new: ChangeLogs, settings: Settings = DEFAUL
     moves names only its new order. So every order that a changed record has ever named counts as
     touched, and so does every date that such an order has ever had.
     """
+    logs.require_history()
 
     def orders_ever_named(log: DataFrame, changes: DataFrame) -> DataFrame:
         named = log.select(*CHILD, "order_id").dropna().distinct()

@@ -8,7 +8,6 @@ batch that fails or is replayed does no harm.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.versions import first_per_key
 from casetally.sources.files import Location
-from casetally.sources.scratch import cached
+from casetally.sources.scratch import OwnFolder, cached
 from casetally.sources.tables import Columns, ddl, no_rows
 
 REMOVED = "_removed"
@@ -42,6 +41,7 @@ class KeyedTable:
         self.columns = columns
         self.key = list(key)
         self._stored_columns = {**columns, REMOVED: "boolean", "_batch": "bigint"}
+        self._written_here: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -95,7 +95,10 @@ class KeyedTable:
         self._merge_recent(batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a reader nor a replay needs, for a retention job to expire."""
+        """Folders that neither a reader nor a replay needs.
+
+        A run removes only those that it wrote itself. The others are for a retention job to expire.
+        """
         last = self.next_batch_id() - 1
         needed = self._current_folders(None) + self._current_folders(last)
         unneeded = (each for each in self._folders() if each not in needed and each.last < last)
@@ -107,6 +110,9 @@ class KeyedTable:
             span *= MERGE_FACTOR
         if span == 1:
             return
+        # What an earlier merge replaced can go now; readers have had several batches to finish.
+        for path in self._written_here.keys() & self.superseded_folders():
+            self._written_here.pop(path).remove()
         first = batch_id + 1 - span
         recent = [folder for folder in self._current_folders(batch_id + 1) if folder.first >= first]
         merged = self._latest(recent, lambda rows: rows)
@@ -114,9 +120,10 @@ class KeyedTable:
         self._commit(merged if first else merged.where(~F.col(REMOVED)), first, batch_id)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = self.location / f"batches-{first}-{last}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder.path)
-        (folder / _MARKER).touch()
+        folder = OwnFolder(self.location, f"batches-{first}-{last}")
+        rows.write.parquet(folder.location.path, mode="append")
+        (folder.location / _MARKER).touch()
+        self._written_here[folder.location.path] = folder
 
     def _folders(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.location.names()))

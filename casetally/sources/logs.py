@@ -124,8 +124,14 @@ class ChangeLogs:
         org_id = F.col("org_id")
         return self.where(org_id.isNotNull() if org_ids is None else org_id.isin(list(org_ids)))
 
+    def require_history(self) -> None:
+        """Refuse a snapshot where earlier versions are needed, rather than give wrong figures."""
+        if self._is_snapshot:
+            raise ValueError("this job needs the change logs; a snapshot has no earlier versions")
+
     def arrived_by(self, instant: datetime) -> Self:
         """The logs as a job running at that instant would have found them."""
+        self.require_history()
         return self.where(F.col("ingested_at") <= F.lit(instant))
 
     def stacked(self, logs: Sequence[Table] = LOGS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casetally.functions.text import label
 from casetally.operators.versions import VERSION, dated, is_delete, with_tenant
 from casetally.plans.cases import ORDER
-from casetally.plans.documentation import comments_near_denials
+from casetally.plans.nearby_comments import comments_near_denials
 from casetally.settings import Settings
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import ChangeLogs

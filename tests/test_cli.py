@@ -56,6 +56,12 @@ def test_a_malformed_command_fails_before_anything_is_written(run, table, capsys
     assert not table.location.exists()
 
 
+def test_exporting_a_table_that_does_not_exist_is_an_error(table, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["export", "--table", table.location.path, "--output", str(tmp_path / "export")])
+    assert "no summary table" in capsys.readouterr().err
+
+
 def test_a_report_is_the_same_on_landed_and_compacted_logs(spark, data, tmp_path):
     landed, compacted, report = (str(tmp_path / name) for name in ("landed", "compacted", "report"))
     main(["land", "--data", data, "--output", landed])

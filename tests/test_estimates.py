@@ -154,7 +154,7 @@ def test_planted_denial_reasons_are_found_under_shared_boilerplate(spark, tmp_pa
         words["PET"]: (40, 40 * 5500),
         words["MRI"]: (40, 40 * 3000),
         words["CT"]: (40, 40 * 1000),
-        frozenset([""]): (1, 3000),
+        frozenset(["(no reason given)"]): (1, 3000),
     }
 
 

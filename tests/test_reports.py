@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -86,3 +87,8 @@ def test_matches_sql_on_messy_data(on_messy, name):
 @pytest.mark.parametrize("name", SPLITTING_REPORTS)
 def test_matches_sql_when_hot_keys_are_split(on_skewed, name):
     assert on_skewed[name].result() > 0
+
+
+def test_every_report_is_in_the_documentation():
+    listed = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert [name for name in queries.catalogue() if f"| `{name}` |" not in listed] == []

@@ -117,6 +117,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_merges(
     assert not in_use & {Path(folder).name for folder in table.superseded_folders()}
 
 
+def test_a_keyed_table_removes_only_superseded_folders_of_its_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casetally.sources.keyed_table.MERGE_FACTOR", 2)
+    for batch_ids in ([0], [1, 2, 3]):
+        table = KeyedTable(Location(spark, str(tmp_path)), {"k": "int"}, ["k"])
+        for batch_id in batch_ids:
+            table.write(batch_id, frame(spark, "k int", [(batch_id,)]))
+    spans = sorted(folder.name.split("-")[1:3] for folder in tmp_path.iterdir())
+    assert list(map("".join, spans)) == ["00", "01", "03", "22", "33"]
+    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_batch_that_was_never_committed_is_invisible(spark, tmp_path, monkeypatch):
     table = KeyedTable(Location(spark, str(tmp_path)), {"k": "int"}, ["k"])
     with monkeypatch.context() as patch:

@@ -13,7 +13,7 @@ from casetally.queries.streams import refresh_stream
 from casetally.streaming.activity import HourlyChanges, WorkSessions
 from casetally.streaming.dashboard import DashboardStream
 from casetally.streaming.denials import DenialAlerts, UndocumentedDenials
-from casetally.streaming.job import StreamJob
+from casetally.streaming.job import STATE_STORE_CONF, StreamJob
 from casetally.streaming.orders import AssignmentBreaches, CurrentOrders, StatusCounts
 from tests import golden
 from tests.messy import messy_data
@@ -81,6 +81,13 @@ def test_batches_restarts_and_replays_do_not_matter(finished, report):
     assert_same_rows(result.drop("last_updated"), expected(folder, report))
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
+    logs = ChangeLogs.stream(spark, deliver(tmp_path / "data", **golden.LOGS))
+    CurrentOrders(spark, str(tmp_path / "job")).catch_up(logs)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_STORE_CONF)
+
+
 def test_the_outbox_gets_exactly_one_notice_per_order(finished):
     _, job = finished["stream_denial_alerts"].result()
     assert tuples(job.notices(), "org_id", "order_id") == tuples(job.read(), "org_id", "order_id")

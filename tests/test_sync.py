@@ -208,3 +208,5 @@ def test_syncs_run_on_stored_snapshots_as_on_the_logs(spark, logs_with, table, t
     snapshots.merge(logs_with())
     sync.backfill(snapshots.logs(), table, NOW, golden.FIRST, golden.LAST)
     assert tuples(table.read(), *FIGURES) == golden.SUMMARY
+    with pytest.raises(ValueError, match="no earlier versions"):
+        sync.run_scheduled(snapshots.logs(), table, JULY_2)
