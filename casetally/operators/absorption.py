@@ -23,7 +23,7 @@ _STATE = ["chain", "state"]
 def absorption_probabilities(
     moves: DataFrame,
     endings: Mapping[str, Sequence[str]],
-    core_size: int = 500,
+    core_size: int = 1000,
     tolerance: float = 1e-13,
 ) -> DataFrame:
     """For each state that walks leave, the probability of each way of ending.
@@ -101,9 +101,11 @@ def _solve_cores(gains: DataFrame, endings: Mapping[str, Sequence[str]]) -> Data
         inner = weights[:, :size]
 
         # States that can reach no ending would make the system singular, and are 0 anyway.
-        reaches = gain > 0
-        while not np.array_equal(wider := reaches | (inner @ reaches > 0), reaches):
-            reaches = wider
+        reaches = frontier = gain > 0
+        while frontier.any():
+            newly = frontier.any(axis=1)
+            frontier = (inner[:, newly] @ frontier[newly] > 0) & ~reaches
+            reaches = reaches | frontier
         open_states = reaches.any(axis=1)
         system = (np.diag(weights.sum(axis=1)) - inner)[np.ix_(open_states, open_states)]
         chances = np.zeros_like(gain)

@@ -34,6 +34,10 @@ class Frames:
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*self.order)
 
+    @property
+    def backwards(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*map(F.desc, self.order))
+
     @property
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
@@ -49,8 +53,7 @@ class Frames:
     @property
     def later(self) -> WindowSpec:
         """Sorted backwards, as Spark takes quadratic time over a frame that reaches to the end."""
-        backwards = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.order))
-        return backwards.rowsBetween(Window.unboundedPreceding, -1)
+        return self.backwards.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -165,15 +168,21 @@ class Timeline:
         return cls(frames, rows)
 
     @classmethod
-    def of_repeating(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """A timeline of stored rows, in which rows that tie are copies and count once."""
+    def of_repeating(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], backwards: bool = False
+    ) -> Self:
+        """A timeline of stored rows, in which rows that tie are copies and count once.
+
+        Looking for copies ``backwards`` gives the same rows, and saves ``least_after`` a sort.
+        """
         frames, pieces = Frames(tuple(key), tuple(order)), None
         if hot := find_hot_keys(rows, key):
             # Copies cannot be cut apart, so an aggregation merges them before any shuffle.
             pieces = _in_pieces(rows.where(hot.matches()).distinct(), frames)
             rows = rows.where(~hot.matches())
         position = F.struct(*order)
-        is_copy = F.lag(position).over(frames.ordered).eqNullSafe(position)
+        sweep = frames.backwards if backwards else frames.ordered
+        is_copy = F.lag(position).over(sweep).eqNullSafe(position)
         whole = rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
         return cls(frames, whole, pieces)
 

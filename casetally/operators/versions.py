@@ -87,10 +87,12 @@ def compacted(log: DataFrame, record: Sequence[str], cutoff: datetime) -> DataFr
     return newest_versions(grouped, [*record, "_recent"]).drop("_recent")
 
 
-def history(log: DataFrame, record: Sequence[str], *payload: ColumnOrName) -> Timeline:
+def history(
+    log: DataFrame, record: Sequence[str], *payload: ColumnOrName, backwards: bool = False
+) -> Timeline:
     """Each record's versions, oldest first and without copies."""
     rows = with_tenant(log).select(*record, *VERSION, *payload)
-    return Timeline.of_repeating(rows, record, VERSION)
+    return Timeline.of_repeating(rows, record, VERSION, backwards)
 
 
 def with_superseded_at(log: DataFrame, record: Sequence[str], *payload: ColumnOrName) -> DataFrame:
@@ -99,5 +101,5 @@ def with_superseded_at(log: DataFrame, record: Sequence[str], *payload: ColumnOr
     A reader saw the version as current from its ``ingested_at`` until then. A version that arrived
     out of order was superseded before it came, and was never current.
     """
-    versions = history(log, record, "ingested_at", *payload)
+    versions = history(log, record, "ingested_at", *payload, backwards=True)
     return versions.add(superseded_at=least_after("ingested_at")).rows

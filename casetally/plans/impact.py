@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import weekdays_between
-from casetally.plans.cases import CHILD, DAY, ORDER, report_date
+from casetally.plans.cases import DAY, ORDER, report_date
 from casetally.settings import DEFAULTS, Settings
-from casetally.sources.logs import ChangeLogs
+from casetally.sources.logs import STACKED_RECORD, ChangeLogs
+from casetally.sources.scratch import lookup_table
+from casetally.sources.tables import COMMENT_LOG, DEMOGRAPHICS_LOG, ORDER_LOG, STATUS_LOG
 
 
 def with_following_days(touched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,25 +33,27 @@ def affected_days(logs: ChangeLogs, new: ChangeLogs, settings: Settings = DEFAUL
 
     A change often does not say what it undoes: a delete may carry only its key, and a comment that
     moves names only its new order. So every order that a changed record has ever named counts as
-    touched, and so does every date that such an order has ever had.
+    touched, and so does every date that such an order has ever had. While the changes are few
+    enough to broadcast, the logs are scanned for these but not shuffled.
     """
     logs.require_history()
-
-    def orders_ever_named(log: DataFrame, changes: DataFrame) -> DataFrame:
-        named = log.select(*CHILD, "order_id").dropna().distinct()
-        return named.join(changes.select(CHILD).distinct(), CHILD, "left_semi")
-
-    def touch(rows: DataFrame, cases_moved: bool) -> DataFrame:
-        return rows.select(*ORDER, F.lit(cases_moved).alias("cases_moved"))
-
-    orders = (
-        touch(new.orders, True)
-        .union(touch(orders_ever_named(logs.demographics, new.demographics), True))
-        .union(touch(new.statuses, False))
-        .union(touch(orders_ever_named(logs.comments, new.comments), False))
+    record, child_logs = list(STACKED_RECORD), [DEMOGRAPHICS_LOG, COMMENT_LOG]
+    changed_children = lookup_table(new.stacked(child_logs).select(record).distinct())
+    ever_named = (
+        logs.stacked(child_logs)
+        .select(*record, "order_id")
+        .distinct()
+        .join(changed_children, record, "left_semi")
+    )
+    moves_cases = F.col("log_name").isin(ORDER_LOG.name, DEMOGRAPHICS_LOG.name)
+    orders = lookup_table(
+        new.stacked([ORDER_LOG, STATUS_LOG])
+        .select(ever_named.columns)
+        .union(ever_named)
         .groupBy(ORDER)
-        .agg(F.bool_or("cases_moved").alias("cases_moved"))
+        .agg(F.bool_or(moves_cases).alias("cases_moved"))
     )
-    created_on = report_date(settings).alias("report_date")
-    dates = logs.orders.select(*ORDER, created_on).dropna().distinct()
-    return with_following_days(dates.join(orders, ORDER), settings)
+    dates = logs.orders.select(*ORDER, report_date(settings).alias("report_date")).distinct()
+    # Spark moves a semi-join below the distinct if it is a broadcast one, which it never does for
+    # an inner join.
+    return with_following_days(dates.join(orders, ORDER, "left_semi").join(orders, ORDER), settings)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.snapshots import SnapshotStore
@@ -46,11 +45,9 @@ def snapshot_merge(
     spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = _LOAD_BOUNDARIES
 ) -> DataFrame:
     """Merge the logs into current-state tables load by load, and list what each record holds."""
-    logs = ChangeLogs.read(spark, data_dir)
     store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
-    load_no = sum(((F.col("ingested_at") >= start).cast("int") for start in boundaries), F.lit(0))
-    for number in range(len(boundaries) + 1):
-        store.merge(logs.where(load_no == number))
+    for load in ChangeLogs.read(spark, data_dir).split_by_arrival(boundaries):
+        store.merge(load)
     return store.logs().stacked().select(*_RECORD, "uuid", is_delete().alias("deleted"), "writes")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import cache, reduce
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,6 +135,11 @@ class ChangeLogs:
         self.require_history()
         return self.where(F.col("ingested_at") <= F.lit(instant))
 
+    def split_by_arrival(self, boundaries: Sequence[datetime]) -> list[Self]:
+        """The logs as consecutive loads. A row that arrived at a boundary is in the later load."""
+        since = [F.lit(True), *(F.col("ingested_at") >= at for at in boundaries), F.lit(False)]
+        return [self.where(begun & ~ended) for begun, ended in pairwise(since)]
+
     def stacked(self, logs: Sequence[Table] = LOGS) -> DataFrame:
         """Several logs as one table, each row with its ``log_name`` and ``record_id``."""
         parts = (
