@@ -10,10 +10,12 @@ from casetally.jobs import sync
 from casetally.jobs.incremental import refresh_changed
 from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.sheet_import import import_sheets
+from casetally.jobs.snapshots import SnapshotStore
 from casetally.queries import catalogue
 from casetally.session import build_session
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.csv_export import export_csv
+from casetally.sources.files import Location
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.summary_table import SummaryTable
 from casetally.sources.tables import RATE_RULES, SHEET_ROWS, TENANT_SETTINGS
@@ -46,6 +48,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "folder of the summary table"},
     "--output": {"required": True, "help": "folder to write to"},
     "--settings": {"help": "TOML file with the settings that differ from the defaults"},
+    "--snapshots": {"action": "store_true", "help": "the data folder is the output of merge"},
     "--now": {"type": instant, "help": "run time in ISO form, by default the clock's"},
 }
 
@@ -54,8 +57,18 @@ def _settings(options: Namespace) -> Settings:
     return Settings.from_toml(options.settings) if options.settings else DEFAULTS
 
 
+def _existing(spark: SparkSession, path: str, what: str) -> str:
+    """A store that was never written reads as empty, which would hide a mistyped path."""
+    if not Location(spark, path).exists():
+        raise ValueError(f"there is no {what} at {path}")
+    return path
+
+
 def _run_of(spark: SparkSession, options: Namespace) -> tuple[ChangeLogs, SummaryTable, datetime]:
-    logs = ChangeLogs.read_checked(spark, options.data)
+    if getattr(options, "snapshots", False):
+        logs = SnapshotStore(spark, _existing(spark, options.data, "snapshot store")).logs()
+    else:
+        logs = ChangeLogs.read_checked(spark, options.data)
     return logs, SummaryTable(spark, options.table), options.now or datetime.now(UTC)
 
 
@@ -97,9 +110,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the table as one CSV file per tenant and month."""
-    table = SummaryTable(spark, options.table)
-    if not table.location.exists():
-        raise ValueError(f"there is no summary table at {options.table}")
+    table = SummaryTable(spark, _existing(spark, options.table, "summary table"))
     export_csv(table.read(), options.output)
 
 
@@ -108,6 +119,11 @@ def _land(spark: SparkSession, options: Namespace) -> None:
     LandingStore(spark, options.output).land(ChangeLogs.read_checked(spark, options.data))
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge a delivery of the four logs into current-state tables, from which syncs can run."""
+    SnapshotStore(spark, options.output).merge(ChangeLogs.read_checked(spark, options.data))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Copy the logs without the versions that were superseded before a cutoff."""
     logs = ChangeLogs.read_checked(spark, options.data)
@@ -138,15 +154,16 @@ def _parser() -> ArgumentParser:
         return own
 
     of_a_sync = ("--data", "--table", "--settings", "--now")
-    by_hand = command(_sync, *of_a_sync)
+    by_hand = command(_sync, *of_a_sync, "--snapshots")
     by_hand.add_argument("--tenant", action="append", help="only this tenant; may be repeated")
     by_hand.add_argument("args", nargs="*")
     command(_scheduled, *of_a_sync)
-    command(_configured, *of_a_sync)
+    command(_configured, *of_a_sync, "--snapshots")
     command(_changed, *of_a_sync).add_argument("start", type=date.fromisoformat)
     command(_import, "--data", "--table", "--output", "--settings")
     command(_export, "--table", "--output")
     command(_land, "--data", "--output")
+    command(_merge, "--data", "--output")
     command(_compact, "--data", "--output").add_argument("cutoff", type=instant)
     stream = command(_stream, "--data", "--output", "--settings")
     stream.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")

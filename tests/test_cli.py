@@ -75,3 +75,10 @@ def test_a_stream_follows_the_landing_store(spark, data, tmp_path):
     main(["land", "--data", data, "--output", landed])
     main(["stream", "status-counts", "--data", landed, "--output", job])
     assert_same_rows(StatusCounts(spark, job).read(), expected(data, "stream_status_counts"))
+
+
+def test_a_sync_runs_on_merged_snapshots(data, table, tmp_path):
+    state = str(tmp_path / "state")
+    main(["merge", "--data", data, "--output", state])
+    main(["sync", "2026-07-01", "--snapshots", "--data", state, "--table", table.location.path])
+    assert tuples(table.read(), "org_id", "unique_cases_added") == [("A", 7), ("B", 1)]
