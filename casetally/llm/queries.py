@@ -19,6 +19,7 @@ from casetally.llm.quality_rules import LikelihoodRatio, apply_quality_rules
 from casetally.llm.simhash import near_duplicate_groups
 from casetally.llm.token_counts import count_tokens
 from casetally.llm.top_k import quantized, top_k
+from casetally.llm.toxicity import fit_toxicity_model
 from casetally.llm.training import classify
 from casetally.sources.scratch import lookup_table
 
@@ -83,7 +84,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth embedding, the five others with the largest inner product in 8-bit steps."""
+    """For every fiftieth embedding, the five others with the largest quantized inner product."""
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", quantized(F.col("embedding"), 256).alias("vector")
     )
@@ -105,6 +106,13 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. No label of a ``held_out`` one was learnt from."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
+    scored = classify(docs, fit_toxicity_model(docs, _labels(spark, folder, "toxic", held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
