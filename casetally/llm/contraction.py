@@ -37,7 +37,7 @@ def component_labels(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFr
     labels = moves.pop()
     while moves:
         labels = materialize(_relabelled(moves.pop(), "label", labels))
-    return labels
+    return labels.select("node", "label")
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from casetally.llm.cover_tree import NO_SCORE, DualTreeSearch
 from casetally.llm.tasks import ship_library
 from casetally.sources.scratch import materialize
+from casetally.sources.tables import ddl
 
 # The components in a block of queries or of data, which bound the memory of a task.
 BLOCK_COMPONENTS = 1 << 20
 
-_FOUND = ("query_id", "query_hash", "vec_id", "score")
+_FOUND = dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], "bigint")
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -54,23 +55,20 @@ def top_k(
     data_blocks = max(_blocks(data, block_components), to_use_all_cores)
 
     def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))
+        return F.pmod(F.hash("vec_id", "vector"), F.lit(blocks))
 
     def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def in_cells(rows: DataFrame, query_block: Column, data_block: Column):
-        placed = rows.select("*", query_block.alias("row"), data_block.alias("column"))
-        cells = placed.withColumn("cell", (F.col("row") * data_blocks + F.col("column")).cast("int"))
-        return cells.drop("row", "column").repartition(query_blocks * data_blocks, "cell").groupBy("cell")
+    def in_cells(rows: DataFrame, query_block: Column, data_block: Column) -> GroupedData:
+        cell = {"query_block": query_block, "data_block": data_block}
+        return rows.withColumns(cell).repartition(query_blocks * data_blocks, *cell).groupBy(*cell)
 
+    hashed = queries.withColumn("hash", F.xxhash64("vector"))
     found = (
-        in_cells(queries.withColumn("hash", F.xxhash64("vector")), own(query_blocks), every(data_blocks))
+        in_cells(hashed, own(query_blocks), every(data_blocks))
         .cogroup(in_cells(data, every(query_blocks), own(data_blocks)))
-        .applyInArrow(
-            lambda left, right: _search_cell(left, right, k),
-            ", ".join(f"{name} bigint" for name in _FOUND),
-        )
+        .applyInArrow(lambda left, right: _search_cell(left, right, k), ddl(_FOUND))
     )
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
@@ -100,7 +98,7 @@ def _search_cell(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     found = search.scores != NO_SCORE
     query = np.nonzero(found)[0]
     columns = query_ids[query], queries["hash"].take(query), search.ids[found], search.scores[found]
-    return pa.table(list(columns), _FOUND)
+    return pa.table(dict(zip(_FOUND, columns, strict=True)))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
