@@ -9,7 +9,7 @@ hot keys the joins are plain ones.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.session import shuffle_partitions
@@ -18,13 +18,9 @@ from casetally.session import shuffle_partitions
 HOT_KEY_ROWS_CONF = "spark.casetally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# These two bound everything that is broadcast on behalf of hot keys. A key outside the heaviest
-# thousand holds under a thousandth of the rows, and is processed unsplit.
-MAX_HOT_KEYS = 1000
 MAX_SALTS = 2048
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_STORED_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -42,31 +38,21 @@ class HotKeys:
         return F.xxhash64(*self.key).isin(*self.hashes)
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows' sources are, by Spark's statistics, too small to search for hot keys."""
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    size = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
-    return size < _hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The large keys that alone outweigh an average shuffle partition.
+    """All large keys that alone outweigh an average shuffle partition.
 
-    Runs one job, which reads only the key columns and shuffles only a sample.
+    There can be no more of them than partitions, which bounds whatever is broadcast on their
+    behalf. Runs one job, which reads only the key columns and shuffles only a sample.
     """
-    if fits_one_task(rows):
-        return HotKeys(tuple(key))
-    min_rows = _hot_key_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    min_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = rows.select(F.xxhash64(*key).alias("hash")).sample(rate, seed=0)
     large = sample.rollup("hash").count().where(F.col("count") >= min_rows * rate)
-    counts = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    counts = dict(large.orderBy(F.desc("count")).take(partitions + 1))
     # The rollup's row without a hash counts the whole sample.
-    limit = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    limit = counts.pop(None, 0) / partitions
     return HotKeys(tuple(key), tuple(hashed for hashed, count in counts.items() if count >= limit))
 
 
@@ -75,8 +61,8 @@ def join_parent(
 ) -> DataFrame:
     """Give each child the columns of its one parent, in an inner or left join on ``hot.key``.
 
-    The children of hot keys stay where they are, and their parents, at most ``MAX_HOT_KEYS`` rows,
-    are broadcast to them.
+    The children of hot keys stay where they are, and their parents, one row per hot key, are
+    broadcast to them.
     """
     key = list(hot.key)
     if not hot:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casetally.functions import ColumnOrName
-from casetally.operators.skew import find_hot_keys, fits_one_task
+from casetally.operators.skew import find_hot_keys
 from casetally.session import shuffle_partitions
 from casetally.sources.scratch import materialize
 
@@ -158,13 +158,11 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """A timeline of computed rows. Unless few, they are written once and sampled from there."""
-        frames = Frames(tuple(key), tuple(order))
-        if not fits_one_task(rows):
-            rows = materialize(rows)
-            if hot := find_hot_keys(rows, key):
-                is_hot = hot.matches()
-                return cls(frames, rows.where(~is_hot), _in_pieces(rows.where(is_hot), frames))
+        """A timeline of computed rows, which are written once and sampled from there."""
+        frames, rows = Frames(tuple(key), tuple(order)), materialize(rows)
+        if hot := find_hot_keys(rows, key):
+            is_hot = hot.matches()
+            return cls(frames, rows.where(~is_hot), _in_pieces(rows.where(is_hot), frames))
         return cls(frames, rows)
 
     @classmethod

@@ -23,6 +23,8 @@ from casetally.functions.dates import (
 )
 from casetally.settings import DEFAULTS, Settings
 
+_STRETCH = 31
+
 
 def with_range(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each request's ``mode`` and its range ``first_date`` to ``last_date``.
@@ -64,11 +66,14 @@ def with_range(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def requested_dates(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per request and date that it names, in ``state`` ok.
 
-    A request that names none keeps one row with a null date, as ``rejected`` or ``empty``.
+    A request that names none keeps one row with a null date, as ``rejected`` or ``empty``. A range
+    is dealt out in stretches before it is expanded, as a mistyped year makes millions of dates.
     """
     first, last = F.col("first_date"), F.col("last_date")
+    start = F.date_add(first, F.col("offset"))
+    offsets = F.when(first <= last, F.sequence(F.lit(0), F.datediff(last, first), F.lit(_STRETCH)))
     dates = F.when(F.col("mode") == "single", F.array(first)).otherwise(
-        weekdays_between(first, last)
+        weekdays_between(start, F.least(F.date_add(start, _STRETCH - 1), last))
     )
     state = (
         F.when(F.isnotnull("rejection"), "rejected")
@@ -78,6 +83,10 @@ def requested_dates(requests: DataFrame, settings: Settings = DEFAULTS) -> DataF
     tab = month_label("report_date", settings.column("tab_suffix"))
     return (
         with_range(requests, settings)
+        .withColumn("offset", F.explode_outer(offsets))
+        .repartition("org_id", "offset")
         .withColumn("report_date", F.explode_outer(dates))
+        .where("report_date IS NOT NULL OR coalesce(offset, 0) = 0")
+        .drop("offset")
         .withColumns({"state": state, "month_label": tab})
     )

@@ -5,16 +5,19 @@ are reduced to one row per day, or else they are put on a timeline, which splits
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import date_literal
 from casetally.functions.numbers import sum_if
 from casetally.functions.text import comma_list
 from casetally.operators.timeline import Timeline, previous, running_max
 from casetally.plans.cases import ORDER, as_cases, current_orders, dated_orders
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
+from casetally.sources.tables import DEMOGRAPHICS_LOG
 
 CASE = ["case_key", "org_id"]
 SIGHTING = [*CASE, "report_date"]
@@ -45,6 +48,18 @@ def sightings(cases: DataFrame) -> DataFrame:
     return counted.withColumn("last_seen_date", last_seen_date())
 
 
+def lookback_keys(logs: ChangeLogs, day: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The distinct case keys of the lookback before a day: those that would be repeats on it."""
+    days_back = F.datediff(date_literal(day), "report_date")
+    orders = dated_orders(logs, settings).where(days_back.between(1, settings.lookback_days))
+    return (
+        as_cases(orders, logs)
+        .where("case_key IS NOT NULL")
+        .groupBy("org_id", "case_key")
+        .agg(F.max("report_date").alias("last_seen_date"))
+    )
+
+
 def unique_case_flags(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """Every dated case, with when it was last seen and whether it counts as new."""
     # A case without a key repeats nothing, so it shares a timeline only with its own order.
@@ -141,11 +156,12 @@ def same_day_duplicates(logs: ChangeLogs, settings: Settings = DEFAULTS) -> Data
 
 def multiplied_orders(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders that count more than once because they have several live demographics records."""
+    charts = logs.live(DEMOGRAPHICS_LOG).groupBy(ORDER).count()
+    orders = current_orders(logs, settings).join(charts.where("count > 1"), ORDER, "left_semi")
     return (
-        as_cases(current_orders(logs, settings), logs)
+        as_cases(orders, logs)
         .groupBy("org_id", "order_id", "report_date")
         .agg((F.count("*") - 1).alias("extra_cases"), F.collect_set("mrn").alias("mrns"))
-        .where("extra_cases > 0")
         .select(
             "org_id",
             "order_id",
