@@ -1,131 +1,108 @@
-"""Where random walks end, for many Markov chains at once.
+"""Where random walks end, for many Markov chains at once, by eliminating states.
 
-Iterating a chain converges slowly when a few states pass walks back and forth, and solving it
-directly needs the whole chain in one task. So each chain's busiest states, a bounded number, are
-solved exactly as a linear system, and any others are iterated by joins (block Jacobi iteration).
-Chains without such others, the usual case, are done in one pass.
+A state is eliminated by sending every move into it straight on to where it leads. States that have
+no move between them can go at the same time, which is one join. Those with few moves go first, so
+that few new ones arise. Nothing is iterated towards a limit and nothing is subtracted, so an almost
+closed loop comes out as exactly as anything else (Grassmann, Taksar and Heyman, 1985).
+
+The passes number about as many as the states that all lead to each other, plus the logarithm of the
+rest. Each is written to shared storage.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import sums
+from casetally.functions.numbers import sum_if, sums
 from casetally.sources.scratch import materialize
-from casetally.sources.tables import ddl, no_rows
 
 _STATE = ["chain", "state"]
 
 
-def absorption_probabilities(
-    moves: DataFrame,
-    endings: Mapping[str, Sequence[str]],
-    core_size: int = 1000,
-    tolerance: float = 1e-13,
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, endings: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each state that walks leave, the probability of each way of ending.
 
     ``moves`` has one row per ``chain``, ``state`` and ``target``, with a positive ``weight``.
     ``endings`` maps each output column to the states that end a walk in that way. A walk that
-    reaches a null target or a state without moves ends in none of them.
+    reaches a null target or a state without moves, or that goes on for ever, ends in none of them.
     """
     final_states = [state for states in endings.values() for state in states]
-    moves = materialize(moves.where(~F.col("state").isin(final_states)))
-    estimates = no_rows(moves.sparkSession, _estimate_columns(endings))
-    states = moves.groupBy(_STATE).agg(*sums("weight"))
-    if states.groupBy("chain").count().where(F.col("count") > core_size).isEmpty():
-        everything = {"from_core": F.lit(True), "to_core": ~F.col("target").isin(final_states)}
-        return _solve_cores(_with_gains(moves.withColumns(everything), estimates, endings), endings)
-
-    moves = materialize(_with_core_flags(moves, states, core_size))
-    while True:
-        gains = _with_gains(moves, estimates, endings)
-        outer = (
-            gains.where("NOT from_core")
-            .groupBy(_STATE)
-            .agg(*((F.sum(name) / F.sum("weight")).alias(name) for name in endings))
-        )
-        improved = materialize(_solve_cores(gains.where("from_core"), endings).unionByName(outer))
-        if _largest_rise(estimates, improved, endings) <= tolerance:
-            return improved
-        estimates = improved
-
+    steps = materialize(_steps(materialize(moves), final_states))
+    for number in count():
+        if steps.where("target IS NOT NULL").isEmpty():
+            break
+        steps = materialize(_eliminate_some(steps, number))
+    chances = (
+        (sum_if(F.col("final").isin(*states), "weight") / F.sum("weight")).alias(name)
+        for name, states in endings.items()
+    )
+    return steps.groupBy("chain", F.col("state.name").alias("state")).agg(*chances)
 
-def _estimate_columns(endings: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    return {"chain": "string", "state": "string"} | dict.fromkeys(endings, "double")
 
+def _steps(moves: DataFrame, final_states: Sequence[str]) -> DataFrame:
+    """Moves that lead either to a ``target`` that has moves, or to a ``final`` name.
 
-def _with_core_flags(moves: DataFrame, states: DataFrame, core_size: int) -> DataFrame:
-    """Mark the moves that start among their chain's busiest states, and those that stay there."""
-    rank = F.row_number().over(Window.partitionBy("chain").orderBy(F.desc("weight"), "state"))
-    core = states.withColumn("rank", rank).where(F.col("rank") <= core_size)
-    core = core.select(*_STATE, F.lit(True))
+    A state is a struct of its name and the order of magnitude of its moves. It is ``standing``
+    until it is eliminated; after that no move leads to it, but its own moves are carried along.
+    """
+    moves = moves.where(~F.col("state").isin(*final_states))
+    described = F.struct(F.floor(F.log(4.0, F.count("*"))).alias("level"), F.col("name"))
+    states = (
+        moves.selectExpr("chain", "stack(2, state, true, target, false) AS (name, is_left)")
+        .groupBy("chain", "name")
+        .agg(F.when(F.bool_or("is_left"), described).alias("described"))
+        .where("described IS NOT NULL")
+    )
     return (
-        moves.join(core.toDF("chain", "state", "from_core"), _STATE, "left")
-        .join(core.toDF("chain", "target", "to_core"), ["chain", "target"], "left")
-        .fillna(False)
-        .withColumn("to_core", F.col("from_core") & F.col("to_core"))
+        moves.toDF("chain", "left", "reached", "weight")
+        .join(states.toDF("chain", "left", "state"), ["chain", "left"])
+        .join(states.toDF("chain", "reached", "target"), ["chain", "reached"], "left")
+        .selectExpr(
+            *_STATE,
+            "true AS standing",
+            "target",
+            "IF(target IS NULL, reached, NULL) AS final",
+            "DOUBLE(weight) AS weight",
+        )
     )
 
 
-def _with_gains(
-    moves: DataFrame, estimates: DataFrame, endings: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Per ending, the move's weight times its target's probability; 0 for a move within a core."""
-    gains = {
-        name: F.col("weight")
-        * F.when(F.col("target").isin(list(states)), 1.0)
-        .when(F.col("to_core"), 0.0)
-        .otherwise(F.coalesce(name, F.lit(0.0)))
-        for name, states in endings.items()
-    }
-    at_target = estimates.withColumnRenamed("state", "target")
-    return moves.join(at_target, ["chain", "target"], "left").withColumns(gains)
-
-
-def _solve_cores(gains: DataFrame, endings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Solve each chain's core. Moves that leave it are summed first, which bounds a task's rows."""
-    names = list(endings)
-
-    def solve(core: pa.Table) -> pa.Table:
-        states = sorted(set(core["state"].to_pylist()))
-        index, size = {state: number for number, state in enumerate(states)}, len(states)
-        source = [index[state] for state in core["state"].to_pylist()]
-        target = [index.get(state, size) for state in core["target"].to_pylist()]
-        weights, gain = np.zeros((size, size + 1)), np.zeros((size, len(names)))
-        np.add.at(weights, (source, target), core["weight"].to_numpy())
-        np.add.at(gain, source, np.column_stack([core[name].to_numpy() for name in names]))
-        inner = weights[:, :size]
-
-        # States that can reach no ending would make the system singular, and are 0 anyway.
-        reaches = frontier = gain > 0
-        while frontier.any():
-            newly = frontier.any(axis=1)
-            frontier = (inner[:, newly] @ frontier[newly] > 0) & ~reaches
-            reaches = reaches | frontier
-        open_states = reaches.any(axis=1)
-        system = (np.diag(weights.sum(axis=1)) - inner)[np.ix_(open_states, open_states)]
-        chances = np.zeros_like(gain)
-        chances[open_states] = np.linalg.solve(system, gain[open_states])
-        chances = np.where(reaches, chances.clip(0, 1), 0.0)
-        columns = dict(zip(names, chances.T, strict=True))
-        return pa.table({"chain": [core["chain"][0].as_py()] * size, "state": states, **columns})
-
+def _eliminate_some(steps: DataFrame, seed: int) -> DataFrame:
+    """Eliminate the standing states that come before all their standing neighbours."""
+
+    def turn(state: str) -> Column:
+        return F.struct(f"{state}.level", F.hash(state, F.lit(seed)).alias("lot"), f"{state}.name")
+
+    later = F.when(turn("state") > turn("target"), F.col("state")).otherwise(F.col("target"))
+    waiting = steps.where("standing AND target != state").select("chain", later.alias("state"))
+    marked = steps.join(waiting.distinct().withColumn("waits", F.lit(True)), _STATE, "left")
+
+    # A move back to the same state only delays the walk, unless it is the only one.
+    is_loop = F.col("target").eqNullSafe(F.col("state"))
+    leaving = sum_if(~is_loop, "weight").over(Window.partitionBy(_STATE))
+    exits = (
+        marked.where("standing AND waits IS NULL")
+        .withColumn("leaving", leaving)
+        .where(~is_loop | (F.col("leaving") == 0))
+        .select(
+            "chain",
+            F.col("state").alias("target"),
+            F.when(~is_loop, F.col("target")).alias("next"),
+            F.col("final").alias("next_final"),
+            F.coalesce(F.try_divide("weight", "leaving"), F.lit(1.0)).alias("share"),
+        )
+    )
     return (
-        gains.groupBy(*_STATE, F.when(F.col("to_core"), F.col("target")).alias("target"))
-        .agg(*sums("weight", *names))
-        .groupBy("chain")
-        .applyInArrow(solve, ddl(_estimate_columns(endings)))
+        marked.join(exits, ["chain", "target"], "left")
+        .selectExpr(
+            *_STATE,
+            "waits IS NOT NULL AS standing",
+            "IF(share IS NULL, target, next) AS target",
+            "coalesce(final, next_final) AS final",
+            "weight * coalesce(share, 1) AS weight",
+        )
+        .groupBy(*_STATE, "standing", "target", "final")
+        .agg(*sums("weight"))
     )
-
-
-def _largest_rise(
-    before: DataFrame, after: DataFrame, endings: Mapping[str, Sequence[str]]
-) -> float:
-    """Estimates start at 0 and only rise, so this is how far the last pass moved any state."""
-    settled = sum(map(F.col, endings))
-    signed = after.select(*_STATE, settled.alias("rise")).union(before.select(*_STATE, -settled))
-    return signed.groupBy(_STATE).agg(*sums("rise")).agg(F.max("rise")).first()[0]

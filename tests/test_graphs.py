@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from casetally.operators import absorption
 from casetally.operators.absorption import absorption_probabilities
 from casetally.operators.components import connected_components
 from casetally.queries.history import open_status_outlook
@@ -83,9 +85,21 @@ def test_an_almost_closed_loop_is_solved_and_a_closed_one_is_zero(spark):
     assert_chances(chances, {key: list(map(float, value)) for key, value in wanted.items()})
 
 
-def test_a_chain_larger_than_its_core_comes_out_the_same(spark):
+def test_dead_ends_closed_loops_and_moves_out_of_final_states(spark):
     steps = [("a", "b", 9000), ("b", "a", 8000), ("b", "win", 5000), ("a", "c", 1), ("c", "d", 2)]
     steps += [("d", "a", 1), ("d", "lose", 1), ("d", None, 1), ("e", "f", 1), ("f", "e", 1)]
     moves = [("big", *step) for step in [*steps, ("win", "a", 7)]] + [("small", "a", "lose", 1)]
-    chances = absorption_probabilities(frame(spark, MOVES, moves), ENDINGS, core_size=2)
+    chances = absorption_probabilities(frame(spark, MOVES, moves), ENDINGS)
     assert_chances(chances, walked(moves, ENDINGS.values()))
+
+
+def test_a_rare_slow_loop_among_many_states_is_exact_in_few_passes(spark, monkeypatch):
+    steps = [("hub", "lose", 1500), ("x", "y", 10**5), ("y", "x", 10**5), ("y", "win", 1)]
+    for state in map("s{}".format, range(1500)):
+        steps += [("hub", state, 1), (state, "hub", 10**6), (state, "win", 10**6)]
+    passes = Mock(wraps=absorption._eliminate_some)
+    monkeypatch.setattr(absorption, "_eliminate_some", passes)
+    chances = absorption_probabilities(frame(spark, MOVES, [("c", *step) for step in steps]), ENDINGS)
+    wins = {"hub": 1 / 3, "x": 1, "y": 1} | {f"s{number}": 2 / 3 for number in range(1500)}
+    assert_chances(chances, {("c", state): [won, 1 - won] for state, won in wins.items()})
+    assert passes.call_count <= 3
