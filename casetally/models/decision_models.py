@@ -1,36 +1,42 @@
 """Predicting a new order's first decision: whether it will be a denial, and how long it will take.
 
-Both models are generalized linear models over the same traits of an order. They are fitted by
-weighted least squares, which takes a handful of passes over the training rows and has no random
-part. Statuses dated from the cutoff on are removed before anything else, so nothing can leak.
+Both models give every trait of an order an effect: how its orders differed from the mean. The effects
+are a table, of any size. A generalized linear model then learns how much each kind of trait counts,
+which takes a handful of passes over the training rows and has no random part.
+
+Statuses dated from the cutoff on are removed before anything else, so nothing can leak.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import compress
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import sums
 from casetally.functions.text import words
 from casetally.plans.cases import dated_orders
 from casetally.plans.decisions import with_first_decision
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import cached
+from casetally.sources.scratch import cached, lookup_table, materialize
 
-# The commonest traits get a weight each. An order's other traits add nothing to its score.
-MAX_TRAITS = 2048
-MIN_TRAIT_ORDERS = 10
+FACTS = ("org_id", "modality", "lead_band")
+KINDS = (*FACTS, "word")
 
-# The ridge penalty, in orders: it holds back rare traits and fades as the training set grows.
+# A rarer word is mostly a reference number or a slip, whose effect would be its own outcome.
+MIN_WORD_ORDERS = 10
+# Every trait is taken to have had so many average orders as well, which holds back rare ones.
 PRIOR_ORDERS = 20
 
 # Days from creation to the appointment, at which a new band of urgency begins.
 LEAD_DAY_BANDS = (0, 3, 8, 15, 31)
 
+# Orders that agree in these have the same traits.
+_ALIKE = ("org_id", "regimen_name", "lead_band")
+
 
 def _orders(logs: ChangeLogs, settings: Settings) -> DataFrame:
     lead_days = F.datediff("date_of_service", "report_date")
@@ -38,11 +44,38 @@ def _orders(logs: ChangeLogs, settings: Settings) -> DataFrame:
     return dated_orders(logs, settings).withColumn("lead_band", band)
 
 
-def _with_traits(orders: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``traits``: the tenant, the modality, the urgency and the words of the regimen."""
-    facts = [F.format_string(f"{name}=%s", name) for name in ("org_id", "modality", "lead_band")]
-    traits = F.concat(F.array(*facts), words("regimen_name"))
-    return settings.with_price(orders).withColumn("traits", traits)
+def _traits(orders: DataFrame, settings: Settings) -> DataFrame:
+    """One row per ``kind`` and ``trait``: tenant, modality, urgency and each word of the regimen."""
+
+    def trait(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.format_string("%s", value).alias("trait"))
+
+    facts = F.array(*(trait(name, F.col(name)) for name in FACTS))
+    named = F.transform(words("regimen_name"), lambda word: trait("word", word))
+    priced = settings.with_price(orders).withColumn("alike", _digest())
+    return priced.select("*", F.inline(F.concat(facts, named))).drop(*_ALIKE)
+
+
+def _digest() -> Column:
+    """Stands for the ``_ALIKE`` columns, so that a long name is not repeated for each of its words."""
+    return F.unhex(F.md5(F.to_json(F.struct(*_ALIKE))))
+
+
+def _effects(traits: DataFrame, mean: float) -> DataFrame:
+    surplus, orders = F.sum(F.col("orders") * (F.col("label") - mean)), F.sum("orders")
+    return (
+        traits.groupBy("kind", "trait")
+        .agg(F.round(surplus / (orders + PRIOR_ORDERS), 12).alias("effect"), orders.alias("seen"))
+        .where((F.col("kind") != "word") | (F.col("seen") >= MIN_WORD_ORDERS))
+        .drop("seen")
+    )
+
+
+def _by_kind(traits: DataFrame, effects: DataFrame, *carried: str) -> DataFrame:
+    """For alike orders, the mean effect of their traits of each kind. Unknown traits have none."""
+    means = (F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind) for kind in KINDS)
+    joined = traits.join(effects, ["kind", "trait"], "left")
+    return joined.groupBy("alike", *carried).agg(*means).fillna(0.0, list(KINDS))
 
 
 def _decided_before(logs: ChangeLogs, cutoff: datetime, settings: Settings) -> DataFrame:
@@ -58,33 +91,28 @@ def _fit(
 
     Alike orders are merged into one weighted row first, so the passes do not grow with volume.
     """
-    alike = examples.groupBy("org_id", "regimen_name", "lead_band").agg(
+    alike = examples.groupBy(*_ALIKE).agg(
         F.count("*").alias("orders"), F.avg(target.cast("double")).alias("label")
     )
-    with cached(_with_traits(alike, settings).select("traits", "orders", "label")) as training:
-        count, mean, varies = training.selectExpr(
-            "coalesce(sum(orders), 0)",
-            "sum(orders * label) / sum(orders)",
-            "min(label) < max(label)",
-        ).first()
-        common = (
-            training.select(F.explode("traits").alias("trait"), "orders")
-            .groupBy("trait")
-            .agg(*sums("orders"))
-            .where(F.col("orders").between(MIN_TRAIT_ORDERS, count - 1))
-            .orderBy(F.desc("orders"), "trait")
-        )
-        vocabulary = [row.trait for row in common.take(MAX_TRAITS)]
-        if not (varies and vocabulary):
-            constant = F.lit(mean if count else no_evidence)
-            return lambda orders: orders.withColumn("prediction", constant)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-        learner = GeneralizedLinearRegression(
-            family=family, weightCol="orders", regParam=PRIOR_ORDERS / count
-        )
-        with cached(encoder.transform(training).drop("traits")) as encoded:
-            model = learner.fit(encoded)
-    return lambda orders: model.transform(encoder.transform(_with_traits(orders, settings)))
+    with cached(alike):
+        count, mean = alike.selectExpr("sum(orders)", "sum(orders * label) / sum(orders)").first()
+        mean = mean if count else no_evidence
+        traits = _traits(alike, settings)
+        effects = lookup_table(_effects(traits, mean))
+        training = materialize(_by_kind(traits, effects, "orders", "label"))
+    varies = training.agg(*(F.min(kind) < F.max(kind) for kind in KINDS)).first()
+    if not any(varies):
+        return lambda orders: orders.withColumn("prediction", F.lit(mean))
+    encoder = VectorAssembler(inputCols=list(compress(KINDS, varies)), outputCol="features")
+    learner = GeneralizedLinearRegression(family=family, weightCol="orders", regParam=1 / count)
+    model = learner.fit(encoder.transform(training))
+
+    def predict(orders: DataFrame) -> DataFrame:
+        described = _by_kind(_traits(orders.select(*_ALIKE).distinct(), settings), effects)
+        predictions = model.transform(encoder.transform(described)).select("alike", "prediction")
+        return orders.withColumn("alike", _digest()).join(lookup_table(predictions), "alike")
+
+    return predict
 
 
 def denial_risk(logs: ChangeLogs, cutoff: datetime, settings: Settings = DEFAULTS) -> DataFrame:

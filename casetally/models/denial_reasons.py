@@ -2,123 +2,123 @@
 
 Comments are short and padded with phrases such as "will follow up" that appear under every comment
 type. So the vocabulary is the words that are markedly more common in denial comments than in the
-others. Words of one reason turn up together and words of different reasons do not, so a reason is
-a group of positively correlated words. The number of reasons follows from the data.
+others. Words of one reason stand near each other and words of different reasons do not, so a reason
+is a community in the graph of neighbouring words. The number of reasons follows from the data.
 
-Spark counts the words and computes their correlations; only that matrix, of bounded size, is
-clustered locally.
+The vocabulary, the links and the reasons are all tables, of any size.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import sums
 from casetally.functions.text import words
-from casetally.operators.versions import VERSION, version
-from casetally.plans.cases import ORDER, current_comments, current_orders, with_outcome
+from casetally.operators.communities import communities
+from casetally.operators.timeline import Timeline, row_number
+from casetally.operators.versions import first_per_key, version
+from casetally.plans.cases import CHILD, ORDER, current_comments, current_orders, with_outcome
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.scratch import materialize
+from casetally.sources.scratch import lookup_table, materialize
 
 WORD = r"\p{L}{3,}"
-MAX_VOCABULARY = 500
 MIN_WORD_COMMENTS = 3
-MIN_WORD_SHARE = 0.002
 MIN_WORD_LIFT = 2.0
+# A word is linked to so many that follow it, which keeps a long comment's links linear.
+NEIGHBOURS = 3
+# Words are of one reason if they are neighbours so many times as often as by chance.
+MIN_ATTRACTION = 1.5
 KEYWORDS_SHOWN = 6
 
 NO_REASON, NO_KEYWORDS = 0, "(no reason given)"
 
-# A reason's words, the commonest first.
-type Reason = list[str]
 
-
-def denial_vocabulary(comments: DataFrame) -> list[str]:
-    """The words typical of denial comments, the commonest first."""
+def denial_vocabulary(comments: DataFrame) -> DataFrame:
+    """Every ``word`` that is typical of denial comments, and the number of ``denials`` with it."""
     is_denial = F.col("is_denial_comment")
     counts = [F.count_if(is_denial).alias("denials"), F.count_if(~is_denial).alias("others")]
     denials, others = (max(count, 1) for count in comments.agg(*counts).first())
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    typical = (
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    return (
         comments.select(is_denial, F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*counts)
-        .where(F.col("denials") >= max(MIN_WORD_COMMENTS, MIN_WORD_SHARE * denials))
+        .where(~F.array_contains(stop_words, F.col("word")))
+        .where(F.col("denials") >= MIN_WORD_COMMENTS)
         .where(F.col("denials") / denials >= F.col("others") / others * MIN_WORD_LIFT)
+        .select("word", "denials")
+    )
+
+
+def word_groups(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary with each word's ``group``. A word without neighbours is one by itself."""
+    in_comment = Window.partitionBy(CHILD).orderBy("place")
+    following = (F.lead("word", step + 1).over(in_comment) for step in range(NEIGHBOURS))
+    links = mentions.select("word", F.array(*following).alias("following")).selectExpr(
+        "word AS a", "explode(array_compact(following)) AS b", "1 AS weight"
+    )
+    groups = communities(links, MIN_ATTRACTION).toDF("word", "group")
+    return vocabulary.join(groups, "word", "left").withColumn("group", F.coalesce("group", "word"))
+
+
+def describe_reasons(groups: DataFrame) -> DataFrame:
+    """Each ``group`` with its commonest words, and a ``reason_id`` that counts from the commonest."""
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("denials"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    reasons = (
+        groups.withColumn("rank", rank)
+        .where(F.col("rank") <= KEYWORDS_SHOWN)
+        .groupBy("group", F.lit(0).alias("all"))
+        .agg(F.array_join(in_order, ", ").alias("keywords"), (-F.max("denials")).alias("rarity"))
     )
-    commonest = typical.orderBy(F.desc("denials"), "word").take(MAX_VOCABULARY + len(stop_words))
-    return [row.word for row in commonest if row.word not in stop_words][:MAX_VOCABULARY]
-
-
-def _positively_linked_groups(correlation: np.ndarray) -> list[list[int]]:
-    """Average-linkage clustering that stops when no two groups are positively correlated."""
-    groups = [[index] for index in range(len(correlation))]
-    linkage = np.nan_to_num(correlation)
-    np.fill_diagonal(linkage, -np.inf)
-    while linkage.max() > 0:
-        kept, merged = sorted(np.unravel_index(linkage.argmax(), linkage.shape))
-        sizes = [len(groups[kept]), len(groups[merged])]
-        linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, merged]], 0, sizes)
-        linkage[merged] = linkage[:, merged] = -np.inf
-        groups[kept], groups[merged] = sorted(groups[kept] + groups[merged]), []
-    return [group for group in groups if group]
-
-
-def find_reasons(comments: DataFrame) -> list[Reason]:
-    """The recurring reasons in comments given as ``words`` and ``is_denial_comment``."""
-    vocabulary = denial_vocabulary(comments)
-    if not vocabulary:
-        return []
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = encoder.transform(comments.where("is_denial_comment"))
-    correlation = Correlation.corr(vectors, "features").first()[0].toArray()
-    groups = _positively_linked_groups(correlation)
-    return [[vocabulary[index] for index in group] for group in groups]
-
-
-def with_reason(comments: DataFrame, reasons: list[Reason]) -> DataFrame:
-    """Add ``reason_id``: the reason, counted from 1, that most of the comment's words belong to."""
-    votes = [
-        F.size(F.array_intersect("words", F.split(F.lit(" ".join(reason)), " ")))
-        for reason in reasons
-    ]
-    # The leading 0 wins when no reason gets a vote.
-    best = F.array_position("votes", F.array_max("votes")).cast("int") - 1
-    return comments.withColumn("votes", F.array(F.lit(0), *votes)).withColumn("reason_id", best)
+    numbered = Timeline.of(reasons, ["all"], ["rarity", "keywords"]).add(number=row_number())
+    return numbered.rows.selectExpr("group", "INT(number) AS reason_id", "keywords")
 
 
 def denial_reasons(logs: ChangeLogs, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per reason with its keywords, denial comments, denied orders and denied dollars.
 
-    An order's dollars go to the reason in its latest comment that gives one, so they are counted
-    once. Reason 0 takes the rest, so the dollars add up to all denied dollars.
+    A comment gives the reason that most of its words belong to. An order's dollars go to the reason
+    in its latest comment that gives one, so they are counted once. Reason 0 takes the rest, so the
+    dollars add up to all denied dollars.
     """
     comments = materialize(
         current_comments(logs, settings).select(
-            *ORDER, *VERSION, "is_denial_comment", words("comment_text", WORD).alias("words")
+            "id",
+            *ORDER,
+            "is_denial_comment",
+            version().alias("version"),
+            words("comment_text", WORD).alias("words"),
         )
     )
-    reasons = find_reasons(comments)
-    explained = with_reason(comments.where("is_denial_comment"), reasons)
+    denials = comments.where("is_denial_comment")
+    vocabulary = lookup_table(denial_vocabulary(comments))
+    mentions = denials.select(*CHILD, F.posexplode("words").alias("place", "word"))
+    groups = lookup_table(word_groups(mentions.join(vocabulary, "word", "left_semi"), vocabulary))
+
+    votes = mentions.join(groups, "word").groupBy(*CHILD, "group").count()
+    given = first_per_key(votes, CHILD, ["count DESC", "`group`"])
+    explained = denials.join(given, CHILD, "left")
     per_order = (
-        explained.where(F.col("reason_id") != NO_REASON)
+        explained.where(F.isnotnull("group"))
         .groupBy(ORDER)
-        .agg(F.max_by("reason_id", version()).alias("reason_id"))
+        .agg(F.max_by("group", "version").alias("group"))
     )
     orders = with_outcome(current_orders(logs, settings), logs, settings)
     dollars = (
         settings.with_price(orders.where("outcome = 'denial'"))
         .join(per_order.hint("merge"), ORDER, "left")
-        .selectExpr("reason_id", "1 AS denied_orders", "price_usd AS denial_value_usd")
+        .selectExpr("`group`", "1 AS denied_orders", "price_usd AS denial_value_usd")
     )
-    keywords = [NO_KEYWORDS, *(", ".join(reason[:KEYWORDS_SHOWN]) for reason in reasons)]
+    totals = ("comments", "denied_orders", "denial_value_usd")
     return (
-        explained.selectExpr("reason_id", "1 AS comments")
+        explained.select("group", F.lit(1).alias("comments"))
         .unionByName(dollars, allowMissingColumns=True)
         .fillna(0)
-        .groupBy("reason_id", F.get(F.lit(keywords), "reason_id").alias("keywords"))
-        .agg(*sums("comments", "denied_orders", "denial_value_usd"))
+        .groupBy("group")
+        .agg(*sums(*totals))
+        .join(describe_reasons(groups), "group", "left")
+        .fillna({"reason_id": NO_REASON, "keywords": NO_KEYWORDS})
+        .select("reason_id", "keywords", *totals)
     )

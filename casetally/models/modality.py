@@ -1,21 +1,25 @@
 """Inferring the modality of regimen names that the rate card does not match.
 
-The names that it does match are the training set. A word that nearly always goes with one modality
-there ("tomography", "3T", "screening") is evidence for it, while body parts are evidence for none.
-Trade synonyms that the rate card lacks cannot be learnt that way and come from a short list.
-Typing slips of both count as weaker evidence. A name without evidence stays ``other``, because many
-unmatched names are procedures that the card does not price at all.
+The names that it does match are the training set, and teach two things. The words in which a rule
+matches name a modality; so do trade synonyms, which cannot be learnt that way and come from a short
+list, and typing slips of either. Other words, such as "3T" or "open", merely keep a modality's
+company. They count only if the whole name is made of words that have been seen with that modality,
+so "3T knee" is an MRI and "open biopsy" is not. A name without evidence stays ``other``, because
+many unmatched names are procedures that the card does not price at all.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions import ColumnOrName, quoted
+from casetally.functions.patterns import java_regex
 from casetally.functions.text import words
+from casetally.operators.spelling import nearest_within_two_edits
 from casetally.operators.versions import first_per_key
 from casetally.plans.value import regimen_labels
-from casetally.settings import DEFAULTS, UNPRICED_MODALITY, Settings
+from casetally.settings import DEFAULTS, UNPRICED_MODALITY, RateRule, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import materialize
 
@@ -33,14 +37,19 @@ SYNONYMS = {
 # Letters, perhaps after a digit as in "3t". Bare numbers say nothing about the scan.
 WORD = r"\p{N}?\p{L}+"
 
-# A word is evidence if it is in this many matched names and this share of its names agree.
+# Sides and fillers, which say nothing about the scan whatever company they keep.
+FILLERS = ("left", "right", "bilateral", "with", "without", "contrast", "scan", "study", "exam")
+
+# A word is learnt if it is in this many names, and typical if this share of them agree.
 MIN_NAMES = 3
-MIN_PURITY = 0.7
+MIN_PURITY = 0.9
+# What such a word counts for, against 1 for a word that names the modality.
+COMPANY_WEIGHT = 0.5
 
-# In words shorter than this, a wrong or extra letter more often makes another word than a slip.
-MIN_FUZZY_LENGTH = 6
-# Longer runs of letters are codes rather than words, and are only compared exactly.
-MAX_FUZZY_LENGTH = 30
+# The lengths from which a word may have any one or two edits. In shorter ones, a wrong or extra
+# letter more often makes another word than a slip, so only lost and swapped letters count.
+ONE_EDIT_LENGTH = 6
+TWO_EDITS_LENGTH = 9
 
 
 def _edited(word: Column, template: str) -> Column:
@@ -50,69 +59,80 @@ def _edited(word: Column, template: str) -> Column:
         pair = F.regexp_replace(F.substring(word, position, 2), r"\A(.)(.?)", template)
         return F.concat(F.left(word, position - 1), pair, F.substr(word, position + 2))
 
-    edits = F.transform(F.sequence(F.lit(1), F.length(word)), edit_at)
-    return F.when(F.length(word) <= MAX_FUZZY_LENGTH, edits).otherwise(F.array())
+    return F.transform(F.sequence(F.lit(1), F.length(word)), edit_at)
 
 
-def _without_a_letter(word: Column) -> Column:
-    return _edited(word, "$2")
+def _words_in(text: ColumnOrName) -> Column:
+    return words(F.translate(text, "-", ""), WORD)
 
 
-def _with_letters_swapped(word: Column) -> Column:
-    return _edited(word, "$2$1")
+def _spelt_out(rule: RateRule) -> list[str]:
+    """The words of those of the pattern's alternatives that are plain text."""
+    alternatives = rule.pattern.replace(r"\b", "").lower().split("|")
+    return [word for text in alternatives if text.replace(" ", "").isalpha() for word in text.split()]
 
 
-def _learnt_words(names: DataFrame) -> DataFrame:
-    """The words common in matched names, with their main ``modality`` and its ``purity``."""
-    per_modality = names.groupBy("word", "modality").agg(F.count("*").alias("names"))
-    is_matched = F.col("modality") != UNPRICED_MODALITY
-    return (
-        per_modality.groupBy("word")
-        .agg(
-            F.sum("names").alias("all_names"),
-            F.sum(F.when(is_matched, F.col("names"))).alias("matched"),
-            F.max(F.when(is_matched, F.struct("names", "modality"))).alias("main"),
-        )
-        .where((F.col("matched") >= MIN_NAMES) & (F.col("matched") * 2 > F.col("all_names")))
-        .selectExpr("word", "main.modality", "main.names / all_names AS purity", "main.names")
+def _naming_words(
+    matched: DataFrame, settings: Settings, synonyms: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each ``word`` that names a ``modality``, and the number of ``names`` in which it does."""
+
+    def matched_words(rule: RateRule) -> Column:
+        regex = java_regex(quoted(rf"(?<!\p{{L}})(?:{rule.pattern})\p{{L}}*"), quoted(rule.flags))
+        found = F.expr(f"regexp_extract(regimen, {regex}, 0)")
+        return F.when(F.col("modality") == rule.modality, found)
+
+    spans = F.coalesce(*map(matched_words, settings.rate_card), F.lit(""))
+    learnt = matched.select(F.explode(_words_in(spans)).alias("word"), "modality")
+    given = [*synonyms.items(), *((rule.modality, _spelt_out(rule)) for rule in settings.rate_card)]
+    pairs = F.lit([[word, modality] for modality, listed in given for word in listed])
+    listed = matched.sparkSession.range(1, numPartitions=1).select(
+        F.explode(pairs.cast("array<array<string>>")).alias("pair")
     )
-
-
-def _listed_words(spark: SparkSession, synonyms: Mapping[str, Sequence[str]]) -> DataFrame:
-    modalities = [modality for modality, listed in synonyms.items() for _ in listed]
-    listed = [word for group in synonyms.values() for word in group]
-    pairs = F.arrays_zip(*(F.lit(values).cast("array<string>") for values in (listed, modalities)))
-    return spark.range(1, numPartitions=1).select(
-        F.inline(pairs).alias("word", "modality"),
-        F.lit(1.0).alias("purity"),
-        F.lit(MIN_NAMES).alias("names"),
+    both = (
+        learnt.groupBy("word", "modality")
+        .agg(F.count("*").alias("names"))
+        .where(F.col("names") >= MIN_NAMES)
+        .union(listed.selectExpr("pair[0]", "pair[1]", str(MIN_NAMES)))
     )
+    return first_per_key(both, ["word"], ["names DESC", "modality"])
+
+
+def _readings(sought: DataFrame, naming: DataFrame) -> DataFrame:
+    """Each sought ``word`` that is a naming word or a slip of one, which it is ``read_as``."""
+    length, word = F.length("read_as"), F.col("read_as")
+    slips = F.concat(_edited(word, "$2"), _edited(word, "$2$1"))
+    spellings = F.array_append(F.when(length < ONE_EDIT_LENGTH, slips).otherwise(F.array()), word)
+    short = naming.withColumnRenamed("word", "read_as").withColumn("word", F.explode(spellings))
+    # Two edits must leave the start alone, or "myography" would pass for "tomography".
+    same_start = F.left("word", F.lit(2)) == F.left(word, F.lit(2))
+    long = (
+        nearest_within_two_edits(
+            sought.where(F.length("word") >= ONE_EDIT_LENGTH - 1),
+            naming.where(F.length("word") >= ONE_EDIT_LENGTH),
+            "word",
+            prefer="names",
+        )
+        .selectExpr("word", "nearest.word read_as", "nearest.modality", "nearest.names", "distance")
+        .where((F.col("distance") < 2) | ((length >= TWO_EDITS_LENGTH) & same_start))
+    )
+    readings = short.join(sought, "word", "left_semi").unionByName(long.drop("distance"))
+    best = first_per_key(readings, ["word"], ["word = read_as DESC", "names DESC", "read_as"])
+    likeness = F.when(F.col("word") == word, 1.0).otherwise(1 - 1 / length)
+    return best.select("word", "modality", "read_as", likeness.alias("weight"))
 
 
-def _word_evidence(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """For each ``word`` that is or resembles a telling word, the best such reading."""
-    word = F.col("word")
-    slips = F.concat(_without_a_letter(word), _with_letters_swapped(word))
-    is_telling = F.col("purity") >= MIN_PURITY
-
-    def spellings(condition: Column, variants: Column) -> Column:
-        more = F.when(condition, variants).otherwise(F.array())
-        return F.explode(F.array_union(F.array(word), more)).alias("spelling")
-
-    index = known.select(
-        word.alias("read_as"), "modality", "purity", "names", spellings(is_telling, slips)
-    )
-    probes = sought.select(
-        word, spellings(F.length(word) >= MIN_FUZZY_LENGTH, _without_a_letter(word))
-    )
-    likeness = F.when(word == F.col("read_as"), 1.0).otherwise(1 - 1 / F.length("read_as"))
-    readings = first_per_key(
-        probes.join(index, "spelling"),
-        ["word"],
-        ["word = read_as DESC", "names DESC", "purity DESC", "read_as", "modality"],
-    )
-    return readings.where(is_telling).select(
-        "word", "read_as", "modality", (F.col("purity") * likeness).alias("weight")
+def _by_company(unmatched: DataFrame, seen: DataFrame) -> DataFrame:
+    """The names whose words were all ``seen`` with a modality, and one of them hardly with another."""
+    purity = F.col("names") / F.sum("names").over(Window.partitionBy("word"))
+    is_typical = (purity >= MIN_PURITY) & (F.col("names") >= MIN_NAMES)
+    typical = F.when(is_typical & ~F.col("word").isin(*FILLERS), F.col("word"))
+    return (
+        unmatched.join(seen.withColumn("typical", typical), "word")
+        .groupBy("regimen", "modality", "length")
+        .agg(F.count("*").alias("known"), F.min("typical").alias("read_as"))
+        .where("known = length AND length > 1 AND read_as IS NOT NULL")
+        .select("regimen", "modality", "read_as", F.lit(COMPANY_WEIGHT).alias("weight"))
     )
 
 
@@ -127,16 +147,21 @@ def infer_modalities(
     misspelt words and for names whose words disagree.
     """
     labels = materialize(regimen_labels(logs, settings))
-    unhyphenated = words(F.translate("regimen", "-", ""), WORD)
-    names = labels.select("regimen", "modality", F.explode(unhyphenated).alias("word"))
     is_unmatched = F.col("modality") == UNPRICED_MODALITY
+    names = labels.select("regimen", "modality", _words_in("regimen").alias("words")).selectExpr(
+        "regimen", "modality", "size(words) AS length", "explode(words) AS word"
+    )
     unmatched = names.where(is_unmatched).drop("modality")
-    known = _learnt_words(names).unionByName(_listed_words(labels.sparkSession, synonyms))
-    evidence = _word_evidence(unmatched.select("word").distinct(), known)
+    seen = names.where(~is_unmatched).groupBy("word", "modality").agg(F.count("*").alias("names"))
+    naming = materialize(_naming_words(labels.where(~is_unmatched), settings, synonyms))
+    # A word that is mostly in matched names, without naming their modality, is no slip.
+    usage = names.groupBy("word").agg(F.avg(is_unmatched.cast("int")).alias("unmatched"))
+    sought = usage.where("unmatched >= 0.5").select("word").union(naming.select("word")).distinct()
+    named = unmatched.join(_readings(materialize(sought), naming), "word").drop("word", "length")
 
     agreement = F.col("votes") / F.sum("votes").over(Window.partitionBy("regimen"))
     candidates = (
-        unmatched.join(evidence, "word")
+        named.unionByName(_by_company(unmatched, seen))
         .groupBy("regimen", "modality")
         .agg(F.sum("weight").alias("votes"), F.max(F.struct("weight", "read_as")).alias("best"))
         .withColumn("confidence", F.col("best.weight") * agreement)
