@@ -10,6 +10,7 @@ from casetally.functions.numbers import floor_to, sum_if, sums
 from casetally.operators.skew import find_hot_keys, join_parent
 from casetally.operators.versions import (
     NEWEST_FIRST,
+    dated,
     first_per_key,
     is_delete,
     live_records,
@@ -94,39 +95,37 @@ def feed_lag(logs: ChangeLogs, late_after: timedelta = timedelta(hours=1)) -> Da
     )
 
 
-def outages(logs: ChangeLogs, min_silent_hours: int = 3) -> DataFrame:
-    """Runs of whole hours in which a log delivered nothing, although changes were being made.
+def outages(logs: ChangeLogs, min_hours: int = 3, chance_rows: int = 10) -> DataFrame:
+    """The periods in which a log held back most of the changes that were made.
 
-    ``held_rows`` counts the rows made during the silence and delivered after it; a sync that ran
-    meanwhile did not see them. A quiet night holds none and is no outage. Rows are first counted
-    by hour, so the windows see one row per log and hour.
+    A change is held if it arrived over an hour late; a sync that ran meanwhile did not see it. An
+    hour is stalled if most of its changes were held. Any feed has a few late rows, and a large one
+    delivers a few even while it is down. So it takes more than ``chance_rows`` held changes to make
+    an outage, and as many punctual ones in hours that are not stalled to end it. Rows are first
+    counted by hour, so the windows see one row per log and hour.
     """
     hour = 3_600_000
-    hours = with_tenant(logs.stacked()).select(
-        "log_name",
-        floor_to(F.unix_millis("ingested_at"), hour).alias("arrived"),
-        floor_to("source_timestamp", hour).alias("made"),
+    is_held = F.unix_millis("ingested_at") - F.col("source_timestamp") > hour
+    hours = (
+        dated(logs.stacked())
+        .groupBy("log_name", floor_to("source_timestamp", hour).alias("hour"))
+        .agg(F.count_if(is_held).alias("held_rows"), F.count_if(~is_held).alias("punctual_rows"))
     )
     by_hour = Window.partitionBy("log_name").orderBy("hour")
-    last_delivery = F.max(F.when(F.col("delivered") > 0, F.col("hour"))).over(by_hour)
+    is_stalled = F.col("held_rows") > F.col("punctual_rows")
+    has_recovered = F.col("in_order") - F.lag("in_order").over(by_hour) > chance_rows
     return (
-        hours.selectExpr(
-            "log_name",
-            "stack(2, arrived, 1, 0, IF(made < arrived, made, NULL), 0, 1)"
-            " AS (hour, delivered, held_rows)",
-        )
-        .where("hour IS NOT NULL")
-        .groupBy("log_name", "hour")
-        .agg(*sums("delivered", "held_rows"))
-        .withColumn("last_delivery", last_delivery)
-        .groupBy("log_name", F.col("last_delivery").alias("hour"))
-        .agg(sum_if(F.col("delivered") == 0, "held_rows").alias("held_rows"))
-        .select(
-            "log_name",
-            F.timestamp_millis(F.col("hour") + hour).alias("silent_from"),
-            F.timestamp_millis(F.lead("hour").over(by_hour)).alias("silent_until"),
-            "held_rows",
+        hours.withColumn("in_order", sum_if(~is_stalled, "punctual_rows").over(by_hour))
+        .where(is_stalled)
+        .withColumn("has_recovered", has_recovered)
+        .withColumn("outage", F.count_if("has_recovered").over(by_hour))
+        .groupBy("log_name", "outage")
+        .agg(
+            F.timestamp_millis(F.min("hour")).alias("stalled_from"),
+            F.timestamp_millis(F.max("hour") + hour).alias("stalled_until"),
+            *sums("held_rows", "punctual_rows"),
         )
-        .where(hours_between("silent_from", "silent_until") >= min_silent_hours)
-        .where("held_rows > 0")
+        .where(hours_between("stalled_from", "stalled_until") >= min_hours)
+        .where(F.col("held_rows") > chance_rows)
+        .drop("outage")
     )

@@ -1,15 +1,23 @@
 WITH {views},
-delivered AS (
-    SELECT log_name, timezone('UTC', ingested_at) AS arrived, epoch_ms(source_timestamp) AS made
-    FROM all_rows WHERE org_id IS NOT NULL
+hours AS MATERIALIZED (
+    SELECT log_name, date_trunc('hour', epoch_ms(source_timestamp)) AS hour,
+        count(*) FILTER (epoch_ms(ingested_at) - source_timestamp > 3600000) AS held,
+        count(*) - held AS punctual
+    FROM all_rows WHERE org_id IS NOT NULL AND source_timestamp IS NOT NULL GROUP BY log_name, hour
 ),
-silences AS (
-    SELECT log_name, hour + INTERVAL 1 HOUR AS began,
-        lead(hour) OVER (PARTITION BY log_name ORDER BY hour) AS ended
-    FROM (SELECT DISTINCT log_name, date_trunc('hour', arrived) AS hour FROM delivered)
-    QUALIFY ended >= began + INTERVAL 3 HOUR
+stalled AS (
+    SELECT *, lag(hour) OVER (PARTITION BY log_name ORDER BY hour) AS stalled_before
+    FROM hours WHERE held > punctual
+),
+openings AS (
+    SELECT log_name, hour AS began FROM stalled s
+    WHERE stalled_before IS NULL OR 10 < (
+        SELECT sum(punctual) FROM hours h
+        WHERE h.log_name = s.log_name AND h.hour > s.stalled_before AND h.hour < s.hour)
 )
-SELECT log_name, timezone('UTC', began) AS silent_from, timezone('UTC', ended) AS silent_until,
-    count(*) AS held_rows
-FROM silences JOIN delivered USING (log_name)
-WHERE made >= began AND made < ended AND arrived >= ended GROUP BY ALL
+SELECT s.log_name, timezone('UTC', began) AS stalled_from,
+    timezone('UTC', max(hour) + INTERVAL 1 HOUR) AS stalled_until,
+    sum(held)::BIGINT AS held_rows, sum(punctual)::BIGINT AS punctual_rows
+FROM stalled s ASOF JOIN openings o ON s.log_name = o.log_name AND hour >= began
+GROUP BY s.log_name, began
+HAVING held_rows > 10 AND max(hour) >= began + INTERVAL 2 HOUR
