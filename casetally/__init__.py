@@ -9,16 +9,20 @@ from casetally.jobs.sync import (
     sync_date,
     sync_rolling,
 )
+from casetally.run import Run
 from casetally.session import build_session
 from casetally.settings import RateRule, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.summary_table import SummaryTable
+from casetally.sources.tables import SourceTables
 from casetally.tenant_settings import TenantSettings
 
 __all__ = [
     "ChangeLogs",
     "RateRule",
+    "Run",
     "Settings",
+    "SourceTables",
     "SummaryTable",
     "TenantSettings",
     "backfill",

@@ -2,26 +2,30 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetally.jobs import sync
+from casetally.jobs.alerts import AlertOutbox, due_since
 from casetally.jobs.incremental import refresh_changed
 from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.sheet_import import import_sheets
 from casetally.jobs.snapshots import SnapshotStore
 from casetally.queries import catalogue
+from casetally.run import Run
 from casetally.session import build_session
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.csv_export import export_csv
 from casetally.sources.files import Location
-from casetally.sources.logs import ChangeLogs
+from casetally.sources.logs import BATCH_BYTES, ChangeLogs
 from casetally.sources.summary_table import SummaryTable
 from casetally.sources.tables import RATE_RULES, SHEET_ROWS, TENANT_SETTINGS
 from casetally.streaming.activity import HourlyChanges, WorkSessions
 from casetally.streaming.dashboard import DashboardStream
 from casetally.streaming.denials import DenialAlerts, UndocumentedDenials
+from casetally.streaming.onboarding import OnboardedDashboard
 from casetally.streaming.orders import AssignmentBreaches, CurrentOrders, StatusCounts
 from casetally.tenant_settings import TenantSettings
 
@@ -36,6 +40,8 @@ STREAMS = {
     "work-sessions": WorkSessions,
 }
 
+REPORT_PERIOD = timedelta(weeks=18)
+
 
 def instant(text: str) -> datetime:
     """A time in ISO form, taken as UTC if it names no offset."""
@@ -50,6 +56,11 @@ _OPTIONS = {
     "--settings": {"help": "TOML file with the settings that differ from the defaults"},
     "--snapshots": {"action": "store_true", "help": "the data folder is the output of merge"},
     "--now": {"type": instant, "help": "run time in ISO form, by default the clock's"},
+    "--tenant": {"action": "append", "help": "only this tenant; may be repeated"},
+    "--first": {"type": date.fromisoformat, "help": "first date to cover"},
+    "--last": {"type": date.fromisoformat, "help": "last date to cover, by default today"},
+    "--every": {"help": "such as '5 minutes'; by default stop when caught up"},
+    "--batch-gib": {"type": int, "default": BATCH_BYTES >> 30, "help": "most of a log per batch"},
 }
 
 
@@ -57,6 +68,37 @@ def _settings(options: Namespace) -> Settings:
     return Settings.from_toml(options.settings) if options.settings else DEFAULTS
 
 
+def _now(options: Namespace) -> datetime:
+    return options.now or datetime.now(UTC)
+
+
+def _logs(spark: SparkSession, options: Namespace) -> ChangeLogs:
+    return ChangeLogs.read(spark, options.data, _settings(options).source)
+
+
+def _streams(spark: SparkSession, options: Namespace) -> ChangeLogs:
+    source = _settings(options).source
+    return ChangeLogs.stream(spark, options.data, source, options.batch_gib << 30)
+
+
+def _tenants(spark: SparkSession, options: Namespace, doing: str) -> TenantSettings:
+    """The configured tenants, after naming those that cannot run."""
+    tables = (table.read(spark, options.data) for table in (TENANT_SETTINGS, RATE_RULES))
+    tenants = TenantSettings(*tables, defaults=_settings(options), listed_only=True)
+    for org_id, problem in tenants.problems().toLocalIterator():
+        print(f"not {doing}: {org_id} ({problem})")
+    return tenants
+
+
+def _print_account(account: DataFrame) -> None:
+    totals = account.groupBy("outcome").agg(
+        F.count("*"), F.min("report_date"), F.max("report_date"), F.sum("total_scans_value_usd")
+    )
+    for outcome, days, first, last, dollars in totals.orderBy("outcome").collect():
+        value = "" if dollars is None else f", worth ${dollars:,}"
+        print(f"{outcome}: {days} tenant-days from {first} to {last}{value}")
+
+
 def _existing(spark: SparkSession, path: str, what: str) -> str:
     """A store that was never written reads as empty, which would hide a mistyped path."""
     if not Location(spark, path).exists():
@@ -68,14 +110,18 @@ def _run_of(spark: SparkSession, options: Namespace) -> tuple[ChangeLogs, Summar
     if getattr(options, "snapshots", False):
         logs = SnapshotStore(spark, _existing(spark, options.data, "snapshot store")).logs()
     else:
-        logs = ChangeLogs.read_checked(spark, options.data)
-    return logs, SummaryTable(spark, options.table), options.now or datetime.now(UTC)
+        logs = _logs(spark, options)
+    return logs, SummaryTable(spark, options.table), _now(options)
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Restate the prior weekday, or: DATE | rolling [DAYS] | backfill START [END]."""
     logs, table, now = _run_of(spark, options)
-    sync.run_command(logs.for_tenants(options.tenant), table, now, options.args, _settings(options))
+    for tenant in options.tenant or ():
+        if logs.for_tenants([tenant]).orders.isEmpty():
+            raise ValueError(f"tenant {tenant!r} has no orders")
+    own = logs.for_tenants(options.tenant)
+    _print_account(sync.run_command(own, table, now, options.args, _settings(options)))
 
 
 def _scheduled(spark: SparkSession, options: Namespace) -> None:
@@ -87,11 +133,8 @@ def _scheduled(spark: SparkSession, options: Namespace) -> None:
 
 def _configured(spark: SparkSession, options: Namespace) -> None:
     """Make a rolling sync in which each tenant has its own settings and rate card."""
-    tables = (table.read(spark, options.data) for table in (TENANT_SETTINGS, RATE_RULES))
-    tenants = TenantSettings(*tables, defaults=_settings(options), listed_only=True)
-    sync.sync_rolling(*_run_of(spark, options), rules=tenants)
-    for org_id, problem in tenants.problems().toLocalIterator():
-        print(f"not synced: {org_id} ({problem})")
+    tenants = _tenants(spark, options, "synced")
+    _print_account(sync.sync_rolling(*_run_of(spark, options), rules=tenants))
 
 
 def _changed(spark: SparkSession, options: Namespace) -> None:
@@ -116,30 +159,47 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery of the four logs to a store that is split by tenant."""
-    LandingStore(spark, options.output).land(ChangeLogs.read_checked(spark, options.data))
+    LandingStore(spark, options.output).land(_logs(spark, options))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery of the four logs into current-state tables, from which syncs can run."""
-    SnapshotStore(spark, options.output).merge(ChangeLogs.read_checked(spark, options.data))
+    SnapshotStore(spark, options.output).merge(_logs(spark, options))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Copy the logs without the versions that were superseded before a cutoff."""
-    logs = ChangeLogs.read_checked(spark, options.data)
+    logs = _logs(spark, options)
     compact_logs(spark, logs, options.output, options.cutoff)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAMS[options.name](spark, options.output, _settings(options))
-    logs = ChangeLogs.stream(spark, options.data, maxBytesPerTrigger=options.batch_gib << 30)
-    job.start(logs, options.every).awaitTermination()
+    job.start(_streams(spark, options), options.every).awaitTermination()
+
+
+def _onboard(spark: SparkSession, options: Namespace) -> None:
+    """Start a dashboard with a backfill from a first date, then follow the streams. Resumable."""
+    job = OnboardedDashboard(spark, options.output, options.start, settings=_settings(options))
+    job.load_history(_logs(spark, options), _now(options))
+    job.start(_streams(spark, options), options.every).awaitTermination()
+
+
+def _alerts(spark: SparkSession, options: Namespace) -> None:
+    """Put the alerts that have come due since yesterday into an outbox, once. Safe to poll."""
+    settings, now = _settings(options), _now(options)
+    firings = due_since(options.first or settings.date_of(now) - timedelta(days=1), now, settings)
+    tenants = _tenants(spark, options, "alerted")
+    AlertOutbox(spark, options.output).fire(_logs(spark, options), firings, tenants)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write one of the ready-to-run reports as Parquet."""
-    catalogue()[options.name](spark, options.data).write.parquet(options.output)
+    settings, now = _settings(options), _now(options)
+    first = options.first or (options.last or settings.date_of(now)) - REPORT_PERIOD
+    run = Run(settings, now, first, options.last, options.tenant and tuple(options.tenant))
+    catalogue()[options.name](spark, options.data, run).write.parquet(options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -154,22 +214,21 @@ def _parser() -> ArgumentParser:
         return own
 
     of_a_sync = ("--data", "--table", "--settings", "--now")
-    by_hand = command(_sync, *of_a_sync, "--snapshots")
-    by_hand.add_argument("--tenant", action="append", help="only this tenant; may be repeated")
-    by_hand.add_argument("args", nargs="*")
+    command(_sync, *of_a_sync, "--snapshots", "--tenant").add_argument("args", nargs="*")
     command(_scheduled, *of_a_sync)
     command(_configured, *of_a_sync, "--snapshots")
     command(_changed, *of_a_sync).add_argument("start", type=date.fromisoformat)
     command(_import, "--data", "--table", "--output", "--settings")
     command(_export, "--table", "--output")
-    command(_land, "--data", "--output")
-    command(_merge, "--data", "--output")
-    command(_compact, "--data", "--output").add_argument("cutoff", type=instant)
-    stream = command(_stream, "--data", "--output", "--settings")
-    stream.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
-    stream.add_argument("--batch-gib", type=int, default=256, help="most of each log per batch")
-    stream.add_argument("name", choices=STREAMS)
-    report = command(_report, "--data", "--output")
+    of_a_job = ("--data", "--output", "--settings")
+    command(_land, *of_a_job)
+    command(_merge, *of_a_job)
+    command(_compact, *of_a_job).add_argument("cutoff", type=instant)
+    of_a_stream = (*of_a_job, "--every", "--batch-gib")
+    command(_stream, *of_a_stream).add_argument("name", choices=STREAMS)
+    command(_onboard, *of_a_stream, "--now").add_argument("start", type=date.fromisoformat)
+    command(_alerts, *of_a_job, "--now", "--first")
+    report = command(_report, *of_a_job, "--now", "--tenant", "--first", "--last")
     report.add_argument("name", choices=sorted(catalogue()), metavar="name")
     return parser
 

@@ -4,22 +4,20 @@ The rolling sync redoes recent days whether or not they changed, and misses chan
 This job follows the changes instead, however old the day that they reach.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import is_weekend
-from casetally.jobs.sync import backfill
-from casetally.plans.figures import calendar, dashboard_rows, figures_on
+from casetally.functions.dates import date_literal, is_weekend
+from casetally.jobs.progress import Progress
+from casetally.plans.figures import calendar, dashboard_rows, figures_on, weekday_rows
 from casetally.plans.impact import affected_days
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.summary_table import EPOCH, MICROSECOND, SummaryTable
+from casetally.sources.summary_table import SummaryTable
 from casetally.sources.tables import Table
 
-LAST_DAY_BOOKMARK = "last_day_refreshed"
-
 
 def refresh_changed(
     logs: ChangeLogs,
@@ -29,41 +27,33 @@ def refresh_changed(
     end: date,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Apply what has arrived since the last run to the days from ``start`` to ``end``.
+    """Apply what has arrived since the last run, or backfill, to the days ``start`` to ``end``.
 
-    The first run is a backfill. Progress is bookmarked per log, after the upsert, so a run that
-    stops is simply repeated. Rows that arrived exactly at a bookmark are looked at again, in case
-    not all of them had been there; restating a day twice changes nothing. Between runs ``end`` may
-    move forward, and the days that it adds are computed whether or not anything changed.
+    Only rows whose figures change get the new ``run_time``. The range may differ from run to run:
+    days that the earlier one did not cover are computed whether or not anything changed. Rows that
+    arrived exactly at its last moment are looked at again, in case not all of them had been there.
     """
-    covered = table.bookmark(LAST_DAY_BOOKMARK)
-    latest = _latest_arrivals(logs)
-    if covered is None:
-        backfill(logs, table, run_time, start, end, settings)
+    earlier, reached = Progress.best_for(table, start, end), Progress.through(logs, start, end)
+    first, last, now = date_literal(start), date_literal(end), F.lit(run_time)
+    if earlier is None:
+        rows = weekday_rows(logs, first, last, now, settings)
     else:
-        last_day = covered.date()
-        changed = affected_days(logs, _not_yet_applied(logs, table), settings)
-        days = changed.where(F.col("report_date").between(start, last_day))
-        if end > last_day:
-            first_added = F.lit(max(start, last_day + timedelta(days=1)))
-            added = calendar(settings.tenants(logs.orders), first_added, F.lit(end))
-            days = days.unionByName(added.where(~is_weekend("report_date")))
-        rows = dashboard_rows(figures_on(logs, days, settings), F.lit(run_time), settings)
-        table.upsert(rows, only_changed=True)
-    table.advance_bookmark(LAST_DAY_BOOKMARK, datetime.combine(end, time(), UTC))
-    for log_name, instant in latest.items():
-        table.advance_bookmark(log_name, instant)
-
-
-def _not_yet_applied(logs: ChangeLogs, table: SummaryTable) -> ChangeLogs:
-    def since_bookmark(log: Table) -> DataFrame:
-        applied = table.bookmark(log.name)
+        day = F.col("report_date")
+        days = affected_days(logs, _not_yet_applied(logs, earlier), settings)
+        if start < earlier.first or earlier.last < end:
+            covered = day.between(date_literal(earlier.first), date_literal(earlier.last))
+            every_day = calendar(settings.tenants(logs.orders), first, last)
+            days = days.unionByName(every_day.where(~covered & ~is_weekend(day))).distinct()
+        figures = figures_on(logs, days.where(day.between(first, last)), settings)
+        rows = dashboard_rows(figures, now, settings)
+    table.upsert(rows, only_changed=True)
+    if logs.is_whole:
+        reached.record(table)
+
+
+def _not_yet_applied(logs: ChangeLogs, progress: Progress) -> ChangeLogs:
+    def since_then(log: Table) -> DataFrame:
+        applied = progress.applied.get(log.name)
         return logs[log].where(F.col("ingested_at") >= applied) if applied else logs[log]
 
-    return ChangeLogs(since_bookmark)
-
-
-def _latest_arrivals(logs: ChangeLogs) -> dict[str, datetime]:
-    """When the last row of each non-empty log arrived."""
-    latest = logs.stacked().groupBy("log_name").agg(F.unix_micros(F.max("ingested_at")))
-    return {log_name: EPOCH + micros * MICROSECOND for log_name, micros in latest.collect()}
+    return ChangeLogs(since_then, is_whole=False)

@@ -28,12 +28,12 @@ class LandingStore:
 
     def land(self, delivery: ChangeLogs) -> None:
         """Append the rows that are not stored yet. Landing the same delivery again adds nothing."""
-        stored = self.logs()
+        stored, checked = self.logs(), {log: delivery[log] for log in LOGS}
 
         def land_log(log: Table) -> None:
             # The version columns identify a row, so they are all that is read of the store.
             known = stored[log].select(version().alias("_version"))
-            delivered = delivery[log].distinct().withColumn("_version", version())
+            delivered = checked[log].distinct().withColumn("_version", version())
             tenant = F.coalesce(F.concat(F.lit("id-"), F.url_encode("org_id")), F.lit(QUARANTINE))
             (
                 delivered.join(known, "_version", "left_anti")

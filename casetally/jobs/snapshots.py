@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import utc_date
 from casetally.operators.versions import newer_than_stored, newest_versions
+from casetally.plans.scope import CREATED_MONTH
 from casetally.session import side_by_side
 from casetally.sources.files import Location
-from casetally.sources.keyed_table import KeyedTable
+from casetally.sources.keyed_table import KeyedTable, refiled
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.tables import LOGS, Table
+from casetally.sources.tables import LOGS, ORDER_LOG, Table
 
 
 class SnapshotStore:
@@ -16,32 +18,48 @@ class SnapshotStore:
 
     Deletes stay as markers, so that an older version arriving late cannot revive a record.
     ``writes`` counts the loads that wrote the record.
+
+    A sync seeks orders by their month of creation, and other records by their order. That column is
+    part of the stored key, so such a filter reaches the files, and orders are partitioned by it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._tables = {
-            log: KeyedTable(
-                Location(spark, folder) / log.name,
-                {**log.columns, "writes": "bigint"},
-                [log.key, "org_id"],
-            )
-            for log in LOGS
-        }
+        self._tables = {log: _table(Location(spark, folder), log) for log in LOGS}
 
     def merge(self, load: ChangeLogs) -> None:
         """Store what is newer in the load than in the store. A repeated load changes nothing."""
-        side_by_side(self.spark, lambda log: self._merge_log(log, load[log]), LOGS)
+        changes = {log: load[log] for log in LOGS}
+        side_by_side(self.spark, lambda log: self._merge_log(log, changes[log]), LOGS)
 
     def logs(self) -> ChangeLogs:
         """The stored state. Whatever reports the present can read it instead of the raw logs."""
-        return ChangeLogs(lambda log: self._tables[log].read(), is_snapshot=True)
+        return ChangeLogs(
+            lambda log: self._tables[log].read(),
+            is_snapshot=True,
+            load_some=lambda log, narrow: self._tables[log].read(narrow),
+        )
 
     def _merge_log(self, log: Table, changes: DataFrame) -> None:
-        table = self._tables[log]
+        table, record, sought_by = self._tables[log], [log.key, "org_id"], _sought_by(log)
         batch_id = table.next_batch_id()
-        arrivals = newest_versions(changes.select(*log.columns), table.key)
-        with table.matching(arrivals, table.key, batch_id) as stored:
-            newer = newer_than_stored(arrivals, stored, table.key, "writes")
+        arrivals = newest_versions(changes.select(*log.columns), record)
+        if log is ORDER_LOG:
+            arrivals = arrivals.withColumn(CREATED_MONTH, F.trunc(utc_date("created_at"), "month"))
+        with table.matching(arrivals, record, batch_id) as stored:
+            newer = newer_than_stored(arrivals, stored, record, "writes", sought_by)
             writes = F.coalesce("previous.writes", F.lit(0)) + 1
-            table.write(batch_id, newer.withColumn("writes", writes))
+            table.write(batch_id, refiled(newer.withColumn("writes", writes), sought_by))
+
+
+def _sought_by(log: Table) -> str:
+    return CREATED_MONTH if log is ORDER_LOG else "order_id"
+
+
+def _table(folder: Location, log: Table) -> KeyedTable:
+    record, columns = [log.key, "org_id"], {**log.columns, "writes": "bigint"}
+    key = list(dict.fromkeys([*record, _sought_by(log)]))
+    if log is ORDER_LOG:
+        columns[CREATED_MONTH] = "date"
+        return KeyedTable(folder / log.name, columns, key, record, partition_by=CREATED_MONTH)
+    return KeyedTable(folder / log.name, columns, key, record)

@@ -2,19 +2,28 @@
 
 The modes differ only in their calendar. Each is one plan and one upsert for all of its tenants and
 dates, so it sees one state of the logs and either succeeds or raises. The run time is an argument,
-which makes a repeated run write exactly the same rows.
+which makes a repeated run write exactly the same rows. Each returns an account of its days, as
+``jobs.account`` describes; it costs nothing unless it is read.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import date_literal, local_date, prior_weekday, rolling_start
+from casetally.functions.dates import (
+    date_literal,
+    is_weekend,
+    local_date,
+    prior_weekday,
+    rolling_start,
+)
+from casetally.jobs.account import WRITTEN_VALUES, publish, with_outcomes
+from casetally.jobs.progress import Progress
 from casetally.plans.cases import DAY
 from casetally.plans.commands import requested_dates, with_range
-from casetally.plans.figures import dashboard_rows, figures_between, figures_on, weekday_rows
+from casetally.plans.figures import calendar, dashboard_rows, figures_between, figures_on
 from casetally.settings import DEFAULTS, Rules, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.summary_table import SummaryTable
@@ -22,18 +31,34 @@ from casetally.sources.summary_table import SummaryTable
 SCHEDULE_BOOKMARK = "scheduled_sync"
 
 
+def _sync(
+    logs: ChangeLogs,
+    table: SummaryTable,
+    run_time: datetime,
+    span: tuple[Column, Column],
+    rules: Rules,
+    weekends: bool = False,
+    narrow: bool = True,
+) -> DataFrame:
+    """Ranges skip weekends whatever the gate says. Only a date asked for by itself may be one."""
+    is_wanted = F.lit(weekends) | ~is_weekend("report_date")
+    figures = figures_between(logs, *span, rules, narrow=narrow).where(is_wanted)
+    written = publish(dashboard_rows(figures, F.lit(run_time), rules), table)
+    tenants = rules.tenants(logs.orders)
+    return with_outcomes(calendar(tenants, *span, rules).where(is_wanted), written, tenants, rules)
+
+
 def sync_date(
     logs: ChangeLogs,
     table: SummaryTable,
     run_time: datetime,
     report_date: date | None = None,
     rules: Rules = DEFAULTS,
-) -> None:
+) -> DataFrame:
     """Restate one date, by default the last weekday before the day of the run."""
-    now = F.lit(run_time)
-    today = local_date(now, rules.column("time_zone"))
+    today = local_date(F.lit(run_time), rules.column("time_zone"))
     day = prior_weekday(today) if report_date is None else date_literal(report_date)
-    table.upsert(dashboard_rows(figures_between(logs, day, day, rules), now, rules))
+    return _sync(logs, table, run_time, (day, day), rules, weekends=True)
 
 
 def sync_rolling(
@@ -42,15 +67,14 @@ def sync_rolling(
     run_time: datetime,
     days: int | None = None,
     rules: Rules = DEFAULTS,
-) -> None:
+) -> DataFrame:
     """Restate the weekdays among the last ``days`` days, by default the ``rolling_days`` setting.
 
     The unfinished day of the run is included; later runs complete it.
     """
-    now = F.lit(run_time)
-    today = local_date(now, rules.column("time_zone"))
+    today = local_date(F.lit(run_time), rules.column("time_zone"))
     length = rules.column("rolling_days") if days is None else F.lit(days)
-    table.upsert(weekday_rows(logs, rolling_start(today, length), today, now, rules))
+    return _sync(logs, table, run_time, (rolling_start(today, length), today), rules)
 
 
 def backfill(
@@ -60,12 +84,22 @@ def backfill(
     start: date,
     end: date | None = None,
     rules: Rules = DEFAULTS,
-) -> None:
-    """Restate the weekdays from ``start`` to ``end`` inclusive, by default just ``start``."""
+) -> DataFrame:
+    """Restate the weekdays from ``start`` to ``end`` inclusive, by default just ``start``.
+
+    It is planned for long ranges, and ranks the whole logs. If it covers all tenants alike, it
+    records how far it has read, so that an incremental refresh can go on from there.
+    """
     if start is None:
         raise ValueError("a backfill needs a start date")
-    first, last = date_literal(start), date_literal(end or start)
-    table.upsert(weekday_rows(logs, first, last, F.lit(run_time), rules))
+    end = end or start
+    covers_all = logs.is_whole and isinstance(rules, Settings)
+    progress = Progress.through(logs, start, end) if covers_all else None
+    span = date_literal(start), date_literal(end)
+    account = _sync(logs, table, run_time, span, rules, narrow=logs.is_snapshot)
+    if progress:
+        progress.record(table)
+    return account
 
 
 def run_command(
@@ -74,7 +108,7 @@ def run_command(
     run_time: datetime,
     args: Sequence[str],
     settings: Settings = DEFAULTS,
-) -> None:
+) -> DataFrame:
     """Carry out one command, as in ``plans.commands``, for every tenant in the logs.
 
     Raises ``ValueError`` with the reason, before anything is written, if it is malformed.
@@ -85,10 +119,12 @@ def run_command(
     command = with_range(request, settings).first()
     if command.rejection:
         raise ValueError(command.rejection)
+    first, last = command.first_date, command.last_date
     if command.mode == "single":
-        sync_date(logs, table, run_time, command.first_date, settings)
-    else:
-        backfill(logs, table, run_time, command.first_date, command.last_date, settings)
+        return sync_date(logs, table, run_time, first, settings)
+    if command.mode == "rolling":
+        return sync_rolling(logs, table, run_time, (last - first).days + 1, settings)
+    return backfill(logs, table, run_time, first, last, settings)
 
 
 def run_requests(
@@ -96,19 +132,35 @@ def run_requests(
 ) -> DataFrame:
     """Carry out a table of commands, each for its own tenant, in one pass over the logs.
 
-    A day that several requests name is computed once and stamped with the latest of them. Returns
-    the requests that were malformed, with their ``rejection``; they do not hinder the others.
+    A day that several requests name is computed once and stamped with the latest of them, and all
+    but the first count as replacing it. The account has a row per request and date. A request that
+    names none has one row: ``no_dates``, or ``rejected`` with a ``reason``. It hinders no other.
     """
+    asked = requested_dates(requests, settings)
+    turn = F.struct("requested_at", "request_id")
     days = (
-        requested_dates(requests, settings)
-        .where("state = 'ok'")
+        asked.where("state = 'ok'")
         .groupBy(DAY)
-        .agg(F.max("requested_at").alias("requested_at"))
+        .agg(F.min(turn).alias("first_turn"), F.max("requested_at").alias("last_asked_at"))
     )
     figures = figures_on(logs, days, settings).join(days, DAY)
-    table.upsert(dashboard_rows(figures, F.col("requested_at"), settings))
-    rejected = with_range(requests, settings).where("rejection IS NOT NULL")
-    return rejected.select(*requests.columns, "rejection")
+    written = publish(dashboard_rows(figures, F.col("last_asked_at"), settings), table)
+    outcome = (
+        F.when(F.col("state") == "rejected", "rejected")
+        .when(F.col("state") == "empty", "no_dates")
+        .when((F.col("outcome") == "added") & (turn > F.col("first_turn")), "replaced")
+        .otherwise(F.col("outcome"))
+    )
+    in_turn = asked.drop("month_label").join(days, DAY, "left")
+    return with_outcomes(in_turn, written, settings.tenants(logs.orders), settings).select(
+        "request_id",
+        "report_date",
+        "org_id",
+        "mode",
+        outcome.alias("outcome"),
+        *WRITTEN_VALUES,
+        F.col("rejection").alias("reason"),
+    )
 
 
 def run_scheduled(

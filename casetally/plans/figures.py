@@ -5,8 +5,9 @@ changing. The plan reads each log once::
 
     orders -> days in scope -> outcome, price -> cases -> per key and day -> per day
 
-Scope is applied to snapshots and never to the raw logs: the version that corrects or deletes an
-order need not carry the creation time of the versions that it replaces.
+Days are tested on the current orders and never on the raw log: the version that corrects or deletes
+an order need not carry the creation time of those that it replaces. ``plans.scope`` says how the logs
+can nevertheless be cut down first when the days are few.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from casetally.functions.numbers import percentage, sums
 from casetally.functions.text import comma_list
 from casetally.plans.cases import DAY, as_cases, dated_orders, with_outcome
 from casetally.plans.repeats import SIGHTING, is_unique, last_seen_date
+from casetally.plans.scope import narrowed_to_days, narrowed_to_range
 from casetally.settings import DEFAULTS, Rules
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import lookup_table
@@ -45,7 +47,8 @@ def with_empty_days(counts: DataFrame, days: DataFrame) -> DataFrame:
     return counts.unionByName(days, allowMissingColumns=True).fillna(0)
 
 
-def _lookback(rules: Rules) -> Column:
+def lookback(rules: Rules) -> Column:
+    """The number of earlier days in which a case is sought."""
     return F.greatest(rules.column("lookback_days"), F.lit(0))
 
 
@@ -54,7 +57,7 @@ def within_range(
 ) -> DataFrame:
     """The orders of a date range, marked ``reported``, and those of the lookback before it."""
     day = F.col("report_date")
-    needed = (day <= last) & (F.datediff(first, day) <= _lookback(rules))
+    needed = (day <= last) & (F.datediff(first, day) <= lookback(rules))
     marked = rules.apply(orders, needed=needed, reported=day >= first)
     return marked.where("needed").drop("needed")
 
@@ -63,7 +66,7 @@ def with_lookback_days(days: DataFrame, rules: Rules = DEFAULTS) -> DataFrame:
     """A lookup table of the distinct ``days``, marked ``reported``, and their lookback days."""
     day = F.col("report_date")
     covered_until = F.lag(day).over(Window.partitionBy("org_id").orderBy(day))
-    start = F.greatest(F.date_sub(day, _lookback(rules)), F.date_add(covered_until, 1))
+    start = F.greatest(F.date_sub(day, lookback(rules)), F.date_add(covered_until, 1))
     return lookup_table(
         rules.apply(days, start=start)
         .selectExpr("org_id", "report_date AS wanted", "explode(sequence(start, report_date)) AS d")
@@ -137,22 +140,31 @@ def _published_when_empty(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def figures_between(
-    logs: ChangeLogs, first: Column, last: Column, rules: Rules = DEFAULTS, every_day: bool = False
+    logs: ChangeLogs,
+    first: Column,
+    last: Column,
+    rules: Rules = DEFAULTS,
+    every_day: bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
     """The figures of the days of an inclusive range, weekends too.
 
     Days without cases are included for tenants that publish them, or for all with ``every_day``.
+    ``narrow`` gives the same figures, and pays when the range is a small part of the history.
     """
-    cases = valued_cases(within_range(dated_orders(logs, rules), first, last, rules), logs, rules)
     tenants = rules.tenants(logs.orders)
     if not every_day:
         tenants = _published_when_empty(tenants, rules)
+    if narrow:
+        logs = narrowed_to_range(logs, *rules.widest(F.date_sub(first, lookback(rules)), last))
+    cases = valued_cases(within_range(dated_orders(logs, rules), first, last, rules), logs, rules)
     return summarize(cases, rules, calendar(tenants, first, last, rules))
 
 
 def figures_on(logs: ChangeLogs, days: DataFrame, rules: Rules = DEFAULTS) -> DataFrame:
     """As ``figures_between``, for distinct pairs of ``org_id`` and ``report_date`` in a table."""
     scope = with_lookback_days(days, rules)
+    logs = narrowed_to_days(logs, scope, rules)
     cases = valued_cases(dated_orders(logs, rules).join(scope, DAY), logs, rules)
     return summarize(cases, rules, _published_when_empty(scope.where("reported"), rules))
 

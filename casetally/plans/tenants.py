@@ -14,7 +14,7 @@ from casetally.functions.dates import (
 )
 from casetally.functions.text import trimmed
 from casetally.plans.cases import current_orders, dated_orders, with_status, with_status_flags
-from casetally.settings import DASHBOARD_LISTS, STATUS_LISTS
+from casetally.settings import DASHBOARD_LISTS, DEFAULTS, STATUS_LISTS, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.tenant_settings import TenantSettings
 
@@ -45,10 +45,13 @@ def own_prices(logs: ChangeLogs, tenants: TenantSettings) -> DataFrame:
     )
 
 
-def unmapped_statuses(logs: ChangeLogs, settings_table: DataFrame) -> DataFrame:
+def unmapped_statuses(
+    logs: ChangeLogs, settings_table: DataFrame, defaults: Settings = DEFAULTS
+) -> DataFrame:
     """Current status labels that are in none of the tenant's lists, so in no dashboard column."""
     # No dates are involved, so a tenant with a misspelt zone is reported like the others.
-    tenants = TenantSettings(settings_table.withColumn("time_zone", F.lit(None).cast("string")))
+    zoneless = settings_table.withColumn("time_zone", F.lit(None).cast("string"))
+    tenants = TenantSettings(zoneless, defaults=defaults)
     counts = (
         with_status(current_orders(logs), logs)
         .groupBy("org_id", "status")

@@ -1,11 +1,11 @@
 """Who has what to do: the assignee tab, worklists and the daily alerts."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import hours_between
+from casetally.functions.dates import hours_between, local_date
 from casetally.operators.timeline import Timeline, row_number
 from casetally.plans.cases import (
     DAY,
@@ -17,11 +17,12 @@ from casetally.plans.cases import (
     with_outcome,
     with_status,
 )
-from casetally.settings import DEFAULTS, Settings
+from casetally.settings import DEFAULTS, Rules, Settings
 from casetally.sources.logs import ChangeLogs
 
 # The bands of the open-orders alert, by the age in days at which each begins.
 AGE_BANDS = {0: "0-2", 3: "3-7", 8: "8-30", 31: "31+"}
+COVERAGE_DAYS = 14
 
 
 def outcome_counts() -> list[Column]:
@@ -64,6 +65,28 @@ def unassigned_worklist(logs: ChangeLogs, today: date, settings: Settings = DEFA
     return queue.add(position=row_number()).rows.drop("can_wait")
 
 
+def is_covered(rules: Rules) -> Column:
+    """Whether the ``status`` lets the scan go ahead."""
+    return rules.lists("authorized_statuses", "status") | rules.lists("nar_statuses", "status")
+
+
+def is_open(now: Column, rules: Rules) -> Column:
+    """Whether the order exists by ``now`` and is neither decided nor cancelled."""
+    ended = rules.lists("denied_statuses", "status") | rules.lists("cancelled_statuses", "status")
+    return (F.col("created_at") <= now) & ~is_covered(rules) & ~ended
+
+
+def is_unmoved(now: Column, rules: Rules) -> Column:
+    """Whether the order exists by ``now`` and still has the status that it came with."""
+    return (F.col("created_at") <= now) & rules.lists("unworked_statuses", "status")
+
+
+def is_coming_up(now: Column, rules: Rules, days: int = COVERAGE_DAYS) -> Column:
+    """Whether the order is not cancelled and its appointment is within ``days``, today included."""
+    ahead = F.datediff("date_of_service", local_date(now, rules.column("time_zone")))
+    return ahead.between(0, days - 1) & ~rules.lists("cancelled_statuses", "status")
+
+
 def _orders_at(logs: ChangeLogs, instant: datetime, settings: Settings) -> DataFrame:
     arrived = logs.arrived_by(instant)
     return with_status(current_orders(arrived, settings), arrived)
@@ -71,10 +94,7 @@ def _orders_at(logs: ChangeLogs, instant: datetime, settings: Settings) -> DataF
 
 def open_orders(logs: ChangeLogs, alert_time: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Each tenant's orders that are neither decided nor cancelled, by age."""
-    closed = F.col("status").isin(*settings.decided_statuses, *settings.cancelled_statuses)
-    orders = _orders_at(logs, alert_time, settings).where(
-        (F.col("created_at") <= alert_time) & ~closed
-    )
+    orders = _orders_at(logs, alert_time, settings).where(is_open(F.lit(alert_time), settings))
     age = F.datediff(F.lit(settings.date_of(alert_time)), "report_date")
     band = F.coalesce(*(F.when(age >= days, name) for days, name in reversed(AGE_BANDS.items())))
     return (
@@ -96,7 +116,7 @@ def unworked_orders(
     commented = current_comments(logs.arrived_by(alert_time), settings).select(ORDER).distinct()
     return (
         _orders_at(logs, alert_time, settings)
-        .where((F.col("created_at") <= alert_time) & settings.lists("unworked_statuses", "status"))
+        .where(is_unmoved(F.lit(alert_time), settings))
         .join(commented.hint("merge"), ORDER, "left_anti")
         .select(
             "org_id",
@@ -109,15 +129,12 @@ def unworked_orders(
 
 
 def service_date_coverage(
-    logs: ChangeLogs, alert_time: datetime, settings: Settings = DEFAULTS, days: int = 14
+    logs: ChangeLogs, alert_time: datetime, settings: Settings = DEFAULTS, days: int = COVERAGE_DAYS
 ) -> DataFrame:
     """Per coming day, the share of appointments that is cleared and the dollars that are not."""
-    today = settings.date_of(alert_time)
-    appointments = _orders_at(logs, alert_time, settings).where(
-        F.col("date_of_service").between(today, today + timedelta(days=days - 1))
-        & ~settings.lists("cancelled_statuses", "status")
-    )
-    covered = settings.lists("approved_statuses", "status")
+    coming_up = is_coming_up(F.lit(alert_time), settings, days)
+    appointments = _orders_at(logs, alert_time, settings).where(coming_up)
+    covered = is_covered(settings)
     return (
         settings.with_price(appointments, F.when(~covered, F.col("regimen_name")))
         .groupBy("org_id", "date_of_service")

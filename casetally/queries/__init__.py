@@ -1,8 +1,8 @@
 """Ready-to-run reports: each takes a session and a data folder and returns a DataFrame.
 
-They tie the plans and jobs to the folder's tables, the default settings and the dates in
-``period``, which keyword arguments override. One that keeps a table writes it to fresh scratch
-space and returns it as read back; to keep a table across runs, call the job itself.
+They tie the plans and jobs to the folder's tables and to a ``Run``, which holds the settings, the
+run time, the period and the tenants. One that keeps a table writes it to fresh scratch space and
+returns it as read back; to keep a table across runs, call the job itself.
 
 The files in ``sql/`` state what the reports return, in plain DuckDB SQL that makes no attempt to
 scale. The tests hold each report to its file.
@@ -32,7 +32,14 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def defining_sql(report: str) -> str:
     """A self-contained DuckDB query for the report, over views named after the input tables."""
-    folder = files(__name__) / "sql"
-    query = (folder / f"{report}.sql").read_text(encoding="utf-8")
-    views = (folder / "shared_views.sql").read_text(encoding="utf-8")
+    return with_shared_views(_sql_file(report))
+
+
+def with_shared_views(query: str) -> str:
+    """The query with the common table expressions filled in where it asks for them."""
+    views = _sql_file("shared_views")
     return query.replace("{views}", _WHOLE_LOGS).replace("{views_at_horizon}", views)
+
+
+def _sql_file(name: str) -> str:
+    return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,18 +1,23 @@
 """What the reports of several modules start from."""
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.jobs.snapshots import SnapshotStore
 from casetally.plans import sheets
 from casetally.plans.figures import weekday_rows
-from casetally.queries.period import FIRST_DAY, RUN_TIME, TODAY
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
+from casetally.sources.files import Location
 from casetally.sources.scratch import scratch_path
 from casetally.sources.summary_table import SummaryTable
-from casetally.sources.tables import SHEET_ROWS
+from casetally.sources.tables import RATE_RULES, SHEET_ROWS, TENANT_SETTINGS
+from casetally.tenant_settings import TenantSettings
+
+LOAD_BOUNDARIES = (datetime(2026, 5, 13, tzinfo=UTC), datetime(2026, 6, 22, tzinfo=UTC))
 
 _log = logging.getLogger(__name__)
 
@@ -22,23 +27,36 @@ def new_table(spark: SparkSession) -> SummaryTable:
     return SummaryTable(spark, scratch_path(spark, "summary"))
 
 
-def imported_table(spark: SparkSession, data_dir: str) -> SummaryTable:
+def imported_table(spark: SparkSession, data_dir: str, run: Run = Run()) -> SummaryTable:
     """A summary table that holds the tenants' existing spreadsheets."""
     table = new_table(spark)
-    table.upsert(sheets.imported_rows(SHEET_ROWS.read(spark, data_dir)))
+    table.upsert(sheets.imported_rows(run.table(SHEET_ROWS, spark, data_dir), run.settings))
     return table
 
 
-def file_report(table: SummaryTable, name: str, rows: DataFrame) -> None:
-    """Keep what a run could not use inside the table's folder, and say where."""
-    path = (table.location / "_reports" / name).path
+def merged_state(
+    spark: SparkSession, data_dir: str, run: Run, boundaries: Sequence[datetime]
+) -> SnapshotStore:
+    """Current-state tables in scratch space, into which the logs are merged load by load."""
+    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
+    for load in run.logs(spark, data_dir).split_by_arrival(boundaries):
+        store.merge(load)
+    return store
+
+
+def configured_tenants(spark: SparkSession, data_dir: str, run: Run) -> TenantSettings:
+    """The tenants that have a row of settings, with those and their rate cards."""
+    tables = (run.table(table, spark, data_dir) for table in (TENANT_SETTINGS, RATE_RULES))
+    return TenantSettings(*tables, defaults=run.settings, listed_only=True)
+
+
+def file_report(folder: Location, name: str, rows: DataFrame) -> None:
+    """Keep what a run could not use inside the folder of its result, and say where."""
+    path = (folder / "_reports" / name).path
     rows.write.parquet(path)
     _log.info("%s written to %s", name, path)
 
 
-def published_rows(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def published_rows(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The rows that a backfill of the period would store, without storing them."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return weekday_rows(logs, F.lit(first), F.lit(last), F.lit(RUN_TIME))
+    return weekday_rows(run.logs(spark, data_dir), *run.span, F.lit(run.now), run.settings)

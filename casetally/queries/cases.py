@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.functions.dates import month_of
 from casetally.plans import patients, repeats
 from casetally.plans.cases import as_cases, current_orders, with_status
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import store_by_month
 
 
-def case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_rows(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every case with its MRN, key, day, status and allotment."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return as_cases(with_status(current_orders(logs), logs), logs).select(
+    logs = run.logs(spark, data_dir)
+    return as_cases(with_status(current_orders(logs, run.settings), logs), logs).select(
         "org_id",
         "order_id",
         "demographics_id",
@@ -27,48 +27,51 @@ def case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unique_case_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_case_flag(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every dated case, marked as new or as a repeat within the lookback."""
-    return repeats.unique_case_flags(ChangeLogs.read(spark, data_dir))
+    return repeats.unique_case_flags(run.logs(spark, data_dir), run.settings)
 
 
-def repeat_case_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_case_chains(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Episodes in which one case was submitted again and again."""
-    return repeats.repeat_chains(ChangeLogs.read(spark, data_dir))
+    return repeats.repeat_chains(run.logs(spark, data_dir), run.settings)
 
 
-def same_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_day_duplicates(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Cases entered twice on one day, which the unique count does not catch."""
-    return repeats.same_day_duplicates(ChangeLogs.read(spark, data_dir))
+    return repeats.same_day_duplicates(run.logs(spark, data_dir), run.settings)
 
 
 def lookback_sensitivity(
-    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (0, 7, 14, 30, 60, 90)
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    lookbacks: Sequence[int] = (0, 7, 14, 30, 60, 90),
 ) -> DataFrame:
     """How each tenant's unique count depends on the length of the lookback."""
-    return repeats.lookback_sensitivity(ChangeLogs.read(spark, data_dir), lookbacks)
+    return repeats.lookback_sensitivity(run.logs(spark, data_dir), lookbacks, run.settings)
 
 
-def demographics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographics_fanout(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Orders that several demographics records make count more than once."""
-    return repeats.multiplied_orders(ChangeLogs.read(spark, data_dir))
+    return repeats.multiplied_orders(run.logs(spark, data_dir), run.settings)
 
 
-def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_clusters(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The MRNs that orders and charts link into one patient."""
-    return patients.identity_clusters(ChangeLogs.read(spark, data_dir))
+    return patients.identity_clusters(run.logs(spark, data_dir))
 
 
 def approx_distinct_patients(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, run: Run = Run(), path: str | None = None
 ) -> DataFrame:
     """Store a sketch of each tenant's daily MRNs, and estimate monthly and total patients."""
-    sketches = patients.daily_sketches(ChangeLogs.read(spark, data_dir))
+    sketches = patients.daily_sketches(run.logs(spark, data_dir), run.settings)
     by_month = sketches.withColumn("month", month_of("report_date"))
     stored = store_by_month(by_month, path or scratch_path(spark, "sketches"))
     return patients.distinct_patients(stored)
 
 
-def approx_frequent_mrns(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_mrns(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """MRNs on at least 1% of a tenant's orders, which distort its repeat counts."""
-    return patients.frequent_mrns(ChangeLogs.read(spark, data_dir))
+    return patients.frequent_mrns(run.logs(spark, data_dir))

@@ -4,139 +4,154 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetally.jobs import sync
 from casetally.jobs.incremental import refresh_changed
 from casetally.plans import as_seen, commands, trends
 from casetally.plans.figures import DOLLARS, figures_between
-from casetally.queries._shared import file_report, imported_table, new_table, published_rows
-from casetally.queries.period import FIRST_DAY, RUN_TIME, TODAY
-from casetally.sources.logs import ChangeLogs
+from casetally.queries._shared import (
+    LOAD_BOUNDARIES,
+    configured_tenants,
+    file_report,
+    imported_table,
+    merged_state,
+    new_table,
+    published_rows,
+)
+from casetally.run import Run
 from casetally.sources.summary_table import SUMMARY_COLUMNS
-from casetally.sources.tables import RATE_RULES, SYNC_REQUESTS, TENANT_SETTINGS
-from casetally.tenant_settings import TenantSettings
+from casetally.sources.tables import SYNC_REQUESTS
 
 _ONLY_STORED = (*DOLLARS, "last_updated", "month_label")
 
 
-def daily_summary(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = FIRST_DAY,
-    last: date = TODAY,
-    tenants: list[str] | None = None,
-) -> DataFrame:
+def daily_summary(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Intake, allotment and outcomes of every tenant and calendar day, empty days included."""
-    logs = ChangeLogs.read(spark, data_dir).for_tenants(tenants)
-    figures = figures_between(logs, F.lit(first), F.lit(last), every_day=True)
+    figures = figures_between(run.logs(spark, data_dir), *run.span, run.settings, every_day=True)
     return figures.select([name for name in SUMMARY_COLUMNS if name not in _ONLY_STORED])
 
 
-def backfill(
-    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = TODAY
-) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Build the summary table for the weekdays of a range."""
     table = new_table(spark)
-    sync.backfill(ChangeLogs.read(spark, data_dir), table, RUN_TIME, start, end)
+    sync.backfill(run.logs(spark, data_dir), table, run.now, *run.days, run.settings)
     return table.read()
 
 
-def refresh_date(spark: SparkSession, data_dir: str, report_date: date | None = None) -> DataFrame:
+def refresh_date(
+    spark: SparkSession, data_dir: str, run: Run = Run(), report_date: date | None = None
+) -> DataFrame:
     """Sync one date, by default the prior weekday, into the imported spreadsheets."""
-    table = imported_table(spark, data_dir)
-    sync.sync_date(ChangeLogs.read(spark, data_dir), table, RUN_TIME, report_date)
+    table = imported_table(spark, data_dir, run)
+    sync.sync_date(run.logs(spark, data_dir), table, run.now, report_date, run.settings)
     return table.read()
 
 
-def refresh_rolling(spark: SparkSession, data_dir: str, days: int | None = None) -> DataFrame:
+def refresh_rolling(
+    spark: SparkSession, data_dir: str, run: Run = Run(), days: int | None = None
+) -> DataFrame:
     """Restate the last days of the imported spreadsheets with current outcomes."""
-    table = imported_table(spark, data_dir)
-    sync.sync_rolling(ChangeLogs.read(spark, data_dir), table, RUN_TIME, days)
+    table = imported_table(spark, data_dir, run)
+    sync.sync_rolling(run.logs(spark, data_dir), table, run.now, days, run.settings)
     return table.read()
 
 
-def sync_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_from_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    days: int | None = None,
+    boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
+) -> DataFrame:
+    """Merge the logs into current-state tables, then make the rolling sync from those alone."""
+    state = merged_state(spark, data_dir, run, boundaries)
+    table = imported_table(spark, data_dir, run)
+    sync.sync_rolling(state.logs(), table, run.now, days, run.settings)
+    return table.read()
+
+
+def sync_calendar(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The report dates that each operator's command names, or that it is rejected or empty."""
-    dates = commands.requested_dates(SYNC_REQUESTS.read(spark, data_dir))
+    dates = commands.requested_dates(run.table(SYNC_REQUESTS, spark, data_dir), run.settings)
     return dates.select("request_id", "report_date", "org_id", "mode", "state", "month_label")
 
 
-def sync_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_entry_point(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Carry out all operators' commands on one table, and file the rejected ones with a reason."""
     table = new_table(spark)
-    requests = SYNC_REQUESTS.read(spark, data_dir)
-    rejected = sync.run_requests(ChangeLogs.read(spark, data_dir), table, requests)
-    file_report(table, "rejected_requests", rejected)
+    requests = run.table(SYNC_REQUESTS, spark, data_dir)
+    account = sync.run_requests(run.logs(spark, data_dir), table, requests, run.settings)
+    file_report(table.location, "rejected_requests", account.where("reason IS NOT NULL"))
     return table.read()
 
 
+def sync_run_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Carry out all operators' commands, and say which days each wrote or skipped, and why."""
+    requests = run.table(SYNC_REQUESTS, spark, data_dir)
+    return sync.run_requests(run.logs(spark, data_dir), new_table(spark), requests, run.settings)
+
+
 def scheduled_resync(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2026, 7, 1),
-    last: date = date(2026, 7, 3),
+    spark: SparkSession, data_dir: str, run: Run = Run(), days_ago: tuple[int, int] = (5, 3)
 ) -> DataFrame:
     """The table after several days of scheduled syncs, each on the rows that had arrived."""
     table = new_table(spark)
-    sync.catch_up_schedule(ChangeLogs.read(spark, data_dir), table, first, last)
+    first, last = (run.today - timedelta(days=days) for days in days_ago)
+    sync.catch_up_schedule(run.logs(spark, data_dir), table, first, last, run.settings)
     return table.read()
 
 
-def configured_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_resync(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """One rolling sync for all configured tenants, each with its own settings and rate card."""
     table = new_table(spark)
-    tenants = TenantSettings(
-        TENANT_SETTINGS.read(spark, data_dir), RATE_RULES.read(spark, data_dir), listed_only=True
-    )
-    file_report(table, "tenants_not_run", tenants.problems())
-    sync.sync_rolling(ChangeLogs.read(spark, data_dir), table, RUN_TIME, rules=tenants)
+    tenants = configured_tenants(spark, data_dir, run)
+    file_report(table.location, "tenants_not_run", tenants.problems())
+    sync.sync_rolling(run.logs(spark, data_dir), table, run.now, rules=tenants)
     return table.read()
 
 
 def incremental_refresh(
-    spark: SparkSession, data_dir: str, previous_run: datetime = RUN_TIME - timedelta(days=3)
+    spark: SparkSession, data_dir: str, run: Run = Run(), after: timedelta = timedelta(days=3)
 ) -> DataFrame:
-    """Build the table as of an earlier run, then restate only what has changed since."""
-    table = new_table(spark)
-    logs = ChangeLogs.read(spark, data_dir)
-    refresh_changed(logs.arrived_by(previous_run), table, previous_run, FIRST_DAY, TODAY)
-    refresh_changed(logs, table, RUN_TIME, FIRST_DAY, TODAY)
+    """Backfill the table as of an earlier run, then restate only what has changed since."""
+    table, logs, earlier = new_table(spark), run.logs(spark, data_dir), run.now - after
+    sync.backfill(logs.arrived_by(earlier), table, earlier, *run.days, run.settings)
+    refresh_changed(logs, table, run.now, *run.days, run.settings)
     return table.read()
 
 
-def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rollup(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The published days summed to tenant months, tenant totals and one grand total."""
-    return trends.monthly_rollup(published_rows(spark, data_dir))
+    return trends.monthly_rollup(published_rows(spark, data_dir, run))
 
 
-def trailing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_trends(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each tenant's trailing weekly intake and 30-day first-pass rate, with its rank."""
-    return trends.trailing_trends(daily_summary(spark, data_dir))
+    return trends.trailing_trends(daily_summary(spark, data_dir, run))
 
 
-def next_morning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_morning_summary(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each day's cohort as the next morning's sync saw it."""
-    return as_seen.next_morning_summary(ChangeLogs.read(spark, data_dir))
+    return as_seen.next_morning_summary(run.logs(spark, data_dir), run.settings)
 
 
 def restatement_diff(
-    spark: SparkSession,
-    data_dir: str,
-    earlier: datetime = RUN_TIME - timedelta(weeks=1),
-    later: datetime = RUN_TIME,
+    spark: SparkSession, data_dir: str, run: Run = Run(), apart: timedelta = timedelta(weeks=1)
 ) -> DataFrame:
     """The figures that moved between two syncs, and by how much."""
-    return as_seen.restatements(ChangeLogs.read(spark, data_dir), earlier, later)
+    return as_seen.restatements(run.logs(spark, data_dir), run.now - apart, run.now, run.settings)
 
 
-def stale_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_cohort_orders(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Orders whose status changed too late for the rolling sync to show it."""
-    return as_seen.stale_orders(ChangeLogs.read(spark, data_dir))
+    return as_seen.stale_orders(run.logs(spark, data_dir), run.settings)
 
 
 def rolling_window_sensitivity(
-    spark: SparkSession, data_dir: str, windows: Sequence[int] = (7, 14, 30, 45, 60)
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    windows: Sequence[int] = (7, 14, 30, 45, 60),
 ) -> DataFrame:
     """How many orders each length of the rolling window would leave with an outdated status."""
-    return as_seen.window_sensitivity(ChangeLogs.read(spark, data_dir), windows, TODAY)
+    return as_seen.window_sensitivity(run.logs(spark, data_dir), windows, run.today, run.settings)

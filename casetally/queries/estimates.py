@@ -1,40 +1,41 @@
 """Reports that train a model on the logs and apply it."""
 
-from datetime import date, datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.models import decision_models, denial_reasons, forecast, modality
-from casetally.queries.period import FIRST_DAY, TRAINING_CUTOFF
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 
 
-def denial_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
-) -> DataFrame:
+def denial_risk_model(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The risk of denial for each order created since the cutoff, learnt from earlier ones."""
-    return decision_models.denial_risk(ChangeLogs.read(spark, data_dir), cutoff)
+    return decision_models.denial_risk(run.logs(spark, data_dir), run.training_cutoff, run.settings)
 
 
-def turnaround_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
-) -> DataFrame:
+def turnaround_model(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The expected hours to a decision for each order created since the cutoff."""
-    return decision_models.expected_turnaround(ChangeLogs.read(spark, data_dir), cutoff)
+    logs = run.logs(spark, data_dir)
+    return decision_models.expected_turnaround(logs, run.training_cutoff, run.settings)
 
 
 def intake_forecast(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = date(2026, 6, 21)
+    spark: SparkSession, data_dir: str, run: Run = Run(), held_back: timedelta = timedelta(weeks=2)
 ) -> DataFrame:
-    """Each tenant's daily orders for the two weeks after ``last``, for staffing."""
-    return forecast.intake_forecast(ChangeLogs.read(spark, data_dir), first, last)
+    """Each tenant's daily orders for the two weeks after the period, for staffing.
+
+    A period without a last day ends ``held_back`` before today, so that the forecast can be checked.
+    """
+    first, last = run.finished_days
+    until = last if run.last else last - held_back
+    return forecast.intake_forecast(run.logs(spark, data_dir), first, until, settings=run.settings)
 
 
-def denial_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_reason_topics(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The recurring reasons in denial comments, with the dollars denied for each."""
-    return denial_reasons.denial_reasons(ChangeLogs.read(spark, data_dir))
+    return denial_reasons.denial_reasons(run.logs(spark, data_dir), run.settings)
 
 
-def regimen_modality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_modality_classifier(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The likely modality and value of regimen names that no rate rule matches."""
-    return modality.infer_modalities(ChangeLogs.read(spark, data_dir))
+    return modality.infer_modalities(run.logs(spark, data_dir), run.settings)

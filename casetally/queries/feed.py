@@ -1,34 +1,33 @@
 """Storing the change logs, and checking the feed that delivers them."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.jobs.landing import LandingStore, compact_logs
-from casetally.jobs.snapshots import SnapshotStore
 from casetally.operators.versions import is_delete
 from casetally.plans import feed_health
-from casetally.queries.period import RUN_TIME
+from casetally.queries._shared import LOAD_BOUNDARIES, merged_state
+from casetally.run import Run
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import ORDER_LOG
 
 _RECORD = ("log_name", "org_id", "record_id")
-_LOAD_BOUNDARIES = (datetime(2026, 5, 13, tzinfo=UTC), datetime(2026, 6, 22, tzinfo=UTC))
 
 
-def change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_landing(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Check and land the four logs by tenant, and count what was delivered and stored."""
-    delivery = ChangeLogs.read_checked(spark, data_dir)
+    delivery = run.logs(spark, data_dir)
     store = LandingStore(spark, scratch_path(spark, "landing"))
     store.land(delivery)
     return store.receipt(delivery)
 
 
-def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_snapshot(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The current state of every order that is not deleted."""
-    orders = ChangeLogs.read(spark, data_dir).live(ORDER_LOG)
+    orders = run.logs(spark, data_dir).live(ORDER_LOG)
     return orders.select(
         "org_id",
         "order_id",
@@ -42,40 +41,41 @@ def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_merge(
-    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = _LOAD_BOUNDARIES
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """Merge the logs into current-state tables load by load, and list what each record holds."""
-    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
-    for load in ChangeLogs.read(spark, data_dir).split_by_arrival(boundaries):
-        store.merge(load)
+    store = merged_state(spark, data_dir, run, boundaries)
     return store.logs().stacked().select(*_RECORD, "uuid", is_delete().alias("deleted"), "writes")
 
 
 def log_compaction(
-    spark: SparkSession, data_dir: str, cutoff: datetime = RUN_TIME - timedelta(days=30)
+    spark: SparkSession, data_dir: str, run: Run = Run(), keep: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Write the logs without the versions superseded before the cutoff, and list those kept."""
+    """Write the logs without the versions superseded over ``keep`` ago, and list the rest."""
     folder = scratch_path(spark, "compacted")
-    compact_logs(spark, ChangeLogs.read(spark, data_dir), folder, cutoff)
+    compact_logs(spark, run.logs(spark, data_dir), folder, run.now - keep)
     kept = ChangeLogs.read(spark, folder).stacked()
     return kept.select(*_RECORD, "uuid", "change_type", "ingested_at")
 
 
-def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_records(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Live statuses, demographics and comments that reach no live order, and why."""
-    return feed_health.orphan_records(ChangeLogs.read(spark, data_dir))
+    return feed_health.orphan_records(run.logs(spark, data_dir))
 
 
-def missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_deletes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Records that still count because their delete came under the wrong tenant, or none."""
-    return feed_health.missed_deletes(ChangeLogs.read(spark, data_dir))
+    return feed_health.missed_deletes(run.logs(spark, data_dir))
 
 
-def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_lag_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """How late and how far out of order each log was delivered, day by day."""
-    return feed_health.feed_lag(ChangeLogs.read(spark, data_dir))
+    return feed_health.feed_lag(run.logs(spark, data_dir))
 
 
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each log fell silent while changes went on, and how many rows that held up."""
-    return feed_health.outages(ChangeLogs.read(spark, data_dir))
+def feed_outages(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """When each log held back most changes for hours, and how many rows that was."""
+    return feed_health.outages(run.logs(spark, data_dir))

@@ -1,83 +1,84 @@
 """Reports on how orders got to where they are: stays, moves, edits and first decisions."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans import decisions, history
-from casetally.queries.period import FIRST_DAY, TODAY, YESTERDAY
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import store, store_by_month
 
 
-def status_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def status_history(
+    spark: SparkSession, data_dir: str, run: Run = Run(), path: str | None = None
+) -> DataFrame:
     """Write the history table, with one validity interval per stay in a status."""
-    stays = history.status_stays(ChangeLogs.read(spark, data_dir)).drop("next_status")
+    stays = history.status_stays(run.logs(spark, data_dir)).drop("next_status")
     return store(stays, path or scratch_path(spark, "status_history"))
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each tenant's moves between statuses, with the time spent before them."""
-    return history.status_transitions(ChangeLogs.read(spark, data_dir))
+    return history.status_transitions(run.logs(spark, data_dir))
 
 
-def open_status_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_status_outlook(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """How likely an order in each open status is to end approved, denied or cancelled."""
-    return history.status_outlook(ChangeLogs.read(spark, data_dir))
+    return history.status_outlook(run.logs(spark, data_dir), run.settings)
 
 
-def daily_pending_backlog(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = YESTERDAY
-) -> DataFrame:
+def daily_pending_backlog(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The orders pending at the end of each day, with inflow and outflow."""
-    return history.pending_backlog(ChangeLogs.read(spark, data_dir), first, last)
+    return history.pending_backlog(run.logs(spark, data_dir), *run.finished_days, run.settings)
 
 
-def order_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_field_changes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The audit trail of reassignments, rescheduling and corrections."""
-    return history.field_changes(ChangeLogs.read(spark, data_dir))
+    return history.field_changes(run.logs(spark, data_dir), run.settings)
 
 
-def turnaround_tab(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def turnaround_tab(
+    spark: SparkSession, data_dir: str, run: Run = Run(), path: str | None = None
+) -> DataFrame:
     """Write the tab of hours and working days to the first decision, split by month."""
-    tab = decisions.monthly_turnaround(ChangeLogs.read(spark, data_dir))
+    tab = decisions.monthly_turnaround(run.logs(spark, data_dir), run.settings)
     return store_by_month(tab, path or scratch_path(spark, "turnaround"))
 
 
 def approx_turnaround_quantiles(
-    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, data_dir: str, run: Run = Run(), percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Turnaround percentiles per modality over all tenants, as a yardstick for each."""
-    return decisions.turnaround_quantiles(ChangeLogs.read(spark, data_dir), percentiles)
+    return decisions.turnaround_quantiles(run.logs(spark, data_dir), percentiles, run.settings)
 
 
 def cohort_maturation(
     spark: SparkSession,
     data_dir: str,
+    run: Run = Run(),
     ages: Sequence[int] = (0, 1, 3, 7, 14, 29, 60),
-    last_day: date = YESTERDAY,
 ) -> DataFrame:
     """How fast weekly cohorts are decided, which shows if the rolling window is long enough."""
-    return decisions.cohort_maturation(ChangeLogs.read(spark, data_dir), ages, last_day)
+    _, last_day = run.finished_days
+    return decisions.cohort_maturation(run.logs(spark, data_dir), ages, last_day, run.settings)
 
 
-def assignee_at_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignee_at_decision(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Who held each order at its first decision, beside who holds it now."""
-    return decisions.assignee_at_decision(ChangeLogs.read(spark, data_dir))
+    return decisions.assignee_at_decision(run.logs(spark, data_dir), run.settings)
 
 
-def denial_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_overturns(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """True first-pass approvals, overturned denials and the dollars recovered."""
-    return decisions.denial_overturns(ChangeLogs.read(spark, data_dir))
+    return decisions.denial_overturns(run.logs(spark, data_dir), run.settings)
 
 
-def resubmissions_after_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+def resubmissions_after_denial(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each denied order with the order that resubmitted it within 30 days, if any."""
-    return decisions.resubmissions(ChangeLogs.read(spark, data_dir))
+    return decisions.resubmissions(run.logs(spark, data_dir), run.settings)
 
 
-def late_decisions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def late_decisions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Appointments that passed before the payer had answered, and the dollars exposed."""
-    return decisions.late_decisions(ChangeLogs.read(spark, data_dir), today)
+    return decisions.late_decisions(run.logs(spark, data_dir), run.today, run.settings)

@@ -1,7 +1,5 @@
 """Moving the dashboard from and to spreadsheets."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,42 +8,39 @@ from casetally.jobs.sheet_import import import_sheets
 from casetally.plans import sheets
 from casetally.plans.cases import DAY, dated_orders
 from casetally.queries._shared import file_report, new_table, published_rows
-from casetally.queries.period import FIRST_DAY, TODAY
+from casetally.run import Run
 from casetally.sources.csv_export import export_csv, read_csv_export
-from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import SHEET_ROWS
 
 
-def summary_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_import(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Load the spreadsheets into a summary table, and file the unusable rows with a reason."""
     table = new_table(spark)
-    file_report(table, "rows_not_imported", import_sheets(SHEET_ROWS.read(spark, data_dir), table))
+    set_aside = import_sheets(run.table(SHEET_ROWS, spark, data_dir), table, run.settings)
+    file_report(table.location, "rows_not_imported", set_aside)
     return table.read()
 
 
-def sheet_row_placement(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def sheet_row_placement(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The spreadsheet row that each backfilled day would overwrite or be appended as."""
-    days = dated_orders(ChangeLogs.read(spark, data_dir)).select(DAY).distinct()
-    published = F.col("report_date").between(first, last) & ~is_weekend("report_date")
-    return sheets.row_placement(days.where(published), SHEET_ROWS.read(spark, data_dir))
+    days = dated_orders(run.logs(spark, data_dir), run.settings).select(DAY).distinct()
+    published = F.col("report_date").between(*run.span) & ~is_weekend("report_date")
+    sheet_rows = run.table(SHEET_ROWS, spark, data_dir)
+    return sheets.row_placement(days.where(published), sheet_rows, run.settings)
 
 
-def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_export(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Export the period as one CSV file per tenant and month, and read every record back."""
     path = scratch_path(spark, "export")
-    export_csv(published_rows(spark, data_dir), path)
+    export_csv(published_rows(spark, data_dir, run), path)
     return read_csv_export(spark, path)
 
 
-def sheet_reconciliation(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def sheet_reconciliation(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """For tenants with a spreadsheet, its missing, leftover, outdated and current days."""
-    sheet_rows = SHEET_ROWS.read(spark, data_dir)
-    stored = sheets.imported_rows(sheet_rows).where(F.col("report_date").between(first, last))
+    sheet_rows = run.table(SHEET_ROWS, spark, data_dir)
+    stored = sheets.imported_rows(sheet_rows, run.settings)
     tenants = sheet_rows.select("org_id").distinct()
-    fresh = published_rows(spark, data_dir, first, last).join(tenants, "org_id")
-    return sheets.reconciliation(stored, fresh)
+    fresh = published_rows(spark, data_dir, run).join(tenants, "org_id")
+    return sheets.reconciliation(stored.where(F.col("report_date").between(*run.span)), fresh)

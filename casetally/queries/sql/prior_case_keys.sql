@@ -1,2 +1,4 @@
 WITH {views}
-SELECT DISTINCT org_id, report_date, case_key, last_seen_date FROM dated_cases WHERE NOT is_unique
+SELECT org_id, case_key, max(report_date) AS last_seen_date
+FROM cases WHERE case_key IS NOT NULL AND report_date BETWEEN '2026-06-06' AND '2026-07-05'
+GROUP BY ALL

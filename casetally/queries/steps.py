@@ -4,7 +4,7 @@ When a figure looks wrong, these show what each step makes of the data. Every on
 code as the sync.
 """
 
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,195 +15,189 @@ from casetally.operators.versions import VERSION, live_records, newest_versions
 from casetally.plans import cases, commands, figures, intake, repeats
 from casetally.plans.cases import DAY
 from casetally.queries._shared import imported_table, new_table, published_rows
-from casetally.queries.period import FIRST_DAY, RUN_TIME, TODAY
-from casetally.settings import DEFAULTS, Settings
-from casetally.sources.logs import STACKED_RECORD, ChangeLogs
+from casetally.run import Run
+from casetally.sources.logs import STACKED_RECORD
 from casetally.sources.tables import FEED_COLUMNS, SYNC_REQUESTS
 
 _RECORD = ("log_name", "org_id", "record_id")
 _ORDER = ("org_id", "order_id")
 
 
-def change_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_scan(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every delivered row of the four logs with its feed metadata, after a schema check."""
-    return ChangeLogs.read_checked(spark, data_dir).stacked().select(*_RECORD, *FEED_COLUMNS)
+    return run.logs(spark, data_dir).stacked().select(*_RECORD, *FEED_COLUMNS)
 
 
-def tenant_filter(
-    spark: SparkSession, data_dir: str, tenants: list[str] | None = None
-) -> DataFrame:
+def tenant_filter(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """How many rows of each log belong to each of the tenants, by default to each there is."""
-    rows = ChangeLogs.read(spark, data_dir).for_tenants(tenants).stacked()
+    rows = run.logs(spark, data_dir).for_tenants(tenants).stacked()
     return rows.groupBy("log_name", "org_id").agg(F.count("*").alias("log_rows"))
 
 
-def cdc_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_latest_version(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The newest version of every record, deletes included."""
-    rows = ChangeLogs.read(spark, data_dir).stacked()
+    rows = run.logs(spark, data_dir).stacked()
     return newest_versions(rows, STACKED_RECORD).select(*_RECORD, *VERSION)
 
 
-def tombstone_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def tombstone_filter(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The records that are left once those whose newest version is a delete are dropped."""
-    rows = ChangeLogs.read(spark, data_dir).stacked()
+    rows = run.logs(spark, data_dir).stacked()
     return live_records(rows, STACKED_RECORD).select(*_RECORD, "uuid")
 
 
-def local_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_date(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The local day on which each live order was created."""
-    orders = cases.current_orders(ChangeLogs.read(spark, data_dir))
+    orders = cases.current_orders(run.logs(spark, data_dir), run.settings)
     return orders.select(*_ORDER, "created_at", "report_date")
 
 
-def lookback_filter(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def lookback_filter(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The orders that a sync of a range needs: those ``reported``, and their history."""
-    orders = cases.dated_orders(ChangeLogs.read(spark, data_dir))
-    needed = figures.within_range(orders, F.lit(first), F.lit(last))
+    orders = cases.dated_orders(run.logs(spark, data_dir), run.settings)
+    needed = figures.within_range(orders, *run.span, run.settings)
     return needed.select(*_ORDER, "report_date", "reported")
 
 
-def cohort_day_filter(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def cohort_day_filter(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The orders in the cohorts of a range."""
-    return lookback_filter(spark, data_dir, first, last).where("reported").drop("reported")
+    return lookback_filter(spark, data_dir, run).where("reported").drop("reported")
 
 
-def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_label(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every way in which a status was typed, how often, and the label that it is read as."""
-    statuses = ChangeLogs.read(spark, data_dir).statuses
+    statuses = run.logs(spark, data_dir).statuses
     typed = statuses.groupBy("master_auth_status").agg(F.count("*").alias("log_rows"))
     return typed.withColumn("status", label("master_auth_status"))
 
 
-def allotment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def allotment_flag(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each live order's assignee label, and whether that names somebody."""
-    orders = cases.current_orders(ChangeLogs.read(spark, data_dir))
+    orders = cases.current_orders(run.logs(spark, data_dir), run.settings)
     return orders.select(*_ORDER, "assignee", "allotted")
 
 
-def order_status_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_join(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each live order's current status label."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return cases.with_status(cases.current_orders(logs), logs).select(*_ORDER, "status")
+    logs = run.logs(spark, data_dir)
+    orders = cases.current_orders(logs, run.settings)
+    return cases.with_status(orders, logs).select(*_ORDER, "status")
 
 
-def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_flags(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Which of the four status lists holds each live order's status."""
-    return cases.with_status_flags(order_status_join(spark, data_dir))
+    return cases.with_status_flags(order_status_join(spark, data_dir, run), run.settings)
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = ChangeLogs.read(spark, data_dir)
-    return cases.with_outcome(cases.dated_orders(logs), logs)
+def _outcomes(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    logs = run.logs(spark, data_dir)
+    return cases.with_outcome(cases.dated_orders(logs, run.settings), logs, run.settings)
 
 
-def denial_comment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_comment_orders(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The cohort orders that have live denial comments."""
-    commented = _outcomes(spark, data_dir).where("denial_comments > 0")
+    commented = _outcomes(spark, data_dir, run).where("denial_comments > 0")
     return commented.select(*_ORDER, "denial_comments")
 
 
-def resolved_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_outcomes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each resolved order's outcome, beside the status and the comments that decided it."""
-    resolved = _outcomes(spark, data_dir).where("outcome IS NOT NULL")
+    resolved = _outcomes(spark, data_dir, run).where("outcome IS NOT NULL")
     return resolved.select(*_ORDER, "status", "denial_comments", "outcome")
 
 
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = ChangeLogs.read(spark, data_dir)
-    return cases.as_cases(cases.dated_orders(logs), logs)
+def _cases(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    logs = run.logs(spark, data_dir)
+    return cases.as_cases(cases.dated_orders(logs, run.settings), logs)
 
 
-def order_demographics_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_demographics_join(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each case's MRN on the order and on the chart, and the one that counts."""
     columns = ("demographics_id", "patient_id", "chart_mrn", "mrn")
-    return _cases(spark, data_dir).select(*_ORDER, *columns)
+    return _cases(spark, data_dir, run).select(*_ORDER, *columns)
 
 
-def case_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_key(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The text by which each case is recognised when it comes again."""
-    return _cases(spark, data_dir).select(*_ORDER, "demographics_id", "case_key")
+    return _cases(spark, data_dir, run).select(*_ORDER, "demographics_id", "case_key")
 
 
-def prior_case_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's case keys that its lookback already holds, and when they were last seen."""
-    seen = repeats.sightings(_cases(spark, data_dir))
-    repeated = seen.where(~repeats.is_unique(DEFAULTS.lookback_days))
-    return repeated.select(*DAY, "case_key", "last_seen_date")
+def prior_case_keys(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """The distinct case keys in the lookback of the period's last day, and when each was seen."""
+    _, day = run.days
+    return repeats.lookback_keys(run.logs(spark, data_dir), day, run.settings)
 
 
-def _figures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    logs = ChangeLogs.read(spark, data_dir)
-    return figures.figures_between(logs, F.lit(FIRST_DAY), F.lit(TODAY)).select(*DAY, *columns)
+def _figures(spark: SparkSession, data_dir: str, run: Run, *columns: str) -> DataFrame:
+    logs = run.logs(spark, data_dir)
+    return figures.figures_between(logs, *run.span, run.settings).select(*DAY, *columns)
 
 
-def intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_counts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """All, unique and allotted cases of each day that has any."""
-    return _figures(spark, data_dir, "cases_added", "unique_cases_added", "allotted_cases")
+    return _figures(spark, data_dir, run, "cases_added", "unique_cases_added", "allotted_cases")
 
 
-def allotted_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def allotted_pct(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The allotted percentage of each day, with the counts that it comes from."""
-    return _figures(spark, data_dir, "allotted_cases", "cases_added", "allotted_cases_pct")
+    return _figures(spark, data_dir, run, "allotted_cases", "cases_added", "allotted_cases_pct")
 
 
-def non_allotted_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_allotted_list(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The MRNs of each day's unassigned cases, as the dashboard's cell shows them."""
-    return _figures(spark, data_dir, "non_allotted_mrns")
+    return _figures(spark, data_dir, run, "non_allotted_mrns")
 
 
-def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_counts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each day's authorized, exempt, pending and denied cases."""
-    return _figures(spark, data_dir, *figures.OUTCOME_COUNTS)
+    return _figures(spark, data_dir, run, *figures.OUTCOME_COUNTS)
 
 
-def first_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_pass_rate(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The first-pass approval rate of each day, with the counts that it comes from."""
     columns = ("authorized_count", "denial_count", "first_pass_approval_rate_pct")
-    return _figures(spark, data_dir, *columns)
+    return _figures(spark, data_dir, run, *columns)
 
 
-def summary_spine_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_spine_join(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every tenant's every day with its number of orders, 0 where there are none."""
-    days = intake.daily_intake(ChangeLogs.read(spark, data_dir), FIRST_DAY, TODAY)
+    days = intake.daily_intake(run.logs(spark, data_dir), *run.days, run.settings)
     return days.select(*DAY, "orders")
 
 
-def summary_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_defaults(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The rows as stored with the gate switched off, so that empty days show their zeros."""
-    ungated = Settings(skip_weekends=False, require_cases=False)
-    logs = ChangeLogs.read(spark, data_dir)
-    days = figures.figures_between(logs, F.lit(FIRST_DAY), F.lit(TODAY), ungated)
-    return figures.dashboard_rows(days, F.lit(RUN_TIME), ungated)
+    ungated = replace(run.settings, skip_weekends=False, require_cases=False)
+    logs = run.logs(spark, data_dir)
+    days = figures.figures_between(logs, *run.span, ungated)
+    return figures.dashboard_rows(days, F.lit(run.now), ungated)
 
 
-def _cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cases.dated_orders(ChangeLogs.read(spark, data_dir)).select(DAY).distinct()
+def _cohort_days(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    return cases.dated_orders(run.logs(spark, data_dir), run.settings).select(DAY).distinct()
 
 
-def weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_flag(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Which of each tenant's days with orders fall on a weekend."""
-    return _cohort_days(spark, data_dir).withColumn("is_weekend", dates.is_weekend("report_date"))
+    days = _cohort_days(spark, data_dir, run)
+    return days.withColumn("is_weekend", dates.is_weekend("report_date"))
 
 
-def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_label(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The monthly tab to which each tenant's days with orders belong."""
-    tab = dates.month_label("report_date", DEFAULTS.column("tab_suffix"))
-    return _cohort_days(spark, data_dir).withColumn("month_label", tab)
+    tab = dates.month_label("report_date", run.settings.column("tab_suffix"))
+    return _cohort_days(spark, data_dir, run).withColumn("month_label", tab)
 
 
-def prior_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_weekday(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The date that a sync without arguments would report, if run on each day with orders."""
-    days = _cohort_days(spark, data_dir)
+    days = _cohort_days(spark, data_dir, run)
     return days.withColumn("prior_weekday", dates.prior_weekday("report_date"))
 
 
-def _requested_cohorts(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    requested = commands.requested_dates(SYNC_REQUESTS.read(spark, data_dir))
-    orders = cases.dated_orders(ChangeLogs.read(spark, data_dir))
+def _requested_cohorts(spark: SparkSession, data_dir: str, run: Run, mode: str) -> DataFrame:
+    requested = commands.requested_dates(run.table(SYNC_REQUESTS, spark, data_dir), run.settings)
+    orders = cases.dated_orders(run.logs(spark, data_dir), run.settings)
     return (
         requested.where((F.col("mode") == mode) & (F.col("state") == "ok"))
         .join(orders.groupBy(DAY).agg(F.count("*").alias("orders")), DAY, "left")
@@ -211,26 +205,26 @@ def _requested_cohorts(spark: SparkSession, data_dir: str, mode: str) -> DataFra
     )
 
 
-def weekday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_calendar(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The weekdays of each backfill request, with the orders that it would restate."""
-    return _requested_cohorts(spark, data_dir, "backfill")
+    return _requested_cohorts(spark, data_dir, run, "backfill")
 
 
-def rolling_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_calendar(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The weekdays of each rolling request, with the orders that it would restate."""
-    return _requested_cohorts(spark, data_dir, "rolling")
+    return _requested_cohorts(spark, data_dir, run, "rolling")
 
 
-def monthly_partition_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_partition_sink(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Store the period in a new table, and show what each month has received."""
     table = new_table(spark)
-    table.upsert(published_rows(spark, data_dir))
+    table.upsert(published_rows(spark, data_dir, run))
     totals = [F.count("*").alias("stored_rows"), F.sum("cases_added").alias("cases_added")]
     return table.read().groupBy("month_label").agg(*totals)
 
 
-def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_upsert(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The imported spreadsheets after the whole period is written over them."""
-    table = imported_table(spark, data_dir)
-    table.upsert(published_rows(spark, data_dir))
+    table = imported_table(spark, data_dir, run)
+    table.upsert(published_rows(spark, data_dir, run))
     return table.read()

@@ -1,11 +1,8 @@
 """The streaming jobs, each run from a new checkpoint until it has caught up with the logs."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from casetally.queries.period import RUN_TIME
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 from casetally.sources.scratch import scratch_path
 from casetally.streaming.activity import HourlyChanges, WorkSessions
 from casetally.streaming.dashboard import DashboardStream
@@ -14,49 +11,46 @@ from casetally.streaming.job import StreamJob
 from casetally.streaming.orders import AssignmentBreaches, CurrentOrders, StatusCounts
 
 
-def _caught_up[Job: StreamJob](job: type[Job], spark: SparkSession, data_dir: str) -> Job:
-    return job(spark, scratch_path(spark, "stream")).catch_up(ChangeLogs.stream(spark, data_dir))
+def _caught_up[Job: StreamJob](job: type[Job], spark: SparkSession, data_dir: str, run: Run) -> Job:
+    started = job(spark, scratch_path(spark, "stream"), run.settings)
+    return started.catch_up(run.streams(spark, data_dir))
 
 
-def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_stream(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The dashboard as kept by the four change streams, for all dates that have cases."""
-    return _caught_up(DashboardStream, spark, data_dir).read()
+    return _caught_up(DashboardStream, spark, data_dir, run).read()
 
 
-def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_orders(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The mirror of live orders and their statuses."""
-    return _caught_up(CurrentOrders, spark, data_dir).read()
+    return _caught_up(CurrentOrders, spark, data_dir, run).read()
 
 
-def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Live counts of each tenant's orders by status."""
-    return _caught_up(StatusCounts, spark, data_dir).read()
+    return _caught_up(StatusCounts, spark, data_dir, run).read()
 
 
-def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_changes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Distinct changes per log, tenant and hour, for monitoring the feed."""
-    return _caught_up(HourlyChanges, spark, data_dir).read()
+    return _caught_up(HourlyChanges, spark, data_dir, run).read()
 
 
-def stream_denial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_denial_alerts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """One alert per order that has had a denied status or a denial comment."""
-    return _caught_up(DenialAlerts, spark, data_dir).read()
+    return _caught_up(DenialAlerts, spark, data_dir, run).read()
 
 
-def stream_undocumented_denials(
-    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
-) -> DataFrame:
+def stream_undocumented_denials(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Denials that nobody documented within a day."""
-    return _caught_up(UndocumentedDenials, spark, data_dir).read(now)
+    return _caught_up(UndocumentedDenials, spark, data_dir, run).read(run.now)
 
 
-def stream_assignment_breaches(
-    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
-) -> DataFrame:
+def stream_assignment_breaches(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Orders that nobody was assigned to within a day."""
-    return _caught_up(AssignmentBreaches, spark, data_dir).read(now)
+    return _caught_up(AssignmentBreaches, spark, data_dir, run).read(run.now)
 
 
-def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_work_sessions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each order's bursts of status changes and comments."""
-    return _caught_up(WorkSessions, spark, data_dir).read()
+    return _caught_up(WorkSessions, spark, data_dir, run).read()

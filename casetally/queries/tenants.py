@@ -1,43 +1,39 @@
 """Reports that apply or check each tenant's own settings."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans import intake, tenants
-from casetally.queries.period import FIRST_DAY, TODAY
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 from casetally.sources.tables import RATE_RULES, TENANT_SETTINGS
 from casetally.tenant_settings import TenantSettings
 
 
-def tenant_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_config_check(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """What is wrong with the hand-edited settings, to be read before a sync."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return tenants.settings_problems(logs, TENANT_SETTINGS.read(spark, data_dir))
+    logs, own = run.logs(spark, data_dir), run.table(TENANT_SETTINGS, spark, data_dir)
+    return tenants.settings_problems(logs, own)
 
 
-def publish_gate(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
-) -> DataFrame:
+def publish_gate(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """For every configured tenant and day, whether a single-date sync would publish it."""
-    own = TenantSettings(TENANT_SETTINGS.read(spark, data_dir), listed_only=True)
-    return intake.gate_calendar(ChangeLogs.read(spark, data_dir), first, last, own)
+    listed = run.table(TENANT_SETTINGS, spark, data_dir)
+    own = TenantSettings(listed, defaults=run.settings, listed_only=True)
+    return intake.gate_calendar(run.logs(spark, data_dir), *run.days, own)
 
 
-def tenant_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_local_dates(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every order's day and monthly tab in its tenant's own time zone."""
-    own = TenantSettings(TENANT_SETTINGS.read(spark, data_dir))
-    return tenants.local_order_dates(ChangeLogs.read(spark, data_dir), own)
+    own = TenantSettings(run.table(TENANT_SETTINGS, spark, data_dir), defaults=run.settings)
+    return tenants.local_order_dates(run.logs(spark, data_dir), own)
 
 
-def tenant_rate_card_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_rate_card_price(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every order's price by its tenant's own rate card, against the default card."""
-    own = TenantSettings(rate_rules=RATE_RULES.read(spark, data_dir))
-    return tenants.own_prices(ChangeLogs.read(spark, data_dir), own)
+    own = TenantSettings(rate_rules=run.table(RATE_RULES, spark, data_dir), defaults=run.settings)
+    return tenants.own_prices(run.logs(spark, data_dir), own)
 
 
-def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_statuses(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Status words in use that a tenant's settings put in no dashboard column."""
-    logs = ChangeLogs.read(spark, data_dir)
-    return tenants.unmapped_statuses(logs, TENANT_SETTINGS.read(spark, data_dir))
+    logs, own = run.logs(spark, data_dir), run.table(TENANT_SETTINGS, spark, data_dir)
+    return tenants.unmapped_statuses(logs, own, run.settings)

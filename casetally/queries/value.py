@@ -4,41 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans import value
 from casetally.plans.cases import current_orders
-from casetally.settings import DEFAULTS
-from casetally.sources.logs import ChangeLogs
+from casetally.run import Run
 
 
-def cohort_scan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_scan_rows(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each resolved order with its one outcome and its regimen."""
-    return value.resolved_orders(ChangeLogs.read(spark, data_dir))
+    return value.resolved_orders(run.logs(spark, data_dir), run.settings)
 
 
-def denial_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_flag(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The orders counted as denials, with the evidence."""
-    return value.denials(ChangeLogs.read(spark, data_dir))
+    return value.denials(run.logs(spark, data_dir), run.settings)
 
 
-def rate_card_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_card_price(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Every live order's modality and price by the default rate card."""
-    priced = DEFAULTS.with_price(current_orders(ChangeLogs.read(spark, data_dir)))
+    priced = run.settings.with_price(current_orders(run.logs(spark, data_dir), run.settings))
     return priced.select("org_id", "order_id", "modality", "price_usd")
 
 
-def scan_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_value_totals(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Authorized, exempt, denied and unresolved dollars by tenant, month and modality."""
-    return value.monthly_value(ChangeLogs.read(spark, data_dir))
+    return value.monthly_value(run.logs(spark, data_dir), run.settings)
 
 
-def top_denied_regimens(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_denied_regimens(
+    spark: SparkSession, data_dir: str, run: Run = Run(), top: int = 10
+) -> DataFrame:
     """The regimens on which each tenant loses the most to denials."""
-    return value.top_denied_regimens(ChangeLogs.read(spark, data_dir), top)
+    return value.top_denied_regimens(run.logs(spark, data_dir), top, run.settings)
 
 
-def rate_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_rule_audit(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Regimen names that match no default rate rule, or several."""
-    return value.rate_card_gaps(ChangeLogs.read(spark, data_dir))
+    return value.rate_card_gaps(run.logs(spark, data_dir), run.settings)
 
 
-def unpriced_regimen_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpriced_regimen_matches(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The priced name that each misspelt, and so unpriced, regimen most likely meant."""
-    return value.spelling_suggestions(ChangeLogs.read(spark, data_dir))
+    return value.spelling_suggestions(run.logs(spark, data_dir), run.settings)

@@ -1,62 +1,68 @@
 """Tabs, worklists and alerts for the people who work the orders."""
 
-from datetime import date, datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.functions.dates import month_of
+from casetally.jobs.alerts import AlertOutbox, schedule
 from casetally.plans import intake, workload
-from casetally.queries.period import EVENING_ALERT, FIRST_DAY, MORNING_ALERT, TODAY
-from casetally.sources.logs import ChangeLogs
+from casetally.queries._shared import configured_tenants, file_report
+from casetally.run import Run
+from casetally.sources.files import Location
 from casetally.sources.scratch import scratch_path
 from casetally.sources.tables import store_by_month
 
 
-def assignee_daily_tab(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def assignee_daily_tab(
+    spark: SparkSession, data_dir: str, run: Run = Run(), path: str | None = None
+) -> DataFrame:
     """Write the tab of each worker's daily orders, outcomes and dollars, split by month."""
-    tab = workload.assignee_days(ChangeLogs.read(spark, data_dir))
+    tab = workload.assignee_days(run.logs(spark, data_dir))
     by_month = tab.withColumn("month", month_of("report_date"))
     return store_by_month(by_month, path or scratch_path(spark, "assignees")).drop("month")
 
 
-def non_allotted_worklist(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def non_allotted_worklist(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Patients with unassigned orders, the most urgent appointment first."""
-    return workload.unassigned_worklist(ChangeLogs.read(spark, data_dir), today)
+    return workload.unassigned_worklist(run.logs(spark, data_dir), run.today, run.settings)
 
 
-def open_orders_alert(
-    spark: SparkSession, data_dir: str, alert_time: datetime = MORNING_ALERT
-) -> DataFrame:
+def open_orders_alert(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Morning alert: open orders by age, with the dollars waiting."""
-    return workload.open_orders(ChangeLogs.read(spark, data_dir), alert_time)
+    return workload.open_orders(run.logs(spark, data_dir), run.morning_alert, run.settings)
 
 
-def service_date_coverage(
-    spark: SparkSession, data_dir: str, alert_time: datetime = MORNING_ALERT
-) -> DataFrame:
+def service_date_coverage(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Morning alert: how many of the next two weeks' appointments are cleared."""
-    return workload.service_date_coverage(ChangeLogs.read(spark, data_dir), alert_time)
+    return workload.service_date_coverage(run.logs(spark, data_dir), run.morning_alert, run.settings)
 
 
-def unworked_orders_alert(
-    spark: SparkSession, data_dir: str, alert_time: datetime = EVENING_ALERT
-) -> DataFrame:
+def unworked_orders_alert(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Evening alert: the orders that nobody has touched."""
-    return workload.unworked_orders(ChangeLogs.read(spark, data_dir), alert_time)
+    return workload.unworked_orders(run.logs(spark, data_dir), run.evening_alert, run.settings)
 
 
-def holiday_skip_calendar(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY
+def scheduled_alerts(
+    spark: SparkSession, data_dir: str, run: Run = Run(), days: int = 7
 ) -> DataFrame:
+    """Fire the alerts of the period's last finished ``days`` into an outbox, by tenants' settings."""
+    _, last = run.finished_days
+    firings = schedule(last - timedelta(days=days - 1), last, run.settings)
+    outbox = AlertOutbox(spark, scratch_path(spark, "outbox"))
+    tenants = configured_tenants(spark, data_dir, run)
+    file_report(Location(spark, outbox.path), "tenants_not_run", tenants.problems())
+    outbox.fire(run.logs(spark, data_dir), firings, tenants)
+    return outbox.read()
+
+
+def holiday_skip_calendar(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each tenant's workdays, weekends and inferred holidays."""
-    return intake.working_days(ChangeLogs.read(spark, data_dir), first, last)
+    return intake.working_days(run.logs(spark, data_dir), *run.days, run.settings)
 
 
-def intake_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2026, 3, 30),
-    last: date = date(2026, 7, 3),
-) -> DataFrame:
+def intake_anomalies(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Weekdays on which a tenant's intake spiked or dropped against its last four weeks."""
-    return intake.anomalies(ChangeLogs.read(spark, data_dir), first, last)
+    first, last = run.finished_days
+    logs = run.logs(spark, data_dir)
+    return intake.anomalies(logs, first + timedelta(weeks=4), last, run.settings)

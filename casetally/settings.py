@@ -1,4 +1,4 @@
-"""What a deployment can change: time zone, status words, windows, switches and prices."""
+"""What a deployment can change: sources, time zone, status words, windows, switches and prices."""
 
 import tomllib
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casetally.functions import ColumnOrName, as_column, quoted
 from casetally.functions.patterns import FLAGS, java_regex
 from casetally.functions.text import trimmed
+from casetally.sources.tables import SourceTables
 
 UNPRICED_MODALITY = "other"
 
@@ -43,6 +44,9 @@ class Rules(Protocol):
     def tenants(self, log: DataFrame) -> DataFrame:
         """The ``org_id`` of every tenant to report on, once each."""
 
+    def widest(self, first: Column, last: Column) -> tuple[Column, Column]:
+        """Constants around every tenant's range of dates, which scans can be pruned by."""
+
 
 @dataclass(frozen=True)
 class RateRule:
@@ -95,6 +99,8 @@ class Settings:
 
     time_zone: str = "Asia/Kolkata"
     sync_time: time = time(11, 0)
+    morning_alert_time: time = time(9, 0)
+    evening_alert_time: time = time(22, 0)
     tab_suffix: str = "summary"
     skip_weekends: bool = True
     require_cases: bool = True
@@ -110,6 +116,7 @@ class Settings:
     unworked_statuses: tuple[str, ...] = ("", "new")
     excluded_assignees: tuple[str, ...] = ("intake bot",)
     rate_card: tuple[RateRule, ...] = DEFAULT_RATE_CARD
+    source: SourceTables = SourceTables()
 
     def __post_init__(self) -> None:
         try:
@@ -129,7 +136,7 @@ class Settings:
         try:
             if "rate_card" in values:
                 values["rate_card"] = tuple(RateRule(**rule) for rule in values["rate_card"])
-            return cls(**values)
+            return cls(**values | {"source": SourceTables(**values.get("source", {}))})
         except TypeError as error:
             raise ValueError(f"{path}: {error}") from error
 
@@ -147,14 +154,22 @@ class Settings:
         """The local date of an instant."""
         return instant.astimezone(ZoneInfo(self.time_zone)).date()
 
+    def instant_at(self, day: date, clock: time) -> datetime:
+        """When the local clocks show a time on a date."""
+        return datetime.combine(day, clock, ZoneInfo(self.time_zone))
+
+    def last_time_at(self, clock: time, instant: datetime) -> datetime:
+        """When, up to an instant, the local clocks last showed a time."""
+        today = self.instant_at(self.date_of(instant), clock)
+        return today if today <= instant else today - timedelta(days=1)
+
     def run_time_on(self, day: date) -> datetime:
         """When the daily sync runs on a date."""
-        return datetime.combine(day, self.sync_time, ZoneInfo(self.time_zone))
+        return self.instant_at(day, self.sync_time)
 
     def last_due_day(self, instant: datetime) -> date:
         """The date of the latest daily sync whose time has come."""
-        today = self.date_of(instant)
-        return today if self.run_time_on(today) <= instant else today - timedelta(days=1)
+        return self.last_time_at(self.sync_time, instant).date()
 
     def column(self, setting: str) -> Column:
         return F.lit(getattr(self, setting))
@@ -178,5 +193,8 @@ class Settings:
     def tenants(self, log: DataFrame) -> DataFrame:
         return log.select("org_id").dropna().distinct()
 
+    def widest(self, first: Column, last: Column) -> tuple[Column, Column]:
+        return first, last
+
 
 DEFAULTS = Settings()

@@ -5,24 +5,34 @@ batch is written to a folder of its own, and a reader takes each key's row from
 that has one. To keep folders few, every eighth batch also merges the last 8 into one folder, every
 64th the last 64, and so on. A folder counts once its marker exists and is never changed, so a
 batch that fails or is replayed does no harm.
+
+Rows are filed under a hash of what they are looked up by, their slot. A folder is partitioned into
+buckets of slots and its files are sorted by slot, so a lookup opens only its own buckets, and
+Parquet's statistics let it skip most of each.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.operators.versions import first_per_key
 from casetally.sources.files import Location
 from casetally.sources.scratch import OwnFolder, cached
-from casetally.sources.tables import Columns, ddl, no_rows
+from casetally.sources.tables import Columns, Narrowing, ddl, no_rows
 
 REMOVED = "_removed"
 MERGE_FACTOR = 8
+# Both are part of the stored layout. The slots bound what a lookup collects.
+SLOTS = 4096
+BUCKETS = 16
 
+_EXACT_LIST = 10
 _MARKER = "_committed"
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
@@ -33,26 +43,54 @@ class _Folder(NamedTuple):
     name: str
 
 
-class KeyedTable:
-    """One row per ``key``, for one writer whose batch numbers never decrease."""
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
-    def __init__(self, location: Location, columns: Columns, key: Sequence[str]) -> None:
+
+class KeyedTable:
+    """One row per ``key``, for one writer whose batch numbers never decrease.
+
+    ``filed_by`` are SQL expressions of the key that every lookup can state; by default all of it.
+    A table that is mostly read by ranges of one key column can ``partition_by`` that column instead
+    of by bucket.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        columns: Columns,
+        key: Sequence[str],
+        filed_by: Sequence[str] | None = None,
+        partition_by: str = "_bucket",
+    ) -> None:
         self.location = location
         self.columns = columns
         self.key = list(key)
+        self._slot = f"pmod(hash({', '.join(filed_by or key)}), {SLOTS})"
+        self._partition_by = partition_by
         self._stored_columns = {**columns, REMOVED: "boolean", "_batch": "bigint"}
         self._written_here: dict[str, OwnFolder] = {}
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_before(None, lambda rows: rows)
+    def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
+        """The current rows. ``narrow`` runs before batches are compared, and may test only the key."""
+        return self._present(self._latest(self._current_folders(None), narrow))
 
-    def lookup(self, keys: DataFrame, batch_id: int) -> DataFrame:
+    def lookup(self, keys: DataFrame, batch_id: int, narrow: Narrowing | None = None) -> DataFrame:
         """The rows that match ``keys``, a table of some key columns, as a batch found them.
 
-        Spark broadcasts the keys if they are few, and the table is then scanned but not shuffled.
+        That is the same when the batch is replayed. Only the keys' slots are read, and Spark
+        broadcasts the keys if they are few. ``narrow`` replaces the semi-join with them.
         """
-        return self.read_before(batch_id, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        folders = self._current_folders(batch_id)
+        if not folders:
+            return no_rows(self.location.spark, self.columns)
+        slots = sorted(keys.selectExpr(f"collect_set({self._slot})").first()[0])
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            rows = rows.where(_in_slots(slots))
+            return narrow(rows) if narrow else rows.join(keys, keys.columns, "left_semi")
+
+        return self._present(self._latest(folders, wanted))
 
     @contextmanager
     def matching(self, rows: DataFrame, on: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
@@ -64,20 +102,13 @@ class KeyedTable:
         with cached(rows) if self._current_folders(batch_id) else nullcontext():
             yield self.lookup(rows.select(*on), batch_id)
 
-    def read_before(
-        self, batch_id: int | None, narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """The rows as a batch found them, which is the same when the batch is replayed.
-
-        ``narrow`` drops unwanted rows before batches are compared, so it may test only the key.
-        """
-        rows = self._latest(self._current_folders(batch_id), narrow)
+    def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self.columns)
 
     def written(self, batch_id: int) -> DataFrame:
         """What a batch wrote, its removals included."""
         own = (each for each in self._folders() if each.first == each.last == batch_id)
-        return self._latest([next(filter(self._is_committed, own))], lambda rows: rows)
+        return self._latest([next(filter(self._is_committed, own))])
 
     def next_batch_id(self) -> int:
         """The number that follows the last batch written."""
@@ -115,13 +146,18 @@ class KeyedTable:
             self._written_here.pop(path).remove()
         first = batch_id + 1 - span
         recent = [folder for folder in self._current_folders(batch_id + 1) if folder.first >= first]
-        merged = self._latest(recent, lambda rows: rows)
+        merged = self._latest(recent)
         # A removal has to be kept for as long as an earlier folder may hold its key.
         self._commit(merged if first else merged.where(~F.col(REMOVED)), first, batch_id)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         folder = OwnFolder(self.location, f"batches-{first}-{last}")
-        rows.write.parquet(folder.location.path, mode="append")
+        (
+            rows.selectExpr("*", f"{self._slot} AS _slot", f"{self._slot} % {BUCKETS} AS _bucket")
+            .hint("rebalance", self._partition_by)
+            .sortWithinPartitions(self._partition_by, "_slot")
+            .write.parquet(folder.location.path, mode="append", partitionBy=self._partition_by)
+        )
         (folder.location / _MARKER).touch()
         self._written_here[folder.location.path] = folder
 
@@ -141,12 +177,33 @@ class KeyedTable:
                 before = folder.first
         return chosen
 
-    def _latest(
-        self, folders: Sequence[_Folder], narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _latest(self, folders: Sequence[_Folder], narrow: Narrowing = _all_rows) -> DataFrame:
         spark = self.location.spark
         if not folders:
             return no_rows(spark, self._stored_columns)
-        paths = [(self.location / folder.name).path for folder in folders]
-        rows = narrow(spark.read.schema(ddl(self._stored_columns)).parquet(*paths))
+        reader = spark.read.schema(ddl({**self._stored_columns, "_slot": "int", "_bucket": "int"}))
+        parts = (reader.parquet((self.location / folder.name).path) for folder in folders)
+        rows = narrow(reduce(DataFrame.unionByName, parts)).select(*self._stored_columns)
         return first_per_key(rows, self.key, ["_batch DESC"]) if len(folders) > 1 else rows
+
+
+def _in_slots(slots: Sequence[int]) -> Column:
+    """Parquet tests a long list only by its extremes, so a moderate one is given as short ones."""
+    lists = batched(slots, _EXACT_LIST) if len(slots) <= SLOTS // 8 else [slots]
+    tests = (f"_slot IN ({', '.join(map(str, part))})" for part in lists)
+    in_bucket = F.col("_bucket").isin(*{slot % BUCKETS for slot in slots})
+    return in_bucket & F.expr(" OR ".join(["false", *tests]))
+
+
+def refiled(rows: DataFrame, column: str) -> DataFrame:
+    """Add a removal under its former key for each row whose key ``column`` has changed.
+
+    The struct ``previous`` holds the column's stored value, and is null for a new row.
+    """
+    has_moved = f"previous IS NOT NULL AND NOT {column} <=> previous.{column}"
+    values = F.expr(f"IF({has_moved}, array({column}, previous.{column}), array({column}))")
+    return (
+        rows.select("*", F.posexplode(values).alias("_place", "_value"))
+        .withColumns({column: F.col("_value"), REMOVED: F.col("_place") > 0})
+        .drop("_place", "_value")
+    )

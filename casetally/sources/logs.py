@@ -10,45 +10,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.operators.versions import is_delete, live_records, with_tenant
-from casetally.sources.files import Location
 from casetally.sources.tables import (
     COMMENT_LOG,
     DEMOGRAPHICS_LOG,
     LOGS,
     ORDER_LOG,
     STATUS_LOG,
+    Narrowing,
+    SourceTables,
     Table,
-    ddl,
 )
 
 # Identifies a record among the rows of several logs; see ChangeLogs.stacked.
 STACKED_RECORD = ("record_id", "org_id", "log_name")
 
+BATCH_BYTES = 256 << 30
+
 
 class ChangeLogs:
     """Orders, statuses, demographics and comments, as batches or as streams.
 
-    A log is opened when it is first used, so a job touches only the logs that it needs.
-    ``is_snapshot`` declares that no record has more than one row, which spares ranking them.
+    A log is opened when it is first used, so a job touches only the logs that it needs. Its schema
+    is checked then, and an unfit one raises ``SchemaError``. ``is_snapshot`` declares that no record
+    has more than one row, which spares ranking them. Unless ``is_whole``, some records are left out.
     """
 
-    def __init__(self, load: Callable[[Table], DataFrame], is_snapshot: bool = False) -> None:
+    def __init__(
+        self,
+        load: Callable[[Table], DataFrame],
+        is_snapshot: bool = False,
+        is_whole: bool = True,
+        load_some: Callable[[Table, Narrowing], DataFrame] | None = None,
+    ) -> None:
         self._load = cache(load)
-        self._is_snapshot = is_snapshot
+        self._load_some = load_some
+        self.is_snapshot = is_snapshot
+        self.is_whole = is_whole
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
-        """The logs in a data folder, read with their declared schemas."""
-        return cls(lambda log: log.read(spark, folder, file_format))
-
-    @classmethod
-    def read_checked(cls, spark: SparkSession, folder: str) -> Self:
-        """As ``read``, after checking all four schemas.
-
-        Use it where data enters the system: Spark reads a missing column as nulls, and a log
-        without ``change_type`` would silently bring every deleted record back.
-        """
-        return cls.of(*(spark.read.parquet(log.path(folder)) for log in LOGS))
+    def read(cls, spark: SparkSession, folder: str, source: SourceTables = SourceTables()) -> Self:
+        """The logs in a data folder."""
+        return cls(lambda log: source.read(log, spark, folder))
 
     @classmethod
     def of(
@@ -60,21 +62,15 @@ class ChangeLogs:
         return cls(checked.__getitem__)
 
     @classmethod
-    def stream(cls, spark: SparkSession, folder: str, **options: str | int) -> Self:
-        """The logs in a data folder as streams of new files.
-
-        ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a batch.
-        """
-
-        def load(log: Table) -> DataFrame:
-            path = log.path(folder)
-            if Location(spark, path).is_file():
-                # The file source takes a folder or a pattern, so name the one file by a pattern.
-                path = f"{folder}/{{{log.name}}}.parquet"
-            reader = spark.readStream.schema(ddl(log.columns)).options(**options)
-            return reader.parquet(path, recursiveFileLookup=True)
-
-        return cls(load)
+    def stream(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        source: SourceTables = SourceTables(),
+        batch_bytes: int = BATCH_BYTES,
+    ) -> Self:
+        """The logs in a data folder as streams of new files, up to ``batch_bytes`` of each at once."""
+        return cls(lambda log: source.stream(log, spark, folder, maxBytesPerTrigger=batch_bytes))
 
     @classmethod
     def unstack(cls, rows: DataFrame, is_snapshot: bool = False) -> Self:
@@ -108,13 +104,25 @@ class ChangeLogs:
 
     def live(self, log: Table) -> DataFrame:
         """The current version of each record of a log that is not deleted."""
-        if self._is_snapshot:
+        if self.is_snapshot:
             return with_tenant(self[log]).where(~is_delete())
         return live_records(self[log], [log.key, "org_id"])
 
     def where(self, condition: Column) -> Self:
         """The rows of every log that meet a condition on the columns that all logs share."""
-        return type(self)(lambda log: self[log].where(condition), self._is_snapshot)
+        return self._filtered(condition, is_whole=False)
+
+    def _filtered(self, condition: Column, is_whole: bool) -> Self:
+        return type(self)(
+            lambda log: self[log].where(condition),
+            self.is_snapshot,
+            is_whole,
+            lambda log, narrow: self.of_orders(log, narrow).where(condition),
+        )
+
+    def of_orders(self, log: Table, narrow: Narrowing) -> DataFrame:
+        """A log's rows that pass a test of their order, which a store can make early on."""
+        return self._load_some(log, narrow) if self._load_some else narrow(self[log])
 
     def for_tenants(self, org_ids: Iterable[str] | None = None) -> Self:
         """The rows of the given tenants, by default of any tenant.
@@ -122,18 +130,19 @@ class ChangeLogs:
         The filter reaches the scan and so applies before versions are compared: a row filed under
         another tenant, or under none, can never supersede this tenant's record.
         """
-        org_id = F.col("org_id")
-        return self.where(org_id.isNotNull() if org_ids is None else org_id.isin(list(org_ids)))
+        if org_ids is None:
+            return self._filtered(F.isnotnull("org_id"), self.is_whole)
+        return self.where(F.col("org_id").isin(list(org_ids)))
 
     def require_history(self) -> None:
         """Refuse a snapshot where earlier versions are needed, rather than give wrong figures."""
-        if self._is_snapshot:
+        if self.is_snapshot:
             raise ValueError("this job needs the change logs; a snapshot has no earlier versions")
 
     def arrived_by(self, instant: datetime) -> Self:
         """The logs as a job running at that instant would have found them."""
         self.require_history()
-        return self.where(F.col("ingested_at") <= F.lit(instant))
+        return self._filtered(F.col("ingested_at") <= F.lit(instant), self.is_whole)
 
     def split_by_arrival(self, boundaries: Sequence[datetime]) -> list[Self]:
         """The logs as consecutive loads. A row that arrived at a boundary is in the later load."""

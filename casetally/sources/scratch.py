@@ -74,17 +74,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the rows, and say whether they are few enough to broadcast."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "lookup")
+    table = store(rows, path)
+    fits = Location(spark, path).size() <= MAX_BROADCAST_BYTES
+    return table, fits and table.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join, and mark it for broadcast if it really is small.
 
     Otherwise the join shuffles, and adaptive execution splits the partitions of large tenants.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "lookup")
-    table = store(rows, path)
-    if Location(spark, path).size() <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS:
-        return F.broadcast(table)
-    return table
+    table, is_small = measured(rows)
+    return F.broadcast(table) if is_small else table
 
 
 @contextmanager

@@ -1,13 +1,17 @@
 """The declared input tables, and plain reading and writing of Parquet tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.sources.files import Location
 
 type Columns = dict[str, str]
+# Keeps some of a table's rows, for example by a semi-join.
+type Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class SchemaError(ValueError):
@@ -34,16 +38,29 @@ class Table:
     def path(self, folder: str, file_format: str = "parquet") -> str:
         return f"{folder}/{self.name}.{file_format}"
 
-    def read(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-        """Read the table with its declared schema."""
-        reader = spark.read.schema(ddl(self.columns))
-        return reader.load(self.path(folder, file_format), format=file_format)
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table in a data folder, as ``conform`` gives it."""
+        return self.conform(self.as_stored(spark, self.path(folder)))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def as_stored(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+        """The files at a path with the schema that they have, or the declared one if there are none.
+
+        Imposing the declared schema would read a missing column as nulls, and a log without
+        ``change_type`` would silently bring every deleted record back.
+        """
+        reader = spark.read.format(file_format).option("recursiveFileLookup", True)
+        try:
+            return reader.load(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return reader.schema(ddl(self.columns)).load(path)
+
+    def conform(self, rows: DataFrame, is_typed: bool = True) -> DataFrame:
         """Select the declared columns, or say precisely which are missing or mistyped.
 
         Some feeds wrap their metadata in a struct column; a declared column is also found there.
-        Times without a zone are taken as UTC.
+        Times without a zone are taken as UTC. Unless the source ``is_typed``, columns are cast.
         """
         found = {
             child.name: (F.col(f"`{field.name}`")[child.name], child.dataType.simpleString())
@@ -55,6 +72,8 @@ class Table:
             if kind == "timestamp_ntz":
                 in_utc = F.concat(column.cast("string"), F.lit("Z"))
                 found[name] = (in_utc.cast("timestamp"), "timestamp")
+            elif not is_typed and name in self.columns:
+                found[name] = (column.cast(self.columns[name]), self.columns[name])
         problems = [
             f"{name} is {found[name][1]}, not {kind}" if name in found else f"{name} is missing"
             for name, kind in self.columns.items()
@@ -95,6 +114,43 @@ COMMENT_LOG = _log(
 )
 LOGS = (ORDER_LOG, STATUS_LOG, DEMOGRAPHICS_LOG, COMMENT_LOG)
 
+
+@dataclass(frozen=True)
+class SourceTables:
+    """What the four logs are called where they are delivered, and their ``format``.
+
+    That is a file format of Spark, or ``catalog`` for the tables of a database.
+    """
+
+    order_log: str = ORDER_LOG.name
+    status_log: str = STATUS_LOG.name
+    demographics_log: str = DEMOGRAPHICS_LOG.name
+    comment_log: str = COMMENT_LOG.name
+    format: str = "parquet"
+
+    def path(self, log: Table, folder: str) -> str:
+        """Where a log lies in a data folder, or its full name if the folder is a database."""
+        name = getattr(self, log.name)
+        return f"{folder}.{name}" if self.format == "catalog" else f"{folder}/{name}.{self.format}"
+
+    def read(self, log: Table, spark: SparkSession, folder: str) -> DataFrame:
+        path = self.path(log, folder)
+        if self.format == "catalog":
+            return log.conform(spark.table(path))
+        return log.conform(log.as_stored(spark, path, self.format), self.format != "json")
+
+    def stream(self, log: Table, spark: SparkSession, folder: str, **options: object) -> DataFrame:
+        path, reader = self.path(log, folder), spark.readStream.options(**options)
+        if self.format == "catalog":
+            return log.conform(reader.table(path))
+        schema = log.as_stored(spark, path, self.format).schema
+        if Location(spark, path).is_file():
+            # The file source takes a folder or a pattern, so name the one file by a pattern.
+            path = f"{path.removesuffix(self.format)}{{{self.format}}}"
+        rows = reader.load(path, self.format, schema, recursiveFileLookup=True)
+        return log.conform(rows, self.format != "json")
+
+
 TENANT_SETTINGS = Table(
     "tenant_settings",
     {

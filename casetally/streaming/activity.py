@@ -64,6 +64,7 @@ class WorkSessions(StreamJob):
         return self.table(
             "sessions",
             [*ORDER, "started_at"],
+            filed_by=ORDER,
             org_id="string",
             order_id="string",
             started_at="timestamp",

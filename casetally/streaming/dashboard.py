@@ -1,10 +1,12 @@
 """The summary table, kept current from the four change streams."""
 
+from contextlib import nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import is_weekend
 from casetally.operators.versions import newer_than_stored, newest_versions
 from casetally.plans.cases import DAY, ORDER, dated_orders
 from casetally.plans.figures import (
@@ -18,6 +20,7 @@ from casetally.plans.figures import (
 from casetally.plans.impact import with_following_days
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs
+from casetally.sources.scratch import cached
 from casetally.sources.summary_table import SummaryTable
 from casetally.sources.tables import LOGS
 from casetally.streaming.job import StreamJob
@@ -28,6 +31,7 @@ _RECORD_COLUMNS = dict.fromkeys(STACKED_RECORD, "string") | {
     for name, kind in log.columns.items()
     if name not in ("comment_text", "ingested_at")
 }
+_FILING = ["filed_under", "org_id"]
 _CASE_ID = dict.fromkeys([*ORDER, "demographics_id"], "string") | {"report_date": "date"}
 _CASE_VALUES = (
     dict.fromkeys(["case_key", "open_mrn"], "string")
@@ -50,13 +54,16 @@ class DashboardStream(StreamJob):
 
     @cached_property
     def records(self) -> KeyedTable:
-        """With the order in the key, records can be looked up by their own id or by their order."""
-        return self.table("records", [*STACKED_RECORD, "order_id"], **_RECORD_COLUMNS)
+        """A record is ``filed_under`` its own id and under its order's, to be found by either."""
+        key = [*STACKED_RECORD, "filed_under"]
+        return self.table("records", key, _FILING, **_RECORD_COLUMNS, filed_under="string")
 
     @cached_property
     def cases(self) -> KeyedTable:
         """``cases_moved`` says whether a case's last write can alter the uniqueness of others."""
-        return self.table("cases", _CASE_ID, **_CASE_ID, **_CASE_VALUES, cases_moved="boolean")
+        by_month = ["org_id", "trunc(report_date, 'month')"]
+        columns = _CASE_ID | _CASE_VALUES | {"cases_moved": "boolean"}
+        return self.table("cases", _CASE_ID, by_month, **columns)
 
     @cached_property
     def summary(self) -> SummaryTable:
@@ -68,43 +75,49 @@ class DashboardStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._merge_records(batch, batch_id)
         self._rebuild_cases(batch_id)
-        self._restate_days(batch_id)
+        self.summary.upsert(self._restated_days(batch_id), only_changed=True)
 
     def read(self) -> DataFrame:
-        """The stored days that have cases. One that lost them all stays behind in ``summary``."""
+        """The stored days. If cases are required, a day that lost them is only in ``summary``."""
+        if not self.settings.require_cases:
+            return self.summary.read()
         return self.summary.read().join(self.cases.read().select(DAY).distinct(), DAY, "left_semi")
 
     def _merge_records(self, batch: DataFrame, batch_id: int) -> None:
         """Write each changed record, and remove it from the order that it has left, if any."""
-        has_moved = "previous IS NOT NULL AND NOT order_id <=> previous.order_id"
-        orders = F.expr(f"IF({has_moved}, array(order_id, previous.order_id), array(order_id))")
-        arrivals = newest_versions(batch, STACKED_RECORD)
-        with self.records.matching(arrivals, STACKED_RECORD, batch_id) as stored:
+        current = "array_compact(array(record_id, order_id))"
+        places = f"array_union({current}, array_compact(array(previous.order_id)))"
+        arrivals = newest_versions(batch, STACKED_RECORD).selectExpr("*", "record_id filed_under")
+        with self.records.matching(arrivals, self.records.key, batch_id) as stored:
             rows = (
                 newer_than_stored(arrivals, stored, STACKED_RECORD, "order_id")
-                .select("*", F.posexplode(orders).alias("place", "named"))
-                .withColumns({"order_id": F.col("named"), REMOVED: F.col("place") > 0})
+                .withColumn("filed_under", F.explode(F.expr(places)))
+                .withColumn(REMOVED, F.expr(f"NOT array_contains({current}, filed_under)"))
             )
             self.records.write(batch_id, rows)
 
     def _rebuild_cases(self, batch_id: int) -> None:
         """Compute the touched orders' cases from all their records, and write what differs."""
-        written = self.records.written(batch_id)
-        orders = written.select(ORDER).dropna().distinct()
-        with self.records.matching(orders, ORDER, batch_id) as earlier:
+        by_order = F.col("filed_under") == F.col("order_id")
+        written = self.records.written(batch_id).where(by_order)
+        earlier = self.records.lookup(written.select(_FILING).distinct(), batch_id).where(by_order)
+        with cached(earlier) if batch_id else nullcontext():
             unchanged = earlier.join(written, list(STACKED_RECORD), "left_anti")
             records = unchanged.unionByName(written.where(~F.col(REMOVED)).select(earlier.columns))
             logs = ChangeLogs.unstack(records, is_snapshot=True)
             live = dated_orders(logs, self.settings).withColumn("reported", F.lit(True))
-            new = valued_cases(live, logs, self.settings)
-            self.cases.write(batch_id, _differences(self.cases.lookup(orders, batch_id), new))
-
-    def _restate_days(self, batch_id: int) -> None:
-        days = with_following_days(self.cases.written(batch_id), self.settings)
-        scope = with_lookback_days(days, self.settings)
+            former = dated_orders(ChangeLogs.unstack(earlier, is_snapshot=True), self.settings)
+            old = self.cases.lookup(former.select(*ORDER, "report_date"), batch_id)
+            self.cases.write(batch_id, _differences(old, valued_cases(live, logs, self.settings)))
+
+    def _restated_days(self, batch_id: int) -> DataFrame:
+        """The summary's rows for the days of the changed cases, and for those that look back."""
+        changed = self.cases.written(batch_id)
+        scope = with_lookback_days(with_following_days(changed, self.settings), self.settings)
         cases = self.cases.lookup(scope.select(DAY), batch_id + 1).join(scope, DAY)
-        rows = dashboard_rows(summarize(cases, self.settings), F.current_timestamp(), self.settings)
-        self.summary.upsert(rows, only_changed=True)
+        vacated = changed.where(F.col(REMOVED) & ~is_weekend("report_date"))
+        figures = summarize(cases, self.settings, None if self.settings.require_cases else vacated)
+        return dashboard_rows(figures, F.current_timestamp(), self.settings)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class UndocumentedDenials(StreamJob):
             "id": "string",
             "is_denial": "boolean",
         }
-        return self.table("evidence", list(columns), **columns)
+        return self.table("evidence", list(columns), filed_by=ORDER, **columns)
 
     @cached_property
     def undocumented(self) -> KeyedTable:
@@ -149,6 +149,6 @@ class UndocumentedDenials(StreamJob):
         spans = arrivals.groupBy(ORDER).agg(F.min("at").alias("first"), F.max("at").alias("last"))
         margin = F.when(F.isnull("id"), reach).otherwise(2 * reach)
         is_near = F.col("at").between(F.col("first") - margin, F.col("last") + margin)
-        return self.evidence.read_before(
-            batch_id, lambda rows: rows.join(spans, ORDER).where(is_near)
+        return self.evidence.lookup(
+            arrivals, batch_id, lambda rows: rows.join(spans, ORDER).where(is_near)
         )

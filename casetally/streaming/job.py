@@ -67,9 +67,11 @@ class StreamJob(ABC):
         self.start(logs).awaitTermination()
         return self
 
-    def table(self, name: str, key: Sequence[str], **columns: str) -> KeyedTable:
+    def table(
+        self, name: str, key: Sequence[str], filed_by: Sequence[str] | None = None, **columns: str
+    ) -> KeyedTable:
         """One of the job's tables, with its columns' types by name."""
-        return KeyedTable(self.location / name, columns, key)
+        return KeyedTable(self.location / name, columns, key, filed_by)
 
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

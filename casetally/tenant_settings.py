@@ -53,6 +53,8 @@ class TenantSettings:
         return F.coalesce(f"_own.{setting}", self.defaults.column(setting))
 
     def lists(self, setting: str, label: ColumnOrName) -> Column:
+        if setting not in DASHBOARD_LISTS:
+            return self.defaults.lists(setting, label)
         own = F.array_contains(f"_own.{setting}", as_column(label))
         return F.coalesce(own, self.defaults.lists(setting, label))
 
@@ -86,6 +88,13 @@ class TenantSettings:
             named = self.defaults.tenants(named.union(log.select("org_id")))
         return self.apply(named)
 
+    def widest(self, first: Column, last: Column) -> tuple[Column, Column]:
+        # A row without settings stands for the tenants that are not listed.
+        unlisted = self._table.sparkSession.range(1).drop("id")
+        everybody = self._table.unionByName(unlisted, allowMissingColumns=True)
+        days = everybody.agg(F.min(F.unix_date(first)), F.max(F.unix_date(last))).first()
+        return tuple(F.date_from_unix_date(F.lit(day)) for day in days)
+
     def _matches(self, regex: Column) -> Column:
         name = F.col("_name")
         matches = F.when(name.isNull(), False)

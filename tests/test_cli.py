@@ -3,6 +3,8 @@ import csv
 import pytest
 
 from casetally.cli import main
+from casetally.jobs.alerts import AlertOutbox
+from casetally.sources.summary_table import SummaryTable
 from casetally.streaming.orders import StatusCounts
 from tests import golden
 from tests.support import assert_same_rows, deliver, expected, tuples, utc
@@ -82,3 +84,49 @@ def test_a_sync_runs_on_merged_snapshots(data, table, tmp_path):
     main(["merge", "--data", data, "--output", state])
     main(["sync", "2026-07-01", "--snapshots", "--data", state, "--table", table.location.path])
     assert tuples(table.read(), "org_id", "unique_cases_added") == [("A", 7), ("B", 1)]
+
+
+def test_a_sync_prints_its_account_and_refuses_an_unknown_tenant(run, capsys):
+    run("sync", "2026-07-02")
+    assert capsys.readouterr().out.splitlines() == [
+        "added: 1 tenant-days from 2026-07-02 to 2026-07-02, worth $0",
+        "no_cases: 1 tenant-days from 2026-07-02 to 2026-07-02",
+    ]
+    with pytest.raises(SystemExit):
+        run("sync", "--tenant", "a")
+    assert "tenant 'a' has no orders" in capsys.readouterr().err
+
+
+def test_a_report_follows_its_settings_run_time_and_tenants(spark, data, tmp_path):
+    (tmp_path / "data" / "requests.parquet").symlink_to(tmp_path / "data" / "order_log.parquet")
+    settings = tmp_path / "settings.toml"
+    settings.write_text('denied_statuses = []\n[source]\norder_log = "requests"\n')
+    options = ["--settings", str(settings), "--now", "2026-09-01T12:00", "--tenant", "B"]
+    main(["report", "open_orders_alert", "--data", data, "--output", str(tmp_path / "out"), *options])
+    alert = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(alert, "org_id", "age_band", "open_orders") == [("B", "31+", 1)]
+
+
+def test_a_step_of_the_dashboard_takes_its_dates(spark, data, tmp_path):
+    days = ["--first", "2026-06-27", "--last", "2026-06-30"]
+    main(["report", "intake_counts", "--data", data, "--output", str(tmp_path / "out"), *days])
+    counts = spark.read.parquet(str(tmp_path / "out"))
+    assert [day.day for (day,) in tuples(counts, "report_date")] == [27, 30]
+
+
+def test_polling_the_alerts_stores_each_notice_once(spark, data, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    for now in ("2026-07-02T09:00+05:30", "2026-07-02T22:00+05:30"):
+        main(["alerts", "--data", data, "--output", outbox, "--first", "2026-07-02", "--now", now])
+    assert tuples(AlertOutbox(spark, outbox).read(), "org_id", "alert", "fired_at") == [
+        ("B", "open", utc("2026-07-02 03:30")),
+        ("B", "uncovered", utc("2026-07-02 03:30")),
+        ("B", "unworked", utc("2026-07-02 16:30")),
+    ]
+
+
+def test_onboarding_from_a_first_date(spark, data, tmp_path):
+    job = str(tmp_path / "job")
+    main(["onboard", "2026-06-30", "--data", data, "--output", job, "--now", "2026-07-01T06:30"])
+    stored = SummaryTable(spark, f"{job}/summary").read().drop("last_updated", "month_label")
+    assert tuples(stored) == golden.SUMMARY[1:]

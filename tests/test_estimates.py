@@ -4,14 +4,18 @@ from datetime import date, timedelta
 from itertools import product
 from math import ceil, floor
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from casetally.models.modality import infer_modalities
 from casetally.queries import estimates
 from casetally.queries.cases import approx_distinct_patients
 from casetally.queries.history import approx_turnaround_quantiles
-from casetally.queries.period import TRAINING_CUTOFF
+from casetally.run import Run
+from casetally.settings import RateRule, Settings
+from casetally.sources.logs import ChangeLogs
 from tests.messy import messy_data
 from tests.support import (
     assert_same_rows,
@@ -25,6 +29,7 @@ from tests.support import (
 )
 
 ORDER = ["org_id", "order_id"]
+TRAINING_CUTOFF = Run().training_cutoff
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +75,20 @@ def test_statuses_from_the_cutoff_on_change_no_prediction(spark, tmp_path, model
     assert_same_rows(model(spark, whole), model(spark, cut))
 
 
+def test_each_of_thousands_of_tenants_gets_its_own_effect(spark, tmp_path):
+    waits = {f"t{number}": (24, 456)[number % 2] for number in range(2100)}
+    orders, statuses = [], []
+    for tenant, hours in waits.items():
+        orders.append(order("new", org_id=tenant))
+        decided = f"2026-04-{1 + hours // 24:02} 05:00"
+        for key in "abc":
+            orders.append(order(key, "2026-04-01 05:00", org_id=tenant))
+            statuses.append(status(key, "authorized", at=decided, org_id=tenant))
+    folder = deliver(tmp_path, order_log=orders, status_log=statuses)
+    predicted = tuples(estimates.turnaround_model(spark, folder), "org_id", "predicted_hours")
+    assert dict(predicted) == pytest.approx(waits, rel=0.01)
+
+
 def test_with_nothing_to_learn_from_every_order_still_gets_a_score(spark, tmp_path):
     folder = deliver(tmp_path, order_log=[order("o1", regimen_name=None)])
     assert tuples(estimates.denial_risk_model(spark, folder)) == [("A", "o1", 0.5)]
@@ -158,6 +177,24 @@ def test_planted_denial_reasons_are_found_under_shared_boilerplate(spark, tmp_pa
     }
 
 
+def test_sixty_reasons_are_all_found_and_so_is_a_rare_one(spark, tmp_path):
+    # The words are made up. Every comment also has one that all reasons share.
+    random = Random(7)
+    reasons = [["".join(random.choices(ascii_lowercase, k=9)) for _ in range(10)] for _ in range(60)]
+    texts = [random.sample(words, 6) for words in reasons for _ in range(40)]
+    texts += [["rare", "excuse"]] * 3
+    comments = [
+        comment(f"c{n}", "o1", "denial", comment_text=" ".join([*words, "declined"]))
+        for n, words in enumerate(texts)
+    ]
+    topics = estimates.denial_reason_topics(spark, deliver(tmp_path, comment_log=comments))
+    found = [(set(words.split(", ")), count) for words, count in tuples(topics, "keywords", "comments")]
+    assert len(found) == 61
+    assert ({"rare", "excuse"}, 3) in found
+    for planted in reasons:
+        assert [count for words, count in found if words <= set(planted)] == [40]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["declined"] * 4, ["plan lapsed"] * 4])
 def test_denied_dollars_add_up_when_comments_say_little(spark, tmp_path, texts):
     comments = [comment(f"c{n}", "o1", "denial", comment_text=text) for n, text in enumerate(texts)]
@@ -168,7 +205,7 @@ def test_denied_dollars_add_up_when_comments_say_little(spark, tmp_path, texts):
     assert (topics.comments.sum(), topics.denial_value_usd.sum()) == (len(texts), 3000)
 
 
-def test_modalities_of_held_out_slips_and_synonyms(spark, tmp_path):
+def test_modalities_of_slips_and_listed_synonyms(spark, tmp_path):
     # The slips are made up. None of the names on the left is matched by the rate card.
     wanted = {
         "mir knee": "mri",
@@ -198,3 +235,41 @@ def test_modalities_of_held_out_slips_and_synonyms(spark, tmp_path):
     assert rows.modality.to_dict() == wanted
     assert rows.confidence.between(0, 1).all()
     assert rows.estimated_value_usd.sum() == 3 * 3000 + 3 * 1000 + 5 * 300
+
+
+def test_modalities_are_learnt_without_any_list_and_other_procedures_stay_unpriced(
+    spark, data_root, tmp_path
+):
+    # These names are made up, and join the sample's. No synonyms are given.
+    wanted = {
+        "rmi elbow": "mri",
+        "ultrsound of the wrist": "ultrasound",
+        "ultrasnd elbow": "ultrasound",
+        "mamogram screening": "mammography",
+        "nuclaer stress test": "nuclear",
+        "computed tomograhy elbow": "ct",
+        "xary elbow": "xray",
+        "pte whole body": "pet",
+        "biopsy right kidney": "other",
+        "open biopsy": "other",
+        "bone density scan": "other",
+        "cat scan head": "other",
+        "myography left": "other",
+        "right": "other",
+    }
+    added = deliver(tmp_path, order_log=[order(name, regimen_name=name) for name in wanted])
+    given, more = (ChangeLogs.read(spark, folder) for folder in (str(data_root / "sf0.1"), added))
+    logs = ChangeLogs(lambda log: given[log].union(more[log]))
+    inferred = dict(tuples(infer_modalities(logs, synonyms={}), "regimen", "modality"))
+    assert {name: inferred[name] for name in wanted} == wanted
+    unpriced = ("bone density ", "guided biopsy ", "fluoroscopy ")
+    priced = [found != "other" for name, found in inferred.items() if name.startswith(unpriced)]
+    assert np.mean(priced) < 0.01
+
+
+def test_a_slip_is_matched_in_a_word_of_any_length(spark, tmp_path):
+    word = "magneticresonancecholangiopancreatography"
+    names = [f"{word} {part}" for part in ("liver", "duct", "bile")] + [word.replace("ch", "k")]
+    logs = ChangeLogs.read(spark, deliver(tmp_path, order_log=[order(n, regimen_name=n) for n in names]))
+    settings = Settings(rate_card=(RateRule("mrcp", word, 900),))
+    assert tuples(infer_modalities(logs, settings), "evidence", "estimated_value_usd") == [(word, 900)]

@@ -1,12 +1,20 @@
 """The shape of the physical plans, which decides whether they hold up on large inputs."""
 
 import re
+import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from casetally.jobs.snapshots import SnapshotStore
+from casetally.plans.figures import figures_between
 from casetally.queries import cases, dashboard, feed, history, value, workload
 from casetally.queries._shared import published_rows
+from casetally.run import Run
+from casetally.sources.logs import ChangeLogs
+from tests import golden
+from tests.support import chart, comment, deliver, order, status, tuples
 
 
 def plan_of(result) -> str:
@@ -20,11 +28,66 @@ def operators(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("first", [date(2026, 7, 6), date(2020, 1, 1)])
 def test_a_sync_scans_each_log_once_however_long_its_range(spark, messy, first):
-    assert operators(plan_of(published_rows(spark, messy, first))).count("Scan") == 4
+    rows = published_rows(spark, messy, Run(first=first))
+    assert operators(plan_of(rows)).count("Scan") == 4
+
+
+def shuffled_rows(spark, action) -> int:
+    """The rows that all of an action's jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def july_first(logs: ChangeLogs):
+    return figures_between(logs, F.lit(golden.JULY_1), F.lit(golden.JULY_1), narrow=True)
+
+
+def older_years() -> dict[str, list]:
+    keys = [f"old{number}" for number in range(1000)]
+    return {
+        "order_log": [order(key, f"{2021 + n % 5}-07-01 05:00") for n, key in enumerate(keys)],
+        "status_log": [status(key, "denied") for key in keys],
+        "demographics_log": [chart(key, key, key) for key in keys],
+        "comment_log": [comment(key, key, "denial") for key in keys],
+    }
+
+
+def test_years_of_older_orders_add_nothing_to_a_one_day_syncs_shuffles(spark, tmp_path):
+    def after(rows) -> int:
+        logs = ChangeLogs.read(spark, deliver(tmp_path, **rows))
+        return shuffled_rows(spark, lambda: july_first(logs).collect())
+
+    few = after(golden.LOGS)
+    assert 0 < few <= after(older_years()) <= 1.1 * few
+
+
+def test_a_sync_from_snapshots_reads_only_the_months_of_its_window(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    later = older_years()
+    later["order_log"] += [order("o09", "2021-01-04 05:00", org_id="B")]
+    for name, rows in (("first", golden.LOGS), ("second", later)):
+        store.merge(ChangeLogs.read(spark, deliver(tmp_path / name, **rows)))
+
+    figures = july_first(store.logs())
+    scans = re.findall(r"PartitionFilters: .*created_month.*", plan_of(figures))
+    assert len(scans) == 2
+    assert all(">= 2026-05-01" in scan and "<= 2026-07-03" in scan for scan in scans)
+    assert shuffled_rows(spark, figures.collect) < 200
+    # Tenant B's only order was moved to a month that is not read.
+    assert tuples(figures, "org_id", "unique_cases_added") == [("A", 7)]
 
 
 def test_the_tenant_filter_reaches_every_scan_and_unused_columns_are_not_read(spark, messy):
-    plan = plan_of(dashboard.daily_summary(spark, messy, tenants=["A"]))
+    plan = plan_of(dashboard.daily_summary(spark, messy, Run(tenants=("A",))))
     pushed = re.findall(r"PushedFilters: .*", plan)
     assert len(pushed) == operators(plan).count("Scan")
     assert all("EqualTo(org_id,A)" in filters for filters in pushed)

@@ -33,6 +33,7 @@ SPLITTING_REPORTS = [
     "orphan_records",
     "resubmissions_after_denial",
     "same_day_duplicates",
+    "scheduled_alerts",
     "status_history",
     "stream_undocumented_denials",
     "turnaround_tab",

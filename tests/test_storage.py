@@ -6,18 +6,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from casetally import ChangeLogs
+from casetally import ChangeLogs, Run, Settings, SourceTables
 from casetally.jobs.landing import LandingStore, compact_logs
 from casetally.jobs.sheet_import import import_sheets
 from casetally.jobs.snapshots import SnapshotStore
 from casetally.operators.versions import VERSION, live_records, newest_versions
+from casetally.queries.feed import order_snapshot
+from casetally.queries.streams import stream_hourly_changes
 from casetally.sources import scratch
 from casetally.sources.csv_export import export_csv, read_csv_export
 from casetally.sources.files import Location
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import STACKED_RECORD
-from casetally.sources.tables import SHEET_ROWS, STATUS_LOG, SchemaError
-from tests.support import arrow_table, assert_same_rows, deliver, frame, status, tuples, utc
+from casetally.sources.tables import LOGS, SHEET_ROWS, STATUS_LOG, SchemaError
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    deliver,
+    expected,
+    frame,
+    status,
+    tuples,
+    utc,
+)
 
 MIDSUMMER = utc("2026-06-22 05:30")
 
@@ -52,7 +63,29 @@ def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["orc", "json"])
 def test_logs_can_be_read_from_other_formats(spark, logs, tmp_path, file_format):
     logs.statuses.write.save(STATUS_LOG.path(str(tmp_path), file_format), file_format)
-    assert_same_rows(ChangeLogs.read(spark, str(tmp_path), file_format).statuses, logs.statuses)
+    read = ChangeLogs.read(spark, str(tmp_path), SourceTables(format=file_format))
+    assert_same_rows(read.statuses, logs.statuses)
+
+
+def test_logs_can_be_read_from_a_catalog(spark, logs):
+    logs.statuses.createOrReplaceGlobalTempView("states")
+    read = ChangeLogs.read(spark, "global_temp", SourceTables(status_log="states", format="catalog"))
+    assert_same_rows(read.statuses, logs.statuses)
+
+
+@pytest.mark.parametrize("report", [order_snapshot, stream_hourly_changes])
+def test_reports_and_streams_read_nested_metadata_or_refuse(spark, logs, messy, tmp_path, report):
+    source = SourceTables("orders", "statuses", "charts", "comments")
+
+    def on_nested(name: str, *fields: str):
+        for log in LOGS:
+            nested = logs[log].withColumn("feed", F.struct(*fields)).drop(*VERSION)
+            nested.write.parquet(source.path(log, str(tmp_path / name)))
+        return report(spark, str(tmp_path / name), Run(Settings(source=source)))
+
+    assert_same_rows(on_nested("whole", *VERSION), expected(messy, report.__name__))
+    with pytest.raises(SchemaError, match="order_log: change_type is missing"):
+        on_nested("lacking", *VERSION[:-1])
 
 
 def test_overlapping_deliveries_land_every_distinct_row_once(spark, logs, tmp_path):
@@ -83,7 +116,8 @@ def test_snapshots_hold_whole_newest_versions_and_ignore_a_repeated_load(spark,
     store = SnapshotStore(spark, str(tmp_path))
     store.merge(logs.arrived_by(MIDSUMMER))
     merged = store.logs().stacked()
-    assert_same_rows(merged.drop("writes"), newest_versions(logs.stacked(), STACKED_RECORD))
+    newest = newest_versions(logs.stacked(), STACKED_RECORD)
+    assert_same_rows(merged.drop("writes", "created_month"), newest)
 
     store.merge(logs)
     assert_same_rows(store.logs().stacked(), merged)
@@ -112,11 +146,23 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_merges(
     with pytest.raises(ValueError, match="past batch 0"):
         table.write(0, all_keys)
 
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert len(in_use) == 3
     assert not in_use & {Path(folder).name for folder in table.superseded_folders()}
 
 
+def test_looking_up_one_key_opens_a_small_share_of_the_files(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), {"id": "bigint"}, ["id"])
+    table.write(0, spark.range(10_000))
+    (own,) = table.read().where("id = 7").select(F.input_file_name()).first()
+    others = [file for file in tmp_path.rglob("*.parquet") if not own.endswith(str(file))]
+    assert len(others) >= 15
+    for file in others:
+        # Deliberately corrupted, so that opening it would fail the lookup.
+        file.write_bytes(b"not Parquet")
+    assert tuples(table.lookup(spark.range(7, 8), batch_id=1)) == [(7,)]
+
+
 def test_a_keyed_table_removes_only_superseded_folders_of_its_own_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("casetally.sources.keyed_table.MERGE_FACTOR", 2)
     for batch_ids in ([0], [1, 2, 3]):

@@ -7,17 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from casetally import ChangeLogs
-from casetally.queries.period import RUN_TIME
+from casetally import ChangeLogs, Settings
 from casetally.queries.streams import refresh_stream
+from casetally.run import RUN_TIME
 from casetally.streaming.activity import HourlyChanges, WorkSessions
 from casetally.streaming.dashboard import DashboardStream
 from casetally.streaming.denials import DenialAlerts, UndocumentedDenials
 from casetally.streaming.job import STATE_STORE_CONF, StreamJob
+from casetally.streaming.onboarding import OnboardedDashboard
 from casetally.streaming.orders import AssignmentBreaches, CurrentOrders, StatusCounts
 from tests import golden
 from tests.messy import messy_data
-from tests.support import LOG_NAMES, assert_same_rows, change, deliver, expected, tuples
+from tests.support import LOG_NAMES, assert_same_rows, change, deliver, expected, tuples, utc
 
 JOBS = {
     "weekday_figures": DashboardStream,
@@ -114,3 +115,28 @@ def test_a_delete_restates_only_the_days_that_look_back_at_it(spark, tmp_path):
     emptied = (date(2026, 6, 1),)
     assert emptied in tuples(job.summary.read(), "report_date")
     assert emptied not in tuples(job.read(), "report_date")
+
+
+def test_an_emptied_day_gets_zeros_where_empty_days_are_published(spark, tmp_path):
+    job = DashboardStream(spark, str(tmp_path / "job"), Settings(require_cases=False))
+    for rows in (golden.LOGS, {"order_log": [change(order_id="o10", change_type="DELETE")]}):
+        job.catch_up(ChangeLogs.stream(spark, deliver(tmp_path / "data", **rows)))
+    days = tuples(job.read(), "org_id", "report_date", "cases_added")
+    assert days == [(org, day, cases * (day != golden.JULY_2)) for org, day, cases, *_ in golden.SUMMARY]
+
+
+def test_onboarding_backfills_then_follows_the_streams_across_a_crash(spark, messy, tmp_path):
+    def restarted() -> OnboardedDashboard:
+        return OnboardedDashboard(spark, str(tmp_path), date(2026, 3, 1), date(2026, 7, 6))
+
+    logs, streams = ChangeLogs.read(spark, messy), ChangeLogs.stream(spark, messy)
+    with pytest.raises(ValueError, match="load the history"):
+        restarted().catch_up(streams)
+    cutover = utc("2026-06-22 05:30")
+    restarted().load_history(logs, cutover)
+    restarted().load_history(logs, RUN_TIME)
+    assert set(tuples(restarted().summary.read(), "last_updated")) == {(cutover,)}
+
+    crash_after_applying(restarted(), streams)
+    rows = restarted().catch_up(streams).read().drop("last_updated")
+    assert_same_rows(rows, expected(messy, "backfill").drop_columns("last_updated"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally import ChangeLogs, Settings, refresh_changed
 from casetally.jobs import sync
+from casetally.jobs.progress import Progress
 from casetally.jobs.snapshots import SnapshotStore
 from casetally.plans.impact import affected_days
 from casetally.sources import summary_table
@@ -135,7 +136,7 @@ def test_a_run_that_stops_while_replacing_a_month_loses_no_rows(logs_with, store
     assert written_at(stored, NOW) == [("A", date(2026, 6, 1)), ("A", JULY_2)]
 
 
-def test_rejected_requests_are_reported_and_hinder_no_others(spark, logs_with, table):
+def test_every_request_is_accounted_for_and_hinders_no_other(spark, logs_with, table):
     requests = frame(
         spark,
         "request_id bigint, org_id string, requested_at timestamp, args array<string>",
@@ -144,13 +145,35 @@ def test_rejected_requests_are_reported_and_hinder_no_others(spark, logs_with, t
             (2, "A", EARLIER, ["backfill", "2026-07-01", "2026-07-02"]),
             (3, "B", NOW, ["backfill"]),
             (4, "B", NOW, ["rolling", "two"]),
+            (5, "B", NOW, ["rolling", "0"]),
+            (6, "b", NOW, ["2026-06-27"]),
+            (7, "A", NOW, ["2026-06-27"]),
+            (8, "B", NOW, ["2026-07-02"]),
         ],
     )
-    rejected = sync.run_requests(logs_with(), table, requests)
+    account = sync.run_requests(logs_with(), table, requests).toArrow()
     assert tuples(table.read(), *WRITES) == [("A", JULY_1, EARLIER), ("A", JULY_2, NOW)]
-    assert tuples(rejected, "request_id", "rejection") == [
-        (3, "backfill needs a start date"),
-        (4, "the number of days must be one to four digits"),
+    assert tuples(account, "request_id", "report_date", "outcome", "denial_value_usd", "reason") == [
+        (1, JULY_2, "replaced", 0, None),
+        (2, JULY_1, "added", 3300, None),
+        (2, JULY_2, "added", 0, None),
+        (3, None, "rejected", None, "backfill needs a start date"),
+        (4, None, "rejected", None, "the number of days must be one to four digits"),
+        (5, None, "no_dates", None, None),
+        (6, date(2026, 6, 27), "unknown_tenant", None, None),
+        (7, date(2026, 6, 27), "weekend", None, None),
+        (8, JULY_2, "no_cases", None, None),
+    ]
+
+
+def test_a_sync_says_which_days_it_wrote_and_skipped(logs_with, stored):
+    logs = logs_with(order_log=[order("new", "2026-07-03 05:00", org_id="B")])
+    account = sync.backfill(logs, stored, NOW, JULY_2, date(2026, 7, 4))
+    assert tuples(account, "org_id", "report_date", "outcome", "cases_added") == [
+        ("A", JULY_2, "replaced", 1),
+        ("A", date(2026, 7, 3), "no_cases", None),
+        ("B", JULY_2, "no_cases", None),
+        ("B", date(2026, 7, 3), "added", 1),
     ]
 
 
@@ -172,29 +195,38 @@ def test_a_failed_scheduled_run_does_not_block_the_next(logs_with, table, monkey
     assert attempts == [1, 2, 3]
 
 
-def test_incremental_refresh_follows_a_bare_delete_into_later_days(logs_with, table):
-    refresh_changed(logs_with(), table, EARLIER, golden.FIRST, golden.LAST)
+@pytest.mark.parametrize("first_run", [refresh_changed, sync.backfill])
+def test_incremental_refresh_follows_a_bare_delete_into_later_days(logs_with, table, first_run):
+    first_run(logs_with(), table, EARLIER, golden.FIRST, golden.LAST)
     logs = logs_with(order_log=[change("2026-07-05 00:00", order_id="o11", change_type="DELETE")])
     refresh_changed(logs, table, NOW, golden.FIRST, golden.LAST)
 
     # June 1 lost its only order and keeps its row; on July 1, o02 is no longer a repeat.
     assert written_at(table, NOW) == [("A", JULY_1)]
     assert [row[3] for row in tuples(table.read(), *FIGURES)] == [1, 1, 8, 0, 1]
-    assert table.bookmark("order_log") == utc("2026-07-05 00:00")
+    assert Progress.best_for(table, JULY_1, JULY_1).applied["order_log"] == utc("2026-07-05 00:00")
 
     before = tuples(table.read())
     refresh_changed(logs, table, utc("2026-07-07 05:30"), golden.FIRST, golden.LAST)
     assert tuples(table.read()) == before
 
 
-def test_incremental_refresh_computes_the_days_that_a_later_end_adds(logs_with, table):
+def test_incremental_refresh_computes_the_days_that_a_wider_range_adds(logs_with, table):
     # Later rows move every log's bookmark past the orders of July 2.
     late = {"at": "2026-07-01 07:00", "org_id": "C"}
     logs = logs_with(**dict.fromkeys(golden.LOGS, [change(id="x", order_id="x", **late)]))
-    refresh_changed(logs, table, EARLIER, golden.FIRST, JULY_1)
+    refresh_changed(logs, table, EARLIER, date(2026, 6, 2), JULY_1)
     refresh_changed(logs, table, NOW, golden.FIRST, golden.LAST)
     assert tuples(table.read(), *FIGURES) == golden.SUMMARY
-    assert written_at(table, NOW) == [("A", JULY_2)]
+    assert written_at(table, NOW) == [("A", date(2026, 6, 1)), ("A", JULY_2)]
+
+
+def test_without_recorded_progress_only_rows_that_differ_are_restamped(logs_with, stored):
+    sync.backfill(logs_with().for_tenants(["A"]), stored, EARLIER, golden.FIRST, golden.LAST)
+    assert Progress.best_for(stored, golden.FIRST, golden.LAST) is None
+    logs = logs_with(status_log=[status("o09", "authorized", org_id="B")])
+    refresh_changed(logs, stored, NOW, golden.FIRST, golden.LAST)
+    assert written_at(stored, NOW) == [("B", JULY_1)]
 
 
 def test_a_moved_comment_affects_only_the_days_of_its_old_and_new_order(logs_with):
