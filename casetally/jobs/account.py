@@ -1,7 +1,8 @@
 """Storing a sync's rows, and saying what became of every day that it was asked for.
 
-A day's ``outcome`` is ``added`` or ``replaced``, or else why nothing was written: ``unknown_tenant``,
-``weekend`` or ``no_cases``. Without this, a mistyped tenant or a gated date looks like success.
+A day's ``outcome`` is ``added`` or ``replaced``, or else why nothing was written:
+``unknown_tenant``, ``weekend`` or ``no_cases``. Without this, a mistyped tenant or a gated date
+looks like success.
 """
 
 from pyspark.sql import DataFrame

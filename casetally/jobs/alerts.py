@@ -32,7 +32,7 @@ def due_since(first: date, now: datetime, settings: Settings = DEFAULTS) -> list
 
 
 class AlertOutbox:
-    """One notice per tenant, alert and firing, in a folder per UTC day. For one writer at a time."""
+    """One notice per tenant, alert and firing, in a folder per UTC day. For a single writer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -42,7 +42,7 @@ class AlertOutbox:
         return self._stored().select(*_COLUMNS)
 
     def fire(self, logs: ChangeLogs, firings: list[Firing], rules: Rules = DEFAULTS) -> None:
-        """Store the notices that are missing. One that exists may have been sent, and is left be."""
+        """Store the notices that are missing. One that exists may have been sent, and stays."""
         if not firings:
             return
         first, last = (utc_date(F.lit(end(each.at for each in firings))) for end in (min, max))

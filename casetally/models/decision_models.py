@@ -1,8 +1,8 @@
 """Predicting a new order's first decision: whether it will be a denial, and how long it will take.
 
-Both models give every trait of an order an effect: how its orders differed from the mean. The effects
-are a table, of any size. A generalized linear model then learns how much each kind of trait counts,
-which takes a handful of passes over the training rows and has no random part.
+Both models give every trait of an order an effect: how its orders differed from the mean. The
+effects are a table, of any size. A generalized linear model then learns how much each kind of trait
+counts, which takes a handful of passes over the training rows and has no random part.
 
 Statuses dated from the cutoff on are removed before anything else, so nothing can leak.
 """
@@ -45,7 +45,7 @@ def _orders(logs: ChangeLogs, settings: Settings) -> DataFrame:
 
 
 def _traits(orders: DataFrame, settings: Settings) -> DataFrame:
-    """One row per ``kind`` and ``trait``: tenant, modality, urgency and each word of the regimen."""
+    """One row per ``kind`` and ``trait``: tenant, modality, urgency and the regimen's words."""
 
     def trait(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.format_string("%s", value).alias("trait"))
@@ -57,7 +57,7 @@ def _traits(orders: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _digest() -> Column:
-    """Stands for the ``_ALIKE`` columns, so that a long name is not repeated for each of its words."""
+    """Stands for the ``_ALIKE`` columns, so that a long name is not repeated for each word."""
     return F.unhex(F.md5(F.to_json(F.struct(*_ALIKE))))
 
 

@@ -63,7 +63,7 @@ def word_groups(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def describe_reasons(groups: DataFrame) -> DataFrame:
-    """Each ``group`` with its commonest words, and a ``reason_id`` that counts from the commonest."""
+    """Each ``group`` with its commonest words, and a ``reason_id``: 1 for the commonest."""
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("denials"), "word"))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     reasons = (

@@ -69,7 +69,7 @@ def _words_in(text: ColumnOrName) -> Column:
 def _spelt_out(rule: RateRule) -> list[str]:
     """The words of those of the pattern's alternatives that are plain text."""
     alternatives = rule.pattern.replace(r"\b", "").lower().split("|")
-    return [word for text in alternatives if text.replace(" ", "").isalpha() for word in text.split()]
+    return " ".join(text for text in alternatives if text.replace(" ", "").isalpha()).split()
 
 
 def _naming_words(
@@ -123,7 +123,7 @@ def _readings(sought: DataFrame, naming: DataFrame) -> DataFrame:
 
 
 def _by_company(unmatched: DataFrame, seen: DataFrame) -> DataFrame:
-    """The names whose words were all ``seen`` with a modality, and one of them hardly with another."""
+    """The names whose words were all ``seen`` with a modality, and one is typical of it."""
     purity = F.col("names") / F.sum("names").over(Window.partitionBy("word"))
     is_typical = (purity >= MIN_PURITY) & (F.col("names") >= MIN_NAMES)
     typical = F.when(is_typical & ~F.col("word").isin(*FILLERS), F.col("word"))

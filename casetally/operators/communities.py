@@ -2,9 +2,9 @@
 
 Two groups attract each other by the weight between them, relative to what their total weights would
 give by chance. In each pass, groups that are each other's strongest attraction merge, and lighter
-groups that are drawn most to either of them join in. It ends when no attraction is strong enough, so
-the number of groups follows from the graph. See Sumengen et al., "Scaling Hierarchical Agglomerative
-Clustering to Billion-sized Datasets" (2021).
+groups that are drawn most to either of them join in. It ends when no attraction is strong enough,
+so the number of groups follows from the graph. See Sumengen et al., "Scaling Hierarchical
+Agglomerative Clustering to Billion-sized Datasets" (2021).
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ MIN_SHARE_OF_NODE = 0.02
 
 
 def communities(links: DataFrame, min_attraction: float) -> DataFrame:
-    """``node`` and ``group``, one of its members, for the ends of links ``a``, ``b``, ``weight``."""
+    """Each ``node`` of the links ``a``, ``b``, ``weight``, and its ``group``."""
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
     links = materialize(both_ways.groupBy("a", "b").agg(*sums("weight")))
     total = links.agg(F.sum("weight")).first()[0] or 1

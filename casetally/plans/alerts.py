@@ -1,8 +1,8 @@
 """The notices of many firings of the daily alerts, for all tenants, in one pass over the logs.
 
 Each firing must see only the rows that had arrived by its time. So every version is given the list
-of firings that saw it as current. Few versions have any, and an order's rows meet in one join, after
-which each firing is judged without another shuffle.
+of firings that saw it as current. Few versions have any, and an order's rows meet in one join,
+after which each firing is judged without another shuffle.
 """
 
 from collections.abc import Sequence

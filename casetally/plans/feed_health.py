@@ -16,7 +16,6 @@ from casetally.operators.versions import (
     live_records,
     version,
     with_superseded_at,
-    with_tenant,
 )
 from casetally.plans.cases import ORDER
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs

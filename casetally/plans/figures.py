@@ -6,8 +6,8 @@ changing. The plan reads each log once::
     orders -> days in scope -> outcome, price -> cases -> per key and day -> per day
 
 Days are tested on the current orders and never on the raw log: the version that corrects or deletes
-an order need not carry the creation time of those that it replaces. ``plans.scope`` says how the logs
-can nevertheless be cut down first when the days are few.
+an order need not carry the creation time of those that it replaces. ``plans.scope`` says how the
+logs can nevertheless be cut down first when the days are few.
 """
 
 from pyspark.sql import Column, DataFrame, Window

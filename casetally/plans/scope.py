@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import SECONDS_PER_DAY
-from casetally.plans.cases import DAY, ORDER, report_date
+from casetally.plans.cases import CHILD, DAY, ORDER, report_date
 from casetally.settings import Rules
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.scratch import measured
@@ -64,7 +64,7 @@ def _concerning(logs: ChangeLogs, orders: DataFrame) -> ChangeLogs:
         return logs
 
     children = among(logs.stacked(_CHILD_LOGS), "order_id", order_keys)
-    child_keys, children_are_few = measured(children.select(F.xxhash64("id", "org_id").alias("_key")))
+    child_keys, children_are_few = measured(children.select(F.xxhash64(*CHILD).alias("_key")))
 
     def versions(log: Table) -> DataFrame:
         if log not in _CHILD_LOGS:

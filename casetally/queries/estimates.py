@@ -24,7 +24,8 @@ def intake_forecast(
 ) -> DataFrame:
     """Each tenant's daily orders for the two weeks after the period, for staffing.
 
-    A period without a last day ends ``held_back`` before today, so that the forecast can be checked.
+    A period without a last day ends ``held_back`` before today, so that the forecast can be
+    checked.
     """
     first, last = run.finished_days
     until = last if run.last else last - held_back

@@ -35,7 +35,8 @@ def open_orders_alert(spark: SparkSession, data_dir: str, run: Run = Run()) -> D
 
 def service_date_coverage(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Morning alert: how many of the next two weeks' appointments are cleared."""
-    return workload.service_date_coverage(run.logs(spark, data_dir), run.morning_alert, run.settings)
+    logs = run.logs(spark, data_dir)
+    return workload.service_date_coverage(logs, run.morning_alert, run.settings)
 
 
 def unworked_orders_alert(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -46,7 +47,7 @@ def unworked_orders_alert(spark: SparkSession, data_dir: str, run: Run = Run())
 def scheduled_alerts(
     spark: SparkSession, data_dir: str, run: Run = Run(), days: int = 7
 ) -> DataFrame:
-    """Fire the alerts of the period's last finished ``days`` into an outbox, by tenants' settings."""
+    """Fire the last days' alerts into an outbox, for each tenant under its own settings."""
     _, last = run.finished_days
     firings = schedule(last - timedelta(days=days - 1), last, run.settings)
     outbox = AlertOutbox(spark, scratch_path(spark, "outbox"))

@@ -72,7 +72,7 @@ class KeyedTable:
         self._written_here: dict[str, OwnFolder] = {}
 
     def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
-        """The current rows. ``narrow`` runs before batches are compared, and may test only the key."""
+        """The current rows. ``narrow`` runs before batches are compared, on the key alone."""
         return self._present(self._latest(self._current_folders(None), narrow))
 
     def lookup(self, keys: DataFrame, batch_id: int, narrow: Narrowing | None = None) -> DataFrame:

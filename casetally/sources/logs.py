@@ -31,8 +31,9 @@ class ChangeLogs:
     """Orders, statuses, demographics and comments, as batches or as streams.
 
     A log is opened when it is first used, so a job touches only the logs that it needs. Its schema
-    is checked then, and an unfit one raises ``SchemaError``. ``is_snapshot`` declares that no record
-    has more than one row, which spares ranking them. Unless ``is_whole``, some records are left out.
+    is checked then, and an unfit one raises ``SchemaError``. ``is_snapshot`` declares that no
+    record has more than one row, which spares ranking them. Unless ``is_whole``, some records are
+    left out.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class ChangeLogs:
         source: SourceTables = SourceTables(),
         batch_bytes: int = BATCH_BYTES,
     ) -> Self:
-        """The logs in a data folder as streams of new files, up to ``batch_bytes`` of each at once."""
+        """The logs in a data folder as streams of new files, ``batch_bytes`` at a time."""
         return cls(lambda log: source.stream(log, spark, folder, maxBytesPerTrigger=batch_bytes))
 
     @classmethod

@@ -43,7 +43,7 @@ class Table:
         return self.conform(self.as_stored(spark, self.path(folder)))
 
     def as_stored(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """The files at a path with the schema that they have, or the declared one if there are none.
+        """The files at a path with their own schema, or the declared one if there are none.
 
         Imposing the declared schema would read a missing column as nulls, and a log without
         ``change_type`` would silently bring every deleted record back.

@@ -102,8 +102,9 @@ def test_a_report_follows_its_settings_run_time_and_tenants(spark, data, tmp_pat
     settings = tmp_path / "settings.toml"
     settings.write_text('denied_statuses = []\n[source]\norder_log = "requests"\n')
     options = ["--settings", str(settings), "--now", "2026-09-01T12:00", "--tenant", "B"]
-    main(["report", "open_orders_alert", "--data", data, "--output", str(tmp_path / "out"), *options])
-    alert = spark.read.parquet(str(tmp_path / "out"))
+    output = str(tmp_path / "out")
+    main(["report", "open_orders_alert", "--data", data, "--output", output, *options])
+    alert = spark.read.parquet(output)
     assert tuples(alert, "org_id", "age_band", "open_orders") == [("B", "31+", 1)]
 
 

@@ -1,7 +1,7 @@
 """Models are judged on held-out facts, and sketches against exact figures."""
 
 from datetime import date, timedelta
-from itertools import product
+from itertools import batched, product
 from math import ceil, floor
 from random import Random
 from string import ascii_lowercase
@@ -180,7 +180,7 @@ def test_planted_denial_reasons_are_found_under_shared_boilerplate(spark, tmp_pa
 def test_sixty_reasons_are_all_found_and_so_is_a_rare_one(spark, tmp_path):
     # The words are made up. Every comment also has one that all reasons share.
     random = Random(7)
-    reasons = [["".join(random.choices(ascii_lowercase, k=9)) for _ in range(10)] for _ in range(60)]
+    reasons = list(batched(("".join(random.choices(ascii_lowercase, k=9)) for _ in range(600)), 10))
     texts = [random.sample(words, 6) for words in reasons for _ in range(40)]
     texts += [["rare", "excuse"]] * 3
     comments = [
@@ -188,7 +188,7 @@ def test_sixty_reasons_are_all_found_and_so_is_a_rare_one(spark, tmp_path):
         for n, words in enumerate(texts)
     ]
     topics = estimates.denial_reason_topics(spark, deliver(tmp_path, comment_log=comments))
-    found = [(set(words.split(", ")), count) for words, count in tuples(topics, "keywords", "comments")]
+    found = [(set(words.split(", ")), n) for words, n in tuples(topics, "keywords", "comments")]
     assert len(found) == 61
     assert ({"rare", "excuse"}, 3) in found
     for planted in reasons:
@@ -270,6 +270,7 @@ def test_modalities_are_learnt_without_any_list_and_other_procedures_stay_unpric
 def test_a_slip_is_matched_in_a_word_of_any_length(spark, tmp_path):
     word = "magneticresonancecholangiopancreatography"
     names = [f"{word} {part}" for part in ("liver", "duct", "bile")] + [word.replace("ch", "k")]
-    logs = ChangeLogs.read(spark, deliver(tmp_path, order_log=[order(n, regimen_name=n) for n in names]))
+    folder = deliver(tmp_path, order_log=[order(name, regimen_name=name) for name in names])
     settings = Settings(rate_card=(RateRule("mrcp", word, 900),))
-    assert tuples(infer_modalities(logs, settings), "evidence", "estimated_value_usd") == [(word, 900)]
+    inferred = infer_modalities(ChangeLogs.read(spark, folder), settings)
+    assert tuples(inferred, "evidence", "estimated_value_usd") == [(word, 900)]

@@ -99,7 +99,8 @@ def test_a_rare_slow_loop_among_many_states_is_exact_in_few_passes(spark, monkey
         steps += [("hub", state, 1), (state, "hub", 10**6), (state, "win", 10**6)]
     passes = Mock(wraps=absorption._eliminate_some)
     monkeypatch.setattr(absorption, "_eliminate_some", passes)
-    chances = absorption_probabilities(frame(spark, MOVES, [("c", *step) for step in steps]), ENDINGS)
+    moves = frame(spark, MOVES, [("c", *step) for step in steps])
+    chances = absorption_probabilities(moves, ENDINGS)
     wins = {"hub": 1 / 3, "x": 1, "y": 1} | {f"s{number}": 2 / 3 for number in range(1500)}
     assert_chances(chances, {("c", state): [won, 1 - won] for state, won in wins.items()})
     assert passes.call_count <= 3

@@ -69,8 +69,8 @@ def test_logs_can_be_read_from_other_formats(spark, logs, tmp_path, file_format)
 
 def test_logs_can_be_read_from_a_catalog(spark, logs):
     logs.statuses.createOrReplaceGlobalTempView("states")
-    read = ChangeLogs.read(spark, "global_temp", SourceTables(status_log="states", format="catalog"))
-    assert_same_rows(read.statuses, logs.statuses)
+    source = SourceTables(status_log="states", format="catalog")
+    assert_same_rows(ChangeLogs.read(spark, "global_temp", source).statuses, logs.statuses)
 
 
 @pytest.mark.parametrize("report", [order_snapshot, stream_hourly_changes])

@@ -121,8 +121,8 @@ def test_an_emptied_day_gets_zeros_where_empty_days_are_published(spark, tmp_pat
     job = DashboardStream(spark, str(tmp_path / "job"), Settings(require_cases=False))
     for rows in (golden.LOGS, {"order_log": [change(order_id="o10", change_type="DELETE")]}):
         job.catch_up(ChangeLogs.stream(spark, deliver(tmp_path / "data", **rows)))
-    days = tuples(job.read(), "org_id", "report_date", "cases_added")
-    assert days == [(org, day, cases * (day != golden.JULY_2)) for org, day, cases, *_ in golden.SUMMARY]
+    wanted = [(org, day, cases * (day != golden.JULY_2)) for org, day, cases, *_ in golden.SUMMARY]
+    assert tuples(job.read(), "org_id", "report_date", "cases_added") == wanted
 
 
 def test_onboarding_backfills_then_follows_the_streams_across_a_crash(spark, messy, tmp_path):

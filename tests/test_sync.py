@@ -153,7 +153,8 @@ def test_every_request_is_accounted_for_and_hinders_no_other(spark, logs_with, t
     )
     account = sync.run_requests(logs_with(), table, requests).toArrow()
     assert tuples(table.read(), *WRITES) == [("A", JULY_1, EARLIER), ("A", JULY_2, NOW)]
-    assert tuples(account, "request_id", "report_date", "outcome", "denial_value_usd", "reason") == [
+    shown = ("request_id", "report_date", "outcome", "denial_value_usd", "reason")
+    assert tuples(account, *shown) == [
         (1, JULY_2, "replaced", 0, None),
         (2, JULY_1, "added", 3300, None),
         (2, JULY_2, "added", 0, None),
