@@ -24,7 +24,7 @@ BLOCK_LINKS = 500_000
 
 
 def component_labels(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
-    """``node`` and ``label``, one node of its component, for both ends of the links ``a``, ``b``."""
+    """``node`` and ``label``, one node of its component, for the ends of links ``a``, ``b``."""
     ship_library(links.sparkSession)
     links = materialize(links.select("a", "b"))
     moves: list[DataFrame] = []

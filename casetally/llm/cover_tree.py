@@ -120,7 +120,7 @@ class DualTreeSearch:
         return nodes[can_matter][np.argsort(at_centres[can_matter])]
 
     def _score(self, group: slice, leaves: np.ndarray) -> None:
-        """Compare a leaf of queries with leaves of data, and merge what reaches their k-th scores."""
+        """Compare a leaf of queries with leaves of data, and merge in the new best."""
         k, data = self._k, self._data
         rows = np.r_[tuple(map(data.rows, leaves))]
         ids = self._data_ids[rows]

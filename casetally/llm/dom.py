@@ -48,6 +48,10 @@ class Element:
     def attribute(self, name: str) -> str:
         return self.attributes.get(name) or ""
 
+    def own_chars(self) -> int:
+        """The length of the text that lies directly in this element."""
+        return sum(len(child.strip()) for child in self.children if type(child) is str)
+
     def elements(self) -> "list[Element]":
         """The children that are not text."""
         return [child for child in self.children if type(child) is Element]
@@ -109,7 +113,7 @@ class _TreeBuilder(HTMLParser):
         self._open[-1].children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """To a browser ``<![...>`` is a comment. The base class raises on those it does not know."""
+        """To a browser ``<![...>`` is a comment. The base class raises on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:

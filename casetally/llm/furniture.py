@@ -1,6 +1,7 @@
 """Removing the parts of a page whose own markup says that they are not its article."""
 
 import re
+from collections.abc import Callable
 
 from casetally.llm.dom import BLOCKS, HEADINGS, Element, tags
 
@@ -38,22 +39,18 @@ def is_article(element: Element) -> bool:
 def remove_furniture(body: Element) -> None:
     """Empty the elements that a reader does not see, then those that surround the article.
 
-    Markup can mislead: a form or a "sidebar-layout" may wrap the whole page. So an element is spared
-    if it holds the main landmark, or the title and most of the text, or on a page without a title
-    nearly all of it. Of an article's own header the title stays.
+    Markup can mislead: a form or a "sidebar-layout" may wrap the whole page. So an element is
+    spared if it holds the main landmark, or the title and most of the text, or on a page without a
+    title nearly all of it. Of an article's own header the title stays.
     """
     for element in body.subtree():
         if element.tag in _UNREAD or (element.attributes and _is_hidden(element)):
             element.children = []
 
     elements = body.subtree()
-    chars, titles, mains = ({element: 0 for element in elements} for _ in range(3))
-    for element in reversed(elements):
-        chars[element] += sum(len(text.strip()) for text in element.children if type(text) is str)
-        titles[element] += element.tag == "h1"
-        mains[element] += is_main(element)
-        for counts in (chars, titles, mains) if element.parent else ():
-            counts[element.parent] += 0 if counts is chars and element.tag == "a" else counts[element]
+    chars = _totals(elements, lambda element: element.own_chars() * (element.tag != "a"))
+    titles = _totals(elements, lambda element: element.tag == "h1")
+    mains = _totals(elements, is_main)
 
     def wraps_article(element: Element, marks: frozenset[str]) -> bool:
         share = chars[element] / max(chars[body], 1)
@@ -74,6 +71,14 @@ def remove_furniture(body: Element) -> None:
         waiting += [(child, in_article) for child in element.elements()]
 
 
+def _totals(elements: list[Element], amount: Callable[[Element], int]) -> dict[Element, int]:
+    """The sum over each element's subtree, given a whole tree in page order."""
+    totals = {element: amount(element) for element in elements}
+    for element in reversed(elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals
+
+
 def _is_hidden(element: Element) -> bool:
     return (
         "hidden" in element.attributes

@@ -35,7 +35,7 @@ def _word_bytes(separators: bytes) -> bytes:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as spans of ``content``, and the text that is each one's owner."""
+    """The words of several texts, as spans of ``content``. ``owners`` numbers their texts."""
 
     # Spaces after the last text, so that eight bytes can be read from the start of any word.
     PADDING: ClassVar[int] = 8

@@ -1,9 +1,9 @@
 """Extracting the article of a web page by composite text density.
 
 An article has many characters per tag and few of them in links. Every element gets a density that
-says so, and the sum of its children's densities. The element with the largest sum holds the article,
-and the lowest density on its path from the body is the threshold for what else belongs to it. See
-Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011).
+says so, and the sum of its children's densities. The element with the largest sum holds the
+article, and the lowest density on its path from the body is the threshold for what else belongs to
+it. See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011).
 """
 
 import math
@@ -20,7 +20,7 @@ from casetally.llm.tasks import as_strings, with_computed
 
 # Elements that can hold an article. A paragraph, a list or a quotation is only ever part of one.
 _CONTAINERS = tags("article body center div form main section td")
-# How much more a density sum counts in an element that has the page's title at its head.
+# How much more a density sum counts in an article, or under the page's title.
 _TITLE_WEIGHT = 4
 
 
@@ -52,11 +52,8 @@ type Densities = dict[Element, Density]
 def densities(body: Element) -> Densities:
     """The measures of every element. Text that lies directly in one counts as a child of it."""
     measured = {element: Density() for element in body.subtree()}
-    own_chars = {}
     for element, density in reversed(measured.items()):
-        texts = (child for child in element.children if type(child) is str)
-        own_chars[element] = sum(len(text.strip()) for text in texts)
-        density.chars += own_chars[element]
+        density.chars += element.own_chars()
         is_link = element.tag == "a" and "href" in element.attributes
         if is_link:
             density.link_chars = density.chars
@@ -70,7 +67,7 @@ def densities(body: Element) -> Densities:
     link_share = max(measured[body].link_chars / max(measured[body].chars, 1), 0.05)
     for element, density in measured.items():
         density.composite = density.weigh(link_share)
-        density.child_sum += Density(own_chars[element]).weigh(link_share)
+        density.child_sum += Density(element.own_chars()).weigh(link_share)
         if element.parent:
             measured[element.parent].child_sum += density.composite
     return measured
@@ -84,7 +81,7 @@ def _densest(body: Element, measured: Densities) -> Element:
         scope = max(found, key=lambda each: measured[each].chars, default=scope)
 
     def weight(element: Element) -> float:
-        is_titled = element is not body and _has_title(element)
+        is_titled = is_article(element) or (element is not body and _has_title(element))
         return measured[element].child_sum * (_TITLE_WEIGHT if is_titled else 1)
 
     # Of equal sums the innermost wins, which comes last in page order.
@@ -155,7 +152,7 @@ def _is_link_list(element: Element, density: Density, threshold: float) -> bool:
 
 
 def main_text(html: str) -> str:
-    """The blocks of the page's article, with white space squeezed, and an empty line between them."""
+    """The blocks of the page's article, with white space squeezed, and empty lines between."""
     body = parse(html)
     remove_furniture(body)
     measured = densities(body)

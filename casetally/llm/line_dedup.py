@@ -109,7 +109,7 @@ def _with_shards(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the remaining lines joined by line feeds."""
+    """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the rest joined by line feeds."""
     text = whole_text()
 
     def outcome(match: Column) -> dict[str, Column]:
@@ -122,7 +122,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             "kept_text": F.when(keep.isNull(), text).otherwise(kept_text),
         }
 
-    return with_lookup(docs, bitmaps, {"doc_id": F.col("doc_id"), "text_hash": text_hash()}, outcome)
+    same_document = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    return with_lookup(docs, bitmaps, same_document, outcome)
 
 
 def _expanded(keep: Column) -> Column:
@@ -149,6 +150,8 @@ def drop_common_lines(
 ) -> DataFrame:
     """``keep_bitmaps`` and ``apply_bitmaps`` in one.
 
-    A null or empty text is one empty line. A document that loses every line stays, as an empty text.
+    A null or empty text is one empty line. A document that loses every line stays, as an empty
+    text.
     """
-    return apply_bitmaps(docs, materialize(keep_bitmaps(docs, min_documents, min_chars, keep_first)))
+    bitmaps = keep_bitmaps(docs, min_documents, min_chars, keep_first)
+    return apply_bitmaps(docs, materialize(bitmaps))

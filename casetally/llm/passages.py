@@ -19,7 +19,7 @@ FEATURES = 256 + _WORD_BUCKETS + _LENGTH_BINS + len(_REPEATED_NGRAMS)
 
 @dataclass(frozen=True)
 class Bags:
-    """The passages of several documents: one row of ``features`` each, and each document's count."""
+    """The passages of several documents: a row of ``features`` each, and how many each has."""
 
     features: np.ndarray
     sizes: np.ndarray
@@ -79,5 +79,5 @@ def _repeats(hashes: np.ndarray, passage: np.ndarray, n: int) -> np.ndarray:
     for offset in range(1, n):
         grams = combine(grams, hashes[offset : offset + count])
     inside = passage[:count] == passage[n - 1 :]
-    keys = np.sort(passage[:count][inside] << 32 | (grams[inside] >> np.uint64(32)).astype(np.int64))
+    keys = np.sort((passage[:count] << 32 | (grams >> np.uint64(32)).astype(np.int64))[inside])
     return keys[1:][keys[1:] == keys[:-1]] >> 32

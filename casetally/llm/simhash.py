@@ -4,7 +4,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -63,8 +63,8 @@ def near_duplicate_groups(
 
     labels = component_labels(near_links(distinct.select("fingerprint"), max_distance, max_bucket))
     labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    first_by_label = materialize(labelled.groupBy("label").agg(F.min("first").alias("first_linked")))
-    linked = labels.join(first_by_label, "label").selectExpr("node AS fingerprint", "first_linked")
+    by_label = materialize(labelled.groupBy("label").agg(F.min("first").alias("first_linked")))
+    linked = labels.join(by_label, "label").selectExpr("node AS fingerprint", "first_linked")
     firsts = distinct.join(linked, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(first_linked, first) AS first"
     )
@@ -76,7 +76,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest ``doc_id``, unchanged.
 
     Of rows equal in id and text, the first by its other columns stays.
@@ -84,11 +86,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("is_first").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"))
     rows, place = unused_name(docs, "rows"), unused_name(docs, "place")
-    identity: dict[str, Column] = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    identity = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
     marked = with_lookup(docs, materialize(firsts), identity, lambda first: {rows: first["rows"]})
     others = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
     among_equals = Window.partitionBy(*identity.values()).orderBy(others.cast("string"))
     repeated = marked.where(F.col(rows) > 1).withColumn(place, F.row_number().over(among_equals))
-    return (
-        marked.where(F.col(rows) == 1).union(repeated.where(F.col(place) == 1).drop(place)).drop(rows)
-    )
+    one_of_each = repeated.where(F.col(place) == 1).drop(place)
+    return marked.where(F.col(rows) == 1).union(one_of_each).drop(rows)

@@ -140,7 +140,8 @@ def load_counter(tokenizer_path: str) -> TokenCounter:
 
 def token_lengths(counter: TokenCounter, texts: list[str], piece_chars: int) -> np.ndarray:
     """The number of tokens in each of some texts."""
-    parts = [(n, *part) for n, text in enumerate(texts) for part in counter.pieces(text, piece_chars)]
+    cut = (counter.pieces(text, piece_chars) for text in texts)
+    parts = [(owner, *part) for owner, own in enumerate(cut) for part in own]
     owners, pieces, surplus = map(list, zip(*parts, strict=True))
     lengths = -np.array(surplus, np.int64)
     sizes = np.array([len(piece.encode()) for piece in pieces])

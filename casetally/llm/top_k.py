@@ -43,9 +43,9 @@ def top_k(
     the smaller id, rows with the query's own id are left out, and there may be fewer than ``k``.
 
     A row takes no part if its id, its vector or a component is null, or if the vector's product
-    with itself overflows 64 bits. Missing components of shorter vectors are 0. A repeated row of the
-    data is found as often as it occurs; a repeated query is answered once, and queries that only
-    share an id are answered separately.
+    with itself overflows 64 bits. Missing components of shorter vectors are 0. A repeated row of
+    the data is found as often as it occurs; a repeated query is answered once, and queries that
+    only share an id are answered separately.
     """
     spark = queries.sparkSession
     ship_library(spark)

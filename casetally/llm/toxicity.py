@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on hashed n-grams, trained by FTRL-proximal.
 
-Every weight has its own learning rate, and an L1 penalty holds it at exactly zero until its evidence
-adds up. So of millions of buckets only a few hundred have to be broadcast. See McMahan et al., "Ad
-Click Prediction: a View from the Trenches" (2013).
+Every weight has its own learning rate, and an L1 penalty holds it at exactly zero until its
+evidence adds up. So of millions of buckets only a few hundred have to be broadcast. See McMahan et
+al., "Ad Click Prediction: a View from the Trenches" (2013).
 """
 
 import math

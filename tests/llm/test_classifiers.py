@@ -38,7 +38,8 @@ def test_words_hash_alike_exactly_if_they_are_equal():
     texts = ["a ab  abcdefgh abcdefghi\nabcdefghj a", "", "é " + "x" * 99 + " ab " + "x" * 100]
     words, spelled = Words.split(pa.array(texts), b" \n"), " ".join(texts).split()
     assert words.counts.tolist() == [6, 0, 4]
-    assert len({*zip(spelled, words.hashes, strict=True)}) == len({*words.hashes}) == len({*spelled})
+    pairs = set(zip(spelled, words.hashes, strict=True))
+    assert len(pairs) == len(set(words.hashes)) == len(set(spelled))
 
 
 def test_every_word_is_in_a_passage_whatever_else_is_in_the_batch():
@@ -91,7 +92,9 @@ def test_ftrl_learns_a_skip_gram_and_leaves_other_weights_at_zero():
     assert not len(Ftrl(l1=1e9).trained(texts, labels, seed=[0]).model().buckets)
 
 
-@pytest.mark.parametrize(("fit", "phrase"), [(fit_quality_model, JUNK), (fit_toxicity_model, INSULT)])
+@pytest.mark.parametrize(
+    ("fit", "phrase"), [(fit_quality_model, JUNK), (fit_toxicity_model, INSULT)]
+)
 def test_sharded_training_and_scoring_of_odd_rows(spark, fit, phrase):
     texts, marked = planted(3, 600, phrase, 40)
     texts += [*ODD_TEXTS, prose(random.Random(0), 300_000), texts[0]]
@@ -135,7 +138,8 @@ def test_reports_are_accurate_on_labels_that_they_cannot_see(
     # The held-out labels are deliberately reversed, which would show if they were learnt from.
     truth = dict(tuples(sample(data_root / "sf0.1", "labels"), "doc_id", label))
     misleading = [value ^ is_held_out(doc_id) for doc_id, value in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), label: misleading}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(truth), label: misleading})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
 
     outcomes = Counter()

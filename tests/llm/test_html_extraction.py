@@ -21,6 +21,7 @@ PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 BODY, START, END = "".join(PARAGRAPHS), "".join(PARAGRAPHS[:2]), "".join(PARAGRAPHS[2:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(_rng, 3)}</a>' for n in range(8)) + "</ul>"
 NOTE = f"<p>{prose(_rng, 30)} <a href=/more>More</a></p>"
+BOX = f"<div>{NOTE}</div>"
 
 
 def remarks(count: int, words: int) -> str:
@@ -32,21 +33,23 @@ LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}
         <p>By somebody</p></header>{BODY}<footer>{NOTE}</footer></article></main><aside>{NOTE}""",
     "named parts": f"""<div id=topNav>{LINKS}</div><div class=cookie-notice>{NOTE}</div>
-        <div class="post has-sidebar">{TITLE}{BODY}</div><div id=comments>{remarks(30, 200)}</div>""",
+        <div class="post has-sidebar">{TITLE}{BODY}</div>
+        <div id=comments>{remarks(30, 200)}</div>""",
     "unnamed parts": f"""<div>{LINKS}</div><div>{NOTE}</div><div><div>{TITLE}{BODY}</div>
         <div>{remarks(5, 25)}</div></div><div>{NOTE}{LINKS}</div>""",
-    "title apart": f"<div>{LINKS}</div><div>{TITLE}<div class=x>{BODY}</div></div><div>{NOTE}</div>",
+    "title apart": f"<div>{LINKS}</div><div>{TITLE}<div class=x>{BODY}</div></div>{BOX}",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>{NOTE}<tr><td>{NOTE}</table>",
     "sections": f"{LINKS}<div>{TITLE}<section>{START}</section><section>{END}</section></div>",
-    "lead and section": f"{LINKS}<div>{TITLE}{START}<section>{END}</section></div><div>{NOTE}</div>",
+    "lead and section": f"{LINKS}<div>{TITLE}{START}<section>{END}</section></div>{BOX}",
     "split by an advert": f"""{LINKS}{TITLE}<div class=x>{START}</div><div class=y>{NOTE}</div>
         <div class=x>{END}</div>""",
-    "furniture inside": f"""<article>{TITLE}{START}<div class="ad-slot">{NOTE}</div><div>{LINKS}</div>
-        <form><p>Sign up</p></form><script>"</p>"</script><p hidden>x</p>{END}</article>""",
+    "furniture inside": f"""<article>{TITLE}{START}<div class="ad-slot">{NOTE}</div>
+        <div>{LINKS}</div><form><p>Sign up</p></form>
+        <script>"</p>"</script><p hidden>x</p>{END}</article>""",
     "misleading wrappers": f"<form><div class=sidebar-layout><div>{TITLE}{BODY}</div>{LINKS}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(BLOCKS)}</div><div>{NOTE}</div>",
-    "divs for paragraphs": f"{LINKS}<div>{TITLE}{BODY.replace('p>', 'div>')}</div><div>{NOTE}</div>",
-    "unclosed tags": f"<nav>{LINKS}</nav><div>{TITLE}{BODY.replace('</p>', '<b><br>')}</div>{LINKS}",
+    "divs for paragraphs": f"{LINKS}<div>{TITLE}{BODY.replace('p>', 'div>')}</div>{BOX}",
+    "unclosed": f"<nav>{LINKS}</nav><div>{TITLE}{BODY.replace('</p>', '<b><br>')}</div>{LINKS}",
     "bare": f"<title>Not this</title>{TITLE}{BODY}",
 }
 
@@ -58,7 +61,8 @@ def test_the_article_and_nothing_else(layout):
 
 def test_blocks_references_and_white_space():
     page = """<article><h2> Fish &amp;\n chips&#33; </h2><!-- no --><p>un<b>bro</b>ken<br>line&nbsp;
-        <a href=/>&lt;link&gt;</a><p><p><a href=/>A source</a><ul><li>one<li>two</ul>tail</article>"""
+        <a href=/>&lt;link&gt;</a><p><p><a href=/>A source</a>
+        <ul><li>one<li>two</ul>tail</article>"""
     blocks = ["Fish & chips!", "unbroken line <link>", "A source", "one", "two", "tail"]
     assert main_text(page).split("\n\n") == blocks
 

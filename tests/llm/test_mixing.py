@@ -28,7 +28,7 @@ def reshared_targets(rows: list[tuple]) -> dict[str | None, float]:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (sizes.total() - sum(full.values())) / sum(rest.values())
-        above = {source: 3 * sizes[source] for source in rest if rest[source] * level > 3 * sizes[source]}
+        above = {name: 3 * sizes[name] for name in rest if rest[name] * level > 3 * sizes[name]}
         if not above:
             return full | {source: weight * level for source, weight in rest.items()}
         full |= above

@@ -16,8 +16,8 @@ def folder(data_root):
     return data_root / "sf0.01"
 
 
-def stage_by_stage(spark, docs, folder) -> list[pa.Table]:
-    results = []
+def stage_by_stage(spark, given: pa.Table, folder) -> list[pa.Table]:
+    docs, results = spark.createDataFrame(given), []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(folder)))
         results.append(docs.toArrow())
@@ -26,13 +26,15 @@ def stage_by_stage(spark, docs, folder) -> list[pa.Table]:
 
 def test_every_stage_takes_effect(spark, folder):
     given = sample(folder, "documents")
-    good, cleaned, distinct, mixed, tokens = stage_by_stage(spark, spark.createDataFrame(given), folder)
+    good, cleaned, distinct, mixed, tokens = stage_by_stage(spark, given, folder)
     for result in (good, cleaned, distinct, mixed):
-        assert (result.column_names, result.schema.types) == (given.column_names, given.schema.types)
+        assert result.column_names == given.column_names
+        assert result.schema.types == given.schema.types
         assert all(len(text) == size for text, size in tuples(result, "text", "n_chars"))
 
     labels = sample(folder, "labels")
-    before, after = (Counter(tuples(each, "quality")) for each in (labels, good.join(labels, "doc_id")))
+    before = Counter(tuples(labels, "quality"))
+    after = Counter(tuples(good.join(labels, "doc_id"), "quality"))
     assert after[1,] >= 0.99 * before[1,]
     assert after[0,] <= 0.05 * before[0,]
 
@@ -41,7 +43,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert len(set(tuples(distinct, "text"))) == len(distinct) < len(set(tuples(cleaned, "text")))
 
     assert set(Counter(tuples(mixed, "doc_id")).values()) == {1, 2, 3}
-    words = [sum(len(text.split()) for (text,) in tuples(each, "text")) for each in (distinct, mixed)]
+    words = [len(" ".join(each["text"].to_pylist()).split()) for each in (distinct, mixed)]
     assert words[1] == pytest.approx(words[0], abs=10)
 
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
@@ -56,7 +58,8 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     rows = [{"doc_id": n, "text": text} for n, text in enumerate(texts)] * 2 + [{}]
     given = pa.Table.from_pylist(rows, sample(folder, "documents").schema)
     docs = with_clashing_columns(spark.createDataFrame(given), "score", "kept_text", "size", "rows")
-    counts = {"line_dedup": len(rows), "simhash_near_dedup": len(texts) - 2, "bpe_encoding": len(rows)}
+    counts = dict.fromkeys(["line_dedup", "bpe_encoding"], len(rows))
+    counts["simhash_near_dedup"] = len(texts) - 2
     result = stage(spark, docs, str(folder)).toArrow()
     assert len(result) == counts.get(name, len(result))
     assert "score" not in result.column_names

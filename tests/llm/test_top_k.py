@@ -37,8 +37,8 @@ def brute_force(query_ids, vectors: np.ndarray, k: int) -> list[tuple]:
 
 
 def table(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.list_(pa.int64()))}
-    return spark.createDataFrame(pa.table(columns))
+    columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.int64()))]
+    return spark.createDataFrame(pa.table(columns, ["vec_id", "vector"]))
 
 
 def test_children_cover_their_parent_and_keep_apart():
@@ -48,7 +48,8 @@ def test_children_cover_their_parent_and_keep_apart():
         reach = np.linalg.norm(tree.points[tree.rows(node)] - tree.centre[node], axis=1).max()
         assert reach <= tree.radius[node]
         assert all(tree.radius[children] <= reach / BASE + 0.01)
-        assert all(math.dist(*pair) > reach / BASE for pair in combinations(tree.centre[children], 2))
+        siblings = combinations(tree.centre[children], 2)
+        assert all(math.dist(*pair) > reach / BASE for pair in siblings)
 
 
 @pytest.mark.parametrize("shape", SHAPES)
