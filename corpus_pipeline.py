@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Only ``DOCUMENT_COLUMNS`` are carried along."""
+    """Apply all stages to the folder's ``documents``. Only ``DOCUMENT_COLUMNS`` are kept."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
