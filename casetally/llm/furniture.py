@@ -24,6 +24,10 @@ _NAMES = tags(
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name a part.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# An unmarked post shows itself by opening with a short byline, where a section has a heading.
+_POSTS = tags("article div li")
+_BYLINES = tags("a b cite div em footer h5 h6 header i small span strong time")
+_BYLINE_CHARS = 60
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,6 +66,10 @@ def remove_furniture(body: Element) -> None:
     while waiting:
         element, in_article = waiting.pop()
         marks = _marks(element)
+        # An article can have a byline too, so it takes several posts to lose most of a page.
+        min_posts = 3 if chars[element] > chars[body] / 2 else 1
+        if not titles[element] and _posts_in(element, chars) >= min_posts:
+            marks |= {"comments"}
         if marks == {"header"} and titles[element] and in_article:
             title = next(each for each in element.subtree() if each.tag == "h1")
             element.children, title.parent = [title], element
@@ -79,6 +87,22 @@ def _totals(elements: list[Element], amount: Callable[[Element], int]) -> dict[E
     return totals
 
 
+def _posts_in(element: Element, chars: dict[Element, int]) -> int:
+    """The number of readers' posts, if the element holds only headings and posts of one make."""
+    children = [child for child in element.elements() if chars[child] and child.tag != "form"]
+    posts = [child for child in children if child.tag not in HEADINGS]
+
+    def is_post(post: Element) -> bool:
+        parts = [part for part in post.elements() if part.children]
+        if post.tag not in _POSTS or len(parts) < 2:
+            return False
+        has_byline = parts[0].tag in _BYLINES and chars[parts[0]] <= _BYLINE_CHARS
+        return has_byline and any(part.tag in BLOCKS for part in parts[1:])
+
+    makes = {(post.tag, *post.attribute("class").split()[:1]) for post in posts}
+    return len(posts) if len(children) > 1 and len(makes) == 1 and all(map(is_post, posts)) else 0
+
+
 def _is_hidden(element: Element) -> bool:
     return (
         "hidden" in element.attributes

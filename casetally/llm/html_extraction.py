@@ -116,7 +116,8 @@ def _article_parts(body: Element, measured: Densities) -> tuple[list[Element], f
         alike = (sibling.tag, sibling.attribute("class")) == (part.tag, part.attribute("class"))
         named = part.tag == "section" or part.attribute("class")
         weighty = measured[sibling].child_sum >= measured[part].child_sum / 2
-        return alike and (named or weighty) and measured[sibling].composite >= threshold
+        continues = named or (weighty and not _has_title(part))
+        return alike and continues and measured[sibling].composite >= threshold
 
     return list(filter(belongs, part.parent.elements())), threshold
 

@@ -37,6 +37,7 @@ LAYOUTS = {
         <div id=comments>{remarks(30, 200)}</div>""",
     "unnamed parts": f"""<div>{LINKS}</div><div>{NOTE}</div><div><div>{TITLE}{BODY}</div>
         <div>{remarks(5, 25)}</div></div><div>{NOTE}{LINKS}</div>""",
+    "long unnamed thread": f"{LINKS}<div>{TITLE}{BODY}</div><div>{remarks(40, 150)}</div>{BOX}",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}<div class=x>{BODY}</div></div>{BOX}",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>{NOTE}<tr><td>{NOTE}</table>",
     "sections": f"{LINKS}<div>{TITLE}<section>{START}</section><section>{END}</section></div>",
@@ -59,6 +60,11 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def test_an_article_with_a_byline_is_no_thread():
+    page = f"{LINKS}<div><h2>Title</h2><div><b>By me</b>{BODY}</div></div>{BOX}"
+    assert main_text(page).endswith("\n\n".join(BLOCKS[1:]))
+
+
 def test_blocks_references_and_white_space():
     page = """<article><h2> Fish &amp;\n chips&#33; </h2><!-- no --><p>un<b>bro</b>ken<br>line&nbsp;
         <a href=/>&lt;link&gt;</a><p><p><a href=/>A source</a>
