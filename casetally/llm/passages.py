@@ -14,7 +14,7 @@ PASSAGE_WORDS = 64
 _WORD_BUCKETS = 128
 _LENGTH_BINS = 16
 _REPEATED_NGRAMS = (1, 2, 3)
-FEATURES = 256 + _WORD_BUCKETS + _LENGTH_BINS + len(_REPEATED_NGRAMS)
+FEATURES = 256 + _WORD_BUCKETS + _LENGTH_BINS + len(_REPEATED_NGRAMS) + 1
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ def passage_bags(texts: pa.Array) -> Bags:
     """Cut each text evenly into passages of at most ``PASSAGE_WORDS`` words, and at least one.
 
     A passage is described by its shares of each byte, of hashed words and of word lengths, and by
-    the shares of its words, pairs and triples that repeat. Square roots even out their variance.
+    the shares of its words, pairs and triples that repeat. One more number says how short it is, and
+    so how little those mean. Square roots even out their variance.
     """
     words = Words.split(texts, BLANKS.encode())
     counts, owners = words.counts, words.owners
@@ -68,6 +69,7 @@ def passage_bags(texts: pa.Array) -> Bags:
         shares(passage, buckets, _WORD_BUCKETS, word_counts),
         shares(passage, np.minimum(words.lengths, _LENGTH_BINS) - 1, _LENGTH_BINS, word_counts),
         *(shares(_repeats(words.hashes, passage, n), 0, 1, word_counts) for n in _REPEATED_NGRAMS),
+        1 - shares(passage, 0, 1, np.full(total, PASSAGE_WORDS)),
     ]
     return Bags(np.sqrt(np.hstack(columns)), sizes)
 

@@ -39,8 +39,8 @@ TOXIC_WEIGHT = 3
 _BUCKETS = 1 << BUCKET_BITS
 _BIAS = _BUCKETS
 _SEPARATORS = (BLANKS + string.punctuation).encode()
-# A feature has its full value at two occurrences, and one more for every so many words.
-_WORDS_PER_OCCURRENCE = 64
+# In a text of so many words a feature has its full value at two occurrences.
+_SHORT_TEXT_WORDS = 16
 
 type Vector = tuple[np.ndarray, np.ndarray]
 
@@ -69,8 +69,9 @@ def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
     """The features of the lower-cased texts, or only those in a mask of ``wanted`` buckets.
 
-    A value is a count relative to the text's length, so length alone is no evidence. It stops at 1,
-    so that neither is one word said over and over.
+    A value is a count relative to the square root of the text's length: length alone is no
+    evidence, yet a long text does not drown a toxic passage. It stops at 1, so that one word said
+    over and over cannot decide.
     """
     words = Words.split(pa.array([text.lower() for text in as_strings(texts)]), _SEPARATORS)
     entries = []
@@ -80,7 +81,7 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
         entries.append(owners[kept] << BUCKET_BITS | buckets[kept])
     distinct, counts = np.unique(np.concatenate(entries), return_counts=True)
     owners = distinct >> BUCKET_BITS
-    values = np.minimum(counts / (2 + words.counts[owners] / _WORDS_PER_OCCURRENCE), 1)
+    values = np.minimum(counts / (1 + np.sqrt(words.counts / _SHORT_TEXT_WORDS))[owners], 1)
     return Features(owners, (distinct % _BUCKETS).astype(np.int32), values.astype(np.float32))
 
 
