@@ -1,6 +1,7 @@
 """Running Python on the executors, over Arrow batches of a bounded number of bytes."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -34,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(name, source)
     folder = OwnFolder(shared_root(spark), _LIBRARY)
     folder.remove_at_exit()
-    system, path = (folder.location / f"{_LIBRARY}-for-tasks.zip").resolve()
+    system, path = (folder.location / f"{_LIBRARY}-{uuid.uuid4().hex}.zip").resolve()
     stream = system.create(path)
     try:
         stream.write(content.getvalue())
