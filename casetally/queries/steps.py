@@ -30,7 +30,7 @@ def change_log_scan(spark: SparkSession, data_dir: str, run: Run = Run()) -> Dat
 
 def tenant_filter(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """How many rows of each log belong to each of the tenants, by default to each there is."""
-    rows = run.logs(spark, data_dir).for_tenants(tenants).stacked()
+    rows = run.logs(spark, data_dir).for_tenants().stacked()
     return rows.groupBy("log_name", "org_id").agg(F.count("*").alias("log_rows"))
 
 
