@@ -23,10 +23,15 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text())
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
+def matches_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_of(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character takes half as long as matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+
+
 def lines_of(text: Column) -> Column:
     """The parts between line feeds. An empty text is one empty line."""
     return F.split(text, "\n", -1)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.columns import WORD, whole_text, with_lookup, words_of
+from casetally.llm.columns import WORD, matches_of, whole_text, with_lookup
 from casetally.llm.prefix_sums import with_prefix_sum
 from casetally.sources.scratch import lookup_table, materialize
 
@@ -119,6 +119,6 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     times = F.expr("(taken + size - 1) DIV size")
     taken = plan.where("taken > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
     part = F.expr("(taken - epoch * size) / size")
-    words = words_of(F.col("text"), r"\G\s*+\S+")
+    words = matches_of(F.col("text"), r"\G\s*+\S+")
     start = F.array_join(F.slice(words, 1, F.round(F.size(words) * part).cast("int")), "")
     return taken.withColumn("text", F.when(part < 1, start).otherwise(F.col("text")))

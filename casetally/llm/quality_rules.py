@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.columns import WORD, let, lines_of, unused_name, whole_text, words_of
+from casetally.llm.columns import WORD, let, lines_of, matches_of, unused_name, whole_text, words_of
 
 BUCKETS = 1 << 15
 # Runs of punctuation are tokens of their own, so that each collects its evidence in one bucket.
@@ -25,19 +25,22 @@ SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token of the text, and of every pair of neighbours. Case counts."""
+def _buckets_at(tokens: Column, place: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of the pair that it ends; the first pairs with the start."""
+    token, before = tokens[place], F.coalesce(F.get(tokens, place - 1), F.lit(""))
+    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [before, token])]
 
-    def unigrams_and_bigrams(hashes: Column) -> Column:
-        later = F.slice(hashes, 2, F.size(hashes))
-        bigrams = F.transform(later, lambda second, n: bucket(F.xxhash64(hashes[n], second)))
-        return F.concat(F.transform(hashes, bucket), bigrams)
 
-    def bucket(hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(buckets)).cast("int")
+def with_ngram_buckets(texts: DataFrame, buckets: int, *carried: Column) -> DataFrame:
+    """One row with the ``bucket`` of every unigram and bigram, and the carried columns.
 
-    hashes = F.transform(words_of(text, TOKEN), lambda token: F.xxhash64(token))
-    return let(hashes, unigrams_and_bigrams)
+    Rows, unlike the elements of an array, are handled by generated code. Case counts.
+    """
+    tokens = matches_of(whole_text(), TOKEN)
+    split = texts.select(F.struct(*carried).alias("carried"), tokens.alias("tokens"))
+    placed = split.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    ngrams = F.array(*_buckets_at(F.col("tokens"), F.col("place"), buckets))
+    return placed.where("place >= 0").select("carried.*", F.explode(ngrams).alias("bucket"))
 
 
 @dataclass(frozen=True)
@@ -48,20 +51,24 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, smoothing: float = 2.0
+        cls,
+        texts: DataFrame,
+        is_trusted: Column,
+        is_raw: Column | bool = True,
+        buckets: int = BUCKETS,
+        smoothing: float = 2.0,
     ) -> Self:
-        """Count every n-gram of both tables. Only the ``buckets`` totals are collected.
+        """Count every n-gram in one pass. Only the ``buckets`` totals are collected.
 
-        Raw counts are scaled to the size of the trusted text before ``smoothing`` is added to both,
-        so a bucket with little evidence has a ratio near 1. Without trusted or raw text, all do.
+        A text may be trusted, part of the raw corpus, or both. Raw counts are scaled to the size of
+        the trusted text before ``smoothing`` is added to both, so a bucket with little evidence has
+        a ratio near 1. Without trusted or raw text, all do.
         """
-        texts = raw.select("text", F.lit(False).alias("trusted")).union(
-            trusted.select("text", F.lit(True))
-        )
+        roles = is_trusted.alias("trusted"), F.lit(is_raw).alias("raw")
         counts = (
-            texts.select("trusted", F.explode(ngram_buckets(whole_text(), buckets)).alias("bucket"))
+            with_ngram_buckets(texts, buckets, *roles)
             .groupBy("bucket")
-            .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("raw"))
+            .agg(F.count_if("trusted").alias("trusted"), F.count_if("raw").alias("raw"))
             .collect()
         )
         in_trusted, in_raw = sum(row.trusted for row in counts), sum(row.raw for row in counts)
@@ -74,13 +81,18 @@ class LikelihoodRatio:
     def score(self, text: Column) -> Column:
         """The mean log-ratio of the text's n-grams, or 0 if it has none."""
         # The optimizer folds this into one constant array, where a list would be a node per bucket.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        constant = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda sum_, bucket: sum_ + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def mean(tokens: Column, table: Column) -> Column:
+            def add(total: Column, place: Column) -> Column:
+                unigram, bigram = _buckets_at(tokens, place, len(self.log_ratios))
+                return total + table[unigram] + table[bigram]
 
-        return let(ngram_buckets(text, len(self.log_ratios)), mean)
+            total = F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), F.lit(0.0), add)
+            return F.when(F.size(tokens) > 0, total / F.size(tokens) / 2).otherwise(0.0)
+
+        all_tokens = matches_of(text, TOKEN)
+        return let(constant, lambda table: let(all_tokens, lambda tokens: mean(tokens, table)))
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -119,9 +131,11 @@ def _repeats(values: Column) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Most texts repeat no window, which a hash set shows without the sorting below."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
+    """Windows are compared by 64-bit hashes. Most texts repeat none, and are spared the sorting."""
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    windows = F.transform(
+        starts, lambda start: F.xxhash64(*(words[start + n] for n in range(WINDOW_WORDS)))
+    )
     covered = let(
         windows,
         lambda each: F.when(_repeats(each) > 0, let(_repeated_places(each), _covered)).otherwise(0),
@@ -169,6 +183,7 @@ def apply_quality_rules(
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     return (
         with_text_statistics(docs)
-        .withColumns({"base_failed": too_short | repetitive, "log_ratio": model.score(whole_text())})
+        .withColumn("base_failed", too_short | repetitive)
+        .withColumn("log_ratio", model.score(whole_text()))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )

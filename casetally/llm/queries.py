@@ -131,8 +131,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the base rules and read like those that are labelled as good."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(lookup_table(good), "doc_id", "left_semi")
-    return apply_quality_rules(docs, LikelihoodRatio.fit(docs, trusted)).select(
+    trusted = lookup_table(good.withColumn("is_trusted", F.lit(True)))
+    texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+    return apply_quality_rules(docs, LikelihoodRatio.fit(texts, F.col("is_trusted"))).select(
         "doc_id",
         "n_words",
         "word_chars",

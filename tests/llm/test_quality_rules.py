@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.llm import queries
-from casetally.llm.quality_rules import LikelihoodRatio, apply_quality_rules, ngram_buckets
+from casetally.llm.quality_rules import LikelihoodRatio, apply_quality_rules, with_ngram_buckets
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, sample, with_clashing_columns
 from tests.support import tuples
 
@@ -46,23 +46,24 @@ def test_statistics_equal_brute_force(spark):
 def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     rng = random.Random(1)
     docs = documents(spark, ["", "one, two", *(prose(rng, 30) for _ in range(20))])
-    grams = column(docs.withColumn("grams", ngram_buckets(F.col("text"), 64)), "grams")
-    assert [len(each) for each in grams[:3]] == [0, 3 + 2, 30 + 29]
+    found = tuples(with_ngram_buckets(docs, 64, F.col("doc_id")))
+    grams = [[bucket for doc_id, bucket in found if doc_id == n] for n in range(22)]
+    assert [len(each) for each in grams[:3]] == [0, 2 * 3, 2 * 30]
     raw, trusted = (Counter(gram for each in part for gram in each) for part in (grams, grams[:8]))
 
     def log_ratio(bucket: int) -> float:
         return math.log((trusted[bucket] + 2) / (raw[bucket] * trusted.total() / raw.total() + 2))
 
-    model = LikelihoodRatio.fit(docs, docs.where("doc_id < 8"), buckets=64)
+    model = LikelihoodRatio.fit(docs, F.col("doc_id") < 8, buckets=64)
     wanted = [sum(map(log_ratio, each)) / max(len(each), 1) for each in grams]
     assert column(apply_quality_rules(docs, model), "log_ratio") == pytest.approx(wanted)
 
 
 def test_without_trusted_text_only_the_base_rules_decide(spark):
     docs, nothing = documents(spark, [None, prose(random.Random(0), 50)]), documents(spark, [])
-    judged = apply_quality_rules(docs, LikelihoodRatio.fit(docs, nothing))
+    judged = apply_quality_rules(docs, LikelihoodRatio.fit(docs, F.lit(False)))
     assert column(judged, "kept") == [False, True]
-    assert apply_quality_rules(nothing, LikelihoodRatio.fit(nothing, nothing)).isEmpty()
+    assert apply_quality_rules(nothing, LikelihoodRatio.fit(nothing, F.lit(True))).isEmpty()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
