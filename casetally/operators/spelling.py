@@ -10,7 +10,7 @@ Many texts can still share a signature, such as one name with thousands of seria
 are not paired up; the same search is repeated among them on the quarter that was cut out.
 """
 
-from itertools import combinations, pairwise, product
+from itertools import batched, combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +27,27 @@ type Mask = tuple[int, int, int, int]
 
 def _masks(edits: int) -> list[Mask]:
     """Which two chunks are cut out, and by how much the first and both together have grown."""
+    # One edit damages one chunk, so it is enough to cut out each chunk once.
+    pairs = combinations(range(CHUNKS), 2) if edits > 1 else batched(range(CHUNKS), 2)
     masks = set()
-    for first, second in combinations(range(CHUNKS), 2):
+    for first, second in pairs:
         if second == first + 1:
             # Neighbours form one gap, which also covers two edits within a single chunk.
             masks |= {(first, second, 0, growth) for growth in range(-edits, edits + 1)}
         else:
-            steps = (-1, 0, 1) if edits else (0,)
-            masks |= {(first, second, one, one + other) for one, other in product(steps, steps)}
+            steps = product((-1, 0, 1), repeat=2)
+            masks |= {(first, second, one, one + other) for one, other in steps}
     return sorted(masks)
 
 
-def _signatures(texts: DataFrame, edits: int) -> DataFrame:
-    """Each ``_id`` once per signature that a text within ``edits`` of its own could have.
+def _signatures(texts: DataFrame, masks: list[Mask]) -> DataFrame:
+    """Each ``_id`` once per mask, with the signature of what the mask leaves of its text.
 
     Takes and returns ``_id``, ``signature`` and ``text``. A new signature extends the given one,
     and the new text is what was cut out.
     """
-    table = ", ".join(f"struct{mask}" for mask in _masks(edits))
-    masks = F.inline(F.expr(f"array({table})")).alias("first", "second", "shift", "growth")
+    table = ", ".join(f"struct{mask}" for mask in masks)
+    each_mask = F.inline(F.expr(f"array({table})")).alias("first", "second", "shift", "growth")
     first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
     known_length = F.col("length") - growth
 
@@ -59,7 +61,7 @@ def _signatures(texts: DataFrame, edits: int) -> DataFrame:
     ]
     return (
         texts.select("*", F.char_length("text").alias("length"))
-        .select("*", masks)
+        .select("*", each_mask)
         .where(known_length >= 0)
         .select(
             "_id",
@@ -69,9 +71,10 @@ def _signatures(texts: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _candidates(sought: DataFrame, known: DataFrame) -> DataFrame:
+def _candidates(sought: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """The ``_id`` and ``_known_id`` of texts that share a signature that is not crowded."""
-    probes, index = _signatures(sought, MAX_EDITS), _signatures(known, 0)
+    probes = _signatures(sought, _masks(edits))
+    index = _signatures(known, [mask for mask in _masks(edits) if not any(mask[2:])])
     # Texts that differ in no more than two characters are all true neighbours, however many.
     divisible = index.where(F.char_length("text") > MAX_EDITS)
     crowded = divisible.groupBy("signature").count().where(F.col("count") > MAX_PARTNERS)
@@ -89,7 +92,7 @@ def _candidates(sought: DataFrame, known: DataFrame) -> DataFrame:
     inner_sought = within(probes, crowded)
     inner_known = within(index, inner_sought.select("signature").distinct())
     uncrowded = index.join(crowded, "signature", "left_anti")
-    return pairs(uncrowded).union(_candidates(inner_sought, inner_known))
+    return pairs(uncrowded).union(_candidates(inner_sought, inner_known, edits))
 
 
 def nearest_within_two_edits(
@@ -100,15 +103,23 @@ def nearest_within_two_edits(
     Each gets the closest row of ``known`` as the struct ``nearest``, and its ``distance``. Ties go
     to the greatest value of the column ``prefer``. On both sides ``text`` is distinct. Only
     digests travel with the signatures; the texts are fetched once per candidate pair.
+
+    Most slips are one edit, which takes 12 signatures to find. Only the rest need the 224 for two.
     """
+    close = materialize(_nearest(sought, known, text, prefer, edits=1))
+    rest = sought.join(close.select(text), text, "left_anti")
+    return close.unionByName(_nearest(rest, known, text, prefer, MAX_EDITS))
+
+
+def _nearest(sought: DataFrame, known: DataFrame, text: str, prefer: str, edits: int) -> DataFrame:
     digest = F.unhex(F.md5(F.col(text)))
     start = [digest.alias("_id"), F.lit(0).alias("signature"), F.col(text).alias("text")]
-    candidates = _candidates(sought.select(start), known.select(start)).distinct()
+    candidates = _candidates(sought.select(start), known.select(start), edits).distinct()
     neighbours = known.select(digest.alias("_known_id"), F.struct(*known.columns).alias("nearest"))
     verified = (
         candidates.join(neighbours, "_known_id")
         .join(sought.withColumn("_id", digest), "_id")
-        .withColumn("distance", F.levenshtein(text, f"nearest.{text}", MAX_EDITS))
+        .withColumn("distance", F.levenshtein(text, f"nearest.{text}", edits))
         .where("distance >= 0")
     )
     closest_first = ["distance", f"nearest.{prefer} DESC", f"nearest.{text}"]
