@@ -22,7 +22,8 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = docs.select("source").distinct()
     ranked = with_prefix_sum(sources, [], F.asc_nulls_last("source"), F.lit(1), "place")
     weights = F.lit([float(weight) for weight in cycle])
-    return ranked.select("source", weights[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
+    turn = (F.col("place") % len(cycle)).cast("int")
+    return ranked.select("source", weights[turn].alias("weight"))
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -86,7 +87,7 @@ def plan_mix(
 
 
 def _cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: its whole ``epochs``, the ``cut_key`` of the last, and the ``part`` taken there."""
+    """Per source: its whole ``epochs``, the ``cut_key`` of the last, and that ``part``."""
     by_source = {"source": F.col("source")}
     budgets = targets.withColumn("budget", F.round("target").cast("long")).selectExpr(
         "source",
