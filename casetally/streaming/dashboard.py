@@ -99,11 +99,11 @@ class DashboardStream(StreamJob):
     def _rebuild_cases(self, batch_id: int) -> None:
         """Compute the touched orders' cases from all their records, and write what differs."""
         by_order = F.col("filed_under") == F.col("order_id")
-        written = self.records.written(batch_id).where(by_order)
+        written = self.records.written(batch_id)
         earlier = self.records.lookup(written.select(_FILING).distinct(), batch_id).where(by_order)
         with cached(earlier) if batch_id else nullcontext():
             unchanged = earlier.join(written, list(STACKED_RECORD), "left_anti")
-            records = unchanged.unionByName(written.where(~F.col(REMOVED)).select(earlier.columns))
+            records = unchanged.unionByName(written.where(by_order).select(earlier.columns))
             logs = ChangeLogs.unstack(records, is_snapshot=True)
             live = dated_orders(logs, self.settings).withColumn("reported", F.lit(True))
             former = dated_orders(ChangeLogs.unstack(earlier, is_snapshot=True), self.settings)
