@@ -102,7 +102,7 @@ def _readings(sought: DataFrame, naming: DataFrame) -> DataFrame:
     """Each sought ``word`` that is a naming word or a slip of one, which it is ``read_as``."""
     length, word = F.length("read_as"), F.col("read_as")
     slips = F.concat(_edited(word, "$2"), _edited(word, "$2$1"))
-    spellings = F.array_append(F.when(length < ONE_EDIT_LENGTH, slips).otherwise(F.array()), word)
+    spellings = F.array_append(F.when(length < TWO_EDITS_LENGTH, slips).otherwise(F.array()), word)
     short = naming.withColumnRenamed("word", "read_as").withColumn("word", F.explode(spellings))
     # Two edits must leave the start alone, or "myography" would pass for "tomography".
     same_start = F.left("word", F.lit(2)) == F.left(word, F.lit(2))
