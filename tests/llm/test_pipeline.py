@@ -26,6 +26,9 @@ def stage_by_stage(spark, given: pa.Table, folder) -> list[pa.Table]:
 
 def test_every_stage_takes_effect(spark, folder):
     given = sample(folder, "documents")
+    first = given.slice(0, 1).to_pylist()[0]
+    near_copy = first | {"doc_id": len(given), "text": first["text"].replace(" ", "\t", 1)}
+    given = pa.concat_tables([given, pa.Table.from_pylist([near_copy], given.schema)])
     good, cleaned, distinct, mixed, tokens = stage_by_stage(spark, given, folder)
     for result in (good, cleaned, distinct, mixed):
         assert result.column_names == given.column_names
