@@ -12,7 +12,7 @@ from functools import lru_cache
 import ahocorasick
 
 _NONE = -1
-_COMPATIBILITY_TABLE_ENTRIES = 1 << 18
+_COMPATIBILITY_TABLE_ENTRIES = 1 << 17
 
 
 class BacktrackingEncoder:

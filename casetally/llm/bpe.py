@@ -4,6 +4,7 @@ A word's tokens come from the backtracking encoder, and decoding gathers byte ra
 offsets. Nothing is shuffled, and the only broadcast is the tokenizer file.
 """
 
+import gc
 import json
 import re
 from array import array
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from casetally.llm.backtracking import BacktrackingEncoder
 from casetally.llm.columns import whole_text
 from casetally.llm.pretokens import WordSplitter
-from casetally.llm.tasks import as_strings, with_computed
+from casetally.llm.tasks import as_strings, balanced_batches, with_computed
 
 # Each distinct chunk of a batch is encoded once, so larger batches are cheaper.
 BATCH_BYTES = 4 << 20
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 64 << 20
 
 _MEMO_ENTRY_OVERHEAD = 130
 # The byte-level alphabet: printable bytes stand for themselves, the rest count on from U+0100.
@@ -37,15 +38,18 @@ _LAST_IN_WORD = 0x400
 
 
 class _Memo(dict[str, bytes]):
-    """Remembers what a function returned, and starts afresh when that takes too much memory."""
+    """Remembers what a function returned, in bounded memory.
+
+    When it is full, the newest quarter goes: the words that turned up first are the common ones.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
         self._compute, self._bytes = compute, 0
 
     def __missing__(self, key: str) -> bytes:
         if self._bytes > MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
+            while self._bytes > MEMO_BYTES * 3 // 4:
+                self._bytes -= sum(map(len, self.popitem()), _MEMO_ENTRY_OVERHEAD)
         value = self[key] = self._compute(key)
         self._bytes += len(key) + len(value) + _MEMO_ENTRY_OVERHEAD
         return value
@@ -111,6 +115,9 @@ class TextDecoder:
         self._table = pa.Array.from_buffers(pa.large_binary(), len(entries), buffers)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
+        return pa.concat_arrays([self._decode(part) for part in balanced_batches(token_ids)])
+
+    def _decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(self._table))
         offsets = token_ids.offsets.to_numpy()
@@ -132,6 +139,7 @@ class Codec:
 
     @cached_property
     def encoder(self) -> TextEncoder:
+        gc.collect()  # An earlier job's encoder refers to itself, and would otherwise linger.
         return TextEncoder(json.loads(self._content))
 
     @cached_property

@@ -20,6 +20,9 @@ from casetally.sources.tables import Columns, ddl
 
 BATCH_BYTES = 1 << 20
 
+# Spark's own 64 MB would be held several times over, outside the heap and in every Python worker.
+_TRANSFER_CONF, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -91,15 +94,20 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``outputs`` that ``compute`` makes of each batch of the non-null ``source``.
 
-    Only that column reaches Python, and nothing is shuffled.
+    Only that column reaches Python, and nothing is shuffled. If the session does not say how many
+    bytes go to Python at once, it is given a small limit.
     """
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_CONF, None) is None:
+        spark.conf.set(_TRANSFER_CONF, _TRANSFER_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in balanced_batches(batch, batch_bytes):
                 made = compute(part)
                 yield pa.StructArray.from_arrays([made[name] for name in outputs], list(outputs))
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(run, ddl(outputs))(source)
     return rows.withColumns({name: result[name] for name in outputs})
