@@ -19,28 +19,49 @@ from pyspark.sql import functions as F
 from casetally.llm.columns import WORD, let, lines_of, matches_of, unused_name, whole_text, words_of
 
 BUCKETS = 1 << 15
-# Runs of punctuation are tokens of their own, so that each collects its evidence in one bucket.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Runs of punctuation count as unigrams too, so that each collects its evidence in one bucket.
+MARKS = r"\p{Punct}+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
 
-def _buckets_at(tokens: Column, place: Column, buckets: int) -> list[Column]:
-    """The buckets of a token, and of the pair that it ends; the first pairs with the start."""
-    token, before = tokens[place], F.coalesce(F.get(tokens, place - 1), F.lit(""))
-    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [before, token])]
+def digest(text: Column) -> Column:
+    """A struct of all that the rules and the ratio need of a text's words, so it is split once.
 
+    ``words``, ``pairs`` of neighbours and ``marks`` are arrays of hashes, in which case counts.
+    """
 
-def with_ngram_buckets(texts: DataFrame, buckets: int, *carried: Column) -> DataFrame:
-    """One row with the ``bucket`` of every unigram and bigram, and the carried columns.
+    def hashes(tokens: Column) -> Column:
+        return F.transform(tokens, lambda token: F.xxhash64(token))
+
+    def fields(words: Column, word_chars: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.struct(
+            words.alias("words"),
+            F.transform(later, lambda word, n: F.xxhash64(F.get(words, n), word)).alias("pairs"),
+            hashes(matches_of(text, MARKS)).alias("marks"),
+            word_chars.alias("word_chars"),
+        )
+
+    def of_words(words: Column) -> Column:
+        return let(hashes(words), lambda hashed: fields(hashed, F.length(F.array_join(words, ""))))
+
+    return let(words_of(text), of_words)
+
+
+def _ngrams(digested: Column) -> Column:
+    return F.concat(digested["words"], digested["pairs"], digested["marks"])
 
-    Rows, unlike the elements of an array, are handled by generated code. Case counts.
-    """
-    tokens = matches_of(whole_text(), TOKEN)
-    split = texts.select(F.struct(*carried).alias("carried"), tokens.alias("tokens"))
-    placed = split.select("*", F.posexplode_outer("tokens").alias("place", "token"))
-    ngrams = F.array(*_buckets_at(F.col("tokens"), F.col("place"), buckets))
-    return placed.where("place >= 0").select("carried.*", F.explode(ngrams).alias("bucket"))
+
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(buckets - 1).cast("int")
+
+
+def with_ngram_buckets(texts: DataFrame, buckets: int, *carried: Column) -> DataFrame:
+    """One row per n-gram, with the carried columns and its ``bucket`` among a power of two."""
+    hashed = texts.select(*carried, let(digest(whole_text()), _ngrams).alias("bucket"))
+    each = hashed.withColumn("bucket", F.explode_outer("bucket")).where("bucket IS NOT NULL")
+    return each.withColumn("bucket", _bucket(F.col("bucket"), buckets))
 
 
 @dataclass(frozen=True)
@@ -78,69 +99,52 @@ class LikelihoodRatio:
             log_ratios[row.bucket] = math.log((row.trusted + smoothing) / (expected + smoothing))
         return cls(tuple(log_ratios))
 
-    def score(self, text: Column) -> Column:
-        """The mean log-ratio of the text's n-grams, or 0 if it has none."""
+    def score(self, digested: Column) -> Column:
+        """The mean log-ratio of the n-grams in a text's ``digest``, or 0 if it has none."""
         # The optimizer folds this into one constant array, where a list would be a node per bucket.
-        constant = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(tokens: Column, table: Column) -> Column:
-            def add(total: Column, place: Column) -> Column:
-                unigram, bigram = _buckets_at(tokens, place, len(self.log_ratios))
-                return total + table[unigram] + table[bigram]
+        def add(total: Column, ngram: Column) -> Column:
+            return total + F.get(table, _bucket(ngram, len(self.log_ratios)))
 
-            total = F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), F.lit(0.0), add)
-            return F.when(F.size(tokens) > 0, total / F.size(tokens) / 2).otherwise(0.0)
+        def mean(ngrams: Column) -> Column:
+            return F.aggregate(ngrams, F.lit(0.0), add) / F.greatest(F.size(ngrams), F.lit(1))
 
-        all_tokens = matches_of(text, TOKEN)
-        return let(constant, lambda table: let(all_tokens, lambda tokens: mean(tokens, table)))
+        return let(_ngrams(digested), mean)
 
 
-def with_text_statistics(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules rest on. All are 0 for a null or empty text.
+def text_statistics(text: Column, digested: Column) -> dict[str, Column]:
+    """The counts that the rules rest on. All are 0 for a null or empty text.
 
     They are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``,
     the lines with a word that equal an earlier line; and ``n_repeat_words``, the words inside any
     five-word window that occurs twice or more.
     """
-    text = whole_text()
-    of_words = let(
-        words_of(text),
-        lambda words: F.array(
-            F.size(words), F.length(F.array_join(words, "")), _words_in_repeats(words)
-        ),
-    )
     worded_lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
-    # As the output of a generator, the counts are made once however many expressions use them.
-    name = unused_name(docs, "counts")
     counts = {
-        "n_words": F.col(name)[0],
-        "word_chars": F.col(name)[1],
+        "n_words": F.size(digested["words"]),
+        "word_chars": digested["word_chars"],
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(worded_lines, _repeats),
-        "n_repeat_words": F.col(name)[2],
+        "n_repeat_words": let(digested["pairs"], _words_in_repeats),
     }
-    return (
-        docs.withColumn(name, F.explode(F.array(of_words)))
-        .withColumns({column: count.cast("long") for column, count in counts.items()})
-        .drop(name)
-    )
+    return {name: count.cast("long") for name, count in counts.items()}
 
 
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """Windows are compared by 64-bit hashes. Most texts repeat none, and are spared the sorting."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+def _words_in_repeats(pairs: Column) -> Column:
+    """A window's hash is that of three pairs that cover it. Most texts are spared the sorting."""
     windows = F.transform(
-        starts, lambda start: F.xxhash64(*(words[start + n] for n in range(WINDOW_WORDS)))
+        F.slice(pairs, WINDOW_WORDS - 1, F.size(pairs)),
+        lambda last, start: F.xxhash64(F.get(pairs, start), F.get(pairs, start + 2), last),
     )
-    covered = let(
+    return let(
         windows,
         lambda each: F.when(_repeats(each) > 0, let(_repeated_places(each), _covered)).otherwise(0),
     )
-    return F.when(F.size(words) > WINDOW_WORDS, covered).otherwise(0)
 
 
 def _repeated_places(values: Column) -> Column:
@@ -172,7 +176,7 @@ def apply_quality_rules(
     min_words: int = 10,
     max_repeated_percent: int = 20,
 ) -> DataFrame:
-    """Add the text statistics, ``base_failed``, ``log_ratio`` and the verdict ``kept``.
+    """Add the ``text_statistics``, ``base_failed``, ``log_ratio`` and the verdict ``kept``.
 
     A document fails the base rules if it is too short, as a null or empty one is, or if too many of
     its words are in repeats. It is kept if it passes them and reaches ``min_log_ratio``; a tie
@@ -181,9 +185,13 @@ def apply_quality_rules(
     """
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
+    name = unused_name(docs, "digest")
     return (
-        with_text_statistics(docs)
+        # As the output of a generator, the digest is made once however many expressions use it.
+        docs.withColumn(name, F.explode_outer(F.array(digest(whole_text()))))
+        .withColumns(text_statistics(whole_text(), F.col(name)))
         .withColumn("base_failed", too_short | repetitive)
-        .withColumn("log_ratio", model.score(whole_text()))
+        .withColumn("log_ratio", model.score(F.col(name)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+        .drop(name)
     )

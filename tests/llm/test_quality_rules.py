@@ -36,11 +36,11 @@ def test_statistics_equal_brute_force(spark):
     exactly_a_fifth = "a b c d e " * 2 + " ".join(map(str, range(40)))
     long = [prose(rng, 200_000), "again and\n" * 50_000]
     texts = [*ODD_TEXTS, *repetitive, *long, exactly_a_fifth, exactly_a_fifth, exactly_a_fifth[:-3]]
-    docs = with_clashing_columns(documents(spark, texts), "counts", "n_words", "kept")
+    docs = with_clashing_columns(documents(spark, texts), "digest", "n_words", "kept")
     result = apply_quality_rules(docs, INDIFFERENT).drop("text").toArrow()
     assert tuples(result, "doc_id", *BASE) == [(n, *brute_force(t)) for n, t in enumerate(texts)]
     assert [kept for _, kept in tuples(result, "doc_id", "kept")[-3:]] == [True, True, False]
-    assert set(tuples(result, "counts")) == {("mine",)}
+    assert set(tuples(result, "digest")) == {("mine",)}
 
 
 def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
@@ -48,7 +48,7 @@ def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     docs = documents(spark, ["", "one, two", *(prose(rng, 30) for _ in range(20))])
     found = tuples(with_ngram_buckets(docs, 64, F.col("doc_id")))
     grams = [[bucket for doc_id, bucket in found if doc_id == n] for n in range(22)]
-    assert [len(each) for each in grams[:3]] == [0, 2 * 3, 2 * 30]
+    assert [len(each) for each in grams[:3]] == [0, 2 + 1 + 1, 30 + 29]
     raw, trusted = (Counter(gram for each in part for gram in each) for part in (grams, grams[:8]))
 
     def log_ratio(bucket: int) -> float:
