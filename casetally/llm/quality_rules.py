@@ -20,11 +20,16 @@ from casetally.llm.columns import WORD, let, lines_of, matches_of, unused_name,
 
 BUCKETS = 1 << 15
 # Runs of punctuation count as unigrams too, so that each collects its evidence in one bucket.
-MARKS = r"\p{Punct}+"
+MARKS = r"\p{Punct}{2,}"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
 
+def _pair(first: Column, second: Column, shift: int = 1) -> Column:
+    """The hash of two hashes in order. They are mixed already, so a shift is all that it takes."""
+    return F.shiftleft(first, shift).bitwiseXOR(second)
+
+
 def digest(text: Column) -> Column:
     """A struct of all that the rules and the ratio need of a text's words, so it is split once.
 
@@ -38,7 +43,7 @@ def digest(text: Column) -> Column:
         later = F.slice(words, 2, F.size(words))
         return F.struct(
             words.alias("words"),
-            F.transform(later, lambda word, n: F.xxhash64(F.get(words, n), word)).alias("pairs"),
+            F.transform(later, lambda word, n: _pair(F.get(words, n), word)).alias("pairs"),
             hashes(matches_of(text, MARKS)).alias("marks"),
             word_chars.alias("word_chars"),
         )
@@ -58,10 +63,26 @@ def _bucket(ngram: Column, buckets: int) -> Column:
 
 
 def with_ngram_buckets(texts: DataFrame, buckets: int, *carried: Column) -> DataFrame:
-    """One row per n-gram, with the carried columns and its ``bucket`` among a power of two."""
-    hashed = texts.select(*carried, let(digest(whole_text()), _ngrams).alias("bucket"))
-    each = hashed.withColumn("bucket", F.explode_outer("bucket")).where("bucket IS NOT NULL")
-    return each.withColumn("bucket", _bucket(F.col("bucket"), buckets))
+    """One row per n-gram, with the carried columns and its ``bucket`` among a power of two.
+
+    The n-grams are those of ``digest``, hashed as rows so that generated code does the work.
+    """
+    text, words, place = whole_text(), F.col("words"), F.col("place")
+    split = texts.select(
+        F.struct(*carried).alias("carried"),
+        words_of(text).alias("words"),
+        matches_of(text, MARKS).alias("marks"),
+    )
+    unigram = F.xxhash64("token")
+    bigram = _pair(F.xxhash64(F.get(words, place - 1)), unigram)
+    ngrams = F.array(unigram, F.when(place.between(1, F.size(words) - 1), bigram))
+    return (
+        split.select("*", F.posexplode_outer(F.concat("words", "marks")).alias("place", "token"))
+        .where("token IS NOT NULL")
+        .select("carried", F.explode_outer(ngrams).alias("ngram"))
+        .where("ngram IS NOT NULL")
+        .select("carried.*", _bucket(F.col("ngram"), buckets).alias("bucket"))
+    )
 
 
 @dataclass(frozen=True)
@@ -139,7 +160,7 @@ def _words_in_repeats(pairs: Column) -> Column:
     """A window's hash is that of three pairs that cover it. Most texts are spared the sorting."""
     windows = F.transform(
         F.slice(pairs, WINDOW_WORDS - 1, F.size(pairs)),
-        lambda last, start: F.xxhash64(F.get(pairs, start), F.get(pairs, start + 2), last),
+        lambda last, start: _pair(_pair(F.get(pairs, start), F.get(pairs, start + 2), 2), last, 2),
     )
     return let(
         windows,

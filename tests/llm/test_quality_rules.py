@@ -45,7 +45,7 @@ def test_statistics_equal_brute_force(spark):
 
 def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     rng = random.Random(1)
-    docs = documents(spark, ["", "one, two", *(prose(rng, 30) for _ in range(20))])
+    docs = documents(spark, ["", "one, two?!", *(prose(rng, 30) for _ in range(20))])
     found = tuples(with_ngram_buckets(docs, 64, F.col("doc_id")))
     grams = [[bucket for doc_id, bucket in found if doc_id == n] for n in range(22)]
     assert [len(each) for each in grams[:3]] == [0, 2 + 1 + 1, 30 + 29]
