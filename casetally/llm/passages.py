@@ -43,8 +43,8 @@ def passage_bags(texts: pa.Array) -> Bags:
     """Cut each text evenly into passages of at most ``PASSAGE_WORDS`` words, and at least one.
 
     A passage is described by its shares of each byte, of hashed words and of word lengths, and by
-    the shares of its words, pairs and triples that repeat. One more number says how short it is, and
-    so how little those mean. Square roots even out their variance.
+    the shares of its words, pairs and triples that repeat. One more number says how short it is,
+    and so how little those mean. Square roots even out their variance.
     """
     words = Words.split(texts, BLANKS.encode())
     counts, owners = words.counts, words.owners
