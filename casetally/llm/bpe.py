@@ -69,7 +69,7 @@ class TextEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(_BYTE_TO_SYMBOL)
-        if self._marks_word_ends:
+        if self._marks_word_ends and symbols:
             symbols = symbols[:-1] + chr(ord(symbols[-1]) + _LAST_IN_WORD)
         return array("i", self._encoder.encode(symbols)).tobytes()
 
@@ -83,7 +83,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks = self._splitter.chunks(pa.array(as_strings(texts), pa.string()))
         coded = chunks.flatten().dictionary_encode()
-        packed = pa.array(map(self._encode_chunk, coded.dictionary.to_pylist()), pa.binary())
+        words, rests = self._splitter.leading_words(coded.dictionary)
+        packed = pc.binary_join_element_wise(
+            _once_per_value(self._word_ids, words), _once_per_value(self._encode_chunk, rests), b""
+        )
         by_text = pa.ListArray.from_arrays(chunks.offsets, packed.take(coded.indices))
         joined = pc.binary_join(by_text, b"").to_pylist()
         ids = np.frombuffer(b"".join(joined), np.int32)
@@ -91,6 +94,12 @@ class TextEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
+def _once_per_value(compute: Callable[[str], bytes], values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(compute, distinct)), pa.binary()).take(coded.indices)
+
+
 def _word_encoder(model: dict) -> BacktrackingEncoder:
     vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
     alphabet = {symbol: token for symbol, token in vocabulary.items() if len(symbol) == 1}

@@ -16,6 +16,10 @@ _FOLDING = [
 ]
 # Printable Latin text is composed already, and has the same case and classes in every Unicode.
 _is_latin = re.compile("[!-~\xa1-\u024f]*").fullmatch
+# Their usual words: contractions, runs of letters, single digits and runs of anything else.
+_USUAL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Most chunks of prose are Latin-1 letters, at times with marks that end a clause.
+_PLAIN_CHUNK = "^(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[.,;:!?]*)$"
 
 
 class WordSplitter:
@@ -31,7 +35,7 @@ class WordSplitter:
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._pre_tokenize = library.pre_tokenizer.pre_tokenize_str
         self._drops_blanks = not self._pre_tokenize(self._normalize(" \n"))
-        self._find_latin_words = None
+        self._find_latin_words, self._splits_plain_chunks = None, False
         if (definition["normalizer"] or {}).get("normalizers") == _FOLDING:
             match definition["pre_tokenizer"].get("pretokenizers"):
                 case [
@@ -39,6 +43,10 @@ class WordSplitter:
                     {"type": "ByteLevel", "use_regex": False},
                 ]:
                     self._find_latin_words = regex.compile(pattern).findall
+                    self._splits_plain_chunks = pattern == _USUAL_WORDS and not any(
+                        re.match(_PLAIN_CHUNK, added["content"])
+                        for added in definition["added_tokens"]
+                    )
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """Cut at blanks if the tokenizer drops them, else before a space that follows a word."""
@@ -48,6 +56,16 @@ class WordSplitter:
         marked = pc.replace_substring_regex(raw, "([[:alnum:]]) ", rb"\1%b " % mark)
         return pc.split_pattern(marked, mark).cast(pa.list_(pa.string()))
 
+    def leading_words(self, chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Cut the normalized word off all plain chunks at once, and return the words and the rests.
+
+        Any other chunk gives an empty word and stays whole.
+        """
+        if not self._splits_plain_chunks:
+            return pa.repeat("", len(chunks)), chunks
+        words, marks = pc.extract_regex(chunks, _PLAIN_CHUNK).flatten()
+        return pc.utf8_lower(words).fill_null(""), pc.coalesce(marks, chunks)
+
     def words(self, chunk: str) -> list[str]:
         if self._find_latin_words and _is_latin(chunk):
             return self._find_latin_words(chunk.lower())

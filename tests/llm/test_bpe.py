@@ -74,6 +74,20 @@ def test_every_latin_character_and_a_spread_of_all_others(both):
     assert_same_as_library(both, list(map(" ".join, batched(in_context, 100))))
 
 
+def test_plain_chunks_and_those_that_only_look_plain(both):
+    shapes = ("{0}", "Ab{0}", "{0}b?!", "ab.{0}", "ab{0},", ".,{0}", "İ{0}.", "ab.'s{0}")
+    texts = [" ".join(shapes).format(chr(code)) for code in range(0x250)]
+    assert_same_as_library(both, texts)
+
+
+@pytest.mark.parametrize("content", ["END", "etc.", "?!", ".END"])
+def test_an_added_token_is_found_inside_a_plain_chunk(content, tmp_path):
+    library, path = Tokenizer.from_file(WORDS), str(tmp_path / "tokenizer.json")
+    library.add_special_tokens([content])
+    library.save(path)
+    assert_same_as_library((bpe.Codec(path), library), ["theEND, fetc., what?! so.END END"])
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text() | st.text("aAé's 1\n\t ́Σ!"), min_size=1, max_size=5))
 def test_arbitrary_texts(both, texts):
