@@ -21,6 +21,8 @@ _NAMES = tags(
     paywall popup promo recommended related replies reply respond share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar trending widget"""
 )
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_NAMES = tags("article entry post story")
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name a part.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -45,7 +47,7 @@ def remove_furniture(body: Element) -> None:
 
     Markup can mislead: a form or a "sidebar-layout" may wrap the whole page. So an element is
     spared if it holds the main landmark, or the title and most of the text, or on a page without a
-    title nearly all of it. Of an article's own header the title stays.
+    title nearly all of it. Of the header of an article or of its sections, the heading stays.
     """
     for element in body.subtree():
         if element.tag in _UNREAD or (element.attributes and _is_hidden(element)):
@@ -70,15 +72,24 @@ def remove_furniture(body: Element) -> None:
         min_posts = 3 if chars[element] > chars[body] / 2 else 1
         if not titles[element] and _posts_in(element, chars) >= min_posts:
             marks |= {"comments"}
-        if marks == {"header"} and titles[element] and in_article:
-            title = next(each for each in element.subtree() if each.tag == "h1")
-            element.children, title.parent = [title], element
-        elif marks and not mains[element] and not wraps_article(element, marks):
-            element.children = []
+        if marks and not mains[element] and not wraps_article(element, marks):
+            if marks == {"header"} and (in_article or _ARTICLE_NAMES & _names(element)):
+                _reduce_to_heading(element)
+            else:
+                element.children = []
         in_article = in_article or is_article(element) or is_main(element)
         waiting += [(child, in_article) for child in element.elements()]
 
 
+def _reduce_to_heading(header: Element) -> None:
+    """Turn a header into its highest heading, or empty it if it has none."""
+    headings = [each for each in header.subtree() if each.tag in HEADINGS]
+    highest = min(headings, key=lambda each: each.tag, default=Element(header.tag, {}))
+    header.tag, header.children = highest.tag, highest.children
+    for child in header.elements():
+        child.parent = header
+
+
 def _totals(elements: list[Element], amount: Callable[[Element], int]) -> dict[Element, int]:
     """The sum over each element's subtree, given a whole tree in page order."""
     totals = {element: amount(element) for element in elements}
@@ -90,7 +101,7 @@ def _totals(elements: list[Element], amount: Callable[[Element], int]) -> dict[E
 def _posts_in(element: Element, chars: dict[Element, int]) -> int:
     """The number of readers' posts, if the element holds only headings and posts of one make."""
     children = [child for child in element.elements() if chars[child] and child.tag != "form"]
-    posts = [child for child in children if child.tag not in HEADINGS]
+    posts = [child for child in children if child.tag not in HEADINGS and child.tag != "header"]
 
     def is_post(post: Element) -> bool:
         parts = [part for part in post.elements() if part.children]
@@ -117,6 +128,11 @@ def _marks(element: Element) -> frozenset[str]:
     if element.attributes and element.tag not in HEADINGS:
         marks |= _ROLES & {element.attribute("role")}
         if element.tag in BLOCKS or element.parent.tag not in ("p", "pre", "code"):
-            names = _DESCRIPTIVE.sub("", f"{element.attribute('class')} {element.attribute('id')}")
-            marks |= _NAMES.intersection(map(str.lower, _NAME_PART.findall(names)))
+            marks |= _NAMES & _names(element)
     return marks
+
+
+def _names(element: Element) -> set[str]:
+    """The words of the element's class and id, in lower case."""
+    names = _DESCRIPTIVE.sub("", f"{element.attribute('class')} {element.attribute('id')}")
+    return set(map(str.lower, _NAME_PART.findall(names)))

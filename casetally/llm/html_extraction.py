@@ -91,9 +91,7 @@ def _densest(body: Element, measured: Densities) -> Element:
 
 
 def _has_title(element: Element) -> bool:
-    children = element.elements()
-    heads = (each for child in children if child.tag == "header" for each in child.elements())
-    return any(each.tag == "h1" for each in (*children, *heads))
+    return any(child.tag == "h1" for child in element.elements())
 
 
 def _is_titled_article(element: Element) -> bool:
@@ -119,7 +117,19 @@ def _article_parts(body: Element, measured: Densities) -> tuple[list[Element], f
         continues = named or (weighty and not _has_title(part))
         return alike and continues and measured[sibling].composite >= threshold
 
-    return list(filter(belongs, part.parent.elements())), threshold
+    siblings = [each for each in part.parent.elements() if each is part or measured[each].chars]
+    parts = list(filter(belongs, siblings))
+    # An article that opens with plain text has its title, of whatever level, just before it.
+    if (place := siblings.index(parts[0])) and siblings[place - 1].tag in HEADINGS:
+        if not _opens_with_heading(parts[0], measured):
+            parts.insert(0, siblings[place - 1])
+    return parts, threshold
+
+
+def _opens_with_heading(element: Element | None, measured: Densities) -> bool:
+    while element and element.tag not in HEADINGS:
+        element = next((child for child in element.elements() if measured[child].chars), None)
+    return element is not None
 
 
 def _blocks(part: Element, measured: Densities, threshold: float) -> list[str]:

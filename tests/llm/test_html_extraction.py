@@ -16,7 +16,7 @@ from tests.support import frame, tuples
 # All pages here are made up.
 _rng = random.Random(0)
 BLOCKS = ["The title", prose(_rng, 80), "Short.", prose(_rng, 120), prose(_rng, 60), "End."]
-TITLE = f"<h1>{BLOCKS[0]}</h1>"
+TITLE, LESSER_TITLE = f"<h1>{BLOCKS[0]}</h1>", f"<h2>{BLOCKS[0]}</h2>"
 PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 BODY, START, END = "".join(PARAGRAPHS), "".join(PARAGRAPHS[:2]), "".join(PARAGRAPHS[2:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(_rng, 3)}</a>' for n in range(8)) + "</ul>"
@@ -51,6 +51,16 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(BLOCKS)}</div><div>{NOTE}</div>",
     "divs for paragraphs": f"{LINKS}<div>{TITLE}{BODY.replace('p>', 'div>')}</div>{BOX}",
     "unclosed": f"<nav>{LINKS}</nav><div>{TITLE}{BODY.replace('</p>', '<b><br>')}</div>{LINKS}",
+    "lesser headings in headers": f"""<header><h1>Site</h1></header><article><header><h4>Topic</h4>
+        {LESSER_TITLE}</header>{PARAGRAPHS[0]}
+        <section><header><h3>{BLOCKS[2]}</h3></header>{END}""",
+    "named header of a post": f"""<div class=site-header><h1>Site</h1></div><div>
+        <div class=post-header>{TITLE}<p>By somebody</p></div>
+        <div class=x>{BODY}</div></div>{BOX}""",
+    "lesser title apart": f"{LINKS}<div>{LESSER_TITLE}<div class=x>{BODY}</div></div>{BOX}",
+    "heading above a titled post": f"{LINKS}<h2>Latest</h2><div class=x>{LESSER_TITLE}{BODY}</div>",
+    "thread under a header": f"""<article>{TITLE}{BODY}
+        <section><header><h3>Readers say</h3></header>{remarks(4, 60)}</section></article>""",
     "bare": f"<title>Not this</title>{TITLE}{BODY}",
 }
 
