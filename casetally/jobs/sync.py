@@ -39,10 +39,11 @@ def _sync(
     rules: Rules,
     weekends: bool = False,
     narrow: bool = True,
+    cases: DataFrame | None = None,
 ) -> DataFrame:
     """Ranges skip weekends whatever the gate says. Only a date asked for by itself may be one."""
     is_wanted = F.lit(weekends) | ~is_weekend("report_date")
-    figures = figures_between(logs, *span, rules, narrow=narrow).where(is_wanted)
+    figures = figures_between(logs, *span, rules, narrow=narrow, cases=cases).where(is_wanted)
     written = publish(dashboard_rows(figures, F.lit(run_time), rules), table)
     tenants = rules.tenants(logs.orders)
     return with_outcomes(calendar(tenants, *span, rules).where(is_wanted), written, tenants, rules)
@@ -84,11 +85,13 @@ def backfill(
     start: date,
     end: date | None = None,
     rules: Rules = DEFAULTS,
+    cases: DataFrame | None = None,
 ) -> DataFrame:
     """Restate the weekdays from ``start`` to ``end`` inclusive, by default just ``start``.
 
-    It is planned for long ranges, and ranks the whole logs. If it covers all tenants alike, it
-    records how far it has read, so that an incremental refresh can go on from there.
+    It is planned for long ranges, and ranks the whole logs, unless the caller has done so and
+    passes their valued ``cases``. If it covers all tenants alike, it records how far it has read,
+    so that an incremental refresh can go on from there.
     """
     if start is None:
         raise ValueError("a backfill needs a start date")
@@ -96,7 +99,7 @@ def backfill(
     covers_all = logs.is_whole and isinstance(rules, Settings)
     progress = Progress.through(logs, start, end) if covers_all else None
     span = date_literal(start), date_literal(end)
-    account = _sync(logs, table, run_time, span, rules, narrow=logs.is_snapshot)
+    account = _sync(logs, table, run_time, span, rules, narrow=logs.is_snapshot, cases=cases)
     if progress:
         progress.record(table)
     return account

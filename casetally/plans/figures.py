@@ -146,18 +146,24 @@ def figures_between(
     rules: Rules = DEFAULTS,
     every_day: bool = False,
     narrow: bool = False,
+    cases: DataFrame | None = None,
 ) -> DataFrame:
     """The figures of the days of an inclusive range, weekends too.
 
     Days without cases are included for tenants that publish them, or for all with ``every_day``.
     ``narrow`` gives the same figures, and pays when the range is a small part of the history.
+    ``cases`` are the ``valued_cases`` of all dated orders, for a caller that has them already.
     """
     tenants = rules.tenants(logs.orders)
     if not every_day:
         tenants = _published_when_empty(tenants, rules)
-    if narrow:
-        logs = narrowed_to_range(logs, *rules.widest(F.date_sub(first, lookback(rules)), last))
-    cases = valued_cases(within_range(dated_orders(logs, rules), first, last, rules), logs, rules)
+    if cases is None:
+        if narrow:
+            logs = narrowed_to_range(logs, *rules.widest(F.date_sub(first, lookback(rules)), last))
+        orders = within_range(dated_orders(logs, rules), first, last, rules)
+        cases = valued_cases(orders, logs, rules)
+    else:
+        cases = within_range(cases, first, last, rules)
     return summarize(cases, rules, calendar(tenants, first, last, rules))
 
 

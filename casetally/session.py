@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A log takes ten times its file size in memory, so sorting a split of the usual 128 MB spills.
+SMALL_SPLITS_CONF = {"spark.sql.files.maxPartitionBytes": "16m"}
+MIN_INITIAL_PARTITIONS = 512
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -45,6 +49,19 @@ def default_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the duration of the block, cut scans and shuffles finely enough for a whole history.
+
+    Adaptive execution merges the partitions again where they turn out small.
+    """
+    partitions = max(shuffle_partitions(spark), MIN_INITIAL_PARTITIONS)
+    conf = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return default_conf(spark, SMALL_SPLITS_CONF | conf)
+
+
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run one Spark job per item at the same time, so that no job's tail idles the cluster."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -21,18 +21,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.operators.key_filter import KeyFilter
 from casetally.operators.versions import first_per_key
 from casetally.sources.files import Location
 from casetally.sources.scratch import OwnFolder, cached
-from casetally.sources.tables import Columns, Narrowing, ddl, no_rows
+from casetally.sources.tables import LOG_COMPRESSION, Columns, Narrowing, ddl, no_rows
 
 REMOVED = "_removed"
 MERGE_FACTOR = 8
 # Both are part of the stored layout. The slots bound what a lookup collects.
 SLOTS = 4096
 BUCKETS = 16
+# More keys than this may be too many for Spark to broadcast.
+FEW_KEYS = 10_000
 
 _EXACT_LIST = 10
+# A page is the least that a lookup reads of a file.
+_FILE_OPTIONS = {"compression": LOG_COMPRESSION, "parquet.page.row.count.limit": "2000"}
 _MARKER = "_committed"
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
@@ -66,7 +71,8 @@ class KeyedTable:
         self.location = location
         self.columns = columns
         self.key = list(key)
-        self._slot = f"pmod(hash({', '.join(filed_by or key)}), {SLOTS})"
+        self._filed_by = list(filed_by or key)
+        self._slot = f"pmod(hash({', '.join(self._filed_by)}), {SLOTS})"
         self._partition_by = partition_by
         self._stored_columns = {**columns, REMOVED: "boolean", "_batch": "bigint"}
         self._written_here: dict[str, OwnFolder] = {}
@@ -79,18 +85,31 @@ class KeyedTable:
         """The rows that match ``keys``, a table of some key columns, as a batch found them.
 
         That is the same when the batch is replayed. Only the keys' slots are read, and Spark
-        broadcasts the keys if they are few. ``narrow`` replaces the semi-join with them.
+        broadcasts the keys if they are few. If they are many, a filter of them keeps the other
+        rows out of the shuffle. ``narrow`` replaces the semi-join with them.
         """
         folders = self._current_folders(batch_id)
         if not folders:
             return no_rows(self.location.spark, self.columns)
-        slots = sorted(keys.selectExpr(f"collect_set({self._slot})").first()[0])
+        slots, count = keys.selectExpr(f"collect_set({self._slot})", "count(*)").first()
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            rows = rows.where(_in_slots(slots))
-            return narrow(rows) if narrow else rows.join(keys, keys.columns, "left_semi")
+        def matches(rows: DataFrame) -> DataFrame:
+            if count > FEW_KEYS:
+                rows = KeyFilter(keys, keys.columns).passing(rows)
+            return rows.join(keys, keys.columns, "left_semi")
 
-        return self._present(self._latest(folders, wanted))
+        return self._read_slots(folders, slots, narrow or matches)
+
+    def candidates(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """All that a batch found filed under the same values as ``rows``, and a little more.
+
+        This is for a caller that joins with it anyway. Nothing is shuffled to match the two.
+        """
+        folders = self._current_folders(batch_id)
+        if not folders:
+            return no_rows(self.location.spark, self.columns)
+        wanted = KeyFilter(rows, self._filed_by)
+        return self._read_slots(folders, wanted.hashes(SLOTS), wanted.passing)
 
     @contextmanager
     def matching(self, rows: DataFrame, on: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
@@ -102,6 +121,12 @@ class KeyedTable:
         with cached(rows) if self._current_folders(batch_id) else nullcontext():
             yield self.lookup(rows.select(*on), batch_id)
 
+    def _read_slots(
+        self, folders: Sequence[_Folder], slots: Sequence[int], narrow: Narrowing
+    ) -> DataFrame:
+        in_slots = _in_slots(sorted(slots))
+        return self._present(self._latest(folders, lambda rows: narrow(rows.where(in_slots))))
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self.columns)
 
@@ -114,15 +139,20 @@ class KeyedTable:
         """The number that follows the last batch written."""
         return max((folder.last + 1 for folder in self._current_folders(None)), default=0)
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store at most one row per key. A row whose ``REMOVED`` column is true removes its key."""
+    def write(self, batch_id: int, rows: DataFrame, rebalance: bool = True) -> None:
+        """Store at most one row per key. A row whose ``REMOVED`` column is true removes its key.
+
+        Rows that a shuffle has just spread evenly need no ``rebalance``. That spares them a second
+        shuffle, at the price of a file per task and bucket.
+        """
         if batch_id < self.next_batch_id() - 1:
             raise ValueError(f"{self.location.path} is past batch {batch_id}; lost checkpoint?")
         # Starting from the table's own session puts the write under adaptive execution, which
         # Spark turns off in the session of a stateful stream.
         template = no_rows(self.location.spark, self._stored_columns)
         batch = template.unionByName(rows, allowMissingColumns=True).select(*self._stored_columns)
-        self._commit(batch.fillna({REMOVED: False, "_batch": batch_id}), batch_id, batch_id)
+        batch = batch.fillna({REMOVED: False, "_batch": batch_id})
+        self._commit(batch, batch_id, batch_id, rebalance)
         self._merge_recent(batch_id)
 
     def superseded_folders(self) -> list[str]:
@@ -150,13 +180,15 @@ class KeyedTable:
         # A removal has to be kept for as long as an earlier folder may hold its key.
         self._commit(merged if first else merged.where(~F.col(REMOVED)), first, batch_id)
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int, rebalance: bool = True) -> None:
         folder = OwnFolder(self.location, f"batches-{first}-{last}")
+        rows = rows.selectExpr("*", f"{self._slot} _slot", f"{self._slot} % {BUCKETS} _bucket")
+        if rebalance:
+            rows = rows.hint("rebalance", self._partition_by)
         (
-            rows.selectExpr("*", f"{self._slot} AS _slot", f"{self._slot} % {BUCKETS} AS _bucket")
-            .hint("rebalance", self._partition_by)
-            .sortWithinPartitions(self._partition_by, "_slot")
-            .write.parquet(folder.location.path, mode="append", partitionBy=self._partition_by)
+            rows.sortWithinPartitions(self._partition_by, "_slot")
+            .write.options(**_FILE_OPTIONS)
+            .parquet(folder.location.path, mode="append", partitionBy=self._partition_by)
         )
         (folder.location / _MARKER).touch()
         self._written_here[folder.location.path] = folder

@@ -13,6 +13,9 @@ type Columns = dict[str, str]
 # Keeps some of a table's rows, for example by a semi-join.
 type Narrowing = Callable[[DataFrame], DataFrame]
 
+# Log rows are mostly random hexadecimal ids, which Snappy hardly shrinks.
+LOG_COMPRESSION = "zstd"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""

@@ -18,6 +18,7 @@ from casetally.plans.figures import (
     with_lookback_days,
 )
 from casetally.plans.impact import with_following_days
+from casetally.session import small_tasks
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import STACKED_RECORD, ChangeLogs
 from casetally.sources.scratch import cached
@@ -29,8 +30,10 @@ _RECORD_COLUMNS = dict.fromkeys(STACKED_RECORD, "string") | {
     name: kind
     for log in LOGS
     for name, kind in log.columns.items()
-    if name not in ("comment_text", "ingested_at")
+    if name not in ("id", "comment_text", "ingested_at")
 }
+# Versions are compared under a record's own id, so its copy under its order does without these.
+_RANKING = ("source_timestamp", "change_sequence_number", "uuid")
 _FILING = ["filed_under", "org_id"]
 _CASE_ID = dict.fromkeys([*ORDER, "demographics_id"], "string") | {"report_date": "date"}
 _CASE_VALUES = (
@@ -73,8 +76,9 @@ class DashboardStream(StreamJob):
         return logs.stacked().select(*_RECORD_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge_records(batch, batch_id)
-        self._rebuild_cases(batch_id)
+        with small_tasks(self.spark):
+            self._merge_records(batch, batch_id)
+            self._rebuild_cases(batch_id)
         self.summary.upsert(self._restated_days(batch_id), only_changed=True)
 
     def read(self) -> DataFrame:
@@ -87,20 +91,24 @@ class DashboardStream(StreamJob):
         """Write each changed record, and remove it from the order that it has left, if any."""
         current = "array_compact(array(record_id, order_id))"
         places = f"array_union({current}, array_compact(array(previous.order_id)))"
-        arrivals = newest_versions(batch, STACKED_RECORD).selectExpr("*", "record_id filed_under")
-        with self.records.matching(arrivals, self.records.key, batch_id) as stored:
-            rows = (
-                newer_than_stored(arrivals, stored, STACKED_RECORD, "order_id")
-                .withColumn("filed_under", F.explode(F.expr(places)))
-                .withColumn(REMOVED, F.expr(f"NOT array_contains({current}, filed_under)"))
-            )
-            self.records.write(batch_id, rows)
+        by_own_id = F.col("filed_under") == F.col("record_id")
+        arrivals = newest_versions(batch, STACKED_RECORD)
+        own_ids = batch.selectExpr("record_id AS filed_under", "org_id")
+        stored = self.records.candidates(own_ids, batch_id).where(by_own_id)
+        rows = (
+            newer_than_stored(arrivals, stored, STACKED_RECORD, "order_id")
+            .withColumn("filed_under", F.explode(F.expr(places)))
+            .withColumn(REMOVED, F.expr(f"NOT array_contains({current}, filed_under)"))
+            .withColumns({name: F.when(by_own_id, F.col(name)) for name in _RANKING})
+        )
+        self.records.write(batch_id, rows, rebalance=False)
 
     def _rebuild_cases(self, batch_id: int) -> None:
         """Compute the touched orders' cases from all their records, and write what differs."""
         by_order = F.col("filed_under") == F.col("order_id")
         written = self.records.written(batch_id)
-        earlier = self.records.lookup(written.select(_FILING).distinct(), batch_id).where(by_order)
+        # An untouched order among the candidates comes whole, so its cases come out the same.
+        earlier = self.records.candidates(written, batch_id).where(by_order)
         with cached(earlier) if batch_id else nullcontext():
             unchanged = earlier.join(written, list(STACKED_RECORD), "left_anti")
             records = unchanged.unionByName(written.where(by_order).select(earlier.columns))
@@ -108,7 +116,8 @@ class DashboardStream(StreamJob):
             live = dated_orders(logs, self.settings).withColumn("reported", F.lit(True))
             former = dated_orders(ChangeLogs.unstack(earlier, is_snapshot=True), self.settings)
             old = self.cases.lookup(former.select(*ORDER, "report_date"), batch_id)
-            self.cases.write(batch_id, _differences(old, valued_cases(live, logs, self.settings)))
+            new = valued_cases(live, logs, self.settings)
+            self.cases.write(batch_id, _differences(old, new), rebalance=False)
 
     def _restated_days(self, batch_id: int) -> DataFrame:
         """The summary's rows for the days of the changed cases, and for those that look back."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import date_literal
 from casetally.jobs import sync
+from casetally.session import small_tasks
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.logs import ChangeLogs
 from casetally.streaming.dashboard import DashboardStream
@@ -38,13 +39,15 @@ class OnboardedDashboard(DashboardStream):
         if self.summary.bookmark(_BOOKMARK):
             return
         history = logs.arrived_by(cutover)
-        self._merge_records(super().changes(history), _HISTORY_BATCH)
-        self._rebuild_cases(_HISTORY_BATCH)
+        with small_tasks(self.spark):
+            self._merge_records(super().changes(history), _HISTORY_BATCH)
+            self._rebuild_cases(_HISTORY_BATCH)
         # Where empty days are published, an open-ended range would be filled with zeros for ever.
         end = self.last
         if not self.settings.require_cases:
             end = min(end, self.settings.date_of(cutover))
-        sync.backfill(history, self.summary, cutover, self.first, end, self.settings)
+        cases = self.cases.read()
+        sync.backfill(history, self.summary, cutover, self.first, end, self.settings, cases)
         self.summary.advance_bookmark(_BOOKMARK, cutover)
 
     def changes(self, logs: ChangeLogs) -> DataFrame:

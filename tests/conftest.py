@@ -50,3 +50,10 @@ def eager_splitting(spark) -> Iterator[None]:
     """Let a key of 20 rows count as hot, so that small inputs take the paths meant for skew."""
     with default_conf(spark, {HOT_KEY_ROWS_CONF: "20"}):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Plan joins as for large inputs, where only what the code marks is broadcast."""
+    with default_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

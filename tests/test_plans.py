@@ -42,9 +42,13 @@ def shuffled_rows(spark, action) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages at once. None that ran may be missing.
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    completed = sum(stage.status().name() == "COMPLETE" for stage in known)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in known)
 
 
 def july_first(logs: ChangeLogs):
