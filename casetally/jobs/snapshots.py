@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import utc_date
 from casetally.operators.versions import newer_than_stored, newest_versions
 from casetally.plans.scope import CREATED_MONTH
-from casetally.session import side_by_side
+from casetally.session import side_by_side, small_tasks
 from casetally.sources.files import Location
 from casetally.sources.keyed_table import KeyedTable, refiled
 from casetally.sources.logs import ChangeLogs
+from casetally.sources.scratch import scratch_scope
 from casetally.sources.tables import LOGS, ORDER_LOG, Table
 
 
@@ -30,7 +31,8 @@ class SnapshotStore:
     def merge(self, load: ChangeLogs) -> None:
         """Store what is newer in the load than in the store. A repeated load changes nothing."""
         changes = {log: load[log] for log in LOGS}
-        side_by_side(self.spark, lambda log: self._merge_log(log, changes[log]), LOGS)
+        with small_tasks(self.spark):
+            side_by_side(self.spark, lambda log: self._merge_log(log, changes[log]), LOGS)
 
     def logs(self) -> ChangeLogs:
         """The stored state. Whatever reports the present can read it instead of the raw logs."""
@@ -46,10 +48,12 @@ class SnapshotStore:
         arrivals = newest_versions(changes.select(*log.columns), record)
         if log is ORDER_LOG:
             arrivals = arrivals.withColumn(CREATED_MONTH, F.trunc(utc_date("created_at"), "month"))
-        with table.matching(arrivals, record, batch_id) as stored:
+        with scratch_scope():
+            stored = table.candidates(changes, batch_id)
             newer = newer_than_stored(arrivals, stored, record, "writes", sought_by)
             writes = F.coalesce("previous.writes", F.lit(0)) + 1
-            table.write(batch_id, refiled(newer.withColumn("writes", writes), sought_by))
+            rows = refiled(newer.withColumn("writes", writes), sought_by)
+            table.write(batch_id, rows, rebalance=False)
 
 
 def _sought_by(log: Table) -> str:
