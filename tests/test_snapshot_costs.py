@@ -2,7 +2,7 @@
 
 from casetally import ChangeLogs
 from casetally.jobs.snapshots import SnapshotStore
-from tests.support import deliver
+from tests.support import deliver, status, tuples
 from tests.test_plans import older_years, shuffled_rows
 
 
@@ -10,3 +10,16 @@ def test_a_load_is_ranked_and_stored_with_one_shuffle(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "state"))
     load = ChangeLogs.read(spark, deliver(tmp_path / "load", **older_years()))
     assert shuffled_rows(spark, lambda: store.merge(load)) == store.logs().stacked().count() == 4000
+
+
+def test_a_later_load_shuffles_only_the_stored_records_it_names(spark, tmp_path, no_broadcasts):
+    def load(word: str, orders: int) -> ChangeLogs:
+        rows = [status(f"o{number}", word) for number in range(orders)]
+        return ChangeLogs.read(spark, deliver(tmp_path / word, status_log=rows))
+
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    store.merge(load("pending", 30_000))
+    # Each record once for the filter of keys, once as it arrives and once as it was stored.
+    assert shuffled_rows(spark, lambda: store.merge(load("denied", 2000))) <= 3 * 2000
+    counts = store.logs().statuses.groupBy("master_auth_status", "writes").count()
+    assert tuples(counts) == [("denied", 2, 2000), ("pending", 1, 28_000)]
