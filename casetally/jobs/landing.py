@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.operators.versions import compacted, is_delete, version
-from casetally.session import side_by_side
+from casetally.operators.skew import find_hot_keys
+from casetally.operators.versions import VERSION, compacted, first_per_key, is_delete, version
+from casetally.session import side_by_side, small_tasks
 from casetally.sources.logs import ChangeLogs
-from casetally.sources.tables import LOGS, Table, read_stored
+from casetally.sources.tables import LOG_COMPRESSION, LOGS, Table, read_stored
 
 QUARANTINE = "quarantine"
 
@@ -33,16 +34,22 @@ class LandingStore:
         def land_log(log: Table) -> None:
             # The version columns identify a row, so they are all that is read of the store.
             known = stored[log].select(version().alias("_version"))
-            delivered = checked[log].distinct().withColumn("_version", version())
+            delivered = _without_mass_copies(checked[log]).withColumn("_version", version())
             tenant = F.coalesce(F.concat(F.lit("id-"), F.url_encode("org_id")), F.lit(QUARANTINE))
-            (
+            # One shuffle brings copies together, gathers small tenants and splits large ones.
+            place = ["tenant", *VERSION, log.key]
+            placed = (
                 delivered.join(known, "_version", "left_anti")
                 .select(*log.columns, tenant.alias("tenant"))
-                .hint("rebalance", "tenant")
-                .write.parquet(log.path(self.folder), mode="append", partitionBy="tenant")
+                .repartitionByRange(*place)
+            )
+            whole_row = list(dict.fromkeys([*place, *log.columns]))
+            first_per_key(placed, whole_row, ["tenant"]).write.parquet(
+                log.path(self.folder), "append", partitionBy="tenant", compression=LOG_COMPRESSION
             )
 
-        side_by_side(self.spark, land_log, LOGS)
+        with small_tasks(self.spark):
+            side_by_side(self.spark, land_log, LOGS)
 
     def logs(self) -> ChangeLogs:
         """All stored rows, including those set aside."""
@@ -69,6 +76,14 @@ class LandingStore:
         return both.groupBy(_GROUP).agg(*figures).fillna(0)
 
 
+def _without_mass_copies(rows: DataFrame) -> DataFrame:
+    """Merge the copies of any row that is repeated too often for one task. Other copies stay."""
+    hot = find_hot_keys(rows, VERSION)
+    if not hot:
+        return rows
+    return rows.where(~hot.matches()).union(rows.where(hot.matches()).distinct())
+
+
 def compact_logs(spark: SparkSession, logs: ChangeLogs, folder: str, cutoff: datetime) -> None:
     """Write the logs to a new data folder without the versions superseded before the cutoff.
 
