@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import is_weekend
 from casetally.plans.cases import DAY
 from casetally.plans.figures import DOLLARS
+from casetally.session import SMALL_SPLITS_CONF, default_conf
 from casetally.settings import Rules
 from casetally.sources.scratch import materialize
 from casetally.sources.summary_table import SummaryTable
@@ -21,7 +22,8 @@ WRITTEN_VALUES = ("month_label", "cases_added", *DOLLARS)
 def publish(rows: DataFrame, table: SummaryTable) -> DataFrame:
     """Upsert dashboard rows. Returns their days and values, and whether each ``was_stored``."""
     stored = table.read().select(*DAY, F.lit(True).alias("was_stored"))
-    written = materialize(rows.join(stored, DAY, "left").fillna({"was_stored": False}))
+    with default_conf(rows.sparkSession, SMALL_SPLITS_CONF):
+        written = materialize(rows.join(stored, DAY, "left").fillna({"was_stored": False}))
     table.upsert(written)
     return written.select(*DAY, *WRITTEN_VALUES, "was_stored")
 
