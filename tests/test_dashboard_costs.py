@@ -5,8 +5,9 @@ from datetime import date
 from casetally import ChangeLogs
 from casetally.sources.files import Location
 from casetally.sources.keyed_table import FEW_KEYS, KeyedTable
+from casetally.streaming.dashboard import DashboardStream
 from casetally.streaming.onboarding import OnboardedDashboard
-from tests.support import deliver, tuples, utc
+from tests.support import deliver, status, tuples, utc
 from tests.test_plans import older_years, shuffled_rows
 
 RECORDS = 4000
@@ -37,3 +38,20 @@ def test_a_lookup_that_skips_pages_returns_whole_rows(spark, tmp_path):
     table.write(0, rows)
     some = rows.where("at % 5003 = 0")
     assert tuples(table.lookup(some.select("id"), 1)) == tuples(some)
+
+
+def test_a_batch_stores_its_records_with_one_shuffle_and_leaves_older_ones_alone(
+    spark, tmp_path, no_broadcasts
+):
+    job = DashboardStream(spark, str(tmp_path / "job"))
+
+    def cost(batch_id: int, **rows) -> int:
+        logs = ChangeLogs.read(spark, deliver(tmp_path / str(batch_id), **rows))
+        return shuffled_rows(spark, lambda: job.apply(job.changes(logs), batch_id))
+
+    # One shuffle ranks and stores the records, one joins them, and two sum up the 1,000 cases.
+    assert cost(0, **older_years()) < 1.05 * (2 * RECORDS + 2 * 1000)
+    appeals = [status(f"old{number}", "authorized") for number in range(0, 100, 5)]
+    # The 200 cases of the restated day are looked up and summed again.
+    assert cost(1, status_log=appeals) < RECORDS / 3
+    assert tuples(job.read(), "report_date", "authorized_count")[0] == (date(2021, 7, 1), 20)
