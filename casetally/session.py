@@ -49,6 +49,17 @@ def default_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+@contextmanager
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """For the duration of the block, spread shuffles over that many tasks."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """For the duration of the block, cut scans and shuffles finely enough for a whole history.
 

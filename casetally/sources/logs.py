@@ -33,7 +33,7 @@ class ChangeLogs:
     A log is opened when it is first used, so a job touches only the logs that it needs. Its schema
     is checked then, and an unfit one raises ``SchemaError``. ``is_snapshot`` declares that no
     record has more than one row, which spares ranking them. Unless ``is_whole``, some records are
-    left out.
+    left out. For streams, ``backlog`` gives the bytes that a first batch reads of the opened logs.
     """
 
     def __init__(
@@ -42,11 +42,13 @@ class ChangeLogs:
         is_snapshot: bool = False,
         is_whole: bool = True,
         load_some: Callable[[Table, Narrowing], DataFrame] | None = None,
+        backlog: Callable[[], int] = lambda: 0,
     ) -> None:
         self._load = cache(load)
         self._load_some = load_some
         self.is_snapshot = is_snapshot
         self.is_whole = is_whole
+        self.backlog = backlog
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, source: SourceTables = SourceTables()) -> Self:
@@ -71,7 +73,16 @@ class ChangeLogs:
         batch_bytes: int = BATCH_BYTES,
     ) -> Self:
         """The logs in a data folder as streams of new files, ``batch_bytes`` at a time."""
-        return cls(lambda log: source.stream(log, spark, folder, maxBytesPerTrigger=batch_bytes))
+        opened = []
+
+        def load(log: Table) -> DataFrame:
+            opened.append(log)
+            return source.stream(log, spark, folder, maxBytesPerTrigger=batch_bytes)
+
+        def backlog() -> int:
+            return sum(min(source.size(log, spark, folder), batch_bytes) for log in opened)
+
+        return cls(load, backlog=backlog)
 
     @classmethod
     def unstack(cls, rows: DataFrame, is_snapshot: bool = False) -> Self:
@@ -119,6 +130,7 @@ class ChangeLogs:
             self.is_snapshot,
             is_whole,
             lambda log, narrow: self.of_orders(log, narrow).where(condition),
+            self.backlog,
         )
 
     def of_orders(self, log: Table, narrow: Narrowing) -> DataFrame:

@@ -142,6 +142,11 @@ class SourceTables:
             return log.conform(spark.table(path))
         return log.conform(log.as_stored(spark, path, self.format), self.format != "json")
 
+    def size(self, log: Table, spark: SparkSession, folder: str) -> int:
+        """The bytes of a log's files, or 0 if it is not a plain file or folder."""
+        location = Location(spark, self.path(log, folder))
+        return location.size() if self.format != "catalog" and location.exists() else 0
+
     def stream(self, log: Table, spark: SparkSession, folder: str, **options: object) -> DataFrame:
         path, reader = self.path(log, folder), spark.readStream.options(**options)
         if self.format == "catalog":

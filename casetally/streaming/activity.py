@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numbers import floor_to, sums
 from casetally.operators.versions import VERSION, dated, is_delete
 from casetally.plans.cases import ORDER
+from casetally.session import default_conf
 from casetally.sources.keyed_table import REMOVED, KeyedTable
 from casetally.sources.logs import ChangeLogs
 from casetally.sources.tables import COMMENT_LOG, STATUS_LOG
@@ -15,6 +16,9 @@ from casetally.streaming.job import StreamJob, add_to_counts, first_deliveries
 
 MILLIS_PER_MINUTE = 60_000
 
+# Sessions are narrow rows that compress well, and the task that merges them holds each three times.
+_MERGING_CONF = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 class HourlyChanges(StreamJob):
     """Distinct changes and deletes per log, tenant and UTC hour in which they were made."""
@@ -83,7 +87,8 @@ class WorkSessions(StreamJob):
         with self.sessions.matching(bursts, ORDER, batch_id) as stored:
             old = stored.withColumn("is_stored", F.lit(True))
             new = bursts.withColumn("is_stored", F.lit(False))
-            self.sessions.write(batch_id, self._merged(old.unionByName(new)))
+            with default_conf(self.spark, _MERGING_CONF):
+                self.sessions.write(batch_id, self._merged(old.unionByName(new)))
 
     def read(self) -> DataFrame:
         return self.sessions.read()

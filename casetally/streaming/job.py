@@ -1,7 +1,9 @@
 """What the streaming jobs share: starting, resuming, and telling new rows from repeated ones."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casetally.functions.numbers import sums
-from casetally.session import default_conf
+from casetally.session import default_conf, shuffle_partitions, small_tasks, with_shuffle_partitions
 from casetally.settings import DEFAULTS, Settings
 from casetally.sources.files import Location
 from casetally.sources.keyed_table import REMOVED, KeyedTable
@@ -24,6 +26,10 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every open partition of the state holds write buffers, which a run that is about to end can free.
+UNLOADING_CONF = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+# The bytes of log files whose rows one partition of the state is to take in a batch.
+STATE_PARTITION_BYTES = 8 << 20
 
 
 class StreamJob(ABC):
@@ -50,7 +56,11 @@ class StreamJob(ABC):
         """The result, as of the last batch applied."""
 
     def start(self, logs: ChangeLogs, every: str | None = None) -> StreamingQuery:
-        """Follow the logs at an interval such as ``5 minutes``, or without one until caught up."""
+        """Follow the logs at an interval such as ``5 minutes``, or without one until caught up.
+
+        Adaptive execution cannot split the partitions of a stream's state, and the first start
+        fixes their number. So it follows the backlog, where the session's would be too few.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(logs)
@@ -59,12 +69,17 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._apply_and_tidy)
         )
-        with default_conf(self.spark, STATE_STORE_CONF):
+        partitions = math.ceil(logs.backlog() / STATE_PARTITION_BYTES)
+        with default_conf(self.spark, STATE_STORE_CONF), ExitStack() as stack:
+            if partitions > shuffle_partitions(self.spark):
+                stack.enter_context(with_shuffle_partitions(self.spark, partitions))
+                stack.enter_context(default_conf(self.spark, {} if every else UNLOADING_CONF))
             return writer.start()
 
     def catch_up(self, logs: ChangeLogs) -> Self:
         """Apply everything that has arrived, then stop."""
-        self.start(logs).awaitTermination()
+        with small_tasks(self.spark):
+            self.start(logs).awaitTermination()
         return self
 
     def table(
