@@ -63,7 +63,9 @@ def _sought_by(log: Table) -> str:
 def _table(folder: Location, log: Table) -> KeyedTable:
     record, columns = [log.key, "org_id"], {**log.columns, "writes": "bigint"}
     key = list(dict.fromkeys([*record, _sought_by(log)]))
+    # A row without an id matches no stored one, so its writes are not counted up.
+    rewrites = f"writes > 1 OR {log.key} IS NULL"
     if log is ORDER_LOG:
         columns[CREATED_MONTH] = "date"
-        return KeyedTable(folder / log.name, columns, key, record, partition_by=CREATED_MONTH)
-    return KeyedTable(folder / log.name, columns, key, record)
+        return KeyedTable(folder / log.name, columns, key, record, CREATED_MONTH, rewrites)
+    return KeyedTable(folder / log.name, columns, key, record, rewrites=rewrites)

@@ -19,18 +19,29 @@ _WORDS = ("_word0", "_word1", "_word2", "_word3")
 
 
 class KeyFilter:
-    """The values that ``key``, some SQL expressions, takes in the rows. Reads them once."""
+    """The values that ``key``, some SQL expressions, takes in the rows. Reads them once.
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+    A ``lazy`` filter is instead built by each job that uses it, and so needs no scratch space.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], lazy: bool = False) -> None:
         self.key = key
         words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
-        self._blocks = materialize(rows.groupBy(_block(key).alias("_block")).agg(*words))
+        blocks = rows.groupBy(_block(key).alias("_block")).agg(*words)
+        self._blocks = blocks if lazy else materialize(blocks)
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the values, and a few others. The key must have the same types."""
+        return self._joined(rows, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``passing`` leaves out. None of them has one of the values."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.key).items()]
         in_block = _block(self.key) == F.col("_block")
-        return rows.join(F.broadcast(self._blocks), [in_block, *are_set], "left_semi")
+        return rows.join(F.broadcast(self._blocks), [in_block, *are_set], how)
 
     def hashes(self, modulus: int) -> list[int]:
         """The values of ``pmod(hash(key), modulus)``, for a modulus that divides ``BLOCKS``."""

@@ -31,10 +31,11 @@ def narrowed_to_range(logs: ChangeLogs, first: Column, last: Column) -> ChangeLo
         F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
         for day in (F.greatest(since, F.expr("DATE '-9999-01-01'")), until)
     )
-    orders = logs.orders.where(F.col("created_at").between(start, end))
+    orders = logs.orders
     if CREATED_MONTH in orders.columns:
-        orders = orders.where(F.col(CREATED_MONTH).between(F.trunc(since, "month"), until))
-    return _concerning(logs, orders)
+        in_months = F.col(CREATED_MONTH).between(F.trunc(since, "month"), until)
+        orders = logs.of_orders(ORDER_LOG, lambda rows: rows.where(in_months))
+    return _concerning(logs, orders.where(F.col("created_at").between(start, end)))
 
 
 def narrowed_to_days(logs: ChangeLogs, days: DataFrame, rules: Rules) -> ChangeLogs:

@@ -38,6 +38,7 @@ FEW_KEYS = 10_000
 _EXACT_LIST = 10
 # A page is the least that a lookup reads of a file.
 _FILE_OPTIONS = {"compression": LOG_COMPRESSION, "parquet.page.row.count.limit": "2000"}
+_LATEST_FIRST = ("_batch DESC",)
 _MARKER = "_committed"
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
@@ -58,6 +59,9 @@ class KeyedTable:
     ``filed_by`` are SQL expressions of the key that every lookup can state; by default all of it.
     A table that is mostly read by ranges of one key column can ``partition_by`` that column instead
     of by bucket.
+
+    ``rewrites`` is an SQL condition that every row meets whose key an earlier batch has written.
+    With it, a read of the whole table shuffles only those keys, to find their latest rows.
     """
 
     def __init__(
@@ -67,6 +71,7 @@ class KeyedTable:
         key: Sequence[str],
         filed_by: Sequence[str] | None = None,
         partition_by: str = "_bucket",
+        rewrites: str | None = None,
     ) -> None:
         self.location = location
         self.columns = columns
@@ -74,6 +79,7 @@ class KeyedTable:
         self._filed_by = list(filed_by or key)
         self._slot = f"pmod(hash({', '.join(self._filed_by)}), {SLOTS})"
         self._partition_by = partition_by
+        self._rewrites = rewrites
         self._stored_columns = {**columns, REMOVED: "boolean", "_batch": "bigint"}
         self._written_here: dict[str, OwnFolder] = {}
 
@@ -216,7 +222,13 @@ class KeyedTable:
         reader = spark.read.schema(ddl({**self._stored_columns, "_slot": "int", "_bucket": "int"}))
         parts = (reader.parquet((self.location / folder.name).path) for folder in folders)
         rows = narrow(reduce(DataFrame.unionByName, parts)).select(*self._stored_columns)
-        return first_per_key(rows, self.key, ["_batch DESC"]) if len(folders) > 1 else rows
+        if len(folders) == 1:
+            return rows
+        if self._rewrites is None or narrow is not _all_rows:
+            return first_per_key(rows, self.key, _LATEST_FIRST)
+        rewritten = KeyFilter(rows.where(self._rewrites), self.key, lazy=True)
+        latest = first_per_key(rewritten.passing(rows), self.key, _LATEST_FIRST)
+        return latest.unionByName(rewritten.failing(rows))
 
 
 def _in_slots(slots: Sequence[int]) -> Column:

@@ -2,7 +2,8 @@
 
 from casetally import ChangeLogs
 from casetally.jobs.snapshots import SnapshotStore
-from tests.support import deliver, status, tuples
+from casetally.sources.scratch import scratch_scope
+from tests.support import comment, deliver, order, status, tuples
 from tests.test_plans import older_years, shuffled_rows
 
 
@@ -23,3 +24,33 @@ def test_a_later_load_shuffles_only_the_stored_records_it_names(spark, tmp_path,
     assert shuffled_rows(spark, lambda: store.merge(load("denied", 2000))) <= 3 * 2000
     counts = store.logs().statuses.groupBy("master_auth_status", "writes").count()
     assert tuples(counts) == [("denied", 2, 2000), ("pending", 1, 28_000)]
+
+
+def test_reading_the_whole_state_shuffles_only_rewritten_records(spark, tmp_path, no_broadcasts):
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    history = older_years()
+    appeals = {"status_log": [status(f"old{number}", "authorized") for number in range(50)]}
+    for name, rows in (("first", history), ("second", appeals)):
+        store.merge(ChangeLogs.read(spark, deliver(tmp_path / name, **rows)))
+
+    found = []
+    # Each rewritten record once for the filter of keys, and once for each of its two rows.
+    cost = shuffled_rows(spark, lambda: found.extend(tuples(store.logs().stacked(), "writes")))
+    assert cost <= 3 * 50
+    assert found == [(1,)] * 3950 + [(2,)] * 50
+
+
+def test_the_whole_state_lists_moved_records_and_those_without_an_id_once(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "state"))
+    for name, month, parent in (("here", "05", None), ("away", "06", "o1"), ("back", "05", None)):
+        rows = {
+            "order_log": [order("o1", f"2026-{month}-04 05:00", uuid=name)],
+            "status_log": [status(None, "pending", uuid=name)],
+            "comment_log": [comment("c1", parent, "note", uuid=name)],
+        }
+        store.merge(ChangeLogs.read(spark, deliver(tmp_path / name, **rows)))
+
+    with scratch_scope():
+        state = store.logs().stacked()
+    wanted = [(None, "back", 1), ("c1", "back", 3), ("o1", "back", 3)]
+    assert tuples(state, "record_id", "uuid", "writes") == wanted
