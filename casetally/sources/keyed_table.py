@@ -12,7 +12,7 @@ Parquet's statistics let it skip most of each.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import reduce
 from itertools import batched
@@ -62,6 +62,9 @@ class KeyedTable:
 
     ``rewrites`` is an SQL condition that every row meets whose key an earlier batch has written.
     With it, a read of the whole table shuffles only those keys, to find their latest rows.
+
+    ``echoes`` maps a column to another, itself no echo, that it often equals. Parquet compresses
+    each column alone, so in such rows the files hold a flag instead of the value a second time.
     """
 
     def __init__(
@@ -72,6 +75,7 @@ class KeyedTable:
         filed_by: Sequence[str] | None = None,
         partition_by: str = "_bucket",
         rewrites: str | None = None,
+        echoes: Mapping[str, str] | None = None,
     ) -> None:
         self.location = location
         self.columns = columns
@@ -80,6 +84,7 @@ class KeyedTable:
         self._slot = f"pmod(hash({', '.join(self._filed_by)}), {SLOTS})"
         self._partition_by = partition_by
         self._rewrites = rewrites
+        self._echoes = echoes or {}
         self._stored_columns = {**columns, REMOVED: "boolean", "_batch": "bigint"}
         self._written_here: dict[str, OwnFolder] = {}
 
@@ -189,6 +194,9 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, first: int, last: int, rebalance: bool = True) -> None:
         folder = OwnFolder(self.location, f"batches-{first}-{last}")
         rows = rows.selectExpr("*", f"{self._slot} _slot", f"{self._slot} % {BUCKETS} _bucket")
+        for name, source in self._echoes.items():
+            is_echo = F.col(name) == F.col(source)
+            rows = rows.withColumns({_echo_flag(name): is_echo, name: F.nullif(name, source)})
         if rebalance:
             rows = rows.hint("rebalance", self._partition_by)
         (
@@ -219,9 +227,14 @@ class KeyedTable:
         spark = self.location.spark
         if not folders:
             return no_rows(spark, self._stored_columns)
-        reader = spark.read.schema(ddl({**self._stored_columns, "_slot": "int", "_bucket": "int"}))
+        layout = {"_slot": "int", "_bucket": "int"}
+        flags = dict.fromkeys(map(_echo_flag, self._echoes), "boolean")
+        reader = spark.read.schema(ddl(self._stored_columns | flags | layout))
         parts = (reader.parquet((self.location / folder.name).path) for folder in folders)
-        rows = narrow(reduce(DataFrame.unionByName, parts)).select(*self._stored_columns)
+        rows = reduce(DataFrame.unionByName, parts)
+        for name, source in self._echoes.items():
+            rows = rows.withColumn(name, F.expr(f"IF({_echo_flag(name)}, {source}, {name})"))
+        rows = narrow(rows).select(*self._stored_columns)
         if len(folders) == 1:
             return rows
         if self._rewrites is None or narrow is not _all_rows:
@@ -231,6 +244,11 @@ class KeyedTable:
         return latest.unionByName(rewritten.failing(rows))
 
 
+def _echo_flag(column: str) -> str:
+    """Files that lack the flag read it as null, and so keep the column's own values."""
+    return f"_{column}_is_echo"
+
+
 def _in_slots(slots: Sequence[int]) -> Column:
     """Parquet tests a long list only by its extremes, so a moderate one is given as short ones."""
     lists = batched(slots, _EXACT_LIST) if len(slots) <= SLOTS // 8 else [slots]

@@ -34,6 +34,8 @@ _RECORD_COLUMNS = dict.fromkeys(STACKED_RECORD, "string") | {
 }
 # Versions are compared under a record's own id, so its copy under its order does without these.
 _RANKING = ("source_timestamp", "change_sequence_number", "uuid")
+# Cases are built from the copy under the order, so the other one does without these.
+_CHILD_VALUES = ("patient_id", "comment_type")
 _FILING = ["filed_under", "org_id"]
 _CASE_ID = dict.fromkeys([*ORDER, "demographics_id"], "string") | {"report_date": "date"}
 _CASE_VALUES = (
@@ -59,7 +61,9 @@ class DashboardStream(StreamJob):
     def records(self) -> KeyedTable:
         """A record is ``filed_under`` its own id and under its order's, to be found by either."""
         key = [*STACKED_RECORD, "filed_under"]
-        return self.table("records", key, _FILING, **_RECORD_COLUMNS, filed_under="string")
+        columns = _RECORD_COLUMNS | {"filed_under": "string"}
+        echoes = dict.fromkeys(["record_id", "order_id"], "filed_under")
+        return KeyedTable(self.location / "records", columns, key, _FILING, echoes=echoes)
 
     @cached_property
     def cases(self) -> KeyedTable:
@@ -92,6 +96,7 @@ class DashboardStream(StreamJob):
         current = "array_compact(array(record_id, order_id))"
         places = f"array_union({current}, array_compact(array(previous.order_id)))"
         by_own_id = F.col("filed_under") == F.col("record_id")
+        for_cases = F.expr("order_id IS NULL OR filed_under = order_id")
         arrivals = newest_versions(batch, STACKED_RECORD)
         own_ids = batch.selectExpr("record_id AS filed_under", "org_id")
         stored = self.records.candidates(own_ids, batch_id).where(by_own_id)
@@ -100,6 +105,7 @@ class DashboardStream(StreamJob):
             .withColumn("filed_under", F.explode(F.expr(places)))
             .withColumn(REMOVED, F.expr(f"NOT array_contains({current}, filed_under)"))
             .withColumns({name: F.when(by_own_id, F.col(name)) for name in _RANKING})
+            .withColumns({name: F.when(for_cases, F.col(name)) for name in _CHILD_VALUES})
         )
         self.records.write(batch_id, rows, rebalance=False)
 

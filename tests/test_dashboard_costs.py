@@ -7,7 +7,7 @@ from casetally.sources.files import Location
 from casetally.sources.keyed_table import FEW_KEYS, KeyedTable
 from casetally.streaming.dashboard import DashboardStream
 from casetally.streaming.onboarding import OnboardedDashboard
-from tests.support import deliver, status, tuples, utc
+from tests.support import chart, deliver, order, status, tuples, utc
 from tests.test_plans import older_years, shuffled_rows
 
 RECORDS = 4000
@@ -55,3 +55,30 @@ def test_a_batch_stores_its_records_with_one_shuffle_and_leaves_older_ones_alone
     # The 200 cases of the restated day are looked up and summed again.
     assert cost(1, status_log=appeals) < RECORDS / 3
     assert tuples(job.read(), "report_date", "authorized_count")[0] == (date(2021, 7, 1), 20)
+
+
+def test_stored_records_repeat_neither_ids_nor_values(spark, tmp_path):
+    rows = {
+        "order_log": [order("o1", assigned_to_name=None)],
+        "status_log": [status("o1", "denied")],
+        "demographics_log": [chart("d1", "o1", "m1")],
+    }
+    job = DashboardStream(spark, str(tmp_path / "job"))
+    job.apply(job.changes(ChangeLogs.read(spark, deliver(tmp_path / "data", **rows))), 0)
+
+    files = spark.read.parquet(job.records.location.path, recursiveFileLookup=True)
+    cells = [cell for row in tuples(files) for cell in row]
+    # The order, its status, and the chart under its own id and under the order's.
+    assert [cells.count(value) for value in ("o1", "d1", "m1")] == [4, 2, 1]
+    assert tuples(job.read(), "non_allotted_mrns", "denial_count") == [("m1", 1)]
+
+
+def test_echoes_are_restored_alongside_files_written_without_them(spark, tmp_path):
+    location, columns = Location(spark, str(tmp_path)), {"id": "bigint", "parent": "bigint"}
+    rows = spark.range(4).selectExpr("id", "array(0L, 0L, NULL, 3L)[id] AS parent")
+    KeyedTable(location, columns, columns, ["id"]).write(0, rows)
+    table = KeyedTable(location, columns, columns, ["id"], echoes={"parent": "id"})
+    table.write(1, rows.where("id < 3"))
+
+    assert tuples(table.written(1), *columns) == [(0, 0), (1, 0), (2, None)]
+    assert tuples(table.read()) == tuples(table.lookup(rows.select("id"), 2)) == tuples(rows)
